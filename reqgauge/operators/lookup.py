@@ -1,0 +1,22 @@
+"""Join many rows to one row per key when a few keys may hold most of them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# With keys of at most 255 characters and a few numbers each, this is some megabytes.
+BROADCAST_ROWS = 50_000
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, weight: str, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Inner join of `rows` with `table`, whose `weight` column says how many of them each key has.
+
+    A table of up to `limit` rows is broadcast. Of a larger one only the `limit` heaviest keys are, so their
+    rows stay where they are; the rest are shuffled, and none of those keys has over 1/`limit` of the rows.
+    `table` is read several times, so it should be checkpointed.
+    """
+    if table.count() <= limit:
+        return rows.join(F.broadcast(table.drop(weight)), key)
+    heavy = F.broadcast(table.orderBy(F.desc(weight), key).limit(limit).drop(weight))
+    return rows.join(heavy, key).union(rows.join(heavy, key, "left_anti").join(table.drop(weight), key))

@@ -1,0 +1,21 @@
+"""A folder of exported tables, each a Parquet file or folder named `<table>.parquet`."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reqgauge.schemas import EXPORT_TABLES, LOGS, ddl
+from reqgauge.sources.filesystem import literal_path
+
+
+def export_path(data_dir: str, table: str) -> str:
+    return f"{str(data_dir).rstrip('/')}/{table}.parquet"
+
+
+def read_export(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One exported table, read with its declared schema."""
+    return spark.read.schema(ddl(EXPORT_TABLES[table])).parquet(literal_path(export_path(data_dir, table)))
+
+
+def read_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_export(spark, data_dir, LOGS)
