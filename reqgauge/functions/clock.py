@@ -57,6 +57,15 @@ def period_start(period: Column, length: timedelta) -> Column:
     return at(ORIGIN) + F.lit(length) * period
 
 
+def cut_to(time: str, length: timedelta) -> Column:
+    """The start of the clock period that holds `time`, for a length that divides a day.
+
+    A tumbling window is plain integer arithmetic and many times cheaper than `period_of`, so this is the form
+    for grouping requests. Spark allows one per `select` or `groupBy`, and drops rows without a time.
+    """
+    return F.window(time, f"{length // MICROSECOND} microseconds")["start"]
+
+
 def request_date() -> Column:
     return F.col("request_time").cast("date").alias("request_date")
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reqgauge.functions.advice import ADVICE
-from reqgauge.functions.clock import MINUTE, period_of
+from reqgauge.functions.clock import MINUTE, cut_to
 from reqgauge.functions.exact import percentage
 from reqgauge.functions.measures import SLA_MS, breaches_sla
 from reqgauge.models.cost import latency_cost_model
@@ -103,7 +103,7 @@ def _cache_gains(logs: DataFrame, lifetime: timedelta) -> DataFrame:
     filled_by_breach = F.min(breach_time).eqNullSafe(F.min("request_time")).cast("int")
     return (
         logs.where(F.col("status") == SUCCESS)
-        .groupBy("endpoint", period_of("request_time", lifetime))
+        .groupBy("endpoint", cut_to("request_time", lifetime))
         .agg((F.count(breach_time) - filled_by_breach).alias("hits"))
         .groupBy("endpoint")
         .agg(F.lit("cache").alias("change"), F.sum("hits").alias("breaches_removed"))

@@ -51,15 +51,11 @@ class Profiles:
         parts = self.per_endpoint.columns[1:]
         route = route_of(F.col("endpoint")).alias("route")
         per_route = self.per_endpoint.groupBy(route).agg(*[F.sum(part).alias(f"route_{part}") for part in parts])
-        table = (
-            requests.groupBy("endpoint")
-            .count()
-            .join(self.per_endpoint, "endpoint", "left")
-            .select("*", route)
-            .join(per_route, "route", "left")
-            .drop("route")
-            .fillna(0)
-        )
+        if were_learned:
+            endpoints = self.per_endpoint.withColumn("count", F.col("breach_known"))
+        else:
+            endpoints = requests.groupBy("endpoint").count().join(self.per_endpoint, "endpoint", "left")
+        table = endpoints.select("*", route).join(per_route, "route", "left").drop("route").fillna(0)
         usual = {f"usual_{name}": self._usual(name, own if were_learned else None) for name, own in _traits().items()}
         return lookup(requests, checkpointed(table), "endpoint", weight="count").withColumns(usual)
 
@@ -73,21 +69,21 @@ class Profiles:
         return estimate
 
 
-def _features() -> list[Column]:
+def _features() -> dict[str, Column]:
     def departure(trait: str) -> Column:
         difference = F.zeroifnull(_traits()[trait] - F.col(f"usual_{trait}"))
         return F.greatest(F.least(difference, F.lit(_LARGEST_DEPARTURE)), F.lit(-_LARGEST_DEPARTURE))
 
     rate = F.greatest(F.least("usual_breach", F.lit(1 - 1e-4)), F.lit(1e-4))
     clock_angle = F.hour("request_time") * (2 * math.pi / 24)
-    return [
-        F.log(rate / (1 - rate)),
-        F.col("usual_latency"),
-        departure("rows"),
-        departure("joins"),
-        F.sin(clock_angle),
-        F.cos(clock_angle),
-    ]
+    return {
+        "usual_odds": F.log(rate / (1 - rate)),
+        "usual_latency": F.col("usual_latency"),
+        "extra_rows": departure("rows"),
+        "extra_joins": departure("joins"),
+        "clock_sine": F.sin(clock_angle),
+        "clock_cosine": F.cos(clock_angle),
+    }
 
 
 @dataclass(frozen=True)
@@ -101,7 +97,8 @@ class BreachModel:
 
     def score(self, requests: DataFrame) -> DataFrame:
         """Add `breach_probability`. Neither the latency nor the status of a request is looked at."""
-        log_odds = sum((feature * weight for feature, weight in zip(_features(), self.weights)), F.lit(self.intercept))
+        terms = (feature * weight for feature, weight in zip(_features().values(), self.weights))
+        log_odds = sum(terms, F.lit(self.intercept))
         probability = self.trust / (1 + F.exp(-log_odds)) + (1 - self.trust) * F.col("usual_breach")
         profiled = self.profiles.attach(requests, were_learned=False)
         return profiled.select(*requests.columns, probability.alias("breach_probability"))
@@ -124,7 +121,7 @@ def train_breach_model(training: DataFrame) -> BreachModel:
         return BreachModel(profiles)
 
     # The optimiser passes over counts on a grid of feature values, whose size does not grow with the log.
-    on_grid = [(F.rint(feature / _GRID_STEP) * _GRID_STEP).alias(f"x{place}") for place, feature in enumerate(_features())]
+    on_grid = [(F.rint(feature / _GRID_STEP) * _GRID_STEP).alias(name) for name, feature in _features().items()]
     cells = profiles.attach(training, were_learned=True).groupBy(traits["breach"].alias("label"), *on_grid).count()
     weighted = cells.select("label", "count", array_to_vector(F.array(*cells.columns[1:-1])).alias("features"))
     fitted = LogisticRegression(weightCol="count", regParam=1 / examples, tol=1e-5).fit(checkpointed(weighted))

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reqgauge.functions.clock import HOUR, WEEK, period_number, period_of, period_start
+from reqgauge.functions.clock import HOUR, WEEK, cut_to, period_number, period_of, period_start
 from reqgauge.functions.exact import quotient
 from reqgauge.sources.scratch import checkpointed
 
@@ -27,7 +27,8 @@ def traffic_forecast(logs: DataFrame, start: datetime) -> DataFrame:
     two weeks' departure from the long-run level is expected to last.
     """
     first = period_number(start, HOUR)
-    counts = checkpointed(logs.groupBy(period_of("request_time", HOUR).alias("hour")).count())
+    hourly = logs.groupBy(cut_to("request_time", HOUR).alias("hour_start")).count()
+    counts = checkpointed(hourly.select(period_of("hour_start", HOUR).alias("hour"), "count"))
     week = (
         logs.sparkSession.range(first, first + _HOURS_PER_WEEK)
         .select(F.col("id").alias("hour"), (F.col("id") % _HOURS_PER_WEEK).alias("slot"))

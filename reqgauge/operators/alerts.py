@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reqgauge.functions.clock import HOUR, MICROSECOND, MINUTE, at, period_number, period_of, period_start
+from reqgauge.functions.clock import HOUR, MICROSECOND, MINUTE, at, cut_to, period_number, period_of, period_start
 from reqgauge.functions.measures import AVG_SECONDS, BREACH_RATE, ERROR_RATE, Measure
 from reqgauge.operators.cooldown import COOLDOWN, apply_cooldown
 from reqgauge.operators.totals import HEALTH_SUMS, MIN_REQUESTS, busy_endpoints, totals
@@ -59,7 +59,8 @@ def alert_candidates(health: DataFrame, *keys: Column | str, limits: Sequence[Li
     def candidate(fires: Column, name: str, value: Column, severity: str) -> Column:
         # The first cast recovers the exact three decimals, so that the second rounds a true half upward.
         metric_value = value.cast("decimal(11,3)").cast("decimal(10,2)").alias("metric_value")
-        return F.when(fires, F.struct(F.lit(name).alias("metric_name"), metric_value, F.lit(severity).alias("severity")))
+        alert = F.struct(F.lit(name).alias("metric_name"), metric_value, F.lit(severity).alias("severity"))
+        return F.when(fires, alert)
 
     candidates = [
         candidate(F.col(VOLUME) == 0, NO_TRAFFIC, F.lit(0), "INFO"),
@@ -131,10 +132,14 @@ def check_totals(logs: DataFrame) -> DataFrame:
     Checks are numbered as periods of `CHECK_INTERVAL`. Both edges of a window count, so a request exactly
     on a check is seen by one check more than its neighbours. There are at most two rows per interval.
     """
-    time = F.col("request_time")
-    first = period_of(time + F.lit(CHECK_INTERVAL - MICROSECOND), CHECK_INTERVAL).alias("first_check")
-    last = period_of(time + F.lit(WINDOW), CHECK_INTERVAL).alias("last_check")
-    return totals(logs, first, last).select("first_check", "last_check", *HEALTH_SUMS)
+    slotted = logs.withColumn("slot", cut_to("request_time", CHECK_INTERVAL))
+    slots = totals(slotted, "slot", (F.col("request_time") > F.col("slot")).alias("is_past_check"))
+    check = period_of("slot", CHECK_INTERVAL)
+    return slots.select(
+        (check + F.col("is_past_check").cast("int")).alias("first_check"),
+        (check + WINDOW // CHECK_INTERVAL).alias("last_check"),
+        *HEALTH_SUMS,
+    )
 
 
 def scheduled_alerts(seen: DataFrame, checks: range, raised: DataFrame | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reqgauge.functions.clock import HOUR, period_of
+from reqgauge.functions.clock import HOUR, cut_to
 from reqgauge.operators.components import component_leaders
 from reqgauge.operators.incidents import fails_more_often
 from reqgauge.operators.totals import totals
@@ -37,7 +37,7 @@ def co_failing_endpoints(logs: DataFrame, min_errors: int = 3, factor: int = 2)
     overall = Window.partitionBy("endpoint")
     unusual = fails_more_often(factor, F.sum("error_count").over(overall), F.sum("total_requests").over(overall))
     failures = (
-        totals(logs, "endpoint", period_of("request_time", HOUR).alias("hour"))
+        totals(logs, "endpoint", cut_to("request_time", HOUR).alias("hour"))
         .withColumn("is_unusual", unusual)
         .where((F.col("error_count") >= min_errors) & F.col("is_unusual"))
     )
@@ -64,8 +64,8 @@ def group_by_shared_hours(failures: DataFrame, block_size: int = _COHORTS_PER_BL
 def _ordered_hours(failures: DataFrame) -> DataFrame:
     """Each endpoint's hours, quietest first. The calendar bounds the length of the list."""
     crowds = failures.groupBy("hour").agg(F.count("*").alias("crowd"))
-    hours = F.sort_array(F.collect_list(F.struct("crowd", "hour")))["hour"]
-    return failures.join(crowds, "hour").groupBy("endpoint").agg(hours.alias("hours"), F.count("*").alias("failing_hours"))
+    hours = F.sort_array(F.collect_list(F.struct("crowd", "hour")))["hour"].alias("hours")
+    return failures.join(crowds, "hour").groupBy("endpoint").agg(hours, F.count("*").alias("failing_hours"))
 
 
 def _tails(endpoints: DataFrame) -> DataFrame:
@@ -108,7 +108,8 @@ def _linked_cohorts(cohorts: DataFrame, block_size: int) -> DataFrame:
         F.pmod(F.xxhash64("speaker"), "blocks").alias("block"),
         F.struct("speaker", "failing_hours", "tail").alias("other"),
     )
-    in_every_block = cohorts.join(blocks, "hour").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    each_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    in_every_block = cohorts.join(blocks, "hour").withColumn("block", each_block)
     once = F.col("hub").isNotNull() | (F.col("speaker") <= F.col("other.speaker"))
     both_ways = F.array(
         F.struct(F.col("other.speaker").alias("speaker"), F.coalesce("hub", "speaker").alias("partner")),

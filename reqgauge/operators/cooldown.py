@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reqgauge.functions.clock import MICROSECOND, MINUTE, period_of, period_start
+from reqgauge.functions.clock import MICROSECOND, MINUTE, cut_to, period_of, period_start
 
 COOLDOWN = 10 * MINUTE
 
@@ -31,7 +31,7 @@ def apply_cooldown(
         latest = raised.groupBy(key).agg((F.max("alert_time") + F.lit(cooldown)).alias("quiet_until"))
         is_due = F.col("quiet_until").isNull() | (F.col("alert_time") > F.col("quiet_until"))
         events = events.join(latest, key, "left").where(is_due).select(*events.columns)
-    cells = events.groupBy(F.col(key).alias("key"), period_of("alert_time", cooldown).alias("cell")).agg(
+    cells = events.groupBy(F.col(key).alias("key"), cut_to("alert_time", cooldown).alias("cell")).agg(
         F.sort_array(F.collect_list(period_of("alert_time", MICROSECOND))).alias("ticks")
     )
     chosen = (

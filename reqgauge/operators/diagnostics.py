@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reqgauge.functions.clock import MINUTE, hour_of_day, minute_label, period_of, period_start
+from reqgauge.functions.clock import MINUTE, cut_to, hour_of_day, minute_label
 from reqgauge.functions.measures import AVG_JOINS, AVG_ROWS, AVG_SECONDS, BREACH_RATE, ERROR_RATE, MAX_SECONDS, rounded
 from reqgauge.functions.rules import first_match, impact_level, with_advice
 from reqgauge.operators.totals import MIN_REQUESTS, busy_endpoints, totals
@@ -97,12 +97,12 @@ def heavy_minutes(logs: DataFrame, min_requests: int = 20, k: int = 120) -> Data
         otherwise=["Normal minute bucket"],
     )
     return (
-        totals(logs, period_of("request_time", MINUTE).alias("minute"))
+        totals(logs, cut_to("request_time", MINUTE).alias("minute"))
         .where(requests >= min_requests)
         .orderBy(F.desc("minute"))
         .limit(k)
         .select(
-            minute_label(period_start(F.col("minute"), MINUTE)).alias("minute_bucket"),
+            minute_label(F.col("minute")).alias("minute_bucket"),
             requests.alias("requests_per_minute"),
             *rounded(AVG_SECONDS, ERROR_RATE),
             *finding,

@@ -111,11 +111,10 @@ def _alert_minutes(alerts: DataFrame, window: timedelta) -> DataFrame:
 
 def _piece_totals(logs: DataFrame, spans: DataFrame) -> DataFrame:
     """Totals per piece of time for each endpoint that an alert names, and for all together (null `scope`)."""
-    minute_start = F.col("minute") * _TICKS_PER_MINUTE
-    edges = F.array(
-        F.greatest("first_tick", minute_start), F.least(F.col("last_tick") + 1, minute_start + _TICKS_PER_MINUTE)
-    )
-    cuts = spans.select("minute", F.explode(edges).alias("cut")).groupBy("minute").agg(F.collect_set("cut").alias("cuts"))
+    minute_start, minute_end = F.col("minute") * _TICKS_PER_MINUTE, (F.col("minute") + 1) * _TICKS_PER_MINUTE
+    start, end = F.greatest("first_tick", minute_start), F.least(F.col("last_tick") + 1, minute_end)
+    edges = spans.select("minute", F.explode(F.array(start, end)).alias("cut"))
+    cuts = edges.groupBy("minute").agg(F.collect_set("cut").alias("cuts"))
     named = spans.select(F.col("endpoint").alias("named")).distinct()
     slowest_first = F.struct((-F.col("execution_time").cast("long")).alias("negated_ms"), "id")
     per_endpoint = (

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reqgauge.functions.clock import HOUR, MINUTE, period_of, period_start, request_date
+from reqgauge.functions.clock import HOUR, MINUTE, cut_to, period_of, request_date
 from reqgauge.functions.exact import WIDE, percentage
 from reqgauge.functions.measures import BREACH_RATE, ERROR_RATE
 from reqgauge.operators.totals import MIN_REQUESTS, totals
@@ -36,15 +36,15 @@ def rolling_sla_compliance(logs: DataFrame) -> DataFrame:
 def sla_breach_episodes(logs: DataFrame, over_pct: float = 10, min_requests: int = MIN_REQUESTS) -> DataFrame:
     """Unbroken runs of minutes in which more than `over_pct` of an endpoint's requests missed the SLA."""
     # Consecutive minutes keep the same distance to their row number.
-    episode = F.col("minute") - F.row_number().over(Window.partitionBy("endpoint").orderBy("minute"))
+    episode = period_of("minute", MINUTE) - F.row_number().over(Window.partitionBy("endpoint").orderBy("minute"))
     return (
-        totals(logs, "endpoint", period_of("request_time", MINUTE).alias("minute"))
+        totals(logs, "endpoint", cut_to("request_time", MINUTE).alias("minute"))
         .where(BREACH_RATE > over_pct)
         .withColumn("episode", episode)
         .groupBy("endpoint", "episode")
         .agg(
-            period_start(F.min("minute"), MINUTE).alias("episode_start"),
-            period_start(F.max("minute") + 1, MINUTE).alias("episode_end"),
+            F.min("minute").alias("episode_start"),
+            (F.max("minute") + F.lit(MINUTE)).alias("episode_end"),
             F.sum("total_requests").alias("total_requests"),
             F.sum("sla_breach_count").alias("breach_requests"),
             F.max("max_ms").alias("max_ms"),
@@ -56,7 +56,8 @@ def sla_breach_episodes(logs: DataFrame, over_pct: float = 10, min_requests: int
 
 def fails_more_often(factor: int, usual_errors: Column, usual_requests: Column) -> Column:
     """Whether the error rate in a row of totals is at least `factor` times the usual one, tested exactly."""
-    return F.col("error_count").cast(WIDE) * usual_requests >= usual_errors.cast(WIDE) * F.col("total_requests") * factor
+    errors, requests = F.col("error_count").cast(WIDE), F.col("total_requests").cast(WIDE)
+    return errors * usual_requests >= requests * usual_errors * factor
 
 
 def error_spikes(
@@ -72,13 +73,15 @@ def error_spikes(
 
     errors, requests = F.col("baseline_errors"), F.col("baseline_requests")
     return (
-        totals(logs, "endpoint", period_of("request_time", HOUR).alias("hour"))
-        .withColumns({"baseline_errors": over_baseline("error_count"), "baseline_requests": over_baseline("total_requests")})
+        totals(logs, "endpoint", cut_to("request_time", HOUR).alias("hour_start"))
+        .withColumn("hour", period_of("hour_start", HOUR))
+        .withColumn("baseline_errors", over_baseline("error_count"))
+        .withColumn("baseline_requests", over_baseline("total_requests"))
         .where((F.col("total_requests") >= min_requests) & (ERROR_RATE >= min_pct))
         .where(fails_more_often(factor, errors, requests))
         .select(
             "endpoint",
-            period_start(F.col("hour"), HOUR).alias("hour_start"),
+            "hour_start",
             "total_requests",
             ERROR_RATE.rounded(),
             "baseline_requests",

@@ -112,13 +112,13 @@ def duplicate_loads(logs: DataFrame) -> DataFrame:
     each run with the first of its checksum. Runs that differ from it are then compared among themselves.
     """
     requests = logs.where(F.col("etl_run_id").isNotNull())
-    unsettled = requests.groupBy("etl_run_id").agg(
+    runs = requests.groupBy("etl_run_id").agg(
         F.count("*").alias("duplicate_rows"),
         _checksum().alias("checksum"),
         F.min("id").alias("first_id"),
         F.min("ingested_at").alias("loaded_at"),
     )
-    confirmed = []
+    confirmed, unsettled = [], checkpointed(runs)
     while not confirmed or not unsettled.isEmpty():
         suspects = checkpointed(_with_original(unsettled))
         compared = checkpointed(suspects.join(_differing_runs(requests, suspects), "etl_run_id", "left"))
@@ -150,6 +150,7 @@ def _differing_runs(requests: DataFrame, suspects: DataFrame) -> DataFrame:
         .groupBy("etl_run_id", "original_run_id", F.struct(*REQUEST).alias("request"))
         .count()
     )
-    originals = counts.where(F.col("etl_run_id") == F.col("original_run_id"))
-    unmatched = counts.join(originals, ["original_run_id", "request", "count"], "left_anti")
+    is_original = F.col("etl_run_id") == F.col("original_run_id")
+    copies, originals = counts.where(~is_original), counts.where(is_original)
+    unmatched = copies.join(originals, ["original_run_id", "request", "count"], "left_anti")
     return unmatched.select("etl_run_id", F.lit(True).alias("differs")).distinct()

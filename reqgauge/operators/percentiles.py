@@ -21,7 +21,8 @@ def with_positions(histogram: DataFrame, keys: Sequence[str], value: str) -> Dat
     ascending = Window.partitionBy(*keys).orderBy(value)
     so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return histogram.withColumns({"last_position": F.sum("count").over(so_far), "group_size": F.sum("count").over(whole)})
+    count = F.sum("count")
+    return histogram.withColumns({"last_position": count.over(so_far), "group_size": count.over(whole)})
 
 
 def percentile(value: str, percent: int) -> Column:

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reqgauge.functions.clock import SECOND, period_of, period_start
+from reqgauge.functions.clock import SECOND, cut_to
 from reqgauge.schemas import SERVER_ERROR
 
 _PAIR = ("ip", "endpoint")
@@ -22,11 +22,10 @@ def retry_chains(logs: DataFrame, max_gap: timedelta = 30 * SECOND) -> DataFrame
     short slices of time, and only the pieces at the slices' edges are then put together.
     """
     slice_length = max_gap * _GAPS_PER_SLICE
-    attempts = _attempts(logs).withColumn("slice", period_of("started_at", slice_length))
+    attempts = _attempts(_near_errors(logs, max_gap)).withColumn("slice", cut_to("started_at", slice_length))
     in_slice = Window.partitionBy(*_PAIR, "slice").orderBy("started_at")
-    slice_start = period_start(F.col("slice"), slice_length)
-    near_start = F.col("started_at") <= slice_start + F.lit(max_gap)
-    near_end = F.col("started_at") >= slice_start + F.lit(slice_length - max_gap)
+    near_start = F.col("started_at") <= F.col("slice") + F.lit(max_gap)
+    near_end = F.col("started_at") >= F.col("slice") + F.lit(slice_length - max_gap)
     edges = {
         "opens_slice": F.lag("started_at").over(in_slice).isNull() & near_start,
         "closes_slice": F.lead("started_at").over(in_slice).isNull() & near_end,
@@ -45,6 +44,18 @@ def retry_chains(logs: DataFrame, max_gap: timedelta = 30 * SECOND) -> DataFrame
     )
 
 
+def _near_errors(logs: DataFrame, max_gap: timedelta) -> DataFrame:
+    """The requests in the same or the next period of `max_gap` as an error of their caller and endpoint.
+
+    These are all that can be in a chain, and no request between an error and its retry is missing. Most
+    traffic is far from any error, and is thus never sorted.
+    """
+    timed = logs.withColumn("period", cut_to("request_time", max_gap))
+    this_and_next = F.array("period", F.col("period") + F.lit(max_gap))
+    troubled = timed.where(F.col("status") == SERVER_ERROR).select(*_PAIR, F.explode(this_and_next).alias("period"))
+    return timed.join(troubled.distinct(), [*_PAIR, "period"], "left_semi")
+
+
 def _attempts(logs: DataFrame) -> DataFrame:
     """Each request as a chain of one. Copies of a request count once, as the one with the smallest id."""
     return logs.groupBy(*_PAIR, F.col("request_time").alias("started_at")).agg(

@@ -108,6 +108,7 @@ def approx_heavy_callers(logs: DataFrame, one_in: int = 1000) -> DataFrame:
     merged = (
         logs.groupBy(F.spark_partition_id() % _MERGE_TASKS)
         .agg(F.count("*").alias("requests"), F.call_function("approx_top_k_accumulate", pair, tracked).alias("sketch"))
+        .groupBy(F.lit("all"))
         .agg(
             F.sum("requests").alias("all_requests"),
             F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),

@@ -36,7 +36,8 @@ def request_sums() -> list[Column]:
 
 def _database_sums(logs: DataFrame) -> list[Column]:
     """Totals of the database work, as far as `logs` has those columns. Unknown work counts as none."""
-    return [wide_sum(F.zeroifnull(source)).alias(name) for name, source in DATABASE_SUMS.items() if source in logs.columns]
+    present = {name: source for name, source in DATABASE_SUMS.items() if source in logs.columns}
+    return [wide_sum(F.zeroifnull(source)).alias(name) for name, source in present.items()]
 
 
 def merged_sums(finer: DataFrame) -> list[Column]:

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqgauge.functions.clock import at, wall_clock
-from reqgauge.operators.alerts import WINDOW, endpoint_alerts, suppress_recent_alerts, system_candidates, trailing_health
+from reqgauge.operators.alerts import (
+    WINDOW,
+    endpoint_alerts,
+    suppress_recent_alerts,
+    system_candidates,
+    trailing_health,
+)
 from reqgauge.schemas import ALERTS, LOGS
 from reqgauge.sources.store import append_with_ids, open_store
 

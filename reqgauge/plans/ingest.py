@@ -162,7 +162,9 @@ def rejects_by_line(spark: SparkSession, store_path: str) -> DataFrame:
     )
 
 
-def bulk_load_logs(spark: SparkSession, export_path: str, store_path: str, load_time: datetime | None = None) -> BulkLoad:
+def bulk_load_logs(
+    spark: SparkSession, export_path: str, store_path: str, load_time: datetime | None = None
+) -> BulkLoad:
     """Add cleaned CSV exports to the request log, without quarantine or run record.
 
     Records that break a type or a constraint are skipped and counted. Nothing remembers these files, so

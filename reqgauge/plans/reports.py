@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reqgauge.functions.clock import HOUR, MINUTE, WEEK, period_of, period_start, wall_clock
+from reqgauge.functions.clock import HOUR, MINUTE, WEEK, cut_to, wall_clock
 from reqgauge.functions.rules import alert_severity, latency_bucket
 from reqgauge.operators import diagnostics, endpoints, evidence, headline, loads, rejects, traffic
 from reqgauge.operators.totals import DATABASE_SUMS, totals
@@ -50,10 +50,8 @@ def _shared_totals(
     of its latencies as `execution_time`, so any report that groups no finer than that can read it as a log.
     """
     unused = () if database_work else DATABASE_SUMS
-    period = period_of("request_time", grain).alias("period")
-    over_time = totals(logs, period, "status", latency_bucket(), alert_severity()).withColumns(
-        {"request_time": period_start(F.col("period"), grain), "execution_time": F.col("max_ms")}
-    )
+    keys = (cut_to("request_time", grain).alias("request_time"), "status", latency_bucket(), alert_severity())
+    over_time = totals(logs, *keys).withColumn("execution_time", F.col("max_ms"))
     with cached(totals(logs, "endpoint").drop(*unused)) as by_endpoint, cached(over_time.drop(*unused)) as by_time:
         concurrently(logs.sparkSession, [by_endpoint.count, by_time.count])
         yield by_endpoint, by_time

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reqgauge.operators.requests import register_clean_view
 from reqgauge.schemas import LOGS, STORE_TABLES
 from reqgauge.session import concurrently
-from reqgauge.sources.exports import export_path, read_export
 from reqgauge.sources.store import create_tables, open_store, row_counts
+from reqgauge.sources.tables import open_tables
 from reqgauge.sources.tableset import Change
 
 
@@ -19,9 +19,10 @@ def import_tables(
     spark: SparkSession, data_dir: str, store_path: str, tables: Iterable[str] = STORE_TABLES
 ) -> DataFrame:
     """Copy exported tables, ids and all, into a new or empty store. Returns the store's row counts."""
+    source = open_tables(spark, data_dir)
     with create_tables(spark, store_path).change() as change:
         _require_empty(change)
-        concurrently(spark, [partial(change.append, name, read_export(spark, data_dir, name)) for name in tables])
+        concurrently(spark, [partial(change.append, name, source.read(name)) for name in tables])
     return row_counts(change)
 
 
@@ -30,10 +31,11 @@ def attach_tables(spark: SparkSession, data_dir: str, store_path: str, tables: I
 
     The store reads the export where it lies and never changes it; all later writes go to `store_path`.
     """
+    source = open_tables(spark, data_dir)
     with create_tables(spark, store_path).change() as change:
         _require_empty(change)
         for name in tables:
-            change.attach(name, export_path(data_dir, name))
+            change.attach(name, source)
 
 
 def _require_empty(change: Change) -> None:

@@ -1,4 +1,4 @@
-"""Ready-made queries over a folder of exported tables. Each is a function of `(spark, data_dir)`.
+"""Ready-made queries over a log store or a folder of exported tables. Each is a function of `(spark, data_dir)`.
 
 Where plain SQL can state a query's result, that statement stands beside it in DuckDB's dialect. It says
 what the query returns without the measures that make it scale, and the tests hold the two equal.

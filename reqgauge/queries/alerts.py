@@ -10,7 +10,7 @@ from reqgauge.operators import alerts, evidence
 from reqgauge.plans import health
 from reqgauge.queries.common import AS_OF, AVG_SEC, BREACH_PCT, ERROR_PCT, NOW, TOTAL, trial_store
 from reqgauge.schemas import ALERTS, LOGS, THRESHOLDS
-from reqgauge.sources.exports import read_export, read_logs
+from reqgauge.sources.tables import read_logs, read_table, read_tables
 
 REPLAY_START = datetime(2023, 10, 20)
 
@@ -40,7 +40,7 @@ TRAILING_HEALTH_SQL = f"SELECT coalesce(COLUMNS(*), 0) FROM (SELECT {_FIGURES} F
 
 def trailing_health(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Volume, error rate, mean latency and breach rate of the last hour."""
-    return alerts.trailing_health(read_logs(spark, data_dir), as_of)
+    return alerts.trailing_health(read_logs(spark, data_dir, since=as_of - alerts.WINDOW), as_of)
 
 
 ALERT_CANDIDATES_SQL = f"""
@@ -52,7 +52,7 @@ FROM {_firing_sql(TRAILING_HEALTH_SQL, "NULL::VARCHAR AS endpoint")}
 def alert_candidates(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The alert rules that fire for the last hour, and which of them the cooldown holds back."""
     candidates = alerts.system_candidates(trailing_health(spark, data_dir, as_of))
-    return alerts.flag_suppressed(candidates, read_export(spark, data_dir, ALERTS), as_of)
+    return alerts.flag_suppressed(candidates, read_table(spark, data_dir, ALERTS), as_of)
 
 
 SUPPRESS_RECENT_ALERTS_SQL = f"""
@@ -64,7 +64,7 @@ FROM ({ALERT_CANDIDATES_SQL}) WHERE NOT suppressed
 def suppress_recent_alerts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The alerts that a health check would store, without storing them."""
     candidates = alerts.system_candidates(trailing_health(spark, data_dir, as_of))
-    return alerts.suppress_recent_alerts(candidates, read_export(spark, data_dir, ALERTS), as_of)
+    return alerts.suppress_recent_alerts(candidates, read_table(spark, data_dir, ALERTS), as_of)
 
 
 HEALTH_CHECK_SQL = f"""
@@ -107,7 +107,8 @@ LEFT JOIN (
 
 def configured_alerts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The last hour checked against the thresholds in the alert configuration table."""
-    return alerts.configured_alerts(read_logs(spark, data_dir), read_export(spark, data_dir, THRESHOLDS), as_of)
+    recent = read_logs(spark, data_dir, since=as_of - alerts.WINDOW)
+    return alerts.configured_alerts(recent, read_table(spark, data_dir, THRESHOLDS), as_of)
 
 
 def scheduled_alerts_sql(first_check: str, last_check: str) -> str:
@@ -147,7 +148,8 @@ def alert_replay(
 ALERT_EVIDENCE_SQL = f"""
 SELECT alert_id, coalesce(total_requests, 0) AS total_requests, found.* EXCLUDE (alert_id, total_requests)
 FROM alerts LEFT JOIN (
-    SELECT alert_id, {TOTAL}, {ERROR_PCT}, {AVG_SEC}, {BREACH_PCT}, first(id ORDER BY execution_time DESC, id) AS slowest_id
+    SELECT alert_id, {TOTAL}, {ERROR_PCT}, {AVG_SEC}, {BREACH_PCT},
+           first(id ORDER BY execution_time DESC, id) AS slowest_id
     FROM alerts a JOIN system_logs l ON request_time BETWEEN alert_time - INTERVAL 1 HOUR AND alert_time
     WHERE a.endpoint IS NULL OR a.endpoint = l.endpoint GROUP BY 1
 ) found USING (alert_id)
@@ -156,4 +158,4 @@ FROM alerts LEFT JOIN (
 
 def alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored alert with the traffic of the hour before it and the slowest request in that hour."""
-    return evidence.alert_evidence(read_export(spark, data_dir, ALERTS), read_logs(spark, data_dir))
+    return evidence.alert_evidence(*read_tables(spark, data_dir, ALERTS, LOGS))

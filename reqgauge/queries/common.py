@@ -15,7 +15,7 @@ AS_OF = datetime(2024, 1, 31)
 
 
 def trial_store(spark: SparkSession, data_dir: str, *tables: str) -> str:
-    """A new store in the shared folder that starts out as the exported `tables`. The export never changes."""
+    """A new store in the shared folder that starts out with the `tables` of `data_dir` and never changes those."""
     store_path = new_folder(spark, "store")
     attach_tables(spark, data_dir, store_path, tables)
     return store_path

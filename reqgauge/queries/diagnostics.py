@@ -20,7 +20,7 @@ from reqgauge.queries.common import (
     advice_sql,
     rounded_sql,
 )
-from reqgauge.sources.exports import read_logs
+from reqgauge.sources.tables import read_logs
 
 _MS = "sum(execution_time)"
 _ROWS = "sum(coalesce(rows_scanned, 0))"
@@ -214,7 +214,8 @@ FROM (
     SELECT *, coalesce(sum(n) OVER prior, 0)::BIGINT AS baseline_requests, sum(errors) OVER prior AS baseline_errors
     FROM ({_HOURLY})
     WINDOW prior AS (
-        PARTITION BY endpoint ORDER BY hour_start RANGE BETWEEN INTERVAL 168 HOUR PRECEDING AND INTERVAL 1 HOUR PRECEDING
+        PARTITION BY endpoint ORDER BY hour_start
+        RANGE BETWEEN INTERVAL 168 HOUR PRECEDING AND INTERVAL 1 HOUR PRECEDING
     )
 )
 WHERE n >= 10 AND 100 * errors >= 8 * n

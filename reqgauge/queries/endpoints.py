@@ -6,9 +6,21 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reqgauge.functions.clock import WEEK
 from reqgauge.operators import endpoints
-from reqgauge.queries.common import AS_OF, AVG_SEC, BREACH_PCT, ERROR_PCT, ERRORS, MAX_SEC, NOW, RISK, TOTAL, rounded_sql
-from reqgauge.sources.exports import read_logs
+from reqgauge.queries.common import (
+    AS_OF,
+    AVG_SEC,
+    BREACH_PCT,
+    ERROR_PCT,
+    ERRORS,
+    MAX_SEC,
+    NOW,
+    RISK,
+    TOTAL,
+    rounded_sql,
+)
+from reqgauge.sources.tables import read_logs
 
 _FIGURES = f"SELECT endpoint, {TOTAL}, {AVG_SEC}, {MAX_SEC}, {ERROR_PCT}, {BREACH_PCT} FROM system_logs GROUP BY 1"
 
@@ -66,7 +78,8 @@ def route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def _week_sql(weeks_back: int) -> str:
     return f"""(
         SELECT endpoint, count(*) AS n, sum(execution_time) AS ms, {ERRORS} AS errors FROM system_logs
-        WHERE request_time >= {NOW} - INTERVAL {weeks_back} WEEK AND request_time < {NOW} - INTERVAL {weeks_back - 1} WEEK
+        WHERE request_time >= {NOW} - INTERVAL {weeks_back} WEEK
+          AND request_time < {NOW} - INTERVAL {weeks_back - 1} WEEK
         GROUP BY 1
     )"""
 
@@ -81,4 +94,4 @@ FROM {_week_sql(1)} c FULL JOIN {_week_sql(2)} p USING (endpoint) WHERE c.n >= 1
 
 def endpoint_week_over_week(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each endpoint's last week against the week before, to spot regressions."""
-    return endpoints.endpoint_week_over_week(read_logs(spark, data_dir), as_of)
+    return endpoints.endpoint_week_over_week(read_logs(spark, data_dir, since=as_of - 2 * WEEK), as_of)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reqgauge.operators import headline
 from reqgauge.queries.common import AVG_SEC, BREACH_PCT, ERROR_PCT, ERRORS, HEALTH, NOT_FOUND_PCT, SUCCESS_PCT, TOTAL
-from reqgauge.sources.exports import read_logs
+from reqgauge.sources.tables import read_logs
 
 TOTAL_REQUESTS_SQL = f"SELECT {TOTAL} FROM system_logs"
 

@@ -1,4 +1,4 @@
-"""Trial runs of the jobs that write: each works on a new store in the shared folder and leaves the export alone."""
+"""Trial runs of the jobs that write: each works on a new store in the shared folder and leaves the data alone."""
 
 from __future__ import annotations
 
@@ -31,8 +31,8 @@ from reqgauge.queries.quality import ETL_FRESHNESS_SQL
 from reqgauge.queries.traffic import DAILY_LATENCY_SQL
 from reqgauge.schemas import ALERTS, ARCHIVE, LOGS, REJECTS, RUNS, STORE_TABLES
 from reqgauge.sources import store
-from reqgauge.sources.exports import read_export, read_logs
 from reqgauge.sources.scratch import new_folder
+from reqgauge.sources.tables import read_logs, read_tables
 from reqgauge.sources.tableset import TableSet
 
 CREATE_TABLES_SQL = " UNION ALL ".join(
@@ -54,7 +54,7 @@ def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     setup.import_tables(spark, data_dir, store_path)
     filled = store.create_tables(spark, store_path).snapshot()
     requests.register_clean_view(filled.read(LOGS))
-    widths = F.create_map(*[F.lit(item) for name, table in filled.tables.items() for item in (name, len(table.columns))])
+    widths = F.create_map(*[F.lit(item) for name in STORE_TABLES for item in (name, len(empty.read(name).columns))])
     return (
         store.row_counts(empty)
         .select("table_name", widths[F.col("table_name")], "row_count")
@@ -74,7 +74,7 @@ ARCHIVE_CANDIDATES_SQL = f"SELECT *, {NOW} AS archived_at FROM {_UNARCHIVED} WHE
 
 def archive_candidates(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The expired requests that the next archive run would add to the archive."""
-    return requests.archive_candidates(read_logs(spark, data_dir), read_export(spark, data_dir, ARCHIVE), as_of)
+    return requests.archive_candidates(*read_tables(spark, data_dir, LOGS, ARCHIVE), as_of)
 
 
 ARCHIVE_OLD_LOGS_SQL = f"""

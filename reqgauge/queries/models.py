@@ -1,4 +1,4 @@
-"""Models trained on the exported request log."""
+"""Models trained on the request log."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reqgauge.functions.clock import DAY, WEEK
 from reqgauge.models import advisor, breach, clusters, cost, forecast
 from reqgauge.queries.common import AS_OF
-from reqgauge.sources.exports import read_logs
+from reqgauge.sources.tables import read_logs
 
 
 def latency_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from reqgauge.queries.common import (
     trial_store,
 )
 from reqgauge.schemas import ARCHIVE, LOGS, RAW_LINES, REJECTS, REQUEST, RUNS, STORE_TABLES, primary_key
-from reqgauge.sources.exports import read_export, read_logs
+from reqgauge.sources.tables import open_tables, read_logs, read_table, read_tables
 
 
 def split_lines_sql(table: str) -> str:
@@ -43,7 +43,8 @@ def checked_sql(records: str, require_endpoint: bool = True) -> str:
     """SQL that types the seven texts of `records` and adds the `reason` for refusing each, if any."""
     integers = ("status", "execution_time", "rows_scanned", "joins_count")
     parsed = ", ".join(
-        f"if(regexp_full_match({name}, ' *[+-]?[0-9]+ *'), try_cast({name} AS INT), NULL) AS n_{name}" for name in integers
+        f"if(regexp_full_match({name}, ' *[+-]?[0-9]+ *'), try_cast({name} AS INT), NULL) AS n_{name}"
+        for name in integers
     )
     unparsable = "'Data type parsing error: invalid literal for int() with base 10: ''' || {} || ''''".format
     return f"""(
@@ -98,7 +99,7 @@ def flag_bad_arity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.records_of(read_export(spark, data_dir, RAW_LINES))
+    return validation.records_of(read_table(spark, data_dir, RAW_LINES))
 
 
 RUN_METRICS_SQL = f"""
@@ -110,14 +111,15 @@ FROM (SELECT DISTINCT file_name FROM raw_log_lines) LEFT JOIN {CHECKED_RECORDS_S
 
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts that loading each raw file would record, without loading it."""
-    return validation.record_counts(validation.validate_logs(read_export(spark, data_dir, RAW_LINES)), "file_name")
+    return validation.record_counts(validation.validate_logs(read_table(spark, data_dir, RAW_LINES)), "file_name")
 
 
 REJECTION_ACTIONS_SQL = f"""
 SELECT reason, n AS rejected_count, {rounded_sql("100 * n", "whole")} AS rejected_share_pct,
        if(100 * n >= 30 * whole, 'HIGH', if(100 * n >= 15 * whole, 'MEDIUM', 'LOW')) AS impact_level,
-       coalesce(list_filter(['status', 'execution', 'endpoint'], lambda word: contains(lower(reason), word))[1], 'other')
-           AS advice_topic,
+       coalesce(
+           list_filter(['status', 'execution', 'endpoint'], lambda word: contains(lower(reason), word))[1], 'other'
+       ) AS advice_topic,
        {advice_sql("advice_topic")} AS recommended_solution
 FROM (SELECT reason, count(*) AS n, sum(count(*)) OVER () AS whole FROM rejected_logs GROUP BY 1) ORDER BY 2 DESC, 1
 """
@@ -125,7 +127,7 @@ FROM (SELECT reason, count(*) AS n, sum(count(*)) OVER () AS whole FROM rejected
 
 def rejection_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reasons for rejected records, ranked, with what to fix at the source."""
-    return rejects.rejection_actions(read_export(spark, data_dir, REJECTS))
+    return rejects.rejection_actions(read_table(spark, data_dir, REJECTS))
 
 
 def _member_sql(name: str) -> str:
@@ -138,27 +140,29 @@ SELECT endpoint, rejected_count, coalesce(accepted, 0) AS accepted_count,
        {rounded_sql("100 * rejected_count", "rejected_count + accepted_count")} AS rejected_pct, top_reason
 FROM (
     SELECT endpoint, sum(n)::BIGINT AS rejected_count, first(reason ORDER BY n DESC, reason) AS top_reason
-    FROM (SELECT coalesce({_member_sql("endpoint")}, '') AS endpoint, reason, count(*) AS n FROM rejected_logs GROUP BY 1, 2)
-    GROUP BY 1
+    FROM (
+        SELECT coalesce({_member_sql("endpoint")}, '') AS endpoint, reason, count(*) AS n
+        FROM rejected_logs GROUP BY 1, 2
+    ) GROUP BY 1
 ) LEFT JOIN (SELECT endpoint, count(*) AS accepted FROM {ALL_REQUESTS} GROUP BY 1) USING (endpoint)
 """
 
 
 def reject_rate_by_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which endpoints lose records to validation, and why."""
-    return rejects.reject_rate_by_endpoint(*(read_export(spark, data_dir, name) for name in (REJECTS, LOGS, ARCHIVE)))
+    return rejects.reject_rate_by_endpoint(*read_tables(spark, data_dir, REJECTS, LOGS, ARCHIVE))
 
 
 def reject_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fair, repeatable sample of 20 quarantined payloads for each kind of rejection."""
-    return rejects.reject_sample(read_export(spark, data_dir, REJECTS))
+    return rejects.reject_sample(read_table(spark, data_dir, REJECTS))
 
 
 _REPAIRED = f"""(
     SELECT 7 AS field_count, * REPLACE (
         regexp_replace(status, '^ *\\+?0*([25])[0-9][0-9] *$', '\\100') AS status,
-        if(regexp_full_match(execution_time, ' *-[0-9]+ *') AND try_cast(execution_time AS INT) < 0, '0', execution_time)
-            AS execution_time
+        if(regexp_full_match(execution_time, ' *-[0-9]+ *') AND try_cast(execution_time AS INT) < 0,
+           '0', execution_time) AS execution_time
     )
     FROM (
         SELECT id AS reject_id,
@@ -184,7 +188,7 @@ FROM etl_metrics ORDER BY load_time DESC, run_id
 
 def etl_run_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted and rejected share of every recorded load."""
-    return loads.etl_run_quality(read_export(spark, data_dir, RUNS))
+    return loads.etl_run_quality(read_table(spark, data_dir, RUNS))
 
 
 ETL_FRESHNESS_SQL = f"""
@@ -194,7 +198,7 @@ SELECT {rounded_sql(f"date_sub('second', max(load_time), {NOW})", "60")} AS minu
 
 def etl_freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The minutes since the latest load."""
-    return loads.etl_freshness(read_export(spark, data_dir, RUNS), as_of)
+    return loads.etl_freshness(read_table(spark, data_dir, RUNS), as_of)
 
 
 ETL_DELAY_SQL = f"""
@@ -210,7 +214,7 @@ FROM (
 
 def etl_delay(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Whether loading is on time, delayed or critically behind."""
-    return loads.etl_delay(read_export(spark, data_dir, RUNS), as_of)
+    return loads.etl_delay(read_table(spark, data_dir, RUNS), as_of)
 
 
 INGESTION_LAG_SQL = f"""
@@ -242,11 +246,12 @@ WHERE run_id IS NOT NULL
 
 def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every load's recorded counts against the rows that are really stored."""
-    return loads.run_reconciliation(*(read_export(spark, data_dir, name) for name in (RUNS, LOGS, ARCHIVE, REJECTS)))
+    return loads.run_reconciliation(*read_tables(spark, data_dir, RUNS, LOGS, ARCHIVE, REJECTS))
 
 
 DUPLICATE_LOADS_SQL = f"""
-SELECT etl_run_id, arg_min(etl_run_id, first_id) OVER (PARTITION BY content) AS original_run_id, duplicate_rows, loaded_at
+SELECT etl_run_id, arg_min(etl_run_id, first_id) OVER (PARTITION BY content) AS original_run_id,
+       duplicate_rows, loaded_at
 FROM (
     SELECT etl_run_id, list_sort(list(json_array({", ".join(REQUEST)})::VARCHAR)) AS content,
            min(id) AS first_id, count(*) AS duplicate_rows, min(ingested_at) AS loaded_at
@@ -273,7 +278,9 @@ SELECT * EXCLUDE (cell), 'not_null' AS rule FROM cells
 WHERE cell IS NULL AND column_name NOT IN ('rows_scanned', 'joins_count', 'etl_run_id', 'notes')
 UNION ALL
 SELECT * EXCLUDE (cell), 'too_long' FROM cells
-WHERE length(cell) > MAP {{'ip': 45, 'endpoint': 255, 'etl_run_id': 36, 'run_id': 36, 'source_type': 20, 'notes': 500}}[column_name]
+WHERE length(cell) > MAP {{
+    'ip': 45, 'endpoint': 255, 'etl_run_id': 36, 'run_id': 36, 'source_type': 20, 'notes': 500
+}}[column_name]
 UNION ALL
 SELECT * EXCLUDE (cell), 'negative' FROM cells
 WHERE cell LIKE '-%' AND (column_name IN ('execution_time', 'rows_scanned', 'joins_count') OR column_name LIKE '%_rows')
@@ -286,12 +293,14 @@ WHERE column_name = 'status' AND cell NOT IN ('200', '404', '500')
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored logs and run records that break a null, length or value rule."""
-    return audits.constraint_violations({name: read_export(spark, data_dir, name) for name in audits.CONSTRAINED_TABLES})
+    tables = open_tables(spark, data_dir)
+    return audits.constraint_violations({name: tables.read(name) for name in audits.CONSTRAINED_TABLES})
 
 
 def _key_rule_sql(table: str, rule: str, key: str, condition: str) -> str:
     return f"""
-    SELECT '{table}' AS table_name, '{rule}' AS rule, count(DISTINCT {key}) AS violating_keys, count({key}) AS violating_rows
+    SELECT '{table}' AS table_name, '{rule}' AS rule,
+           count(DISTINCT {key}) AS violating_keys, count({key}) AS violating_rows
     FROM {table} WHERE {key} {condition}
     """
 
@@ -311,4 +320,5 @@ KEY_VIOLATIONS_SQL = " UNION ALL ".join(
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated primary keys, rows of unrecorded runs and requests that are both live and archived."""
-    return audits.key_violations({name: read_export(spark, data_dir, name) for name in STORE_TABLES})
+    tables = open_tables(spark, data_dir)
+    return audits.key_violations({name: tables.read(name) for name in STORE_TABLES})

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reqgauge.functions.clock import WEEK
 from reqgauge.operators import requests, retries, sketches, traffic
 from reqgauge.queries.common import (
     ALL_REQUESTS,
@@ -26,8 +27,8 @@ from reqgauge.queries.common import (
     percentage_sql,
     rounded_sql,
 )
-from reqgauge.schemas import ARCHIVE
-from reqgauge.sources.exports import read_export, read_logs
+from reqgauge.schemas import ARCHIVE, LOGS
+from reqgauge.sources.tables import read_logs, read_tables
 
 CLEAN_LOGS_SQL = f"""
 SELECT id, endpoint, status, request_time, rows_scanned, joins_count, {DATE}, {MINUTE_BUCKET},
@@ -98,7 +99,7 @@ FROM system_logs WHERE request_time >= {NOW} - INTERVAL 7 DAY GROUP BY 1 ORDER B
 
 def recent_daily_trend(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The last seven days by date, with not-found responses counted as errors."""
-    return traffic.recent_daily_trend(read_logs(spark, data_dir), as_of)
+    return traffic.recent_daily_trend(read_logs(spark, data_dir, since=as_of - WEEK), as_of)
 
 
 FULL_HISTORY_TREND_SQL = f"""
@@ -109,7 +110,7 @@ FROM {ALL_REQUESTS} GROUP BY 1 ORDER BY 1
 
 def full_history_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily trend over live and archived requests together."""
-    return traffic.full_history_trend(read_logs(spark, data_dir), read_export(spark, data_dir, ARCHIVE))
+    return traffic.full_history_trend(*read_tables(spark, data_dir, LOGS, ARCHIVE))
 
 
 STATUS_DISTRIBUTION_SQL = f"""
@@ -166,7 +167,8 @@ RETRY_CHAINS_SQL = """
 WITH once AS (
     SELECT * FROM system_logs QUALIFY id = min(id) OVER (PARTITION BY ip, endpoint, request_time)
 ), marked AS (
-    SELECT *, lag(status) OVER calls = 500 AND request_time <= lag(request_time) OVER calls + INTERVAL 30 SECOND AS retry
+    SELECT *, lag(status) OVER calls = 500
+              AND request_time <= lag(request_time) OVER calls + INTERVAL 30 SECOND AS retry
     FROM once WINDOW calls AS (PARTITION BY ip, endpoint ORDER BY request_time)
 ), numbered AS (
     SELECT *, sum((retry IS NOT TRUE)::INT) OVER (PARTITION BY ip, endpoint ORDER BY request_time) AS chain FROM marked

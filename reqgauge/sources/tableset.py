@@ -23,11 +23,14 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reqgauge.functions.clock import HOUR, period_number, period_of
 from reqgauge.schemas import ddl
 from reqgauge.sources.filesystem import Folder, literal_path
 
 _MANIFESTS = "_manifests"
 _PERIOD = "period"
+# Spark pushes no `timestamp_ntz` filter into Parquet, so files also hold each row's hour as a number.
+_HOUR = "hour_number"
 _COMMIT_ATTEMPTS = 5
 
 
@@ -72,16 +75,22 @@ class Snapshot:
         self.version = version
         self.tables = tables
 
-    def read(self, name: str, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
-        """A table, skipping the partitions outside `since` and `until`. Rows are not filtered further."""
-        return self.read_folders(name, self.tables[name].folders_between(since, until))
+    def read(self, name: str, since: datetime | None = None) -> DataFrame:
+        """A table. With `since`, partitions and row groups that end before that hour are skipped."""
+        table = self.tables[name]
+        if since is None:
+            return self.read_folders(name, table.folders)
+        recent = self._scan({**table.columns, _HOUR: "bigint"}, table.folders_between(since=since))
+        return recent.where(F.col(_HOUR).isNull() | (F.col(_HOUR) >= period_number(since, HOUR))).drop(_HOUR)
 
     def read_folders(self, name: str, folders: Iterable[str]) -> DataFrame:
-        columns = self.tables[name].columns
+        return self._scan(self.tables[name].columns, folders)
+
+    def _scan(self, columns: dict[str, str], folders: Iterable[str]) -> DataFrame:
         paths = [literal_path(self.path_of(folder)) for folder in folders]
         if not paths:
-            nulls = [F.lit(None).cast(kind).alias(column) for column, kind in columns.items()]
-            return self.spark.range(1).select(*nulls).limit(0)
+            nulls = [f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in columns.items()]
+            return self.spark.range(1).selectExpr(*nulls).limit(0)
         return self.spark.read.schema(ddl(columns)).option("recursiveFileLookup", True).parquet(*paths)
 
     def path_of(self, folder: str) -> str:
@@ -108,18 +117,20 @@ class Change(Snapshot):
             rows.write.parquet(self.root / target)
             written = {target: None}
         else:
-            # Rebalancing merges quiet days and splits busy ones; sorting lets time filters skip row groups.
+            # Rebalancing gives quiet days one task between them and a busy day as many as it needs.
             balanced = rows.select("*", table.period()).hint("rebalance", _PERIOD)
-            ordered = balanced.sortWithinPartitions(_PERIOD, table.time_column)
+            stamped = balanced.withColumn(_HOUR, period_of(table.time_column, HOUR))
+            ordered = stamped.sortWithinPartitions(_PERIOD, _HOUR)
             ordered.write.partitionBy(_PERIOD).parquet(self.root / target)
             written = {f"{target}/{entry.name}": entry.name.partition("=")[2] for entry in self.root.entries(target)}
         self.tables[name] = replace(table, folders={**table.folders, **written})
         return list(written)
 
-    def attach(self, name: str, path: str) -> None:
-        """Make existing Parquet data part of a table without copying it."""
+    def attach(self, name: str, source: Snapshot) -> None:
+        """Make the files of the same table in `source` part of this one, without copying them."""
         table = self.tables[name]
-        self.tables[name] = replace(table, folders={**table.folders, Folder(self.spark, path).location: None})
+        attached = {source.path_of(folder): period for folder, period in source.tables[name].folders.items()}
+        self.tables[name] = replace(table, folders={**table.folders, **attached})
 
     def detach(self, name: str, folders: Iterable[str]) -> None:
         """Take folders out of a table. Their files stay for the readers of earlier versions."""

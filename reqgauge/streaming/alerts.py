@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reqgauge.functions.clock import MINUTE, elapsed, period_of, period_start
+from reqgauge.functions.clock import MINUTE, cut_to, elapsed, period_start
 from reqgauge.functions.rules import VERY_SLOW_MS
 from reqgauge.operators.alerts import CHECK_INTERVAL, WINDOW, check_totals, scheduled_alerts
 from reqgauge.operators.cooldown import COOLDOWN, apply_cooldown
@@ -107,7 +107,7 @@ def start_silences(requests: DataFrame, location: str, every: timedelta | None =
     Requests may come in any order, and a late one shortens, splits or withdraws a silence. No such gap fits
     inside a clock hour, so the whole state is each hour's first and last request: 8,784 rows a year at most.
     """
-    hours = requests.groupBy(period_of("request_time", WINDOW).alias("hour")).agg(
+    hours = requests.groupBy(cut_to("request_time", WINDOW).alias("hour")).agg(
         F.min("request_time").alias("first_request_at"), F.max("request_time").alias("last_request_at")
     )
 

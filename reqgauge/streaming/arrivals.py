@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reqgauge.functions.clock import HOUR, MICROSECOND, period_of, period_start
+from reqgauge.functions.clock import HOUR, MICROSECOND, cut_to, period_of
 from reqgauge.operators.lookup import lookup
 from reqgauge.plans.rollups import merge_into
 from reqgauge.schemas import LOGS, REQUEST, SERVER_ERROR, STORE_TABLES
@@ -101,3 +101,12 @@ def _high_marks(batch: DataFrame, last_arrival: int = 0, mark_before: int = 0, m
         "newest",
         F.greatest(carried, "before_hour", F.max("newest").over(earlier_in_hour)).alias("high_mark"),
     )
+
+
+def _hourly_counts(judged: DataFrame) -> DataFrame:
+    is_late = F.col("is_late")
+    return judged.groupBy(cut_to("request_time", HOUR).alias("hour_start")).agg(
+        F.count_if(~is_late).alias("on_time_requests"),
+        F.count_if(is_late).alias("late_requests"),
+        F.count_if(is_late & (F.col("status") == SERVER_ERROR)).alias("late_errors"),
+    )

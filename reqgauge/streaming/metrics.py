@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reqgauge.functions.clock import period_of, period_start
+from reqgauge.functions.clock import cut_to
 from reqgauge.functions.measures import AVG_SECONDS, BREACH_RATE, ERROR_RATE, RISK_SCORE, rounded
 from reqgauge.operators.alerts import CHECK_INTERVAL, LIMITS, WINDOW, health_figures
 from reqgauge.operators.totals import HEALTH_SUMS, request_sums, totals
@@ -56,9 +56,9 @@ def start_trailing_health(requests: DataFrame, location: str, every: timedelta |
 
 
 def _trailing_windows(requests: DataFrame) -> DataFrame:
-    slots = totals(requests, period_of("request_time", CHECK_INTERVAL).alias("slot"))
-    ends = slots.withColumn("end", F.explode(F.sequence(F.col("slot") + 1, F.col("slot") + WINDOW // CHECK_INTERVAL)))
-    return _window_health(ends.withColumn("window_end", period_start(F.col("end"), CHECK_INTERVAL)))
+    slots = totals(requests, cut_to("request_time", CHECK_INTERVAL).alias("slot"))
+    spread = slots.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(WINDOW // CHECK_INTERVAL))))
+    return _window_health(spread.withColumn("window_end", F.col("slot") + F.lit(CHECK_INTERVAL) * F.col("ahead")))
 
 
 def _window_health(parts: DataFrame) -> DataFrame:

@@ -25,7 +25,10 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A stateful stream turns this off, but the writes made from its micro-batches rely on it to balance tasks.
+_ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
 
 
 def read_request_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -78,20 +81,29 @@ def start_batches(
     mode: str = "append",
 ) -> StreamingQuery:
     """Start a stream that hands its micro-batches to `on_batch`, which has to tolerate a repeated batch."""
+
+    def handle(batch: DataFrame, number: int) -> None:
+        with _settings(batch.sparkSession, _ADAPTIVE):
+            on_batch(batch, number)
+
+    spark = stream.sparkSession
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every // MILLISECOND} milliseconds"}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-    with _unless_configured(stream.sparkSession, _STATE_ON_DISK):
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
+    with _settings(spark, {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}):
         return writer.start(checkpointLocation=target.root / f"_checkpoints/{name}")
 
 
 @contextmanager
-def _unless_configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open for the length of a block. A stream keeps its own copy."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block. A stream started within it keeps its own copy."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
