@@ -1,15 +1,17 @@
-"""Integer arithmetic whose results do not depend on partitioning or on floating-point error."""
+"""Integer arithmetic whose results do not depend on partitioning or on floating-point error.
 
-from __future__ import annotations
+Operands given as text are column names or SQL expressions. Longs suffice for up to 10^14 rows; cast to
+`WIDE` before multiplying two sums.
+"""
 
-from functools import reduce
+from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WIDE = "decimal(38,0)"
 
-_LIMB_BITS = 16
+_SLICE_BITS = 16
 
 
 def quotient(dividend: Column, divisor: Column | int) -> Column:
@@ -17,24 +19,26 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def nearest(numerator: Column, denominator: Column) -> Column:
-    """The integer nearest to a ratio of integers, halves away from zero; null unless the denominator is positive."""
-    half = F.when(numerator < 0, -denominator).otherwise(denominator)
-    return F.when(denominator > 0, quotient(numerator * 2 + half, denominator * 2))
+def ratio(numerator: str, denominator: str, decimals: int = 2) -> Column:
+    """A ratio of integers as a double, rounded half away from zero; null unless the denominator is positive."""
+    top, bottom, unit = f"({numerator})", f"({denominator})", 10**decimals
+    nearest = f"({top} * {2 * unit}L + IF({top} < 0, -{bottom}, {bottom})) DIV ({bottom} * 2L)"
+    return F.expr(f"IF({bottom} > 0, ({nearest}) / {unit}, NULL)")
 
 
-def percentage(part: Column, whole: Column) -> Column:
+def percentage(part: str, whole: str) -> Column:
     """`part` as a percentage of `whole`, to 2 decimals; null when `whole` is 0."""
-    return nearest(part * 10_000, whole) / 100
+    return ratio(f"({part}) * 100L", whole)
 
 
-def wide_sum(value: Column, bits: int = 32) -> Column:
+def wide_sum(value: str, bits: int = 32) -> Column:
     """Exact sum of `bits`-bit integers whose total may pass 64 bits.
 
-    Each 16-bit slice is summed as a long, which is several times faster than summing decimals and
-    cannot overflow below 10^14 rows. Only the few slice totals of a group are combined as decimals.
+    Each 16-bit slice is summed as a long, which avoids a decimal addition per row and cannot overflow below
+    10^14 rows. Only the few slice totals of a group are combined as decimals.
     """
-    top, *lower = range(bits - _LIMB_BITS, -1, -_LIMB_BITS)
-    slices = [F.sum(F.shiftright(value, shift).bitwiseAND(2**_LIMB_BITS - 1)) for shift in lower]
-    signed_top = F.sum(F.shiftright(value, top)).cast(WIDE)
-    return reduce(lambda total, part: total * 2**_LIMB_BITS + part, slices, signed_top)
+    top, *lower = range(bits - _SLICE_BITS, -1, -_SLICE_BITS)
+    total = f"sum(shiftright({value}, {top}))::{WIDE}"
+    for shift in lower:
+        total = f"({total} * {2**_SLICE_BITS} + sum(shiftright({value}, {shift}) & {2**_SLICE_BITS - 1}))"
+    return F.expr(total)

@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reqgauge.functions.exact import nearest
+from reqgauge.functions.exact import ratio
 
 SLA_MS = 500
 
@@ -27,23 +27,21 @@ class Measure:
     denominator: str = "total_requests"
 
     def __ge__(self, limit: float) -> Column:
-        numerator, denominator = self._scaled_by(1 / Fraction(str(limit)))
-        return numerator >= denominator
+        return F.expr(" >= ".join(self._terms(self.scale, Fraction(str(limit)))))
 
     def __gt__(self, limit: float) -> Column:
-        numerator, denominator = self._scaled_by(1 / Fraction(str(limit)))
-        return numerator > denominator
+        return F.expr(" > ".join(self._terms(self.scale, Fraction(str(limit)))))
 
     def rounded(self) -> Column:
         """The value rounded half away from zero; null for a group without rows."""
         unit = 10**self.decimals
-        return (nearest(*self._scaled_by(Fraction(unit))) / unit).alias(self.name)
+        return (ratio(*self._terms(self.scale * unit), decimals=0) / unit).alias(self.name)
 
-    def _scaled_by(self, factor: Fraction) -> tuple[Column, Column]:
-        scale = self.scale * factor
+    def _terms(self, above: Fraction, below: Fraction = Fraction(1)) -> tuple[str, str]:
+        """Two integers in the proportion of `above` times the numerator to `below` times the denominator."""
         return (
-            F.expr(f"({self.numerator}) * {scale.numerator}L"),
-            F.expr(f"nullif({self.denominator}, 0) * {scale.denominator}L"),
+            f"({self.numerator}) * {above.numerator * below.denominator}L",
+            f"nullif({self.denominator}, 0) * {above.denominator * below.numerator}L",
         )
 
 

@@ -53,7 +53,7 @@ def tuning_advisor(
             "total_requests",
             "sla_breaches",
             "breaches_removed",
-            percentage(F.col("breaches_removed"), F.col("sla_breaches")).alias("breaches_removed_pct"),
+            percentage("breaches_removed", "sla_breaches").alias("breaches_removed_pct"),
             advice[F.col("change")].alias("recommended_solution"),
         )
         .orderBy("gain_rank", "endpoint", "change")

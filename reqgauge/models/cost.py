@@ -25,14 +25,15 @@ def latency_cost_model(logs: DataFrame, min_requests: int = MIN_REQUESTS, allow_
     That stays accurate with row counts in the billions and tells for certain when no unique fit exists; the
     coefficients are then null. With `allow_constant`, an input that never varies just gets a cost of 0.
     """
-    value = {letter: F.col(name).cast("long") for letter, name in _VARIABLES.items()}
+    value = {letter: f"bigint({name})" for letter, name in _VARIABLES.items()}
+    products = {a + b: f"{value[a]} * {value[b]}" for a, b in combinations_with_replacement(value, 2)}
     moments = (
         logs.where(F.col("rows_scanned").isNotNull() & F.col("joins_count").isNotNull())
         .groupBy("endpoint")
         .agg(
             F.count("*").alias("n"),
             *[wide_sum(value[a]).alias(a) for a in value],
-            *[wide_sum(value[a] * value[b], bits=64).alias(a + b) for a, b in combinations_with_replacement(value, 2)],
+            *[wide_sum(product, bits=64).alias(name) for name, product in products.items()],
         )
         .where(F.col("n") >= min_requests)
     )

@@ -10,7 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reqgauge.functions.clock import HOUR, MICROSECOND, MINUTE, at, cut_to, period_number, period_of, period_start
+from reqgauge.functions.clock import HOUR, MICROSECOND, MINUTE, WEEK, at, cut_to, period_number, period_of, period_start
+from reqgauge.functions.exact import WIDE, ratio
 from reqgauge.functions.measures import AVG_SECONDS, BREACH_RATE, ERROR_RATE, Measure
 from reqgauge.operators.cooldown import COOLDOWN, apply_cooldown
 from reqgauge.operators.totals import HEALTH_SUMS, MIN_REQUESTS, busy_endpoints, totals
@@ -107,6 +108,37 @@ def endpoint_alerts(logs: DataFrame, alerts: DataFrame, as_of: datetime, min_req
     return suppress_recent_alerts(alert_candidates(health, "endpoint"), alerts, as_of, ("endpoint", "metric_name"))
 
 
+def alert_causes(logs: DataFrame, as_of: datetime, baseline: timedelta = WEEK) -> DataFrame:
+    """For each figure of the health check, the endpoints that drove it up in the trailing hour, worst first.
+
+    An endpoint's excess is its errors, milliseconds or breaches beyond what the same number of its requests
+    came to in the `baseline` before that hour. So a busy or always slow endpoint is not blamed for being itself.
+    All that an endpoint without a baseline causes is excess.
+    """
+    is_recent = F.col("request_time") >= at(as_of - WINDOW)
+    periods = totals(_trailing(logs, as_of, WINDOW + baseline), "endpoint", is_recent.alias("is_recent"))
+    amounts = [F.col(limit.measure.numerator).alias(limit.measure.name) for limit in LIMITS]
+
+    def during(recent: bool, name: str) -> Column:
+        return F.sum(F.when(F.col("is_recent") == recent, F.col(name)))
+
+    expected = F.zeroifnull(ratio(f"usual::{WIDE} * recent_requests", "usual_requests", decimals=0)).cast("long")
+    return (
+        periods.unpivot(["endpoint", "is_recent", "total_requests"], amounts, "metric_name", "amount")
+        .groupBy("metric_name", "endpoint")
+        .agg(
+            during(True, "total_requests").alias("recent_requests"),
+            during(True, "amount").alias("observed"),
+            during(False, "total_requests").alias("usual_requests"),
+            during(False, "amount").alias("usual"),
+        )
+        .select("metric_name", "endpoint", "recent_requests", "observed", expected.alias("expected"))
+        .withColumn("excess", F.col("observed") - F.col("expected"))
+        .where(F.col("excess") > 0)
+        .orderBy("metric_name", F.desc("excess"), "endpoint")
+    )
+
+
 def configured_alerts(logs: DataFrame, thresholds: DataFrame, as_of: datetime) -> DataFrame:
     """Every configured threshold with the measured value. `breached` is null if the rule is not understood."""
     health = trailing_health(logs, as_of)

@@ -11,7 +11,8 @@ steps avoid that:
    tails are short and all their endpoints fall into a few cohorts.
 3. Cohorts that link to their hour's longest tail are connected through it and not compared with each other.
 
-What is left is compared in blocks of bounded size, after a test on lengths alone.
+What is left is matched on lengths alone, in blocks of bounded size, and each surviving candidate has its
+hours compared once.
 """
 
 from __future__ import annotations
@@ -49,10 +50,11 @@ def group_by_shared_hours(failures: DataFrame, block_size: int = _COHORTS_PER_BL
     endpoints = checkpointed(_ordered_hours(failures))
     tails = _tails(endpoints)
     cohorts = checkpointed(_cohorts(tails))
-    linked = checkpointed(_linked_cohorts(cohorts, block_size))
+    linked = checkpointed(_links(cohorts, endpoints, block_size))
     # A cohort with any link is connected throughout: each of its members has that same link.
-    members = tails.join(cohorts.join(linked, ["hour", "speaker"], "left_semi"), ["tail", "failing_hours"])
-    leaders = component_leaders(members.select("endpoint", "speaker").union(linked.select("speaker", "partner")))
+    connected = cohorts.join(linked, ["speaker", "speaks_for"], "left_semi")
+    members = tails.join(connected, ["tail", "failing_hours"]).select("endpoint", "speaker")
+    leaders = component_leaders(members.union(linked.select("speaker", "partner")))
 
     grouped = endpoints.join(leaders, F.col("endpoint") == F.col("node"), "left").select(
         "endpoint", "failing_hours", F.coalesce("leader", "endpoint").alias("group_leader")
@@ -68,53 +70,64 @@ def _ordered_hours(failures: DataFrame) -> DataFrame:
     return failures.join(crowds, "hour").groupBy("endpoint").agg(hours, F.count("*").alias("failing_hours"))
 
 
-def _tails(endpoints: DataFrame) -> DataFrame:
-    size = F.size("hours")
-    lengths = F.sequence(F.ceil(size / _SHARED_ONE_IN).cast("int"), size)
-    return endpoints.withColumn("length", F.explode(lengths)).select(
-        "endpoint", "failing_hours", F.slice("hours", -F.col("length"), F.col("length")).alias("tail")
-    )
+def _last_hours(length: Column) -> Column:
+    return F.slice("hours", -length, length)
 
 
-def _enough(common: Column, other: Column) -> Column:
-    """Whether `common` hours link a cohort to the `other`."""
-    return common * _SHARED_ONE_IN >= F.col("failing_hours") + other["failing_hours"] - common
+def _tails(endpoints: DataFrame) -> DataFrame:
+    size = F.size("hours")
+    lengths = endpoints.withColumn("length", F.explode(F.sequence(F.ceil(size / _SHARED_ONE_IN).cast("int"), size)))
+    return lengths.select("endpoint", "failing_hours", _last_hours(F.col("length")).alias("tail"))
 
 
-def _links_to(other: Column) -> Column:
-    at_most = F.least(F.size("tail"), F.size(other["tail"]))
-    return _enough(at_most, other) & _enough(F.size(F.array_intersect("tail", other["tail"])), other)
+def _enough(common: Column, one: str, other: str) -> Column:
+    """Whether `common` hours make a link, given the columns with the two endpoints' numbers of hours."""
+    return common * (_SHARED_ONE_IN + 1) >= F.col(one) + F.col(other)
 
 
 def _cohorts(tails: DataFrame) -> DataFrame:
-    """One row per cohort: its `speaker`, and its hour's `hub` if it links to that."""
+    """One row per cohort, with its hour's `hub` if it links to that.
+
+    The last `speaks_for` hours of its `speaker` are common to all members: the tail, or all if it is alone.
+    """
+    speaks_for = F.when(F.count("*") > 1, F.size("tail")).otherwise(F.col("failing_hours").cast("int"))
     cohorts = (
         tails.groupBy("tail", "failing_hours")
-        .agg(F.min("endpoint").alias("speaker"))
-        .withColumn("hour", F.col("tail")[0])
+        .agg(F.min("endpoint").alias("speaker"), speaks_for.alias("speaks_for"))
+        .withColumns({"hour": F.col("tail")[0], "length": F.size("tail")})
     )
-    longest_first = F.struct((-F.size("tail")).alias("shortness"), "failing_hours", "speaker", "tail")
+    longest_first = F.struct(-F.col("length"), "failing_hours", "speaker", "tail")
     longest = cohorts.groupBy("hour").agg(F.min(longest_first).alias("longest"))
-    hub = F.when(_links_to(F.col("longest")), F.col("longest.speaker"))
+    links_to_it = _enough(F.size(F.array_intersect("tail", "longest.tail")), "failing_hours", "longest.failing_hours")
+    hub = F.when(links_to_it, F.col("longest.speaker"))
     return cohorts.join(longest, "hour").select(*cohorts.columns, hub.alias("hub"))
 
 
-def _linked_cohorts(cohorts: DataFrame, block_size: int) -> DataFrame:
-    """`hour`, `speaker` and a connected `partner` for every cohort that has a link, if only within itself."""
+def _candidates(cohorts: DataFrame, block_size: int) -> DataFrame:
+    """Distinct cohorts `one` and `other` of the same hour, not both at its hub, whose lengths allow a link."""
+    cohort = F.struct("speaker", "speaks_for", "failing_hours")
     loose = cohorts.where(F.col("hub").isNull())
     blocks = loose.groupBy("hour").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    in_one_block = loose.join(blocks, "hour").select(
-        "hour",
-        F.pmod(F.xxhash64("speaker"), "blocks").alias("block"),
-        F.struct("speaker", "failing_hours", "tail").alias("other"),
-    )
-    each_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    in_every_block = cohorts.join(blocks, "hour").withColumn("block", each_block)
-    once = F.col("hub").isNotNull() | (F.col("speaker") <= F.col("other.speaker"))
-    both_ways = F.array(
-        F.struct(F.col("other.speaker").alias("speaker"), F.coalesce("hub", "speaker").alias("partner")),
-        F.struct("speaker", F.coalesce("hub", "other.speaker").alias("partner")),
-    )
-    compared = in_every_block.join(in_one_block, ["hour", "block"]).where(once & _links_to(F.col("other")))
-    through_hub = cohorts.where(F.col("hub").isNotNull()).select("hour", "speaker", "hub")
-    return compared.select("hour", F.inline(both_ways)).union(through_hub).distinct()
+    own_block = F.pmod(F.xxhash64("speaker"), "blocks").alias("block")
+    each_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    others = loose.join(blocks, "hour").select("hour", own_block, cohort.alias("other"), F.col("length").alias("room"))
+    ones = cohorts.join(blocks, "hour").select("hour", each_block, cohort.alias("one"), "length", "hub")
+    once = F.col("hub").isNotNull() | (F.col("one.speaker") <= F.col("other.speaker"))
+    possible = _enough(F.least("length", "room"), "one.failing_hours", "other.failing_hours")
+    return ones.join(others, ["hour", "block"]).where(once & possible).select("one", "other").distinct()
+
+
+def _links(cohorts: DataFrame, endpoints: DataFrame, block_size: int) -> DataFrame:
+    """`speaker`, `speaks_for` and a `partner` for every link of a cohort, be it only among its own members."""
+    pairs = _candidates(cohorts, block_size)
+    for side in ("one", "other"):
+        with_hours = pairs.join(endpoints, F.col(side)["speaker"] == F.col("endpoint"))
+        pairs = with_hours.select(*pairs.columns, _last_hours(F.col(side)["speaks_for"]).alias(f"{side}_hours"))
+    common = F.size(F.array_intersect("one_hours", "other_hours"))
+    both_ways = [
+        F.struct(f"{side}.speaker", f"{side}.speaks_for", F.col(f"{opposite}.speaker").alias("partner"))
+        for side, opposite in (("one", "other"), ("other", "one"))
+    ]
+    compared = pairs.where(_enough(common, "one.failing_hours", "other.failing_hours"))
+    through_hub = cohorts.where(F.col("hub").isNotNull()).select("speaker", "speaks_for", "hub")
+    return compared.select(F.inline(F.array(*both_ways))).union(through_hub)

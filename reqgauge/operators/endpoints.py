@@ -65,16 +65,15 @@ def endpoint_week_over_week(logs: DataFrame, as_of: datetime, min_requests: int
         .agg(*_week_sums("current", is_current), *_week_sums("previous", ~is_current))
         .where(F.greatest("current_requests", "previous_requests") >= min_requests)
     )
-    current, previous = F.col("current_requests").cast(WIDE), F.col("previous_requests").cast(WIDE)
-    latency_before = F.col("previous_ms") * current
-    latency_shift = F.col("current_ms") * previous - latency_before
-    error_shift = F.col("current_errors") * previous - F.col("previous_errors") * current
-    return weeks.select(
+    sized = weeks.withColumns({week: F.col(f"{week}_requests").cast(WIDE) for week in ("current", "previous")})
+    latency_change = percentage("current_ms * previous - previous_ms * current", "previous_ms * current")
+    error_change = percentage("current_errors * previous - previous_errors * current", "current * previous")
+    return sized.select(
         "endpoint",
         "current_requests",
         "previous_requests",
-        percentage(latency_shift, latency_before).alias("latency_change_pct"),
-        percentage(error_shift, current * previous).alias("error_rate_change_pts"),
+        latency_change.alias("latency_change_pct"),
+        error_change.alias("error_rate_change_pts"),
     )
 
 

@@ -6,19 +6,21 @@ whose number is set by the calendar and is the same for the busiest endpoint as
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reqgauge.functions.clock import HOUR, MINUTE, cut_to, period_of, request_date
-from reqgauge.functions.exact import WIDE, percentage
+from reqgauge.functions.clock import DAY, HOUR, MINUTE, at, cut_to, period_of, request_date
+from reqgauge.functions.exact import WIDE, percentage, ratio
 from reqgauge.functions.measures import BREACH_RATE, ERROR_RATE
 from reqgauge.operators.totals import MIN_REQUESTS, totals
+from reqgauge.schemas import SERVER_ERROR
 
 
 def rolling_sla_compliance(logs: DataFrame) -> DataFrame:
     """Per endpoint and date, the share of requests within the SLA over the seven days up to that date."""
     week = Window.partitionBy("endpoint").orderBy("day").rangeBetween(-6, Window.currentRow)
-    requests, breaches = F.col("week_requests"), F.col("week_breaches")
     return (
         totals(logs, "endpoint", request_date())
         .withColumn("day", F.unix_date("request_date"))
@@ -29,7 +31,7 @@ def rolling_sla_compliance(logs: DataFrame) -> DataFrame:
             F.sum("total_requests").over(week).alias("week_requests"),
             F.sum("sla_breach_count").over(week).alias("week_breaches"),
         )
-        .withColumn("sla_compliance_pct", percentage(requests - breaches, requests))
+        .withColumn("sla_compliance_pct", percentage("week_requests - week_breaches", "week_requests"))
     )
 
 
@@ -71,20 +73,50 @@ def error_spikes(
         before, long_before = (by_hour.rangeBetween(Window.unboundedPreceding, -lag) for lag in (1, baseline_hours + 1))
         return F.zeroifnull(F.sum(name).over(before)) - F.zeroifnull(F.sum(name).over(long_before))
 
-    errors, requests = F.col("baseline_errors"), F.col("baseline_requests")
     return (
         totals(logs, "endpoint", cut_to("request_time", HOUR).alias("hour_start"))
         .withColumn("hour", period_of("hour_start", HOUR))
         .withColumn("baseline_errors", over_baseline("error_count"))
         .withColumn("baseline_requests", over_baseline("total_requests"))
         .where((F.col("total_requests") >= min_requests) & (ERROR_RATE >= min_pct))
-        .where(fails_more_often(factor, errors, requests))
+        .where(fails_more_often(factor, F.col("baseline_errors"), F.col("baseline_requests")))
         .select(
             "endpoint",
             "hour_start",
             "total_requests",
             ERROR_RATE.rounded(),
             "baseline_requests",
-            percentage(errors, requests).alias("baseline_error_rate_pct"),
+            percentage("baseline_errors", "baseline_requests").alias("baseline_error_rate_pct"),
+        )
+    )
+
+
+def error_budget(
+    logs: DataFrame, as_of: datetime, one_in: int = 20, days: int = 30, min_requests: int = MIN_REQUESTS
+) -> DataFrame:
+    """How much of its allowance of one error in `one_in` requests each endpoint used in the `days` before `as_of`.
+
+    A burn rate is the recent error rate as a multiple of the allowed one, so above 1 the budget will not last.
+    It is null without recent traffic. The most overspent endpoints come first.
+    """
+    time, failed = F.col("request_time"), F.col("status") == SERVER_ERROR
+    spans = {"total": days * DAY, "day": DAY, "hour": HOUR}
+    within = {name: time >= at(as_of - span) for name, span in spans.items()}
+    return (
+        logs.where(within["total"] & (time < at(as_of)))
+        .groupBy("endpoint")
+        .agg(
+            *[F.count_if(recent).alias(f"{name}_requests") for name, recent in within.items()],
+            *[F.count_if(recent & failed).alias(f"{name}_errors") for name, recent in within.items()],
+        )
+        .where(F.col("total_requests") >= min_requests)
+        .select(
+            "endpoint",
+            "total_requests",
+            F.col("total_errors").alias("error_count"),
+            percentage(f"total_errors * {one_in}", "total_requests").alias("budget_used_pct"),
+            ratio(f"day_errors * {one_in}", "day_requests").alias("burn_rate_last_day"),
+            ratio(f"hour_errors * {one_in}", "hour_requests").alias("burn_rate_last_hour"),
         )
+        .orderBy(F.desc("budget_used_pct"), "endpoint")
     )

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqgauge.functions.clock import MINUTE, SECOND, at, elapsed
-from reqgauge.functions.exact import WIDE, nearest, percentage, wide_sum
+from reqgauge.functions.exact import WIDE, percentage, ratio, wide_sum
 from reqgauge.functions.rules import label, with_advice
+from reqgauge.operators.lookup import lookup
 from reqgauge.operators.percentiles import percentile, with_positions
 from reqgauge.operators.requests import all_requests
 from reqgauge.schemas import REQUEST
@@ -24,21 +25,20 @@ _RECORDED_COUNTS = ("total_rows", "inserted_rows", "rejected_rows")
 
 def etl_run_quality(runs: DataFrame) -> DataFrame:
     """The accepted and rejected share of every recorded load, newest first."""
-    total = F.col("total_rows").cast(WIDE)
     return runs.select(
         "run_id",
         "source_type",
         *_RECORDED_COUNTS,
-        percentage(F.col("inserted_rows").cast(WIDE), total).alias("inserted_pct"),
-        percentage(F.col("rejected_rows").cast(WIDE), total).alias("rejected_pct"),
+        percentage(f"inserted_rows::{WIDE}", f"total_rows::{WIDE}").alias("inserted_pct"),
+        percentage(f"rejected_rows::{WIDE}", f"total_rows::{WIDE}").alias("rejected_pct"),
         "load_time",
     ).orderBy(F.desc("load_time"), "run_id")
 
 
 def etl_freshness(runs: DataFrame, as_of: datetime) -> DataFrame:
     """Minutes from the latest load to `as_of`; null without loads."""
-    seconds = elapsed(F.max("load_time"), at(as_of), SECOND)
-    return runs.agg((nearest(seconds * 100, F.lit(60)) / 100).alias("minutes_since_last_load"))
+    age = runs.agg(elapsed(F.max("load_time"), at(as_of), SECOND).alias("seconds"))
+    return age.select(ratio("seconds", "60").alias("minutes_since_last_load"))
 
 
 def etl_delay(runs: DataFrame, as_of: datetime) -> DataFrame:
@@ -112,9 +112,9 @@ def duplicate_loads(logs: DataFrame) -> DataFrame:
     each run with the first of its checksum. Runs that differ from it are then compared among themselves.
     """
     requests = logs.where(F.col("etl_run_id").isNotNull())
-    runs = requests.groupBy("etl_run_id").agg(
+    runs = requests.withColumn("digest", _digest()).groupBy("etl_run_id").agg(
         F.count("*").alias("duplicate_rows"),
-        _checksum().alias("checksum"),
+        wide_sum("digest", bits=64).alias("checksum"),
         F.min("id").alias("first_id"),
         F.min("ingested_at").alias("loaded_at"),
     )
@@ -127,9 +127,9 @@ def duplicate_loads(logs: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, confirmed).select("etl_run_id", "original_run_id", "duplicate_rows", "loaded_at")
 
 
-def _checksum() -> Column:
+def _digest() -> Column:
     # The hash skips nulls, so the flag tells an unknown row count from an unknown join count.
-    return wide_sum(F.xxhash64(*REQUEST, F.col("rows_scanned").isNull()), bits=64)
+    return F.xxhash64(*REQUEST, F.col("rows_scanned").isNull())
 
 
 def _with_original(runs: DataFrame) -> DataFrame:
@@ -146,7 +146,7 @@ def _with_original(runs: DataFrame) -> DataFrame:
 def _differing_runs(requests: DataFrame, suspects: DataFrame) -> DataFrame:
     """The suspects holding some request more or less often than their original. Sizes are known to be equal."""
     counts = (
-        requests.join(suspects.select("etl_run_id", "original_run_id"), "etl_run_id")
+        lookup(requests, suspects, "etl_run_id", weight="duplicate_rows")
         .groupBy("etl_run_id", "original_run_id", F.struct(*REQUEST).alias("request"))
         .count()
     )

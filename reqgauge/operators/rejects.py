@@ -55,7 +55,7 @@ def reject_rate_by_endpoint(rejects: DataFrame, logs: DataFrame, archive: DataFr
         )
     )
     accepted = all_requests(logs, archive).groupBy("endpoint").agg(F.count("*").alias("accepted_count"))
-    share = percentage(F.col("rejected_count"), F.col("rejected_count") + F.col("accepted_count"))
+    share = percentage("rejected_count", "rejected_count + accepted_count")
     return (
         rejected.join(accepted, "endpoint", "left")
         .fillna(0, ["accepted_count"])

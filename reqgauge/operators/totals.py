@@ -10,42 +10,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqgauge.functions.exact import percentage, wide_sum
-from reqgauge.functions.measures import breaches_sla
+from reqgauge.functions.measures import SLA_MS
 from reqgauge.schemas import NOT_FOUND, SERVER_ERROR, SUCCESS
 
 MIN_REQUESTS = 10
 
-_COUNTS = ("total_requests", "success_count", "error_count", "not_found_count", "sla_breach_count")
-DATABASE_SUMS = {"scanned_rows": "rows_scanned", "joins": "joins_count"}
 HEALTH_SUMS = ("total_requests", "error_count", "sla_breach_count", "execution_ms")
+DATABASE_SUMS = {"scanned_rows": "rows_scanned", "joins": "joins_count"}
+
+# For each total, how to get it from requests and how to get it from finer totals.
+_SUMS = {
+    "total_requests": ("count(*)", "zeroifnull(sum({}))"),
+    "success_count": (f"count_if(status = {SUCCESS})", "zeroifnull(sum({}))"),
+    "error_count": (f"count_if(status = {SERVER_ERROR})", "zeroifnull(sum({}))"),
+    "not_found_count": (f"count_if(status = {NOT_FOUND})", "zeroifnull(sum({}))"),
+    "sla_breach_count": (f"count_if(execution_time > {SLA_MS})", "zeroifnull(sum({}))"),
+    "execution_ms": ("sum(execution_time)", "sum({})"),
+    "max_ms": ("max(execution_time)", "max({})"),
+}
 
 
 def request_sums() -> list[Column]:
     """The aggregates that turn the status and latency of requests into totals."""
-    status = F.col("status")
-    return [
-        F.count("*").alias("total_requests"),
-        F.count_if(status == SUCCESS).alias("success_count"),
-        F.count_if(status == SERVER_ERROR).alias("error_count"),
-        F.count_if(status == NOT_FOUND).alias("not_found_count"),
-        F.count_if(breaches_sla()).alias("sla_breach_count"),
-        F.sum("execution_time").alias("execution_ms"),
-        F.max("execution_time").alias("max_ms"),
-    ]
+    return [F.expr(f"{aggregate} AS {name}") for name, (aggregate, _) in _SUMS.items()]
 
 
 def _database_sums(logs: DataFrame) -> list[Column]:
     """Totals of the database work, as far as `logs` has those columns. Unknown work counts as none."""
     present = {name: source for name, source in DATABASE_SUMS.items() if source in logs.columns}
-    return [wide_sum(F.zeroifnull(source)).alias(name) for name, source in present.items()]
+    return [wide_sum(f"zeroifnull({source})").alias(name) for name, source in present.items()]
 
 
 def merged_sums(finer: DataFrame) -> list[Column]:
     """The aggregates that combine whichever totals `finer` holds."""
-    merges = {name: F.zeroifnull(F.sum(name)) for name in _COUNTS}
-    merges |= {name: F.sum(name) for name in ("execution_ms", *DATABASE_SUMS)}
-    merges["max_ms"] = F.max("max_ms")
-    return [merges[name].alias(name) for name in finer.columns if name in merges]
+    merges = {name: merge for name, (_, merge) in _SUMS.items()} | dict.fromkeys(DATABASE_SUMS, "sum({})")
+    return [F.expr(f"{merges[name].format(name)} AS {name}") for name in finer.columns if name in merges]
 
 
 def totals(logs: DataFrame, *keys: Column | str) -> DataFrame:
@@ -70,4 +69,4 @@ def grand_total(counts: DataFrame, count_column: str) -> Column:
 def with_share(counts: DataFrame, count_column: str, name: str) -> DataFrame:
     """Add each group's percentage of the grand total."""
     with_total = counts.withColumn(name, grand_total(counts, count_column))
-    return with_total.withColumn(name, percentage(F.col(count_column), F.col(name)))
+    return with_total.withColumn(name, percentage(count_column, name))

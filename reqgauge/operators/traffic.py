@@ -61,11 +61,11 @@ def daily_latency(logs: DataFrame) -> DataFrame:
 
 def recent_daily_trend(logs: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
     """The daily trend from `days` before `as_of` on. Here every status from 400 up is an error."""
-    failures = F.count_if(F.col("status") >= _FIRST_FAILURE_STATUS)
+    failure_rate = percentage(f"count_if(status >= {_FIRST_FAILURE_STATUS})", "count(*)")
     return (
         logs.where(F.col("request_time") >= at(as_of - days * DAY))
         .groupBy(request_date())
-        .agg(*request_sums(), percentage(failures, F.count("*")).alias(ERROR_RATE.name))
+        .agg(*request_sums(), failure_rate.alias(ERROR_RATE.name))
         .select("request_date", "total_requests", AVG_SECONDS.rounded(), ERROR_RATE.name, BREACH_RATE.rounded())
         .orderBy("request_date")
     )

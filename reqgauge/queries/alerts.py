@@ -6,9 +6,21 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reqgauge.functions.clock import WEEK
 from reqgauge.operators import alerts, evidence
 from reqgauge.plans import health
-from reqgauge.queries.common import AS_OF, AVG_SEC, BREACH_PCT, ERROR_PCT, NOW, TOTAL, trial_store
+from reqgauge.queries.common import (
+    AS_OF,
+    AVG_SEC,
+    BREACH_PCT,
+    BREACHES,
+    ERROR_PCT,
+    ERRORS,
+    NOW,
+    TOTAL,
+    rounded_sql,
+    trial_store,
+)
 from reqgauge.schemas import ALERTS, LOGS, THRESHOLDS
 from reqgauge.sources.tables import read_logs, read_table, read_tables
 
@@ -91,6 +103,32 @@ def endpoint_alerts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return health.endpoint_check(spark, trial_store(spark, data_dir, LOGS, ALERTS), as_of).drop("alert_id")
 
 
+def _amounts_sql(requests: str) -> str:
+    return f"""(
+        UNPIVOT (
+            SELECT endpoint, count(*) AS n, {ERRORS} AS error_rate_pct, {BREACHES} AS sla_breach_rate_pct,
+                   sum(execution_time)::BIGINT AS avg_execution_time_sec
+            FROM {requests} GROUP BY 1
+        ) ON COLUMNS(* EXCLUDE (endpoint, n)) INTO NAME metric_name VALUE amount
+    )"""
+
+
+_WEEK_BEFORE = f"system_logs WHERE request_time >= {NOW} - INTERVAL 169 HOUR AND request_time < {NOW} - INTERVAL 1 HOUR"
+
+ALERT_CAUSES_SQL = f"""
+SELECT metric_name, endpoint, recent.n AS recent_requests, recent.amount AS observed,
+       coalesce({rounded_sql("usual.amount * recent.n", "usual.n", 0)}, 0)::BIGINT AS expected,
+       observed - expected AS excess
+FROM {_amounts_sql(_LAST_HOUR)} recent LEFT JOIN {_amounts_sql(_WEEK_BEFORE)} usual USING (metric_name, endpoint)
+WHERE excess > 0 ORDER BY 1, 6 DESC, 2
+"""
+
+
+def alert_causes(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The endpoints behind the last hour's errors, latency and breaches, each judged against its own week."""
+    return alerts.alert_causes(read_logs(spark, data_dir, since=as_of - alerts.WINDOW - WEEK), as_of)
+
+
 CONFIGURED_ALERTS_SQL = f"""
 SELECT config_id, metric_name, comparison_operator, threshold_value, measured_value,
        list_contains(

@@ -6,8 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reqgauge.functions.clock import WEEK
-from reqgauge.operators import endpoints
+from reqgauge.functions.clock import DAY, WEEK
+from reqgauge.operators import endpoints, incidents
 from reqgauge.queries.common import (
     AS_OF,
     AVG_SEC,
@@ -18,6 +18,7 @@ from reqgauge.queries.common import (
     NOW,
     RISK,
     TOTAL,
+    count_sql,
     rounded_sql,
 )
 from reqgauge.sources.tables import read_logs
@@ -95,3 +96,21 @@ FROM {_week_sql(1)} c FULL JOIN {_week_sql(2)} p USING (endpoint) WHERE c.n >= 1
 def endpoint_week_over_week(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each endpoint's last week against the week before, to spot regressions."""
     return endpoints.endpoint_week_over_week(read_logs(spark, data_dir, since=as_of - 2 * WEEK), as_of)
+
+
+def _burn_rate_sql(span: str) -> str:
+    recent = f"request_time >= {NOW} - INTERVAL 1 {span}"
+    return rounded_sql("20 * " + count_sql(f"{recent} AND status = 500"), count_sql(recent))
+
+
+ERROR_BUDGET_SQL = f"""
+SELECT endpoint, {TOTAL}, {ERRORS} AS error_count, {rounded_sql(f"2000 * {ERRORS}", "count(*)")} AS budget_used_pct,
+       {_burn_rate_sql("DAY")} AS burn_rate_last_day, {_burn_rate_sql("HOUR")} AS burn_rate_last_hour
+FROM system_logs WHERE request_time >= {NOW} - INTERVAL 30 DAY AND request_time < {NOW}
+GROUP BY 1 HAVING count(*) >= 10 ORDER BY 4 DESC, 1
+"""
+
+
+def error_budget(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """How much of a 5% error allowance each endpoint used in the last 30 days, and how fast it is using it now."""
+    return incidents.error_budget(read_logs(spark, data_dir, since=as_of - 30 * DAY), as_of)

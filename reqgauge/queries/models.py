@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from reqgauge.functions.clock import DAY, WEEK
-from reqgauge.models import advisor, breach, clusters, cost, forecast
+from reqgauge.models import advisor, breach, clusters, cost, forecast, shifts
 from reqgauge.queries.common import AS_OF
 from reqgauge.sources.tables import read_logs
 
@@ -17,6 +17,11 @@ def latency_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return cost.latency_cost_model(read_logs(spark, data_dir))
 
 
+def latency_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The endpoints that became slower or faster for good, with the date on which it happened."""
+    return shifts.latency_shifts(read_logs(spark, data_dir))
+
+
 def sla_breach_prediction(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The breach probability of every request of the last 30 days, learned from the time before them."""
     return breach.sla_breach_prediction(read_logs(spark, data_dir), split=as_of - 30 * DAY)

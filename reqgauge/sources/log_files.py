@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from reqgauge.operators.validation import records_of, split_fields
 from reqgauge.schemas import REQUEST
 from reqgauge.sources.filesystem import Folder, literal_path
-from reqgauge.sources.scratch import checkpointed
+from reqgauge.sources.scratch import written
+from reqgauge.sources.tableset import no_rows
 
 _SCHEME_AND_HOST = r"^[^/:]+:(?://[^/]*)?"
 _PART_OF_FILE = r"(?s)(?<=\.csv)/.*"
-_SPLIT = ("part", "part_bytes", "split_start")
-_SCANNED = "line_text string, part string, part_bytes bigint, split_start bigint, position bigint"
+_SPLIT = {"part": "string", "part_bytes": "bigint", "split_start": "bigint"}
+_SCANNED = {"line_text": "string", **_SPLIT, "position": "bigint"}
 
 
 class LogFile(NamedTuple):
@@ -47,11 +48,23 @@ class LogFiles:
         return self.spark.createDataFrame(pa.table({"file_name": names, "file_bytes": sizes}))
 
     def scan(self) -> DataFrame:
-        """Every line with its place in the scan, ready for `index_splits`."""
+        """Every line with its place in the scan, which is the same each time that the lines are read."""
+        lines = no_rows(self.spark, _SCANNED)
         if not self.files:
-            return self.spark.createDataFrame([], _SCANNED).limit(0)
+            return lines
         paths = [literal_path(f"{self.root}/{file.name}") for file in self.files]
-        return with_positions(with_splits(self.spark.read.text(paths, recursiveFileLookup=True)))
+        text = _with_fixed_splits(self.spark).read.text(paths, recursiveFileLookup=True)
+        # The union hands the lines back to the caller's session.
+        return lines.union(with_positions(with_splits(text)))
+
+
+def _with_fixed_splits(spark: SparkSession) -> SparkSession:
+    """A session that always splits files alike. By default that depends on how many executors are alive."""
+    fixed = spark.newSession()
+    fixed.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    for setting in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
+        fixed.conf.set(setting, spark.conf.get(setting))
+    return fixed
 
 
 def find_log_files(spark: SparkSession, path: str) -> LogFiles:
@@ -92,8 +105,8 @@ def with_positions(lines: DataFrame) -> DataFrame:
 def index_splits(lines: DataFrame, root: str) -> DataFrame:
     """One row per file split, saying how many lines come before it in its file and in the whole input.
 
-    `lines` must be cached or checkpointed, so that this and `number_lines` see the same splits. The windows
-    run over one row per split, which is a millionth of the lines in large files.
+    Only these counts are shuffled and ordered, one row for about a million lines in large files. The lines
+    themselves stay where they are read, and `number_lines` adds each split's offset to their positions.
     """
     path = F.url_decode(F.replace(F.regexp_replace("part", _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
     below_root = F.substr(path, F.lit(len(re.sub(_SCHEME_AND_HOST, "", root)) + 2))
@@ -125,7 +138,7 @@ def number_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
 def read_raw_logs(spark: SparkSession, path: str) -> DataFrame:
     """The numbered records of CSV log files as seven text fields. Blank, short and long lines stay visible."""
     found = find_log_files(spark, path)
-    lines = checkpointed(found.scan())
-    splits = checkpointed(index_splits(lines, found.root))
+    lines = found.scan()
+    splits = written(index_splits(lines, found.root))
     records = split_fields(records_of(number_lines(lines, splits)))
     return records.select("file_name", "line_number", "field_count", *REQUEST)

@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reqgauge.sources.filesystem import literal_path
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -33,3 +35,10 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute `frame` now, save it in the shared folder and cut its lineage."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def written(frame: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but as a Parquet table, whose true size Spark knows when it plans a join."""
+    folder = new_folder(frame.sparkSession, "table")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(literal_path(folder))

@@ -14,7 +14,8 @@ from reqgauge.schemas import ARCHIVE, LOGS, STORE_TABLES, primary_key
 from reqgauge.session import cached
 from reqgauge.sources.tableset import Change, Snapshot, Table, TableSet
 
-_ROWS_PER_LANE = 1_000_000
+_ROWS_PER_LANE = 50_000
+_MAX_LANES = 4096
 
 
 class Appended(NamedTuple):
@@ -81,6 +82,6 @@ def append_with_ids(change: Change, table: str, rows: DataFrame, unique_key: Seq
         count = rows.count()
         if count:
             first_id = claim_ids(change, table, count)
-            lanes = 1 + count // _ROWS_PER_LANE
+            lanes = min(1 + count // _ROWS_PER_LANE, _MAX_LANES)
             folders = change.append(table, with_ids(rows, primary_key(table), first_id, unique_key, lanes))
     return Appended(change.read_folders(table, folders), count)

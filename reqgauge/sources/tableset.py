@@ -34,6 +34,11 @@ _HOUR = "hour_number"
 _COMMIT_ATTEMPTS = 5
 
 
+def no_rows(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.range(1).selectExpr(*[f"NULL::{kind} AS `{column}`" for column, kind in columns.items()]).limit(0)
+
+
 class ConcurrentChange(RuntimeError):
     """Another job changed the same table first. Nothing was stored; run the job again."""
 
@@ -89,8 +94,7 @@ class Snapshot:
     def _scan(self, columns: dict[str, str], folders: Iterable[str]) -> DataFrame:
         paths = [literal_path(self.path_of(folder)) for folder in folders]
         if not paths:
-            nulls = [f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in columns.items()]
-            return self.spark.range(1).selectExpr(*nulls).limit(0)
+            return no_rows(self.spark, columns)
         return self.spark.read.schema(ddl(columns)).option("recursiveFileLookup", True).parquet(*paths)
 
     def path_of(self, folder: str) -> str:

@@ -116,7 +116,7 @@ def test_components_of_a_long_shuffled_chain(spark):
 
 
 def test_duplicate_loads_stay_exact_when_all_checksums_collide(spark, monkeypatch):
-    monkeypatch.setattr(loads, "_checksum", lambda: F.lit(0))
+    monkeypatch.setattr(loads, "_digest", lambda: F.lit(0))
     x, y = {"rows_scanned": None, "joins_count": 0}, {"rows_scanned": 0, "joins_count": None}
     runs = {"a": [x, x, y], "b": [x, y, y], "c": [y, x, x], "d": [y, y, x], "e": [x, x, x], "f": [x, y], None: [x, y]}
     logs = logs_of(spark, [request(etl_run_id=name, **work) for name, content in runs.items() for work in content])

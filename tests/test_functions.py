@@ -17,16 +17,17 @@ def evaluate(spark, function, inputs, schema="text string"):
     return [value for (value,) in tuples(given_rows.select(function(*map(F.col, given_rows.columns))))]
 
 
-def test_nearest_rounds_halves_away_from_zero(spark):
+def test_a_ratio_rounds_halves_away_from_zero(spark):
     ratios = list(product(range(-25, 26), range(1, 9)))
     expected = [int(abs(Fraction(a, b)) + Fraction(1, 2)) * (1 if a > 0 else -1) for a, b in ratios]
-    assert evaluate(spark, exact.nearest, [*ratios, (1, 0)], "a long, b long") == [*expected, None]
+    found = evaluate(spark, lambda *_: exact.ratio("a", "b", decimals=0), [*ratios, (1, 0)], "a long, b long")
+    assert found == [*expected, None]
 
 
 @settings(max_examples=10, deadline=None, database=None)
 @given(st.lists(st.integers(-(2**63), 2**63 - 1) | st.sampled_from([2**63 - 1, -(2**63)]), min_size=1))
 def test_wide_sum_is_exact_beyond_64_bits(spark, numbers):
-    assert evaluate(spark, lambda value: exact.wide_sum(value, bits=64), numbers, "value long") == [sum(numbers)]
+    assert evaluate(spark, lambda _: exact.wide_sum("value", bits=64), numbers, "value long") == [sum(numbers)]
 
 
 def test_csv_fields_agree_with_the_standard_library_on_every_short_line(spark):

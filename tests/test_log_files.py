@@ -23,6 +23,15 @@ def test_lines_keep_their_numbers_across_many_splits(spark, tmp_path, configure)
     assert sorted(found) == sorted((name, at, str(at)) for name, last in sizes.items() for at in range(2, last + 1))
 
 
+def test_numbers_hold_when_the_cluster_changes_size_between_counting_and_reading(spark, tmp_path, configure):
+    configure("spark.sql.files.openCostInBytes", 0)
+    records = read_raw_logs(spark, write_log(tmp_path / "a.csv", *numbered_lines(range(2, 500))))
+    configure("spark.sql.leafNodeDefaultParallelism", 31)
+
+    assert sorted(tuples(records, "line_number", "execution_time")) == [(at, str(at)) for at in range(2, 500)]
+    assert records.sparkSession is spark
+
+
 def test_a_file_in_parts_has_one_header_and_one_numbering(spark, tmp_path):
     write_log(tmp_path / "day.csv/part-0", *numbered_lines([2, 3]))
     write_log(tmp_path / "day.csv/part-2", *numbered_lines([5]), header=line(execution_time=4))

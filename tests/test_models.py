@@ -14,6 +14,7 @@ from reqgauge.models.breach import sla_breach_prediction
 from reqgauge.models.clusters import endpoint_clusters
 from reqgauge.models.cost import latency_cost_model
 from reqgauge.models.forecast import traffic_forecast
+from reqgauge.models.shifts import latency_shifts
 from reqgauge.sources.tables import read_logs
 from tests.support import NOW, ago, awkward_requests, logs_of, request, tuples, values
 
@@ -62,6 +63,29 @@ def test_costs_agree_with_a_numerical_solver(typical):
             assert r_squared == pytest.approx(1 - residual[0] / rows.execution_time.var(ddof=0) / len(rows), abs=1e-9)
 
 
+def test_only_lasting_shifts_are_found_and_on_their_dates(spark):
+    draw = random.Random(6)
+    levels = {
+        "/slower": lambda days_ago: 200 if days_ago <= 12 else 100,
+        "/faster": lambda days_ago: 50 if days_ago <= 30 else 400,
+        "/steady": lambda days_ago: 100,
+        "/barely slower": lambda days_ago: 110 if days_ago <= 20 else 100,
+        "/incident under way": lambda days_ago: 5000 if days_ago <= 1 else 100,
+        "/incident long over": lambda days_ago: 900 if days_ago == 20 else 100,
+    }
+    rows = [
+        request(ago(days=back), round(level(back) * draw.lognormvariate(0, 0.2)), endpoint=name)
+        for name, level in levels.items()
+        for back in list(range(40)) * 8
+    ]
+    rows += [request(ms=0, endpoint="/once"), *(request(ago(days=back), 0, endpoint="/zero") for back in range(40))]
+
+    assert sorted(tuples(latency_shifts(logs_of(spark, rows)))) == [
+        ("/faster", ago(days=30).date(), 72, 248, pytest.approx(400, rel=0.1), pytest.approx(50, rel=0.1)),
+        ("/slower", ago(days=12).date(), 216, 104, pytest.approx(100, rel=0.1), pytest.approx(200, rel=0.1)),
+    ]
+
+
 def area_under_curve(scores, outcomes):
     positives = outcomes.sum()
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * (~outcomes).sum())

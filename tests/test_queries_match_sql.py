@@ -34,7 +34,7 @@ SORTED = {
     *("daily_latency", "dashboard_daily_trend", "recent_daily_trend", "advanced_analytics_report"),
     *("status_distribution", "latency_buckets", "severity_distribution", "rejection_actions", "etl_run_quality"),
     *("endpoint_summary", "top_endpoints", "slow_endpoints", "endpoint_risk", "high_error_endpoints"),
-    *("endpoint_action_matrix", "query_complexity", "endpoint_root_cause"),
+    *("endpoint_action_matrix", "query_complexity", "endpoint_root_cause", "error_budget", "alert_causes"),
     *("slow_requests", "high_scan_requests", "join_heavy_requests"),
 }
 
