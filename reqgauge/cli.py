@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reqgauge.functions.clock import wall_clock
-from reqgauge.plans import health, ingest, maintenance, recovery, reports, retention, setup
+from reqgauge.plans import health, ingest, lineage, maintenance, recovery, reports, retention, setup
 from reqgauge.queries import alerts, diagnostics, endpoints, headline, jobs, latency, models, quality, traffic
 from reqgauge.session import build_session
 from reqgauge.sources.store import create_tables, row_counts
@@ -80,6 +80,8 @@ COMMANDS = {
     "import-tables": setup.import_tables,
     "attach-tables": setup.attach_tables,
     "load": ingest.run_etl,
+    "file-status": lineage.file_status,
+    "rejects": lineage.rejects_by_line,
     "bulk-load": ingest.bulk_load_logs,
     "reset-and-reload": ingest.reset_and_reload,
     "recover-rejects": recovery.reject_replay,

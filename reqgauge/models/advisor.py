@@ -16,7 +16,7 @@ from reqgauge.models.cost import latency_cost_model
 from reqgauge.operators.lookup import lookup
 from reqgauge.operators.totals import MIN_REQUESTS
 from reqgauge.schemas import SUCCESS
-from reqgauge.sources.scratch import checkpointed
+from reqgauge.scratch import checkpointed
 
 _FENCE_DEVIATIONS = 3
 _CHANGES = ("index", "simplify_joins", "cache")

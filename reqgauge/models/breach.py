@@ -20,7 +20,7 @@ from reqgauge.functions.clock import at
 from reqgauge.functions.measures import breaches_sla
 from reqgauge.functions.parsing import route_of
 from reqgauge.operators.lookup import lookup
-from reqgauge.sources.scratch import checkpointed
+from reqgauge.scratch import checkpointed
 
 # A wider profile counts as much as this many requests of the narrower one.
 _PRIOR_REQUESTS = 10

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqgauge.operators.totals import MIN_REQUESTS, busy_endpoints
-from reqgauge.sources.scratch import checkpointed
+from reqgauge.scratch import checkpointed
 
 _SHARES = ("error_count", "sla_breach_count")
 _MEANS = ("execution_ms", "scanned_rows", "joins")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reqgauge.functions.clock import HOUR, WEEK, cut_to, period_number, period_of, period_start
 from reqgauge.functions.exact import quotient
-from reqgauge.sources.scratch import checkpointed
+from reqgauge.scratch import checkpointed
 
 _HOURS_PER_WEEK = WEEK // HOUR
 _RECENT_WEEKS = 2

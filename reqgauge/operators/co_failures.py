@@ -24,7 +24,7 @@ from reqgauge.functions.clock import HOUR, cut_to
 from reqgauge.operators.components import component_leaders
 from reqgauge.operators.incidents import fails_more_often
 from reqgauge.operators.totals import totals
-from reqgauge.sources.scratch import checkpointed
+from reqgauge.scratch import checkpointed
 
 _SHARED_ONE_IN = 4
 _COHORTS_PER_BLOCK = 500

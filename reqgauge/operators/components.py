@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reqgauge.sources.scratch import checkpointed
+from reqgauge.scratch import checkpointed
 
 
 def component_leaders(links: DataFrame) -> DataFrame:

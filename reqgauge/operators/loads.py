@@ -15,7 +15,7 @@ from reqgauge.operators.lookup import lookup
 from reqgauge.operators.percentiles import percentile, with_positions
 from reqgauge.operators.requests import all_requests
 from reqgauge.schemas import REQUEST
-from reqgauge.sources.scratch import checkpointed
+from reqgauge.scratch import checkpointed
 
 ON_TIME_MINUTES = 15
 CRITICAL_MINUTES = 60

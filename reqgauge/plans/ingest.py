@@ -13,23 +13,23 @@ from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqgauge.functions.clock import wall_clock
 from reqgauge.operators.validation import accepted_logs, quarantined_logs, record_counts, run_metrics, validate_logs
+from reqgauge.plans.lineage import append_origins, run_id
 from reqgauge.schemas import LOGS, REJECTS, RUNS, STORE_TABLES
 from reqgauge.session import cached, concurrently
 from reqgauge.sources.log_files import LogFiles, find_log_files, index_splits, number_lines
-from reqgauge.sources.store import claim_ids, create_tables, open_store, row_counts
-from reqgauge.sources.tableset import Change, Snapshot, Table, TableSet
+from reqgauge.sources.store import claim_ids, create_tables, row_counts
+from reqgauge.sources.tableset import Change, Snapshot, TableSet
 
 log = logging.getLogger(__name__)
 
 BYTES_PER_STEP = 1 << 40
-
-ORIGINS = "loaded_files"
-_ORIGINS_TABLE = Table({"etl_run_id": "string", "file_name": "string", "header_id": "bigint"})
+# Small files count as this large, which bounds the number of files in a step too.
+_MIN_FILE_BYTES = 4 << 20
 
 
 class BulkLoad(NamedTuple):
@@ -37,12 +37,6 @@ class BulkLoad(NamedTuple):
     skipped_rows: int
 
 
-def run_id() -> Column:
-    """A file's run id, in the form of a UUID. It follows from name and size, so a rerun knows what is loaded."""
-    digest = F.md5(F.concat_ws("\n", "file_name", "file_bytes"))
-    return F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-").alias("etl_run_id")
-
-
 def run_etl(
     spark: SparkSession,
     input_path: str,
@@ -72,7 +66,7 @@ def _steps(found: LogFiles, limit: int) -> Iterator[LogFiles]:
             yield replace(found, files=files)
             files, size = [], 0
         files.append(file)
-        size += file.size
+        size += max(file.size, _MIN_FILE_BYTES)
     if files:
         yield replace(found, files=files)
 
@@ -109,13 +103,14 @@ def load_lines(
             counted = checked.unionByName(_unrecorded(listing, change.base), allowMissingColumns=True)
         elif not line_count:
             return
+        change.mark(RUNS, last_load=change.version)
         writes = [partial(change.append, RUNS, run_metrics(counted, load_time))]
         if line_count:
             first_log_id, first_reject_id = (claim_ids(change, table, line_count) for table in (LOGS, REJECTS))
             writes += [
                 partial(append_logs, change, checked, first_log_id, load_time),
                 partial(append_rejects, change, checked, first_reject_id, load_time),
-                partial(_append_origins, change, splits, first_log_id),
+                partial(append_origins, change, splits, first_log_id),
             ]
         concurrently(store.spark, writes)
     log.info("Loaded %d lines from %s into %s", line_count, root, store.root.location)
@@ -135,33 +130,6 @@ def append_rejects(change: Change, checked: DataFrame, first_id: int, load_time:
     change.append(REJECTS, quarantined_logs(checked, first_id, load_time))
 
 
-def _append_origins(change: Change, splits: DataFrame, first_id: int) -> None:
-    """Note each run's file. Ids follow lines, so one number per file leads from any request back to its line."""
-    change.declare(ORIGINS, _ORIGINS_TABLE)
-    first_splits = splits.where(F.col("split_offset") == F.col("file_offset"))
-    change.append(ORIGINS, first_splits.withColumn("header_id", F.col("file_offset") + first_id))
-
-
-def _with_origins(spark: SparkSession, store_path: str, table: str) -> DataFrame:
-    snapshot = open_store(spark, store_path).snapshot()
-    snapshot.tables.setdefault(ORIGINS, _ORIGINS_TABLE)
-    return snapshot.read(table).join(snapshot.read(ORIGINS), "etl_run_id")
-
-
-def requests_by_line(spark: SparkSession, store_path: str) -> DataFrame:
-    """The live requests that came from log files, each with its file and line."""
-    line_number = (F.col("id") - F.col("header_id") + 1).alias("line_number")
-    return _with_origins(spark, store_path, LOGS).select("file_name", line_number, *STORE_TABLES[LOGS])
-
-
-def rejects_by_line(spark: SparkSession, store_path: str) -> DataFrame:
-    """The rejects that came from log files, each with its file and line and the kind of its payload."""
-    kind = F.when(F.col("raw_payload").startswith("["), "array").otherwise("object").alias("payload_kind")
-    return _with_origins(spark, store_path, REJECTS).select(
-        "file_name", "line_number", "id", "etl_run_id", "source_type", "reason", kind, "raw_payload", "created_at"
-    )
-
-
 def bulk_load_logs(
     spark: SparkSession, export_path: str, store_path: str, load_time: datetime | None = None
 ) -> BulkLoad:

@@ -44,6 +44,8 @@ def copy_expired(change: Change, as_of: datetime, days: int = RETENTION_DAYS) ->
     """Add the expired requests that the archive lacks, and return their number."""
     old = change.read_folders(LOGS, _old_folders(change, as_of, days))
     written = change.append(ARCHIVE, archive_candidates(old, change.read(ARCHIVE), as_of, days))
+    if written:
+        change.mark(ARCHIVE, last_copy=change.version)
     return change.read_folders(ARCHIVE, written).count()
 
 

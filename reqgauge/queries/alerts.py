@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reqgauge.functions.clock import WEEK
+from reqgauge.functions.clock import DAY, WEEK
 from reqgauge.operators import alerts, evidence
 from reqgauge.plans import health
 from reqgauge.queries.common import (
@@ -24,7 +24,7 @@ from reqgauge.queries.common import (
 from reqgauge.schemas import ALERTS, LOGS, THRESHOLDS
 from reqgauge.sources.tables import read_logs, read_table, read_tables
 
-REPLAY_START = datetime(2023, 10, 20)
+_REPLAY_DAYS = 103
 
 _FIGURES = f"count(*) AS total_requests_60m, {ERROR_PCT}, {AVG_SEC}, {BREACH_PCT}"
 _LAST_HOUR = f"system_logs WHERE request_time >= {NOW} - INTERVAL 1 HOUR"
@@ -173,14 +173,13 @@ def scheduled_alerts_sql(first_check: str, last_check: str) -> str:
     """
 
 
-ALERT_REPLAY_SQL = scheduled_alerts_sql(f"TIMESTAMP '{REPLAY_START}'", NOW)
+ALERT_REPLAY_SQL = scheduled_alerts_sql(f"{NOW} - INTERVAL {_REPLAY_DAYS} DAY", NOW)
 
 
-def alert_replay(
-    spark: SparkSession, data_dir: str, start: datetime = REPLAY_START, as_of: datetime = AS_OF
-) -> DataFrame:
-    """Every alert that a health check each five minutes would have raised over the log's history."""
-    return alerts.alert_replay(read_logs(spark, data_dir), start, as_of)
+def alert_replay(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = _REPLAY_DAYS) -> DataFrame:
+    """Every alert that a health check each five minutes would have raised in the `days` up to `as_of`."""
+    start = as_of - days * DAY
+    return alerts.alert_replay(read_logs(spark, data_dir, since=start - alerts.WINDOW), start, as_of)
 
 
 ALERT_EVIDENCE_SQL = f"""

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from reqgauge.functions.advice import ADVICE
 from reqgauge.plans.setup import attach_tables
-from reqgauge.sources.scratch import new_folder
+from reqgauge.scratch import new_folder
 
 # An export is frozen in time, so queries default to a fixed moment. Pass `as_of` for another one.
 AS_OF = datetime(2024, 1, 31)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +29,8 @@ from reqgauge.queries.headline import DASHBOARD_KPIS_SQL, HEALTH_SCORE_SQL
 from reqgauge.queries.quality import ETL_FRESHNESS_SQL
 from reqgauge.queries.traffic import DAILY_LATENCY_SQL
 from reqgauge.schemas import ALERTS, ARCHIVE, LOGS, REJECTS, RUNS, STORE_TABLES
+from reqgauge.scratch import new_folder
 from reqgauge.sources import store
-from reqgauge.sources.scratch import new_folder
 from reqgauge.sources.tables import read_logs, read_tables
 from reqgauge.sources.tableset import TableSet
 
@@ -105,7 +104,12 @@ def purge_expired(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
     return change.read(LOGS).groupBy(request_date()).agg(F.count("*").alias("live_rows"))
 
 
-_STOPPED_AT, _RESUMED_AT = AS_OF - 12 * HOUR, AS_OF + 6.5 * HOUR
+def _drill_times(as_of: datetime) -> tuple[datetime, datetime]:
+    """When the stopped and the resumed run take place. Neither is at `as_of`, so each has a cutoff of its own."""
+    return as_of - 12 * HOUR, as_of + 6.5 * HOUR
+
+
+_STOPPED_AT, _RESUMED_AT = _drill_times(AS_OF)
 
 ARCHIVE_RESTART_SQL = f"""
 SELECT {DATE}, {count_sql("archived_at IS NULL")} AS live_rows, count(archived_at) AS archive_rows,
@@ -122,13 +126,12 @@ FROM (
 """
 
 
-def archive_restart(
-    spark: SparkSession, data_dir: str, stopped_at: datetime = _STOPPED_AT, resumed_at: datetime = _RESUMED_AT
-) -> DataFrame:
+def archive_restart(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """A recovery drill: one archive run ends after copying, and a later one completes the work.
 
     Returns, per request date, the live and archived rows and how many of the latter each run added.
     """
+    stopped_at, resumed_at = _drill_times(as_of)
     store_path = trial_store(spark, data_dir, LOGS, ARCHIVE)
     tables = store.open_store(spark, store_path)
     with tables.change() as change:
@@ -149,23 +152,23 @@ def archive_restart(
     )
 
 
-_BATCH_CUTS = (AS_OF - 30 * DAY, AS_OF - 15 * DAY)
+_BATCH_AGES = (30 * DAY, 15 * DAY)
 
 DAILY_ROLLUP_UPSERT_SQL = f"""
 SELECT {DATE}, endpoint, {TOTAL}, {ERRORS} AS error_count, {BREACHES} AS sla_breach_count,
        sum(execution_time)::BIGINT AS execution_ms, max(execution_time) AS max_ms,
-       max(1 + {" + ".join(f"(ingested_at >= '{cut}')::INT" for cut in _BATCH_CUTS)}) AS last_batch
+       max(1 + {" + ".join(f"(ingested_at >= '{AS_OF - age}')::INT" for age in _BATCH_AGES)}) AS last_batch
 FROM system_logs GROUP BY 1, 2
 """
 
 
-def daily_rollup_upsert(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = _BATCH_CUTS) -> DataFrame:
-    """Build the daily summary per endpoint from batches of arrivals divided at `cuts`, and return it.
+def daily_rollup_upsert(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Build the daily summary per endpoint from three batches of arrivals, and return it.
 
-    The last batch is submitted twice, as after a stop, and counts once.
+    They are divided 30 and 15 days before `as_of`. The last is submitted twice, as after a stop, and counts once.
     """
     logs, location = read_logs(spark, data_dir), new_folder(spark, "rollup")
-    arrival = F.col("ingested_at")
+    arrival, cuts = F.col("ingested_at"), [as_of - age for age in _BATCH_AGES]
     batches = list(enumerate(zip([datetime.min, *cuts], [*cuts, datetime.max]), start=1))
     for number, (start, end) in [*batches, batches[-1]]:
         rollups.update_daily_rollup(logs.where((arrival >= at(start)) & (arrival < at(end))), location, number)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reqgauge.operators import incidents, outliers, percentiles, sketches
 from reqgauge.plans.rollups import LATENCY_SUMMARIES, update_latency_summaries
 from reqgauge.queries.common import BREACHES, DATE, TOTAL, percentile_sql, rounded_sql
-from reqgauge.sources.scratch import new_folder
+from reqgauge.scratch import new_folder
 from reqgauge.sources.tables import read_logs
 from reqgauge.sources.tableset import TableSet
 

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from reqgauge.operators.validation import records_of, split_fields
 from reqgauge.schemas import REQUEST
+from reqgauge.scratch import written
 from reqgauge.sources.filesystem import Folder, literal_path
-from reqgauge.sources.scratch import written
 from reqgauge.sources.tableset import no_rows
 
 _SCHEME_AND_HOST = r"^[^/:]+:(?://[^/]*)?"

@@ -40,7 +40,7 @@ def no_rows(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
 
 
 class ConcurrentChange(RuntimeError):
-    """Another job changed the same table first. Nothing was stored; run the job again."""
+    """Another job has changed what this one built on. Nothing was stored; run the job again."""
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,8 @@ class Table:
 
     With a `time_column`, rows are partitioned by its day, or by its month if `monthly`. `folders` maps each
     folder to the first day of its period, or to None if it may hold any time. `marks` are counters that
-    must change together with the rows, such as the last id given out.
+    must change together with the rows, such as the last id given out. Of two overlapping jobs that both set
+    marks on a table, only the first to commit succeeds.
     """
 
     columns: dict[str, str]
@@ -70,6 +71,22 @@ class Table:
         last = (until or datetime.max).date().isoformat()
         return [folder for folder, period in self.folders.items() if period is None or first <= period <= last]
 
+    def rebased(self, base: Table | None, latest: Table | None) -> Table | None:
+        """The step from `base` to this table, applied to `latest` instead; None if the two steps collide.
+
+        Adding and removing different folders is no collision, so a long archive run can overlap many loads.
+        """
+        if latest in (base, self):
+            return self
+        if base is None or not base.columns == self.columns == latest.columns:
+            return None
+        removed = base.folders.keys() - self.folders.keys()
+        if not removed <= latest.folders.keys() or base.marks not in (self.marks, latest.marks):
+            return None
+        kept = {folder: period for folder, period in latest.folders.items() if folder not in removed}
+        added = {folder: period for folder, period in self.folders.items() if folder not in base.folders}
+        return replace(self, folders=kept | added, marks=latest.marks if self.marks == base.marks else self.marks)
+
 
 class Snapshot:
     """The tables as they stood at one version."""
@@ -95,7 +112,7 @@ class Snapshot:
         paths = [literal_path(self.path_of(folder)) for folder in folders]
         if not paths:
             return no_rows(self.spark, columns)
-        return self.spark.read.schema(ddl(columns)).option("recursiveFileLookup", True).parquet(*paths)
+        return self.spark.read.schema(ddl(columns)).parquet(*paths)
 
     def path_of(self, folder: str) -> str:
         return folder if ":/" in folder else self.root / folder
@@ -187,9 +204,10 @@ class TableSet:
     def _commit(self, base: Snapshot, changed: dict[str, Table]) -> None:
         for _ in range(_COMMIT_ATTEMPTS):
             latest = self.snapshot()
-            if any(latest.tables.get(name) != base.tables.get(name) for name in changed):
+            new = {name: each.rebased(base.tables.get(name), latest.tables.get(name)) for name, each in changed.items()}
+            if None in new.values():
                 break
-            manifest = {name: asdict(table) for name, table in {**latest.tables, **changed}.items()}
+            manifest = {name: asdict(table) for name, table in (latest.tables | new).items()}
             draft = f"{_MANIFESTS}/.draft-{uuid.uuid4().hex}"
             self.root.write_text(draft, json.dumps(manifest))
             if self.root.rename(draft, f"{_MANIFESTS}/{latest.version + 1:012d}.json"):

@@ -12,8 +12,8 @@ from reqgauge.functions.clock import HOUR, MICROSECOND, cut_to, period_of
 from reqgauge.operators.lookup import lookup
 from reqgauge.plans.rollups import merge_into
 from reqgauge.schemas import LOGS, REQUEST, SERVER_ERROR, STORE_TABLES
+from reqgauge.scratch import checkpointed
 from reqgauge.session import concurrently
-from reqgauge.sources.scratch import checkpointed
 from reqgauge.sources.tableset import Change, Table
 from reqgauge.streaming.runner import keep_current
 
@@ -29,13 +29,17 @@ def start_distinct_requests(requests: DataFrame, location: str, every: timedelta
 
     A copy is recognised however late it comes, so the state holds every distinct request. It is spread by
     the hash of the whole request over the session's shuffle partitions; size those before the first start.
+    `dropDuplicates` would send all copies of a request to one task, whereas an aggregate merges them first.
     """
 
     def append(change: Change, first_seen: DataFrame) -> None:
         change.append(DISTINCT_REQUESTS, first_seen)
 
+    # In a stream this is the micro-batch's own time, which stays the same when the batch is repeated.
+    stamped = requests.select(*REQUEST, F.current_timestamp().alias("batch_time"))
+    seen = stamped.groupBy(*REQUEST).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     tables = {DISTINCT_REQUESTS: Table(REQUEST, time_column="request_time")}
-    return keep_current(requests.select(*REQUEST).dropDuplicates(), location, tables, append, every)
+    return keep_current(seen.where("is_new"), location, tables, append, every, mode="update")
 
 
 def start_late_arrivals(

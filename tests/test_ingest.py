@@ -2,7 +2,7 @@ import json
 
 import pytest
 
-from reqgauge.plans import ingest
+from reqgauge.plans import ingest, lineage
 from reqgauge.plans.recovery import reject_replay
 from reqgauge.queries.quality import key_violations, run_reconciliation
 from reqgauge.schemas import LOGS, REJECTS, REQUEST, RUNS, STORE_TABLES
@@ -61,7 +61,7 @@ def test_new_ids_follow_existing_ones_and_lead_back_to_their_lines(spark, inbox,
     filled_store(spark, store_path, system_logs=[request(id=900)])
     ingest.run_etl(spark, inbox, store_path, NOW)
 
-    by_line = ingest.requests_by_line(spark, store_path)
+    by_line = lineage.requests_by_line(spark, store_path)
     traced = sorted(tuples(by_line, "id", "file_name", "line_number", "execution_time"))
 
     assert traced[0][0] > 900
@@ -74,7 +74,8 @@ def test_payloads_use_each_files_own_header(spark, tmp_path, store_path):
     write_log(tmp_path / "in/b.csv", line(endpoint="/é\\", status=1), header='"who",what,who')
     ingest.run_etl(spark, tmp_path / "in", store_path, NOW)
 
-    found = tuples(ingest.rejects_by_line(spark, store_path), "file_name", "line_number", "payload_kind", "raw_payload")
+    rejects = lineage.rejects_by_line(spark, store_path)
+    found = tuples(rejects, "file_name", "line_number", "payload_kind", "raw_payload")
 
     assert {(name, at): (kind, json.loads(payload)) for name, at, kind, payload in found} == {
         ("a.csv", 2): ("object", record(endpoint="")),
@@ -103,6 +104,8 @@ def test_a_rerun_loads_only_what_is_new(spark, inbox, store_path):
     assert open_store(spark, store_path).snapshot().version == version > 2
 
     write_log(inbox / "a.csv", line())
+    status = sorted(tuples(lineage.file_status(spark, inbox, store_path)))
+    assert status[:2] == [("a-again.csv", 1, 3, 2, 12, 3), ("a.csv", 0, 0, 0, 0, None)]
     ingest.run_etl(spark, inbox, store_path, NOW)
 
     assert sizes(spark, store_path) == {LOGS: 7, REJECTS: 4, RUNS: 5}

@@ -9,25 +9,11 @@ from reqgauge.operators.requests import CLEAN_VIEW
 from reqgauge.plans.maintenance import compact, unused_folders
 from reqgauge.plans.setup import attach_tables, import_tables, register_views
 from reqgauge.schemas import ALERTS, LOGS, RUNS, STORE_TABLES
-from reqgauge.sources.scratch import new_folder, shared_folder
+from reqgauge.scratch import new_folder, shared_folder
 from reqgauge.sources.store import claim_ids, create_tables, open_store, with_ids
 from reqgauge.sources.tables import read_logs
 from reqgauge.sources.tableset import ConcurrentChange
-from tests.support import (
-    NOW,
-    Outage,
-    ago,
-    alert,
-    bag,
-    export,
-    filled_store,
-    frame,
-    logs_of,
-    request,
-    run,
-    tuples,
-    values,
-)
+from tests.support import NOW, Outage, ago, bag, export, filled_store, frame, logs_of, request, run, tuples, values
 
 
 def add_requests(store, *rows):
@@ -85,18 +71,35 @@ def test_a_reader_keeps_the_state_that_it_started_with(spark, store_path):
     assert (before.read(LOGS).count(), store.read(LOGS).count()) == (1, 0)
 
 
-def test_overlapping_jobs_may_change_different_tables_only(spark, store_path):
-    store = create_tables(spark, store_path)
+def delete_all(change):
+    change.detach(LOGS, change.tables[LOGS].folders)
+
+
+def load_one(change):
+    change.append(LOGS, logs_of(change.spark, [request(id=claim_ids(change, LOGS, 1))]))
+
+
+@pytest.mark.parametrize(("slow_job", "quick_job"), [(delete_all, load_one), (load_one, delete_all)])
+def test_deleting_and_loading_may_overlap(spark, store_path, slow_job, quick_job):
+    store = filled_store(spark, store_path, system_logs=[request()])
     with store.change() as slow:
-        slow.append(ALERTS, frame(spark, ALERTS, [alert("error_rate_pct", NOW)]))
-        add_requests(store, request(ms=1))
+        slow_job(slow)
+        with store.change() as quick:
+            quick_job(quick)
+    with store.change() as later:
+        load_one(later)
+    assert sorted(values(store.read(LOGS), "id")) == [2, 3]
+
+
+@pytest.mark.parametrize("job", [load_one, lambda change: change.replace_rows(LOGS, change.read(LOGS))])
+def test_of_two_jobs_that_take_the_same_ids_or_rows_only_the_first_commits(spark, store_path, job):
+    store = filled_store(spark, store_path, system_logs=[request()])
     with pytest.raises(ConcurrentChange), store.change() as slow:
-        slow.append(LOGS, logs_of(spark, [request(ms=99)]))
+        job(slow)
         slow.append(RUNS, frame(spark, RUNS, [run()]))
-        add_requests(store, request(ms=2))
-
-    assert sorted(values(store.read(LOGS), "execution_time")) == [1, 2]
-    assert (store.read(ALERTS).count(), store.read(RUNS).count()) == (1, 0)
+        with store.change() as quick:
+            job(quick)
+    assert store.snapshot().tables == quick.tables
 
 
 def test_a_recent_read_opens_only_recent_days(spark, store_path):

@@ -15,7 +15,8 @@ from reqgauge.operators.alerts import alert_replay, health_figures
 from reqgauge.operators.cooldown import COOLDOWN
 from reqgauge.operators.endpoints import endpoint_risk
 from reqgauge.operators.totals import totals
-from reqgauge.plans.ingest import rejects_by_line, requests_by_line, run_etl
+from reqgauge.plans.ingest import run_etl
+from reqgauge.plans.lineage import rejects_by_line, requests_by_line
 from reqgauge.schemas import ALERTS, LOGS, REQUEST, RUNS
 from reqgauge.sources.tableset import TableSet
 from reqgauge.streaming import alerts, arrivals, metrics
