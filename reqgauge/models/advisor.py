@@ -13,7 +13,7 @@ from reqgauge.functions.clock import MINUTE, cut_to
 from reqgauge.functions.exact import percentage
 from reqgauge.functions.measures import SLA_MS, breaches_sla
 from reqgauge.models.cost import latency_cost_model
-from reqgauge.operators.lookup import lookup
+from reqgauge.operators.skew import lookup
 from reqgauge.operators.totals import MIN_REQUESTS
 from reqgauge.schemas import SUCCESS
 from reqgauge.scratch import checkpointed

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from reqgauge.functions.clock import at
 from reqgauge.functions.measures import breaches_sla
 from reqgauge.functions.parsing import route_of
-from reqgauge.operators.lookup import lookup
+from reqgauge.operators.skew import lookup, splittable
 from reqgauge.scratch import checkpointed
 
 # A wider profile counts as much as this many requests of the narrower one.
@@ -55,7 +55,7 @@ class Profiles:
             endpoints = self.per_endpoint.withColumn("count", F.col("breach_known"))
         else:
             endpoints = requests.groupBy("endpoint").count().join(self.per_endpoint, "endpoint", "left")
-        table = endpoints.select("*", route).join(per_route, "route", "left").drop("route").fillna(0)
+        table = endpoints.select("*", route).join(splittable(per_route), "route", "left").drop("route").fillna(0)
         usual = {f"usual_{name}": self._usual(name, own if were_learned else None) for name, own in _traits().items()}
         return lookup(requests, checkpointed(table), "endpoint", weight="count").withColumns(usual)
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from reqgauge.functions.clock import HOUR, cut_to
 from reqgauge.operators.components import component_leaders
 from reqgauge.operators.incidents import fails_more_often
+from reqgauge.operators.skew import splittable
 from reqgauge.operators.totals import totals
 from reqgauge.scratch import checkpointed
 
@@ -60,12 +61,12 @@ def group_by_shared_hours(failures: DataFrame, block_size: int = _COHORTS_PER_BL
         "endpoint", "failing_hours", F.coalesce("leader", "endpoint").alias("group_leader")
     )
     sizes = grouped.groupBy("group_leader").agg(F.count("*").alias("group_size"))
-    return grouped.join(sizes, "group_leader").select(*grouped.columns, "group_size")
+    return grouped.join(splittable(sizes), "group_leader").select(*grouped.columns, "group_size")
 
 
 def _ordered_hours(failures: DataFrame) -> DataFrame:
     """Each endpoint's hours, quietest first. The calendar bounds the length of the list."""
-    crowds = failures.groupBy("hour").agg(F.count("*").alias("crowd"))
+    crowds = splittable(failures.groupBy("hour").agg(F.count("*").alias("crowd")))
     hours = F.sort_array(F.collect_list(F.struct("crowd", "hour")))["hour"].alias("hours")
     return failures.join(crowds, "hour").groupBy("endpoint").agg(hours, F.count("*").alias("failing_hours"))
 
@@ -100,14 +101,14 @@ def _cohorts(tails: DataFrame) -> DataFrame:
     longest = cohorts.groupBy("hour").agg(F.min(longest_first).alias("longest"))
     links_to_it = _enough(F.size(F.array_intersect("tail", "longest.tail")), "failing_hours", "longest.failing_hours")
     hub = F.when(links_to_it, F.col("longest.speaker"))
-    return cohorts.join(longest, "hour").select(*cohorts.columns, hub.alias("hub"))
+    return cohorts.join(splittable(longest), "hour").select(*cohorts.columns, hub.alias("hub"))
 
 
 def _candidates(cohorts: DataFrame, block_size: int) -> DataFrame:
     """Distinct cohorts `one` and `other` of the same hour, not both at its hub, whose lengths allow a link."""
     cohort = F.struct("speaker", "speaks_for", "failing_hours")
     loose = cohorts.where(F.col("hub").isNull())
-    blocks = loose.groupBy("hour").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    blocks = splittable(loose.groupBy("hour").agg(F.ceil(F.count("*") / block_size).alias("blocks")))
     own_block = F.pmod(F.xxhash64("speaker"), "blocks").alias("block")
     each_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
     others = loose.join(blocks, "hour").select("hour", own_block, cohort.alias("other"), F.col("length").alias("room"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reqgauge.operators.skew import splittable
 from reqgauge.scratch import checkpointed
 
 
@@ -30,7 +31,7 @@ def _edges(pairs: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("node").alias("centre")).agg(F.min("leader").alias("least"))
+    return splittable(edges.groupBy(F.col("node").alias("centre")).agg(F.min("leader").alias("least")))
 
 
 def _relink_larger(edges: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from reqgauge.functions.clock import HOUR, MICROSECOND, MINUTE, period_of
 from reqgauge.functions.exact import quotient
 from reqgauge.functions.measures import AVG_SECONDS, BREACH_RATE, ERROR_RATE, breaches_sla, rounded
 from reqgauge.functions.rules import VERY_SLOW_MS
+from reqgauge.operators.skew import splittable
 from reqgauge.operators.totals import merged_sums, request_sums
 
 _TICKS_PER_MINUTE = MINUTE // MICROSECOND
@@ -117,12 +118,14 @@ def _piece_totals(logs: DataFrame, spans: DataFrame) -> DataFrame:
     cuts = edges.groupBy("minute").agg(F.collect_set("cut").alias("cuts"))
     named = spans.select(F.col("endpoint").alias("named")).distinct()
     slowest_first = F.struct((-F.col("execution_time").cast("long")).alias("negated_ms"), "id")
+    # There always is such a cut. Saying so keeps Spark from searching a second time in a null check.
+    piece = F.zeroifnull(F.array_max(F.filter("cuts", lambda cut: cut <= F.col("tick"))))
     per_endpoint = (
         logs.withColumn("tick", period_of("request_time", MICROSECOND))
         .withColumn("minute", quotient(F.col("tick"), _TICKS_PER_MINUTE))
-        .join(cuts, "minute")
-        .join(named, F.col("endpoint") == F.col("named"), "left")
-        .groupBy("named", F.array_max(F.filter("cuts", lambda cut: cut <= F.col("tick"))).alias("piece"))
+        .join(splittable(cuts), "minute")
+        .join(splittable(named), F.col("endpoint") == F.col("named"), "left")
+        .groupBy("named", piece.alias("piece"))
         .agg(*request_sums(), F.min(slowest_first).alias("slowest"))
     )
     scopes = F.array_distinct(F.array("named", F.lit(None)))

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from reqgauge.functions.clock import MINUTE, SECOND, at, elapsed
 from reqgauge.functions.exact import WIDE, percentage, ratio, wide_sum
 from reqgauge.functions.rules import label, with_advice
-from reqgauge.operators.lookup import lookup
 from reqgauge.operators.percentiles import percentile, with_positions
 from reqgauge.operators.requests import all_requests
+from reqgauge.operators.skew import lookup, splittable
 from reqgauge.schemas import REQUEST
 from reqgauge.scratch import checkpointed
 
@@ -140,7 +140,7 @@ def _with_original(runs: DataFrame) -> DataFrame:
         .agg(F.min_by("etl_run_id", "first_id").alias("original_run_id"), F.count("*").alias("runs"))
         .where(F.col("runs") > 1)
     )
-    return runs.join(shared.drop("runs"), signature)
+    return runs.join(splittable(shared.drop("runs")), signature)
 
 
 def _differing_runs(requests: DataFrame, suspects: DataFrame) -> DataFrame:

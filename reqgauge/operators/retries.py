@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reqgauge.functions.clock import SECOND, cut_to
+from reqgauge.operators.skew import splittable
 from reqgauge.schemas import SERVER_ERROR
 
 _PAIR = ("ip", "endpoint")
@@ -47,13 +48,13 @@ def retry_chains(logs: DataFrame, max_gap: timedelta = 30 * SECOND) -> DataFrame
 def _near_errors(logs: DataFrame, max_gap: timedelta) -> DataFrame:
     """The requests in the same or the next period of `max_gap` as an error of their caller and endpoint.
 
-    These are all that can be in a chain, and no request between an error and its retry is missing. Most
-    traffic is far from any error, and is thus never sorted.
+    These are all that can be in a chain, and no request between an error and its retry is missing, so the
+    windows can do without the rest. Matching on a hash keeps the join cheap; a collision only keeps a row more.
     """
     timed = logs.withColumn("period", cut_to("request_time", max_gap))
-    this_and_next = F.array("period", F.col("period") + F.lit(max_gap))
-    troubled = timed.where(F.col("status") == SERVER_ERROR).select(*_PAIR, F.explode(this_and_next).alias("period"))
-    return timed.join(troubled.distinct(), [*_PAIR, "period"], "left_semi")
+    this, following = (F.xxhash64(*_PAIR, start) for start in (F.col("period"), F.col("period") + F.lit(max_gap)))
+    troubled = timed.where(F.col("status") == SERVER_ERROR).select(F.explode(F.array(this, following)).alias("near"))
+    return timed.join(splittable(troubled.distinct()), this == F.col("near"), "left_semi")
 
 
 def _attempts(logs: DataFrame) -> DataFrame:

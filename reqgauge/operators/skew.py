@@ -20,3 +20,12 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, weight: str, limit: int
         return rows.join(F.broadcast(table.drop(weight)), key)
     heavy = F.broadcast(table.orderBy(F.desc(weight), key).limit(limit).drop(weight))
     return rows.join(heavy, key).union(rows.join(heavy, key, "left_anti").join(table.drop(weight), key))
+
+
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its own keys with rows that may be skewed.
+
+    Spark splits a hot key of a join only if both sides come straight from a shuffle. An aggregate is already
+    partitioned by its keys and would get none, so this gives that partitioning up.
+    """
+    return aggregate.hint("rebalance")

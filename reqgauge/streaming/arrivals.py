@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reqgauge.functions.clock import HOUR, MICROSECOND, cut_to, period_of
-from reqgauge.operators.lookup import lookup
+from reqgauge.operators.skew import lookup
 from reqgauge.plans.rollups import merge_into
 from reqgauge.schemas import LOGS, REQUEST, SERVER_ERROR, STORE_TABLES
 from reqgauge.scratch import checkpointed

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from reqgauge.operators import loads
 from reqgauge.operators.co_failures import group_by_shared_hours
 from reqgauge.operators.components import component_leaders
-from reqgauge.operators.lookup import lookup
 from reqgauge.operators.outliers import clipped_latency_baseline
 from reqgauge.operators.retries import retry_chains
+from reqgauge.operators.skew import lookup
 from reqgauge.sources.tables import read_logs
 from tests.support import ago, bag, grouped, logs_of, request, tuples
 

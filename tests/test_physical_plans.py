@@ -3,9 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from reqgauge.cli import QUERIES
-from tests.support import filled_store, request
+from reqgauge.functions.clock import at
+from reqgauge.operators.retries import retry_chains
+from reqgauge.sources.tables import read_logs
+from tests.support import NOW, filled_store, request
 
 
 @pytest.fixture
@@ -82,3 +86,19 @@ def test_requests_are_summed_before_any_shuffle_window_or_cube(plan_of, name):
 )
 def test_no_python_and_no_join_without_a_key(plan_of, name):
     assert not [step for step in steps(plan_of(name)) if re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", step)]
+
+
+def test_a_hot_caller_is_split_when_nothing_can_be_broadcast(spark, data_root, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.shuffle.partitions", 64)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    copy = {"ip": F.lit("gateway"), "endpoint": F.lit("/hot"), "request_time": at(NOW)}
+    logs = read_logs(spark, data_root / "sf0.01").repartition(8, "id")
+    crowded = {name: F.when(F.col("id") % 2 == 0, value).otherwise(F.col(name)) for name, value in copy.items()}
+
+    chains = retry_chains(logs.withColumns(crowded))
+    chains.collect()
+    chains.explain()
+
+    assert "skew=true" in capsys.readouterr().out
