@@ -6,8 +6,6 @@ log is scanned once for totals per endpoint and once for totals over time, and t
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -21,7 +19,8 @@ from reqgauge.operators.totals import DATABASE_SUMS, totals
 from reqgauge.plans.health import health_check
 from reqgauge.plans.ingest import run_etl
 from reqgauge.schemas import LOGS, REJECTS, RUNS
-from reqgauge.session import cached, concurrently
+from reqgauge.scratch import checkpointed
+from reqgauge.session import concurrently
 from reqgauge.sources.store import open_store
 from reqgauge.sources.tableset import Snapshot, Table, TableSet
 
@@ -40,10 +39,7 @@ def read_report(spark: SparkSession, output_path: str, name: str) -> DataFrame:
     return TableSet(spark, output_path).read(name)
 
 
-@contextmanager
-def _shared_totals(
-    logs: DataFrame, grain: timedelta = HOUR, database_work: bool = False
-) -> Iterator[tuple[DataFrame, DataFrame]]:
+def _shared_totals(logs: DataFrame, grain: timedelta = HOUR, database_work: bool = False) -> list[DataFrame]:
     """Totals per endpoint, and totals per period, status and latency class.
 
     A row of the second stands in for its requests: it carries its period's start as `request_time` and one
@@ -52,23 +48,22 @@ def _shared_totals(
     unused = () if database_work else DATABASE_SUMS
     keys = (cut_to("request_time", grain).alias("request_time"), "status", latency_bucket(), alert_severity())
     over_time = totals(logs, *keys).withColumn("execution_time", F.col("max_ms"))
-    with cached(totals(logs, "endpoint").drop(*unused)) as by_endpoint, cached(over_time.drop(*unused)) as by_time:
-        concurrently(logs.sparkSession, [by_endpoint.count, by_time.count])
-        yield by_endpoint, by_time
+    both = (totals(logs, "endpoint"), over_time)
+    return concurrently(logs.sparkSession, [partial(checkpointed, each.drop(*unused)) for each in both])
 
 
 def basic_analytics_report(spark: SparkSession, store_path: str, output_path: str) -> DataFrame:
     """Publish the traffic overview, and return its headline figures."""
-    with _shared_totals(open_store(spark, store_path).read(LOGS)) as (by_endpoint, by_time):
-        published = publish(
-            spark,
-            output_path,
-            headline_figures=headline.headline_figures(by_time),
-            top_endpoints=endpoints.top_endpoints(by_endpoint),
-            slow_endpoints=endpoints.slow_endpoints(by_endpoint),
-            hourly_traffic=traffic.hourly_traffic(by_time),
-            status_distribution=traffic.status_distribution(by_time),
-        )
+    by_endpoint, by_time = _shared_totals(open_store(spark, store_path).read(LOGS))
+    published = publish(
+        spark,
+        output_path,
+        headline_figures=headline.headline_figures(by_time),
+        top_endpoints=endpoints.top_endpoints(by_endpoint),
+        slow_endpoints=endpoints.slow_endpoints(by_endpoint),
+        hourly_traffic=traffic.hourly_traffic(by_time),
+        status_distribution=traffic.status_distribution(by_time),
+    )
     return published.read("headline_figures")
 
 
@@ -83,32 +78,32 @@ def kpi_report(spark: SparkSession, store_path: str, output_path: str, as_of: da
 
 def advanced_analytics_report(spark: SparkSession, store_path: str, output_path: str) -> DataFrame:
     """Publish the latency and risk reports, and return the daily latency."""
-    with _shared_totals(open_store(spark, store_path).read(LOGS)) as (by_endpoint, by_time):
-        published = publish(
-            spark,
-            output_path,
-            daily_latency=traffic.daily_latency(by_time),
-            latency_buckets=traffic.latency_buckets(by_time),
-            endpoint_summary=endpoints.endpoint_summary(by_endpoint),
-            endpoint_risk=endpoints.endpoint_risk(by_endpoint),
-            peak_hours=traffic.peak_hours(by_time),
-        )
+    by_endpoint, by_time = _shared_totals(open_store(spark, store_path).read(LOGS))
+    published = publish(
+        spark,
+        output_path,
+        daily_latency=traffic.daily_latency(by_time),
+        latency_buckets=traffic.latency_buckets(by_time),
+        endpoint_summary=endpoints.endpoint_summary(by_endpoint),
+        endpoint_risk=endpoints.endpoint_risk(by_endpoint),
+        peak_hours=traffic.peak_hours(by_time),
+    )
     return published.read("daily_latency").orderBy("request_date")
 
 
 def dashboard_feeds(spark: SparkSession, store_path: str, output_path: str) -> DataFrame:
     """Publish the dashboard's six feeds, and return its KPI block."""
-    with _shared_totals(open_store(spark, store_path).read(LOGS), database_work=True) as (by_endpoint, by_time):
-        published = publish(
-            spark,
-            output_path,
-            dashboard_kpis=headline.dashboard_kpis(by_time),
-            dashboard_daily_trend=traffic.dashboard_daily_trend(by_time),
-            top_endpoints=endpoints.top_endpoints(by_endpoint),
-            slow_endpoints=endpoints.slow_endpoints(by_endpoint),
-            status_distribution=traffic.status_distribution(by_time),
-            hourly_db_load=traffic.hourly_db_load(by_time),
-        )
+    by_endpoint, by_time = _shared_totals(open_store(spark, store_path).read(LOGS), database_work=True)
+    published = publish(
+        spark,
+        output_path,
+        dashboard_kpis=headline.dashboard_kpis(by_time),
+        dashboard_daily_trend=traffic.dashboard_daily_trend(by_time),
+        top_endpoints=endpoints.top_endpoints(by_endpoint),
+        slow_endpoints=endpoints.slow_endpoints(by_endpoint),
+        status_distribution=traffic.status_distribution(by_time),
+        hourly_db_load=traffic.hourly_db_load(by_time),
+    )
     return published.read("dashboard_kpis")
 
 
@@ -120,25 +115,25 @@ def diagnostics_report(
     health_check(spark, store_path, as_of)
     snapshot = open_store(spark, store_path).snapshot()
     logs = snapshot.read(LOGS)
-    with _shared_totals(logs, MINUTE, database_work=True) as (by_endpoint, by_time):
-        published = publish(
-            spark,
-            output_path,
-            slow_requests=evidence.slow_requests(logs),
-            high_scan_requests=evidence.high_scan_requests(logs),
-            join_heavy_requests=evidence.join_heavy_requests(logs),
-            system_overview=diagnostics.system_overview(by_time),
-            recent_daily_trend=traffic.recent_daily_trend(snapshot.read(LOGS, since=as_of - WEEK), as_of),
-            severity_distribution=traffic.severity_distribution(by_time),
-            high_error_endpoints=diagnostics.high_error_endpoints(by_endpoint),
-            endpoint_action_matrix=diagnostics.endpoint_action_matrix(by_endpoint),
-            query_complexity=diagnostics.query_complexity(by_endpoint),
-            endpoint_root_cause=diagnostics.endpoint_root_cause(by_endpoint),
-            hourly_bottlenecks=diagnostics.hourly_bottlenecks(by_time),
-            heavy_minutes=diagnostics.heavy_minutes(by_time),
-            rejection_actions=rejects.rejection_actions(snapshot.read(REJECTS)),
-            etl_delay=loads.etl_delay(snapshot.read(RUNS), as_of),
-        )
+    by_endpoint, by_time = _shared_totals(logs, MINUTE, database_work=True)
+    published = publish(
+        spark,
+        output_path,
+        slow_requests=evidence.slow_requests(logs),
+        high_scan_requests=evidence.high_scan_requests(logs),
+        join_heavy_requests=evidence.join_heavy_requests(logs),
+        system_overview=diagnostics.system_overview(by_time),
+        recent_daily_trend=traffic.recent_daily_trend(snapshot.read(LOGS, since=as_of - WEEK), as_of),
+        severity_distribution=traffic.severity_distribution(by_time),
+        high_error_endpoints=diagnostics.high_error_endpoints(by_endpoint),
+        endpoint_action_matrix=diagnostics.endpoint_action_matrix(by_endpoint),
+        query_complexity=diagnostics.query_complexity(by_endpoint),
+        endpoint_root_cause=diagnostics.endpoint_root_cause(by_endpoint),
+        hourly_bottlenecks=diagnostics.hourly_bottlenecks(by_time),
+        heavy_minutes=diagnostics.heavy_minutes(by_time),
+        rejection_actions=rejects.rejection_actions(snapshot.read(REJECTS)),
+        etl_delay=loads.etl_delay(snapshot.read(RUNS), as_of),
+    )
     return published.read("system_overview")
 
 
