@@ -103,6 +103,7 @@ def load_lines(
             counted = checked.unionByName(_unrecorded(listing, change.base), allowMissingColumns=True)
         elif not line_count:
             return
+        # The mark makes overlapping loads collide, so that they cannot both record the same file.
         change.mark(RUNS, last_load=change.version)
         writes = [partial(change.append, RUNS, run_metrics(counted, load_time))]
         if line_count:

@@ -17,8 +17,12 @@ _ORIGIN = {"etl_run_id": "string", "file_name": "string", "header_id": "bigint"}
 
 
 def run_id() -> Column:
-    """A file's run id, in the form of a UUID. It follows from name and size, so a rerun knows what is loaded."""
-    digest = F.md5(F.concat_ws("\n", "file_name", "file_bytes"))
+    """A file's run id, in the form of a UUID.
+
+    It follows from name, size and modification time. So a rerun knows what is loaded without reading it, and
+    new content under an old name is a new run.
+    """
+    digest = F.md5(F.concat_ws("\n", "file_name", "file_bytes", "file_modified_ms"))
     return F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-").alias("etl_run_id")
 
 

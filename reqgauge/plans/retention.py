@@ -45,6 +45,7 @@ def copy_expired(change: Change, as_of: datetime, days: int = RETENTION_DAYS) ->
     old = change.read_folders(LOGS, _old_folders(change, as_of, days))
     written = change.append(ARCHIVE, archive_candidates(old, change.read(ARCHIVE), as_of, days))
     if written:
+        # The mark makes overlapping runs collide, so that they cannot both add the same id.
         change.mark(ARCHIVE, last_copy=change.version)
     return change.read_folders(ARCHIVE, written).count()
 

@@ -12,6 +12,7 @@ class Entry(NamedTuple):
     name: str
     is_folder: bool
     size: int
+    modified_ms: int
 
 
 def literal_path(path: str) -> str:
@@ -40,8 +41,10 @@ class Folder:
 
     def entries(self, name: str = "") -> list[Entry]:
         """What a folder holds, by name. As in Spark, names that start with `_` or `.` are hidden."""
-        statuses = self._fs.listStatus(self._path(name))
-        entries = (Entry(status.getPath().getName(), status.isDirectory(), status.getLen()) for status in statuses)
+        entries = (
+            Entry(status.getPath().getName(), status.isDirectory(), status.getLen(), status.getModificationTime())
+            for status in self._fs.listStatus(self._path(name))
+        )
         return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
 
     def last_name(self, pattern: str) -> str | None:

@@ -24,13 +24,14 @@ from reqgauge.sources.tableset import no_rows
 
 _SCHEME_AND_HOST = r"^[^/:]+:(?://[^/]*)?"
 _PART_OF_FILE = r"(?s)(?<=\.csv)/.*"
-_SPLIT = {"part": "string", "part_bytes": "bigint", "split_start": "bigint"}
+_SPLIT = {"part": "string", "part_bytes": "bigint", "part_modified_ms": "bigint", "split_start": "bigint"}
 _SCANNED = {"line_text": "string", **_SPLIT, "position": "bigint"}
 
 
 class LogFile(NamedTuple):
     name: str
     size: int
+    modified_ms: int
 
 
 @dataclass(frozen=True)
@@ -42,10 +43,10 @@ class LogFiles:
     files: Sequence[LogFile]
 
     def listing(self) -> DataFrame:
-        """`file_name` and `file_bytes` of every file, empty ones included."""
-        names = pa.array([file.name for file in self.files], pa.string())
-        sizes = pa.array([file.size for file in self.files], pa.int64())
-        return self.spark.createDataFrame(pa.table({"file_name": names, "file_bytes": sizes}))
+        """`file_name`, `file_bytes` and `file_modified_ms` of every file, empty ones included."""
+        schema = pa.schema({"file_name": pa.string(), "file_bytes": pa.int64(), "file_modified_ms": pa.int64()})
+        rows = [dict(zip(schema.names, file)) for file in self.files]
+        return self.spark.createDataFrame(pa.Table.from_pylist(rows, schema))
 
     def scan(self) -> DataFrame:
         """Every line with its place in the scan, which is the same each time that the lines are read."""
@@ -80,9 +81,10 @@ def _files_below(folder: Folder, prefix: str) -> Iterator[LogFile]:
     for entry in folder.entries(prefix):
         name = prefix + entry.name
         if not entry.is_folder:
-            yield LogFile(name, entry.size)
+            yield LogFile(name, entry.size, entry.modified_ms)
         elif name.endswith(".csv"):
-            yield LogFile(name, sum(part.size for part in _files_below(folder, f"{name}/")))
+            parts = [part for part in _files_below(folder, f"{name}/") if part.size]
+            yield LogFile(name, sum(part.size for part in parts), max((part.modified_ms for part in parts), default=0))
         else:
             yield from _files_below(folder, f"{name}/")
 
@@ -93,6 +95,7 @@ def with_splits(text: DataFrame) -> DataFrame:
         F.make_valid_utf8("value").alias("line_text"),
         F.col("_metadata.file_path").alias("part"),
         F.col("_metadata.file_size").alias("part_bytes"),
+        F.unix_millis("_metadata.file_modification_time").alias("part_modified_ms"),
         F.col("_metadata.file_block_start").alias("split_start"),
     )
 
@@ -121,6 +124,7 @@ def index_splits(lines: DataFrame, root: str) -> DataFrame:
             "*",
             F.min("split_offset").over(in_file).alias("file_offset"),
             F.sum(F.when(F.col("split_start") == 0, F.col("part_bytes"))).over(in_file).alias("file_bytes"),
+            F.max("part_modified_ms").over(in_file).alias("file_modified_ms"),
         )
     )
 

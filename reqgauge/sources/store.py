@@ -10,10 +10,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reqgauge.schemas import ARCHIVE, LOGS, STORE_TABLES, primary_key
+from reqgauge.schemas import ARCHIVE, LOGS, REJECTS, STORE_TABLES, primary_key
 from reqgauge.session import cached
 from reqgauge.sources.tableset import Change, Snapshot, Table, TableSet
 
+_PARTITIONED_BY = {LOGS: "request_time", ARCHIVE: "request_time", REJECTS: "created_at"}
+
 _ROWS_PER_LANE = 50_000
 _MAX_LANES = 4096
 
@@ -28,7 +30,7 @@ def create_tables(spark: SparkSession, store_path: str) -> TableSet:
     store = TableSet(spark, store_path)
     with store.change() as change:
         for name, columns in STORE_TABLES.items():
-            change.declare(name, Table(columns, time_column="request_time" if name in (LOGS, ARCHIVE) else None))
+            change.declare(name, Table(columns, _PARTITIONED_BY.get(name)))
     return store
 
 

@@ -60,7 +60,7 @@ class Table:
     marks: dict[str, int] = field(default_factory=dict)
 
     def period(self) -> Column:
-        """The partition that a row belongs to."""
+        """The partition that a row belongs to. Its year never passes 9999, so partitions compare as text."""
         day = F.least(F.col(self.time_column).cast("date"), F.lit(date.max.isoformat()).cast("date"))
         return (F.trunc(day, "month") if self.monthly else day).alias(_PERIOD)
 

@@ -44,7 +44,7 @@ def start_slow_alerts(
 
     slow = requests.where(F.col("execution_time") > over_ms).select("id", "endpoint", "request_time", "execution_time")
     tables = {
-        SLOW_ALERTS: Table(dict(_slow_events(slow).dtypes)),
+        SLOW_ALERTS: Table(dict(_slow_events(slow).dtypes), time_column="alert_time", monthly=True),
         _COOLDOWNS: Table({"endpoint": "string", "alert_time": "timestamp_ntz"}),
     }
     return keep_current(slow, location, tables, raise_alerts, every)

@@ -78,7 +78,7 @@ def start_late_arrivals(
     columns = {"hour_start": "timestamp_ntz", **dict.fromkeys(_COUNTS, "bigint")}
     tables = {
         HOURLY_ARRIVALS: Table(columns, time_column="hour_start", monthly=True),
-        LATE_REQUESTS: Table(STORE_TABLES[LOGS]),
+        LATE_REQUESTS: Table(STORE_TABLES[LOGS], time_column="ingested_at", monthly=True),
     }
     return keep_current(requests, location, tables, separate, every)
 

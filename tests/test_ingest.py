@@ -6,6 +6,7 @@ from reqgauge.plans import ingest, lineage
 from reqgauge.plans.recovery import reject_replay
 from reqgauge.queries.quality import key_violations, run_reconciliation
 from reqgauge.schemas import LOGS, REJECTS, REQUEST, RUNS, STORE_TABLES
+from reqgauge.session import concurrently
 from reqgauge.sources.store import open_store, row_counts
 from tests.support import (
     NOW,
@@ -112,6 +113,29 @@ def test_a_rerun_loads_only_what_is_new(spark, inbox, store_path):
     assert_consistent(spark, store_path)
 
 
+def test_new_content_of_the_same_name_and_size_is_a_new_run(spark, tmp_path, store_path):
+    for ms in (11, 22):
+        ingest.run_etl(spark, write_log(tmp_path / "today.csv", line(execution_time=ms)), store_path, NOW)
+    assert sorted(values(open_store(spark, store_path).read(LOGS), "execution_time")) == [11, 22]
+
+
+def test_numbers_and_ids_hold_when_the_cache_is_lost_before_the_writes(spark, tmp_path, configure, monkeypatch):
+    def lose_cache_then_write(session, writes):
+        context = session.sparkContext._jsc
+        for cached_id in list(context.getPersistentRDDs()):
+            context.sc().env().blockManager().master().removeRdd(cached_id, True)
+        return concurrently(session, writes)
+
+    monkeypatch.setattr(ingest, "concurrently", lose_cache_then_write)
+    configure("spark.sql.files.maxPartitionBytes", 2000)
+    path = write_log(tmp_path / "a.csv", *(line(execution_time=number) for number in range(2, 400)))
+
+    ingest.run_etl(spark, path, tmp_path / "store", NOW)
+
+    stored = tuples(lineage.requests_by_line(spark, tmp_path / "store"), "line_number", "execution_time")
+    assert sorted(stored) == [(number, number) for number in range(2, 400)]
+
+
 def test_a_bulk_load_skips_and_counts_without_other_traces(spark, tmp_path, store_path):
     lines = (line(endpoint='""', joins_count=""), line(status=503), "", line(ip="x" * 46))
     path = write_log(tmp_path / "export.csv", *lines)

@@ -2,7 +2,7 @@ import gzip
 
 import pytest
 
-from reqgauge.sources.log_files import LogFile, find_log_files, read_raw_logs
+from reqgauge.sources.log_files import find_log_files, read_raw_logs
 from tests.support import HEADER, line, tuples, write_log
 
 
@@ -63,7 +63,7 @@ def test_line_endings_compression_and_unusual_names(spark, tmp_path):
 def test_listing_includes_empty_files_and_skips_hidden_ones(spark, tmp_path):
     for name in ("empty.csv", ".uploading.csv", "_notes"):
         (tmp_path / name).touch()
-    assert find_log_files(spark, tmp_path).files == [LogFile("empty.csv", 0)]
+    assert [(file.name, file.size) for file in find_log_files(spark, tmp_path).files] == [("empty.csv", 0)]
     assert read_raw_logs(spark, tmp_path).isEmpty()
 
 
