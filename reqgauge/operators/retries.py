@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reqgauge.functions.clock import SECOND, cut_to
@@ -25,21 +25,16 @@ def retry_chains(logs: DataFrame, max_gap: timedelta = 30 * SECOND) -> DataFrame
     slice_length = max_gap * _GAPS_PER_SLICE
     attempts = _attempts(_near_errors(logs, max_gap)).withColumn("slice", cut_to("started_at", slice_length))
     in_slice = Window.partitionBy(*_PAIR, "slice").orderBy("started_at")
-    near_start = F.col("started_at") <= F.col("slice") + F.lit(max_gap)
-    near_end = F.col("started_at") >= F.col("slice") + F.lit(slice_length - max_gap)
-    edges = {
-        "opens_slice": F.lag("started_at").over(in_slice).isNull() & near_start,
-        "closes_slice": F.lead("started_at").over(in_slice).isNull() & near_end,
-    }
-    pieces = _chained(attempts.withColumns(edges), "slice", _is_retry(in_slice, max_gap))
+    offset = F.col("started_at") - F.col("slice")
+    opens = F.lag("started_at").over(in_slice).isNull() & (offset <= F.lit(max_gap))
+    closes = F.lead("started_at").over(in_slice).isNull() & (offset >= F.lit(slice_length - max_gap))
+    pieces = _chained(attempts.withColumn("at_edge", opens | closes), "slice", max_gap)
 
     # The pieces at edges, at most two per slice, share one group; every other piece is a group of its own.
-    at_edge = F.col("opens_slice") | F.col("closes_slice")
+    at_edge = F.col("at_edge")
     pieces = pieces.where(at_edge | (F.col("attempts") > 1)).withColumn("alone", F.when(~at_edge, F.col("started_at")))
-    along_edges = Window.partitionBy(*_PAIR, "alone").orderBy("started_at")
-    meets_previous = F.col("opens_slice") & F.lag("closes_slice").over(along_edges)
     return (
-        _chained(pieces, "alone", meets_previous & _is_retry(along_edges, max_gap))
+        _chained(pieces, "alone", max_gap)
         .where(F.col("attempts") > 1)
         .select("first_id", *_PAIR, "started_at", "attempts", "final_status", "execution_ms")
     )
@@ -68,17 +63,14 @@ def _attempts(logs: DataFrame) -> DataFrame:
     )
 
 
-def _is_retry(window: WindowSpec, max_gap: timedelta) -> Column:
-    after_error = F.lag("final_status").over(window) == SERVER_ERROR
-    return after_error & (F.col("started_at") <= F.lag("ended_at").over(window) + F.lit(max_gap))
-
-
-def _chained(chains: DataFrame, group: str, continues: Column) -> DataFrame:
-    """Merge every chain that `continues` the one before it in its group into that one."""
-    so_far = Window.partitionBy(*_PAIR, group).orderBy("started_at").rowsBetween(Window.unboundedPreceding, 0)
+def _chained(chains: DataFrame, group: str, max_gap: timedelta) -> DataFrame:
+    """Merge every chain that starts with a retry of the one before it in its group into that one."""
+    in_order = Window.partitionBy(*_PAIR, group).orderBy("started_at")
+    after_error = F.lag("final_status").over(in_order).eqNullSafe(SERVER_ERROR)
+    in_time = F.col("started_at") <= F.lag("ended_at").over(in_order) + F.lit(max_gap)
     return (
-        chains.withColumn("is_new", ~F.coalesce(continues, F.lit(False)))
-        .withColumn("chain", F.count_if("is_new").over(so_far))
+        chains.withColumn("is_new", ~(after_error & in_time))
+        .withColumn("chain", F.count_if("is_new").over(in_order))
         .groupBy(*_PAIR, group, "chain")
         .agg(
             F.min_by("first_id", "started_at").alias("first_id"),
@@ -87,7 +79,6 @@ def _chained(chains: DataFrame, group: str, continues: Column) -> DataFrame:
             F.sum("attempts").alias("attempts"),
             F.max_by("final_status", "started_at").alias("final_status"),
             F.sum("execution_ms").alias("execution_ms"),
-            F.max("opens_slice").alias("opens_slice"),
-            F.max("closes_slice").alias("closes_slice"),
+            F.max("at_edge").alias("at_edge"),
         )
     )

@@ -6,6 +6,7 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import functions as F
 
 from reqgauge.functions.clock import at
@@ -180,6 +181,12 @@ def test_few_distinct_profiles_still_fill_every_cluster(spark, latencies):
     assert set(numbers) == set(range(1, min(len(set(latencies)), 5) + 1))
 
 
+def test_clusters_that_the_fit_leaves_empty_are_filled(spark, monkeypatch):
+    monkeypatch.setattr(KMeansModel, "clusterCenters", lambda _: [np.zeros(5), np.zeros(5), np.full(5, 99.0)])
+    rows = [request(ms=2**power, endpoint=f"/{power}") for power in range(9)] * 10
+    assert set(values(endpoint_clusters(logs_of(spark, rows)), "cluster_id")) == {1, 2, 3, 4, 5}
+
+
 def test_the_advisor_finds_each_planted_cause(spark):
     draw = random.Random(4)
 

@@ -137,6 +137,15 @@ def test_slow_alerts(feed):
     assert bag(feed.read(alerts.SLOW_ALERTS)) == Counter(expected)
 
 
+def test_a_cooldown_outlasts_batches_and_restarts(feed):
+    batches = [[(0, "/a")], [(5, "/a"), (10, "/b")], [], [(10, "/a"), (11, "/a"), (11, "/b")]]
+    for batch in batches:
+        feed.deliver([request(NOW + minute * MINUTE, 6000, endpoint=name) for minute, name in batch])
+        feed.catch_up(alerts.start_slow_alerts)
+    raised = tuples(feed.read(alerts.SLOW_ALERTS), "alert_time", "endpoint")
+    assert sorted(((time - NOW) // MINUTE, name) for time, name in raised) == [(0, "/a"), (10, "/b"), (11, "/a")]
+
+
 @pytest.mark.parametrize("last", [ago(hours=-3), ago(hours=-3, seconds=1)], ids=["on a check", "before a check"])
 def test_health_alerts_equal_a_replay(spark, feed, last):
     rows = [*ROWS, request(last, status=500, id=9000)]
@@ -180,6 +189,14 @@ def test_late_arrivals(feed):
     assert sorted(values(feed.read(arrivals.LATE_REQUESTS), "id")) == sorted(late) != []
 
 
+def test_requests_of_one_instant_do_not_make_each_other_late_across_batches(feed):
+    feed.deliver([request(NOW, id=1)])
+    feed.catch_up(arrivals.start_late_arrivals)
+    feed.deliver([request(ago(hours=2), id=2), request(ago(hours=2), id=3, ingested_at=NOW + MINUTE)])
+    feed.catch_up(arrivals.start_late_arrivals)
+    assert values(feed.read(arrivals.LATE_REQUESTS), "id") == [3]
+
+
 def test_a_checkpoint_that_does_not_match_its_tables_is_refused(spark, feed):
     feed.deliver(ROWS[:1])
     feed.catch_up(metrics.start_trailing_health)
