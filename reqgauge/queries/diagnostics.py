@@ -73,13 +73,13 @@ def slowest_requests_per_endpoint(spark: SparkSession, data_dir: str) -> DataFra
 
 
 SYSTEM_OVERVIEW_SQL = f"""
-SELECT 'system_overview' AS scope,
-       ['SLA mostly stable', 'Moderate SLA breach rate', 'High SLA breach rate'][grade] AS problem_statement,
-       ['LOW', 'MEDIUM', 'HIGH'][grade] AS impact_level,
-       {advice_sql("problem_statement")} AS recommended_solution, * EXCLUDE (grade)
+SELECT 'system_overview' AS scope, verdict[1] AS problem_statement, verdict[2] AS impact_level,
+       {advice_sql("problem_statement")} AS recommended_solution, * EXCLUDE (verdict)
 FROM (
-    SELECT least(coalesce(100 * {BREACHES} // nullif(20 * count(*), 0), 0), 2) + 1 AS grade,
-           {AVG_SEC}, {ERROR_PCT}, {BREACH_PCT}
+    SELECT {AVG_SEC}, {ERROR_PCT}, {BREACH_PCT},
+           CASE WHEN 100 * {BREACHES} >= 40 * nullif(count(*), 0) THEN ['High SLA breach rate', 'HIGH']
+                WHEN 100 * {BREACHES} >= 20 * nullif(count(*), 0) THEN ['Moderate SLA breach rate', 'MEDIUM']
+                ELSE ['SLA mostly stable', 'LOW'] END AS verdict
     FROM system_logs
 )
 """
@@ -128,11 +128,13 @@ def endpoint_action_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HOURLY_BOTTLENECKS_SQL = f"""
-SELECT * EXCLUDE (grade), ['Normal hour', 'Error spike hour', 'Peak-hour overload'][grade] AS problem_statement,
-       ['LOW', 'MEDIUM', 'HIGH'][grade] AS impact_level, {advice_sql("problem_statement")} AS recommended_solution
+SELECT * EXCLUDE (verdict), verdict[1] AS problem_statement, verdict[2] AS impact_level,
+       {advice_sql("problem_statement")} AS recommended_solution
 FROM (
     SELECT {HOUR_OF_DAY}, {TOTAL}, {AVG_SEC}, {ERROR_PCT},
-           if(count(*) >= 1000 AND {_MS} >= 500 * count(*), 3, if(100 * {ERRORS} >= 8 * count(*), 2, 1)) AS grade
+           CASE WHEN count(*) >= 1000 AND {_MS} >= 500 * count(*) THEN ['Peak-hour overload', 'HIGH']
+                WHEN 100 * {ERRORS} >= 8 * count(*) THEN ['Error spike hour', 'MEDIUM']
+                ELSE ['Normal hour', 'LOW'] END AS verdict
     FROM system_logs GROUP BY 1
 ) ORDER BY impact_level DESC, 2 DESC, 1
 """
@@ -180,17 +182,18 @@ def query_complexity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ENDPOINT_ROOT_CAUSE_SQL = f"""
-SELECT * EXCLUDE (finding, remedy),
-       ['Slow query', 'High load', 'Complex query', 'No critical issue'][finding] AS problem,
-       ['High execution time', 'rows_scanned high', 'joins_count > 2', 'Stable behavior'][finding] AS cause,
-       ['index', 'simplify_joins', 'refactor', 'monitor'][remedy] AS advice_topic,
+SELECT * EXCLUDE (finding, advice_topic), finding[1] AS problem, finding[2] AS cause, advice_topic,
        {advice_sql("advice_topic")} AS recommended_solution
 FROM (
     SELECT endpoint, {TOTAL}, {AVG_SEC}, {AVG_ROWS}, {AVG_JOINS},
-           list_position([{_MS} > 5000 * count(*), {_ROWS} >= 5000 * count(*), {_JOINS} > 2 * count(*), true], true)
-               AS finding,
-           list_position([{_ROWS} >= 5000 * count(*), {_JOINS} > 2 * count(*), {_MS} > 5000 * count(*), true], true)
-               AS remedy
+           CASE WHEN {_MS} > 5000 * count(*) THEN ['Slow query', 'High execution time']
+                WHEN {_ROWS} >= 5000 * count(*) THEN ['High load', 'rows_scanned high']
+                WHEN {_JOINS} > 2 * count(*) THEN ['Complex query', 'joins_count > 2']
+                ELSE ['No critical issue', 'Stable behavior'] END AS finding,
+           CASE WHEN {_ROWS} >= 5000 * count(*) THEN 'index'
+                WHEN {_JOINS} > 2 * count(*) THEN 'simplify_joins'
+                WHEN {_MS} > 5000 * count(*) THEN 'refactor'
+                ELSE 'monitor' END AS advice_topic
     FROM system_logs GROUP BY 1
     HAVING count(*) >= 10 AND ({_MS} > 3000 * count(*) OR {_ROWS} >= 2000 * count(*) OR {_JOINS} > 2 * count(*))
 ) ORDER BY 3 DESC, 4 DESC, 5 DESC, 1

@@ -202,9 +202,11 @@ def etl_freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
 
 
 ETL_DELAY_SQL = f"""
-SELECT *, ['NO_RUN_HISTORY', 'HEALTHY', 'DELAYED', 'CRITICAL_DELAY'][
-           coalesce(2 + (etl_delay_minutes > 15)::INT + (etl_delay_minutes > 60)::INT, 1)
-       ] AS load_status, {advice_sql("load_status")} AS recommended_fix
+SELECT *, CASE WHEN etl_delay_minutes IS NULL THEN 'NO_RUN_HISTORY'
+               WHEN etl_delay_minutes <= 15 THEN 'HEALTHY'
+               WHEN etl_delay_minutes <= 60 THEN 'DELAYED'
+               ELSE 'CRITICAL_DELAY' END AS load_status,
+       {advice_sql("load_status")} AS recommended_fix
 FROM (
     SELECT max(load_time) AS last_etl_run_time, date_sub('minute', last_etl_run_time, {NOW}) AS etl_delay_minutes
     FROM etl_metrics

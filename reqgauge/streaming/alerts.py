@@ -17,7 +17,7 @@ from reqgauge.schemas import ALERTS, STORE_TABLES
 from reqgauge.session import cached, concurrently
 from reqgauge.sources.store import append_with_ids
 from reqgauge.sources.tableset import Change, Table, TableSet
-from reqgauge.streaming.runner import keep_current
+from reqgauge.streaming.runner import CALENDAR_PARTITIONS, keep_current
 
 SLOW_ALERTS = "slow_alerts"
 SILENCES = "silences"
@@ -114,7 +114,8 @@ def start_silences(requests: DataFrame, location: str, every: timedelta | None =
     def refresh(change: Change, all_hours: DataFrame) -> None:
         change.replace_rows(SILENCES, _gaps(all_hours))
 
-    return keep_current(hours, location, {SILENCES: Table(dict(_gaps(hours).dtypes))}, refresh, every, mode="complete")
+    tables = {SILENCES: Table(dict(_gaps(hours).dtypes))}
+    return keep_current(hours, location, tables, refresh, every, "complete", CALENDAR_PARTITIONS)
 
 
 def _gaps(hours: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from reqgauge.operators.alerts import CHECK_INTERVAL, LIMITS, WINDOW, health_fig
 from reqgauge.operators.totals import HEALTH_SUMS, request_sums, totals
 from reqgauge.plans.rollups import merge_into
 from reqgauge.sources.tableset import Change, Snapshot, Table, TableSet
-from reqgauge.streaming.runner import keep_current
+from reqgauge.streaming.runner import CALENDAR_PARTITIONS, keep_current
 
 MINUTE_METRICS = "minute_metrics"
 TRAILING_HEALTH = "trailing_health"
@@ -34,7 +34,7 @@ def start_minute_metrics(requests: DataFrame, location: str, every: timedelta |
         merge_into(change, MINUTE_METRICS, changed, newest)
 
     table = Table(dict(minutes.dtypes), time_column="minute_start", monthly=True)
-    return keep_current(minutes, location, {MINUTE_METRICS: table}, upsert, every, mode="update")
+    return keep_current(minutes, location, {MINUTE_METRICS: table}, upsert, every, "update", CALENDAR_PARTITIONS)
 
 
 def start_trailing_health(requests: DataFrame, location: str, every: timedelta | None = None) -> StreamingQuery:

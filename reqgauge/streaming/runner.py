@@ -19,6 +19,9 @@ from reqgauge.schemas import LOGS, STORE_TABLES, ddl
 from reqgauge.sources.filesystem import literal_path
 from reqgauge.sources.tableset import Change, Table, TableSet
 
+# Each state partition costs a commit per batch, and one row per minute or hour does not need thousands of them.
+CALENDAR_PARTITIONS = 4
+
 # No request is dropped for being late, so state is never evicted and must not have to fit on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -46,6 +49,7 @@ def keep_current(
     apply: Callable[[Change, DataFrame], None],
     every: timedelta | None,
     mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a stream that calls `apply` on each micro-batch and commits its writes with the batch's number.
 
@@ -69,7 +73,7 @@ def keep_current(
                 apply(change, batch)
                 change.mark(name, last_batch=number)
 
-    return start_batches(stream, target, name, commit, every, mode)
+    return start_batches(stream, target, name, commit, every, mode, state_partitions)
 
 
 def start_batches(
@@ -79,8 +83,12 @@ def start_batches(
     on_batch: Callable[[DataFrame, int], None],
     every: timedelta | None,
     mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start a stream that hands its micro-batches to `on_batch`, which has to tolerate a repeated batch."""
+    """Start a stream that hands its micro-batches to `on_batch`, which has to tolerate a repeated batch.
+
+    State is spread over the session's shuffle partitions unless `state_partitions` is given.
+    """
 
     def handle(batch: DataFrame, number: int) -> None:
         with _settings(batch.sparkSession, _ADAPTIVE):
@@ -89,7 +97,10 @@ def start_batches(
     spark = stream.sparkSession
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every // MILLISECOND} milliseconds"}
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
-    with _settings(spark, {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}):
+    settings = {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    with _settings(spark, settings):
         return writer.start(checkpointLocation=target.root / f"_checkpoints/{name}")
 
 
