@@ -86,6 +86,16 @@ def _features() -> dict[str, Column]:
     }
 
 
+def _on_grid(name: str, feature: Column) -> Column:
+    """Round a feature for training.
+
+    Leaving a request out moves its usual values by a trace of its own outcome. Those are rounded up or down
+    at random, or a grid line that runs through that trace would give the outcome away.
+    """
+    offset = F.pmod(F.xxhash64("id", F.lit(name)), F.lit(1024)) / 1024 if name.startswith("usual_") else 0.5
+    return (F.floor(feature / _GRID_STEP + offset) * _GRID_STEP).alias(name)
+
+
 @dataclass(frozen=True)
 class BreachModel:
     """A trained model. `trust` is the regression's share in a prediction; the rest is the usual breach rate."""
@@ -121,7 +131,7 @@ def train_breach_model(training: DataFrame) -> BreachModel:
         return BreachModel(profiles)
 
     # The optimiser passes over counts on a grid of feature values, whose size does not grow with the log.
-    on_grid = [(F.rint(feature / _GRID_STEP) * _GRID_STEP).alias(name) for name, feature in _features().items()]
+    on_grid = [_on_grid(name, feature) for name, feature in _features().items()]
     cells = profiles.attach(training, were_learned=True).groupBy(traits["breach"].alias("label"), *on_grid).count()
     weighted = cells.select("label", "count", array_to_vector(F.array(*cells.columns[1:-1])).alias("features"))
     fitted = LogisticRegression(weightCol="count", regParam=1 / examples, tol=1e-5).fit(checkpointed(weighted))

@@ -116,6 +116,12 @@ def test_breach_predictions_do_no_harm_where_there_is_nothing_to_learn(spark):
     assert ((predicted - outcomes) ** 2).mean() <= 1.1 * ((baseline - outcomes) ** 2).mean()
 
 
+def test_a_breach_rate_on_a_line_of_the_training_grid_is_predicted_as_it_is(spark):
+    rows = [request(time, 900 if place < 1330 else 100) for time in (ago(days=1), NOW) for place in range(10_000)]
+    predicted, _, _ = predictions_and_baseline(logs_of(spark, rows), NOW)
+    assert predicted.between(0.128, 0.138).all()
+
+
 def test_breach_predictions_ignore_the_outcomes_that_they_predict(spark):
     rows, split = awkward_requests(300), ago(hours=1)
     altered = [row if row["request_time"] < split else {**row, "execution_time": 1, "status": 404} for row in rows]
