@@ -35,8 +35,8 @@ def publish(spark: SparkSession, output_path: str, **reports: DataFrame) -> Snap
 
 
 def read_report(spark: SparkSession, output_path: str, name: str) -> DataFrame:
-    """The latest published version of a report."""
-    return TableSet(spark, output_path).read(name)
+    """The latest published version of a report, with its rows in the order in which they were written."""
+    return TableSet(spark, output_path).read(name).orderBy("_metadata.file_name", "_metadata.row_index")
 
 
 def _shared_totals(logs: DataFrame, grain: timedelta = HOUR, database_work: bool = False) -> list[DataFrame]:
@@ -148,4 +148,4 @@ def files_to_dashboard(
     run_etl(spark, input_path, store_path, as_of)
     health_check(spark, store_path, as_of)
     dashboard_feeds(spark, store_path, output_path)
-    return read_report(spark, output_path, "dashboard_daily_trend").orderBy("request_date")
+    return read_report(spark, output_path, "dashboard_daily_trend")

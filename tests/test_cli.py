@@ -1,7 +1,11 @@
+import pyarrow.parquet as pq
 import pytest
 
 from reqgauge.cli import COMMANDS, main
-from tests.support import line, values, write_log
+from reqgauge.schemas import LOGS
+from reqgauge.sources.tableset import TableSet
+from reqgauge.streaming.metrics import MINUTE_METRICS
+from tests.support import arrow_table, line, request, values, write_log
 
 
 @pytest.mark.parametrize("command", COMMANDS)
@@ -12,6 +16,18 @@ def test_every_command_explains_itself(command, capsys):
     assert f"reqgauge {command}" in capsys.readouterr().out
 
 
+def test_a_stream_from_the_command_line_works_off_its_files_and_ends(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for number in range(2):
+        pq.write_table(arrow_table(LOGS, [request()]), tmp_path / f"inbox/{number}.parquet")
+
+    main(["stream", "minute-metrics", str(tmp_path / "inbox"), str(tmp_path / "live"), "--files-per-batch", "1"])
+
+    snapshot = TableSet(spark, tmp_path / "live").snapshot()
+    assert snapshot.tables[MINUTE_METRICS].marks == {"last_batch": 1}
+    assert values(snapshot.read(MINUTE_METRICS), "total_requests") == [2]
+
+
 def test_a_day_at_the_command_line(spark, tmp_path, store_path, capsys):
     def output_of(*arguments):
         main([str(argument) for argument in arguments])

@@ -48,6 +48,12 @@ def test_published_reports_equal_those_computed_alone(spark, store_path, tmp_pat
         assert bag(published.read(name)) == bag(QUERIES[name](spark, store_path)), name
 
 
+def test_a_report_in_many_files_is_read_back_in_order(spark, tmp_path):
+    ranking = spark.range(0, 400, numPartitions=12).selectExpr("id", "repeat(md5(string(id)), int(id)) AS growing")
+    reports.publish(spark, tmp_path, ranking=ranking)
+    assert values(reports.read_report(spark, tmp_path, "ranking"), "id") == list(range(400))
+
+
 def test_feeds_are_replaced_all_together_or_not_at_all(spark, store_path, tmp_path, monkeypatch):
     def volumes():
         feeds = ("dashboard_kpis", "dashboard_daily_trend", "status_distribution", "hourly_db_load")
