@@ -145,4 +145,6 @@ def _expected_counts(words: DataFrame, trie: PieceTrie, log_probabilities: np.nd
 
     partial = map_chunks(words, expect, "cell long, uses double", 4 * _LATTICE_BYTES)
     cells, uses = partial.groupBy("cell").sum("uses").toArrow().columns
-    return np.bincount(cells.to_numpy(), uses.to_numpy(), log_probabilities.size).reshape(log_probabilities.shape)
+    # Rounding takes out the last bits, which depend on the order in which the sums were made.
+    counts = np.bincount(cells.to_numpy(), uses.to_numpy().round(4), log_probabilities.size)
+    return counts.reshape(log_probabilities.shape)
