@@ -18,7 +18,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqgauge.llm.frames import (
@@ -61,7 +61,10 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 400, max_witnes
     texts = docs.select(text_bytes().alias("text"), text_key().alias("key"))
     repeats = _repeats(texts, min_bytes, -(-min_bytes // 4), max_witnesses)
     name = free_name(docs, "repeats")
-    marked = attach(docs, stored(repeats.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias(name))), name)
+    # Ranges that start within one window's length overlap. Merging those keeps the list of a periodic text short.
+    cells = repeats.groupBy("key", F.floor(F.col("start") / min_bytes))
+    merged = cells.agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
+    marked = attach(docs, merged.groupBy("key").agg(F.collect_list("span")), name)
     fields = f"text string, n_bytes long, n_removed long, spans {SPANS}, kept_bytes binary"
     return annotate(marked, _cut_out, fields, F.col(name), F.col("text").isNull()).drop(name)
 
@@ -116,8 +119,12 @@ def _with_bytes(witnesses: DataFrame, texts: DataFrame) -> DataFrame:
     """The `anchor`, `digest`, `lead` and own `text` of each witness."""
     wanted = F.collect_list(F.struct("anchor", "digest", "lead", "position", "length")).alias("wanted")
     sources = texts.dropDuplicates(["key"]).join(witnesses.groupBy("key").agg(wanted), "key")
-    cut = F.transform("wanted", lambda one: one.withField("text", F.substring("text", one.position + 1, one.length)))
-    return sources.select(F.inline(cut)).drop("position", "length")
+
+    def cut(text: Column) -> Column:
+        return F.transform("wanted", lambda one: one.withField("text", F.substring(text, one.position + 1, one.length)))
+
+    # As a lambda's argument the text is fetched once; as a column it would be copied whole for every witness.
+    return sources.select(F.inline(F.transform(F.array("text"), cut)[0])).drop("position", "length")
 
 
 def _sort_bucket(bucket: pa.Table, window: int) -> pa.Table:
@@ -141,8 +148,8 @@ def _sort_bucket(bucket: pa.Table, window: int) -> pa.Table:
             repeated[origin + order[equal]] = repeated[origin + order[equal + 1]] = True
     starts, ends = runs(repeated, stretches.bounds)
     rows = np.searchsorted(stretches.bounds, starts, "right") - 1
-    origins = stretches.bounds[rows]
-    found = pa.table({"digest": bucket["digest"].take(rows), "start": starts - origins, "end": ends - origins + window - 1})
+    starts, ends = starts - stretches.bounds[rows], ends - stretches.bounds[rows] + window - 1
+    found = pa.table({"digest": bucket["digest"].take(rows), "start": starts, "end": ends})
     return found.group_by(found.column_names, use_threads=False).aggregate([])
 
 

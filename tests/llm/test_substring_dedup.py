@@ -61,6 +61,12 @@ def test_the_text_loses_characters_that_a_span_cuts_in_two(spark):
     ]
 
 
+def test_very_long_copies_and_periodic_texts(spark):
+    long = prose(1, 300_000)
+    found = remove_repeated_substrings(docs_of(spark, [f"1{long}", f"{long}2", f"3{'na' * 200_000}4"]))
+    assert in_id_order(found, "text", F.size("spans")) == [("1", 1), ("2", 1), ("34", 1)]
+
+
 def test_odd_rows(spark):
     found = remove_repeated_substrings(Odd.docs(spark))
     assert sorted(tuples(found, *figures())) == sorted(brute_force.without_repeats(Odd.texts, 400))
