@@ -84,7 +84,7 @@ def capped_targets(sizes: list[int], weights: list[float], budget: float, max_co
     """Share out the tokens in exact arithmetic, serving first the sources that reach their limit first."""
     left, weight_left = Fraction(budget) * sum(sizes), sum(map(Fraction, weights))
     targets = [0.0] * len(sizes)
-    weighted = [(size / Fraction(weight), number) for number, (size, weight) in enumerate(zip(sizes, weights)) if weight]
+    weighted = [(sizes[number] / Fraction(weight), number) for number, weight in enumerate(weights) if weight]
     for _, number in sorted(weighted):
         weight = Fraction(weights[number])
         target = min(left * weight / weight_left, max_copies * sizes[number])

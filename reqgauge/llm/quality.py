@@ -14,7 +14,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reqgauge.llm.frames import annotate, map_chunks, text_bytes
 from reqgauge.llm.texts import NON_SPACE, Texts, byte_class, covered, gram_hashes, owners_of, sums

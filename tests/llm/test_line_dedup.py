@@ -9,8 +9,8 @@ from tests.support import bag, tuples
 
 
 def test_lines_go_by_their_sites_and_not_by_their_occurrences(spark):
-    texts = ["Cookies\n\none\nmotto\nmotto", " Cookies\r\n\ntwo\nmotto", "Cookies\nCookies", "cookies\n\nmotto", "", None]
-    docs = docs_of(spark, texts, source=["a", "b", None, "a", "c", "d"])
+    texts = ["Cookies\n\none\nmotto\nmotto", " Cookies\r\n\ntwo\nmotto", "Cookies\nCookies", "cookies\n\nmotto"]
+    docs = docs_of(spark, [*texts, "", None], source=["a", "b", None, "a", "c", "d"])
 
     assert in_id_order(remove_boilerplate(docs, min_sites=3), "text", "n_lines", "n_removed_lines") == [
         ("\none\nmotto\nmotto", 5, 1),

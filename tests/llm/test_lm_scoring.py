@@ -52,8 +52,9 @@ def test_odd_rows_with_most_words_looked_up_by_a_join(spark):
     found = tuples(score_documents(Odd.docs(spark), model), "n_tokens", "n_known", "base_score", "score")
 
     training = [text for text, lang in zip(Odd.texts, Odd.langs) if lang == "en"]
+    expected = brute_force.unigram_scores(training, Odd.texts)
     assert 0 < len(model.common) <= 50
-    assert np.array(sorted(found))[:, :3] == pytest.approx(np.array(sorted(brute_force.unigram_scores(training, Odd.texts))))
+    assert np.array(sorted(found))[:, :3] == pytest.approx(np.array(sorted(expected)))
     assert all(-np.inf < row[3] < 0 for row in found)
 
 

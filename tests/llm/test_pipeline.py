@@ -30,7 +30,11 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, folder
     inputs = []
 
     def watched(stage):
-        return lambda session, docs, data_dir: stage(session, inputs.append(set(values(docs, "doc_id"))) or docs, data_dir)
+        def run(session, docs, data_dir):
+            inputs.append(set(values(docs, "doc_id")))
+            return stage(session, docs, data_dir)
+
+        return run
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
     mix = corpus_pipeline.run(spark, str(folder)).collect()

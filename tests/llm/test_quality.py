@@ -23,10 +23,11 @@ JUNK = {
     "few_letters": " ".join(map(str, range(1000, 1040))),
     "mostly_capitals": prose(6, 40).upper(),
 }
+SCRAPS = st.lists(st.sampled_from(["a ", "a ", "a\n", "é# ", "\n", " \r"]), max_size=40).map("".join)
 ON_THE_LIMIT = [prose(1, 20), f"{prose(2, 15)} {prose(3, 70)} {prose(2, 15)}", prose(5, 40).replace(" ", "# ", 4)]
 
 
-@given(st.lists(st.lists(st.sampled_from(["a ", "a ", "a\n", "é# ", "\n", " \r"]), max_size=40).map("".join), min_size=1))
+@given(st.lists(SCRAPS, min_size=1))
 @settings(deadline=None)
 def test_signals_equal_their_definitions(texts):
     found = zip(*(signal(Texts.of(pa.array(texts))) for signal in SIGNALS))

@@ -77,7 +77,8 @@ def test_document_languages(spark, folder, docs):
 
 def test_repeated_substrings(spark, folder, docs):
     found = in_id_order(queries.repeated_substrings(spark, folder), "n_bytes", "n_removed", "n_spans", "kept_sha256")
-    assert found == [(*counts, sha256(kept).hexdigest()) for *counts, kept in brute_force.without_repeats(docs.text, 400)]
+    expected = brute_force.without_repeats(docs.text, 400)
+    assert found == [(*counts, sha256(kept).hexdigest()) for *counts, kept in expected]
 
 
 def test_quality_verdicts(spark, folder, docs):

@@ -18,7 +18,8 @@ def sizes(texts):
 @pytest.mark.parametrize("broadcast_terms", [0, 30, 100_000])
 def test_counts_equal_those_of_the_tokenizer_on_whole_texts(spark, broadcast_terms):
     draw = random.Random(1)
-    parts = [" ", " ", "  ", " " * 17, "\n", "\r", "\t", "▁", "the", "ing", ");", "é", "日本", "<s>", "<0x0A>", "7", "\x00"]
+    parts = [" ", " ", "  ", " " * 17, "\n", "\r", "\t", "▁"]
+    parts += ["the", "ing", ");", "é", "日本", "<s>", "<0x0A>", "7", "\x00"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(3000)]
 
     counted = count_tokens(docs_of(spark, texts), broadcast_terms=broadcast_terms)
@@ -33,7 +34,8 @@ def test_a_model_whose_pieces_span_words_is_refused(spark, monkeypatch):
 
 
 def test_odd_rows(spark):
-    assert bag(count_tokens(Odd.docs(spark))) == Counter((doc_id, *size) for doc_id, size in zip(Odd.ids, sizes(Odd.texts)))
+    expected = Counter((doc_id, *size) for doc_id, size in zip(Odd.ids, sizes(Odd.texts)))
+    assert bag(count_tokens(Odd.docs(spark))) == expected
 
 
 def test_no_rows(spark):

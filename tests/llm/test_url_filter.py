@@ -37,7 +37,8 @@ def test_reputation_equals_the_solution_of_the_pagerank_equations(spark):
     seeds = np.zeros((size, 2))
     seeds[[0, 1], 0], seeds[[1, 22], 1] = [1, 0.5], [0.25, 1]
     link_rows = spark.createDataFrame([tuple(map(str, link)) for link in links], "a string, b string")
-    seed_rows = spark.createDataFrame([(str(n), *row) for n, row in enumerate(seeds.tolist())], ["host", "trust", "distrust"])
+    weights = [(str(host), *row) for host, row in enumerate(seeds.tolist())]
+    seed_rows = spark.createDataFrame(weights, "host string, trust double, distrust double")
 
     found = np.zeros((size, 2))
     for host, *ranks in tuples(host_reputation(link_rows, seed_rows, damping, tolerance=1e-3)):
