@@ -4,60 +4,82 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reqgauge.functions.clock import request_date
 from reqgauge.operators.totals import MIN_REQUESTS
 
-# Chance alone almost never gives the best of a few thousand splits a t statistic this high.
+# Chance alone almost never makes a step of this many standard errors.
 _MIN_T = 5
+# For normal noise: the standard error of a median of n days is this times the median day-to-day change, over sqrt(n).
+_ERROR_PER_CHANGE = 1.31
 
 
 def latency_shifts(
     logs: DataFrame, min_factor: float = 1.25, min_days: int = 5, min_requests: int = MIN_REQUESTS
 ) -> DataFrame:
-    """The endpoints whose typical latency moved by `min_factor` or more and stayed there, with the date.
+    """Every date on which an endpoint's typical latency moved by `min_factor` or more and stayed there.
 
-    Typical means the geometric mean, which a few timeouts hardly move. The date is the one that best divides
-    the endpoint's history into two levels. It counts only if each level has `min_days` days and `min_requests`
-    requests and the step is well beyond chance. Running sums over daily totals try all dates in one scan.
+    A day's level is its geometric mean, which a few timeouts hardly move. For each date, the medians of the levels
+    just before it and from it on are compared, over so many days that fewer than `min_days` cannot sway them. Both
+    sides must keep their level on `min_days` days and have `min_requests` requests, and the step must be well beyond
+    the endpoint's noise. Of nearby dates that pass, the one that divides the levels best is reported. The counts of
+    requests reach back to the endpoint's previous shift and on to its next.
     """
-    level = F.log1p("execution_time")
+    reach = 2 * min_days - 1
     daily = logs.groupBy("endpoint", request_date()).agg(
-        F.lit(1).alias("days"),
-        F.count("*").alias("requests"),
-        F.sum(level).alias("levels"),
-        F.sum(level * level).alias("squares"),
+        F.count("*").alias("requests"), F.avg(F.log1p("execution_time")).alias("level")
     )
-    by_date = Window.partitionBy("endpoint").orderBy("request_date")
-    earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
-    whole = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = ("days", "requests", "levels", "squares")
-    splits = daily.withColumns(
+    endpoint = Window.partitionBy("endpoint")
+    by_date = endpoint.orderBy("request_date")
+    earlier, later = by_date.rowsBetween(-reach, -1), by_date.rowsBetween(0, reach - 1)
+    sides = daily.withColumns(
         {
-            **{f"{name}_before": F.sum(name).over(earlier) for name in sums},
-            **{f"{name}_after": F.sum(name).over(whole) - F.sum(name).over(earlier) for name in sums},
+            "day": F.row_number().over(by_date),
+            "change": F.abs(F.col("level") - F.lag("level").over(by_date)),
+            "before": F.collect_list("level").over(earlier),
+            "after": F.collect_list("level").over(later),
+            "evidence": F.least(F.sum("requests").over(earlier), F.sum("requests").over(later)),
+            "so_far": F.sum("requests").over(by_date) - F.col("requests"),
+            "in_all": F.sum("requests").over(endpoint),
         }
-    )
+    ).withColumns({"noise": F.median("change").over(endpoint), "old": _median("before"), "new": _median("after")})
 
-    before, after = F.col("requests_before"), F.col("requests_after")
-    old_level, new_level = F.col("levels_before") / before, F.col("levels_after") / after
-    explained = (new_level - old_level) ** 2 * before / (before + after) * after
-    unexplained = F.col("squares_before") + F.col("squares_after") - old_level**2 * before - new_level**2 * after
-    best_first = Window.partitionBy("endpoint").orderBy(explained.desc(), "request_date")
+    step = F.col("new") - F.col("old")
+    error = _ERROR_PER_CHANGE * F.col("noise") * F.sqrt(1 / F.size("before") + 1 / F.size("after"))
+    clear = (
+        sides.where((F.least(F.size("before"), F.size("after")) >= min_days) & (F.col("evidence") >= min_requests))
+        .where((F.abs(step) >= math.log(min_factor)) & (F.abs(step) > _MIN_T * error))
+        .withColumns({"before": _closeness("before", "old", "new"), "after": _closeness("after", "new", "old")})
+    )
+    held = [F.size(F.filter(side, lambda closeness: closeness > 0.5)) >= min_days for side in ("before", "after")]
+    crosses = (F.element_at("before", -1) > 0.5) & (F.element_at("after", 1) > 0.5)
+    misfit = F.aggregate(F.concat("before", "after"), F.lit(0.0), lambda total, closeness: total + 1 - closeness)
+    lasting = clear.where(held[0] & held[1] & crosses).withColumn("misfit", misfit)
+    rivals = Window.partitionBy("endpoint", step > 0).orderBy("day").rangeBetween(1 - min_days, min_days - 1)
     return (
-        splits.withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") == 1)
-        .where((F.least("days_before", "days_after") >= min_days) & (F.least(before, after) >= min_requests))
-        .where(F.abs(new_level - old_level) >= math.log(min_factor))
-        .where(explained * (before + after - 2) >= unexplained * _MIN_T**2)
+        lasting.withColumn("best", F.min(F.struct("misfit", "day")).over(rivals))
+        .where(F.col("day") == F.col("best.day"))
         .select(
             "endpoint",
             F.col("request_date").alias("shifted_on"),
-            "requests_before",
-            "requests_after",
-            F.expm1(old_level).alias("typical_before_ms"),
-            F.expm1(new_level).alias("typical_after_ms"),
+            (F.col("so_far") - F.lag("so_far", 1, 0).over(by_date)).alias("requests_before"),
+            (F.coalesce(F.lead("so_far").over(by_date), "in_all") - F.col("so_far")).alias("requests_after"),
+            F.expm1("old").alias("typical_before_ms"),
+            F.expm1("new").alias("typical_after_ms"),
         )
     )
+
+
+def _median(levels: str) -> Column:
+    ordered, size = F.sort_array(levels), F.size(levels)
+    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
+
+
+def _closeness(levels: str, own: str, other: str) -> Column:
+    """For each day, 1 if it is at its side's `own` level or beyond, falling to 0 at the `other` side's."""
+    return F.transform(
+        levels,
+        lambda level: F.greatest(F.least((level - F.col(other)) / (F.col(own) - F.col(other)), F.lit(1)), F.lit(0)),
+    )
