@@ -11,8 +11,8 @@ steps avoid that:
    tails are short and all their endpoints fall into a few cohorts.
 3. Cohorts that link to their hour's longest tail are connected through it and not compared with each other.
 
-What is left is matched on lengths alone, in blocks of bounded size, and each surviving candidate has its
-hours compared once.
+A tail is a bitmap of an eighth of a byte per hour of the calendar. What is left meets in blocks of bounded size,
+where the bitmaps are compared within the join, so only true links are ever shuffled.
 """
 
 from __future__ import annotations
@@ -48,12 +48,12 @@ def co_failing_endpoints(logs: DataFrame, min_errors: int = 3, factor: int = 2)
 
 def group_by_shared_hours(failures: DataFrame, block_size: int = _COHORTS_PER_BLOCK) -> DataFrame:
     """Group the endpoints in distinct `endpoint`, `hour` rows through any number of links."""
-    endpoints = checkpointed(_ordered_hours(failures))
+    endpoints = checkpointed(_hour_bitmaps(failures))
     tails = _tails(endpoints)
     cohorts = checkpointed(_cohorts(tails))
-    linked = checkpointed(_links(cohorts, endpoints, block_size))
+    linked = checkpointed(_links(cohorts, block_size))
     # A cohort with any link is connected throughout: each of its members has that same link.
-    connected = cohorts.join(linked, ["speaker", "speaks_for"], "left_semi")
+    connected = cohorts.join(linked, ["speaker", "hour"], "left_semi")
     members = tails.join(connected, ["tail", "failing_hours"]).select("endpoint", "speaker")
     leaders = component_leaders(members.union(linked.select("speaker", "partner")))
 
@@ -64,21 +64,34 @@ def group_by_shared_hours(failures: DataFrame, block_size: int = _COHORTS_PER_BL
     return grouped.join(splittable(sizes), "group_leader").select(*grouped.columns, "group_size")
 
 
-def _ordered_hours(failures: DataFrame) -> DataFrame:
-    """Each endpoint's hours, quietest first. The calendar bounds the length of the list."""
-    crowds = splittable(failures.groupBy("hour").agg(F.count("*").alias("crowd")))
-    hours = F.sort_array(F.collect_list(F.struct("crowd", "hour")))["hour"].alias("hours")
-    return failures.join(crowds, "hour").groupBy("endpoint").agg(hours, F.count("*").alias("failing_hours"))
+def _hour_bitmaps(failures: DataFrame) -> DataFrame:
+    """Each endpoint's shared hours as `bits`, numbered from the most crowded, and as a `bitmap` of 64-bit words."""
+    crowds = failures.groupBy("hour").count().where("count > 1")
+    numbers = crowds.select("hour", (F.row_number().over(Window.orderBy(F.desc("count"), "hour")) - 1).alias("bit"))
+    word = "aggregate(filter(bits, bit -> bit div 64 = word), 0L, (set, bit) -> set | shiftleft(1L, bit % 64))"
+    return (
+        failures.join(numbers, "hour", "left")
+        .groupBy("endpoint")
+        .agg(F.sort_array(F.collect_list("bit")).alias("bits"), F.count("*").alias("failing_hours"))
+        .withColumn("bitmap", F.expr(f"transform(sequence(0, array_max(bits) div 64), word -> {word})"))
+    )
 
 
-def _last_hours(length: Column) -> Column:
-    return F.slice("hours", -length, length)
+def _tails(endpoints: DataFrame) -> DataFrame:
+    """For each `hour` that could be the first of a link, the bitmap of it and all more crowded ones."""
+    whole_words = "slice(bitmap, 1, int(hour div 64))"
+    last_word = "bitmap[hour div 64] & shiftrightunsigned(-1L, 63 - hour % 64)"
+    return (
+        endpoints.select("*", F.posexplode("bits").alias("place", "hour"))
+        .withColumn("length", F.col("place") + 1)
+        .where(F.col("length") * _SHARED_ONE_IN >= F.col("failing_hours"))
+        .selectExpr("endpoint", "failing_hours", "hour", "length", f"concat({whole_words}, array({last_word})) AS tail")
+    )
 
 
-def _tails(endpoints: DataFrame) -> DataFrame:
-    size = F.size("hours")
-    lengths = endpoints.withColumn("length", F.explode(F.sequence(F.ceil(size / _SHARED_ONE_IN).cast("int"), size)))
-    return lengths.select("endpoint", "failing_hours", _last_hours(F.col("length")).alias("tail"))
+def _common_hours(one: str, other: str) -> Column:
+    counts = F.zip_with(one, other, lambda left, right: F.bit_count(left.bitwiseAND(right)))
+    return F.aggregate(counts, F.lit(0), lambda total, count: total + count)
 
 
 def _enough(common: Column, one: str, other: str) -> Column:
@@ -87,48 +100,30 @@ def _enough(common: Column, one: str, other: str) -> Column:
 
 
 def _cohorts(tails: DataFrame) -> DataFrame:
-    """One row per cohort, with its hour's `hub` if it links to that.
-
-    The last `speaks_for` hours of its `speaker` are common to all members: the tail, or all if it is alone.
-    """
-    speaks_for = F.when(F.count("*") > 1, F.size("tail")).otherwise(F.col("failing_hours").cast("int"))
-    cohorts = (
-        tails.groupBy("tail", "failing_hours")
-        .agg(F.min("endpoint").alias("speaker"), speaks_for.alias("speaks_for"))
-        .withColumns({"hour": F.col("tail")[0], "length": F.size("tail")})
-    )
+    """One row per cohort, named by its `hour` and first endpoint, the `speaker`; with the hour's `hub` if linked."""
+    cohorts = tails.groupBy("tail", "failing_hours", "hour", "length").agg(F.min("endpoint").alias("speaker"))
     longest_first = F.struct(-F.col("length"), "failing_hours", "speaker", "tail")
     longest = cohorts.groupBy("hour").agg(F.min(longest_first).alias("longest"))
-    links_to_it = _enough(F.size(F.array_intersect("tail", "longest.tail")), "failing_hours", "longest.failing_hours")
+    links_to_it = _enough(_common_hours("tail", "longest.tail"), "failing_hours", "longest.failing_hours")
     hub = F.when(links_to_it, F.col("longest.speaker"))
     return cohorts.join(splittable(longest), "hour").select(*cohorts.columns, hub.alias("hub"))
 
 
-def _candidates(cohorts: DataFrame, block_size: int) -> DataFrame:
-    """Distinct cohorts `one` and `other` of the same hour, not both at its hub, whose lengths allow a link."""
-    cohort = F.struct("speaker", "speaks_for", "failing_hours")
+def _links(cohorts: DataFrame, block_size: int) -> DataFrame:
+    """`speaker`, `hour` and a `partner` for every link of a cohort, be it only among its own members."""
+    cohort = F.struct("speaker", "failing_hours", "length", "tail")
     loose = cohorts.where(F.col("hub").isNull())
     blocks = splittable(loose.groupBy("hour").agg(F.ceil(F.count("*") / block_size).alias("blocks")))
     own_block = F.pmod(F.xxhash64("speaker"), "blocks").alias("block")
     each_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-    others = loose.join(blocks, "hour").select("hour", own_block, cohort.alias("other"), F.col("length").alias("room"))
-    ones = cohorts.join(blocks, "hour").select("hour", each_block, cohort.alias("one"), "length", "hub")
+    others = loose.join(blocks, "hour").select("hour", own_block, cohort.alias("other"))
+    ones = cohorts.join(blocks, "hour").select("hour", each_block, cohort.alias("one"), "hub")
+
     once = F.col("hub").isNotNull() | (F.col("one.speaker") <= F.col("other.speaker"))
-    possible = _enough(F.least("length", "room"), "one.failing_hours", "other.failing_hours")
-    return ones.join(others, ["hour", "block"]).where(once & possible).select("one", "other").distinct()
-
-
-def _links(cohorts: DataFrame, endpoints: DataFrame, block_size: int) -> DataFrame:
-    """`speaker`, `speaks_for` and a `partner` for every link of a cohort, be it only among its own members."""
-    pairs = _candidates(cohorts, block_size)
-    for side in ("one", "other"):
-        with_hours = pairs.join(endpoints, F.col(side)["speaker"] == F.col("endpoint"))
-        pairs = with_hours.select(*pairs.columns, _last_hours(F.col(side)["speaks_for"]).alias(f"{side}_hours"))
-    common = F.size(F.array_intersect("one_hours", "other_hours"))
-    both_ways = [
-        F.struct(f"{side}.speaker", f"{side}.speaks_for", F.col(f"{opposite}.speaker").alias("partner"))
-        for side, opposite in (("one", "other"), ("other", "one"))
-    ]
-    compared = pairs.where(_enough(common, "one.failing_hours", "other.failing_hours"))
-    through_hub = cohorts.where(F.col("hub").isNotNull()).select("speaker", "speaks_for", "hub")
-    return compared.select(F.inline(F.array(*both_ways))).union(through_hub)
+    possible, certain = (
+        _enough(common, "one.failing_hours", "other.failing_hours")
+        for common in (F.least("one.length", "other.length"), _common_hours("one.tail", "other.tail"))
+    )
+    both_ways = "stack(2, one.speaker, other.speaker, other.speaker, one.speaker) AS (speaker, partner)"
+    compared = ones.join(others, ["hour", "block"]).where(once & possible & certain).selectExpr("hour", both_ways)
+    return compared.union(cohorts.where(F.col("hub").isNotNull()).select("hour", "speaker", "hub"))
