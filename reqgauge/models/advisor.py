@@ -9,17 +9,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reqgauge.functions.advice import ADVICE
-from reqgauge.functions.clock import MINUTE, cut_to
+from reqgauge.functions.clock import MILLISECOND, MINUTE, cut_to
 from reqgauge.functions.exact import percentage
 from reqgauge.functions.measures import SLA_MS, breaches_sla
-from reqgauge.models.cost import latency_cost_model
-from reqgauge.operators.skew import lookup
+from reqgauge.models.cost import weighted_costs
+from reqgauge.operators.skew import lookup, splittable
 from reqgauge.operators.totals import MIN_REQUESTS
 from reqgauge.schemas import SUCCESS
 from reqgauge.scratch import checkpointed
 
-_FENCE_DEVIATIONS = 3
 _CHANGES = ("index", "simplify_joins", "cache")
+_CACHEABLE_METHODS = ("GET", "HEAD")
 
 
 @dataclass(frozen=True)
@@ -32,16 +32,25 @@ class Assumptions:
 
 
 def tuning_advisor(
-    logs: DataFrame, assumptions: Assumptions = Assumptions(), min_requests: int = MIN_REQUESTS
+    logs: DataFrame,
+    methods: DataFrame | None = None,
+    assumptions: Assumptions = Assumptions(),
+    min_requests: int = MIN_REQUESTS,
+    half_weight_deviations: float = 3,
 ) -> DataFrame:
     """Every change that is predicted to remove breaches of an endpoint with enough traffic, best first.
 
     Past breaches are replayed under each change on its own. An index or a rewrite removes a breach if the
     time that it saves, at the endpoint's learned cost per row or join, brings the request within the SLA.
-    A cache removes those that follow a successful response in the same lifetime. Equal gains share a rank.
+    Costs are learned from all requests, but a timeout or a runaway scan says little about them: a request's weight
+    halves at `half_weight_deviations` above its endpoint's mean on a log scale, and falls on from there.
+
+    A cache removes the breaches that start after a successful response of the same lifetime was complete. Given
+    the `methods` of requests (`id`, `http_method`), only GET and HEAD are cached. Equal gains share a rank.
     """
-    endpoints = checkpointed(_breaching_endpoints(logs, min_requests))
-    gains = _database_gains(logs, endpoints, assumptions).union(_cache_gains(logs, assumptions.cache_lifetime))
+    endpoints = checkpointed(_breaching_endpoints(logs, min_requests, half_weight_deviations))
+    cache_gains = _cache_gains(logs, methods, assumptions.cache_lifetime)
+    gains = _database_gains(logs, endpoints, assumptions).union(cache_gains)
     useful = checkpointed(gains.where(F.col("breaches_removed") > 0).join(endpoints, "endpoint"))
     advice = F.create_map(*[F.lit(text) for change in _CHANGES for text in (change, ADVICE[change])])
     return (
@@ -60,29 +69,28 @@ def tuning_advisor(
     )
 
 
-def _breaching_endpoints(logs: DataFrame, min_requests: int) -> DataFrame:
-    """Their sizes, and fences on a log scale beyond which a request is too extreme to learn from."""
+def _breaching_endpoints(logs: DataFrame, min_requests: int, deviations: float) -> DataFrame:
+    """Their sizes, and the latency and number of rows at which a request counts half."""
 
-    def fence(name: str) -> Column:
-        return F.ceil(F.exp(F.avg(F.log1p(name)) + F.stddev_pop(F.log1p(name)) * _FENCE_DEVIATIONS))
+    def extreme(name: str) -> Column:
+        return F.ceil(F.exp(F.avg(F.log1p(name)) + F.stddev_pop(F.log1p(name)) * deviations))
 
     return (
         logs.groupBy("endpoint")
         .agg(
             F.count("*").alias("total_requests"),
             F.count_if(breaches_sla()).alias("sla_breaches"),
-            fence("execution_time").alias("ms_fence"),
-            fence("rows_scanned").alias("rows_fence"),
+            extreme("execution_time").alias("extreme_ms"),
+            extreme("rows_scanned").alias("extreme_rows"),
         )
         .where((F.col("total_requests") >= min_requests) & (F.col("sla_breaches") > 0))
     )
 
 
 def _database_gains(logs: DataFrame, endpoints: DataFrame, assumptions: Assumptions) -> DataFrame:
-    typical = lookup(logs, endpoints, "endpoint", weight="total_requests").where(
-        (F.col("execution_time") <= F.col("ms_fence")) & (F.col("rows_scanned") <= F.col("rows_fence"))
-    )
-    costs = latency_cost_model(typical, allow_constant=True).join(endpoints, "endpoint")
+    weight = F.expr("1 / (1 + pow(execution_time / extreme_ms, 4) + pow(rows_scanned / extreme_rows, 4))")
+    weighted = lookup(logs, endpoints, "endpoint", weight="total_requests").withColumn("weight", weight)
+    costs = weighted_costs(weighted).join(endpoints, "endpoint")
     costs = checkpointed(costs.select("endpoint", "ms_per_row", "ms_per_join", "sla_breaches"))
     joins_saved = F.greatest(F.col("joins_count") - assumptions.joins_after_rewrite, F.lit(0))
     saved_ms = {
@@ -97,16 +105,22 @@ def _database_gains(logs: DataFrame, endpoints: DataFrame, assumptions: Assumpti
     )
 
 
-def _cache_gains(logs: DataFrame, lifetime: timedelta) -> DataFrame:
-    """Successful breaches that came later than the first success of their lifetime, which fills the cache."""
-    breach_time = F.when(breaches_sla(), F.col("request_time"))
-    filled_by_breach = F.min(breach_time).eqNullSafe(F.min("request_time")).cast("int")
+def _cache_gains(logs: DataFrame, methods: DataFrame | None, lifetime: timedelta) -> DataFrame:
+    """Successful breaches that began once the first response of their lifetime had filled the cache."""
+    entry = ["endpoint", "lifetime"]
+    cacheable = logs.where(F.col("status") == SUCCESS).withColumn("lifetime", cut_to("request_time", lifetime))
+    if methods is not None:
+        named = methods.select("id", F.upper(F.trim("http_method")).alias("method"))
+        cacheable = cacheable.join(named.where(F.col("method").isin(*_CACHEABLE_METHODS)), "id")
+        entry.append("method")
+    finished = F.col("request_time") + F.lit(MILLISECOND) * F.greatest("execution_time", F.lit(1))
+    filled = splittable(cacheable.groupBy(*entry).agg(F.min(finished).alias("filled_at")))
     return (
-        logs.where(F.col("status") == SUCCESS)
-        .groupBy("endpoint", cut_to("request_time", lifetime))
-        .agg((F.count(breach_time) - filled_by_breach).alias("hits"))
+        cacheable.where(breaches_sla())
+        .join(filled, entry)
+        .where(F.col("request_time") >= F.col("filled_at"))
         .groupBy("endpoint")
-        .agg(F.lit("cache").alias("change"), F.sum("hits").alias("breaches_removed"))
+        .agg(F.lit("cache").alias("change"), F.count("*").alias("breaches_removed"))
     )
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from itertools import combinations_with_replacement
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqgauge.functions.exact import wide_sum
@@ -14,6 +15,7 @@ from reqgauge.operators.totals import MIN_REQUESTS
 
 _VARIABLES = {"r": "rows_scanned", "j": "joins_count", "t": "execution_time"}
 _FITTED = ("intercept_ms", "ms_per_row", "ms_per_join", "r_squared")
+_RIDGE = 1e-9
 
 _Batches = Iterator[pa.RecordBatch]
 
@@ -41,6 +43,33 @@ def latency_cost_model(logs: DataFrame, min_requests: int = MIN_REQUESTS, allow_
     return moments.mapInArrow(_solver(allow_constant), schema)
 
 
+def weighted_costs(logs: DataFrame) -> DataFrame:
+    """Each endpoint's `ms_per_row` and `ms_per_join` by least squares in which a request counts by its `weight`.
+
+    A slight ridge gives an input that never varies a cost of about 0, and lets inputs that move together share theirs.
+    """
+    weight = F.col("weight")
+
+    def mean(*names: str) -> Column:
+        return F.sum(math.prod(map(F.col, names), start=weight)) / F.sum(weight)
+
+    def covariance(one: str, other: str) -> Column:
+        ridge = _RIDGE * (mean(one, one) + 1) if one == other else 0
+        return mean(one, other) - mean(one) * mean(other) + ridge
+
+    moments = [covariance(_VARIABLES[a], _VARIABLES[b]).alias(a + b) for a, b in ("rr", "jj", "rj", "rt", "jt")]
+    return (
+        logs.dropna(subset=["rows_scanned", "joins_count"])
+        .groupBy("endpoint")
+        .agg(*moments)
+        .selectExpr(
+            "endpoint",
+            "try_divide(rt * jj - jt * rj, rr * jj - rj * rj) AS ms_per_row",
+            "try_divide(jt * rr - rt * rj, rr * jj - rj * rj) AS ms_per_join",
+        )
+    )
+
+
 def _solver(allow_constant: bool) -> Callable[[_Batches], _Batches]:
     def fit(sums: dict) -> tuple[float | None, ...]:
         n, rows, joins, time = (int(sums[name]) for name in "nrjt")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reqgauge.functions.clock import DAY, WEEK
 from reqgauge.models import advisor, breach, clusters, cost, forecast, shifts
 from reqgauge.queries.common import AS_OF
-from reqgauge.sources.tables import read_logs
+from reqgauge.sources.tables import read_logs, read_methods
 
 
 def latency_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,4 +39,4 @@ def endpoint_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tuning_advisor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indexing, caching and join changes per endpoint, ranked by the SLA breaches that they would remove."""
-    return advisor.tuning_advisor(read_logs(spark, data_dir))
+    return advisor.tuning_advisor(read_logs(spark, data_dir), read_methods(spark, data_dir))

@@ -9,6 +9,7 @@ THRESHOLDS = "alert_threshold_config"
 
 RAW_LINES = "raw_log_lines"
 BULK_LINES = "bulk_log_lines"
+METHODS = "request_methods"
 
 # What a log line says about a request, in the order of the CSV fields.
 REQUEST = {
@@ -23,6 +24,7 @@ REQUEST = {
 
 _LOG = {"id": "bigint", **REQUEST, "etl_run_id": "string", "ingested_at": "timestamp_ntz"}
 _LINE = {"file_name": "string", "line_number": "bigint", "line_text": "string"}
+_METHOD = {"id": "bigint", "http_method": "string"}
 
 # The tables of a log store. The first column of each is its primary key.
 STORE_TABLES = {
@@ -63,7 +65,7 @@ STORE_TABLES = {
     },
 }
 
-EXPORT_TABLES = {**STORE_TABLES, RAW_LINES: _LINE, BULK_LINES: _LINE}
+EXPORT_TABLES = {**STORE_TABLES, RAW_LINES: _LINE, BULK_LINES: _LINE, METHODS: _METHOD}
 
 SUCCESS, NOT_FOUND, SERVER_ERROR = 200, 404, 500
 STATUS_CODES = (SUCCESS, NOT_FOUND, SERVER_ERROR)
@@ -78,6 +80,9 @@ MAX_LENGTH = {
     "source_type": 20,
     "reason": 100,
     "notes": 500,
+    "metric_name": 100,
+    "severity": 20,
+    "comparison_operator": 10,
 }
 
 

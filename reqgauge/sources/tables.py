@@ -6,7 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reqgauge.schemas import EXPORT_TABLES, LOGS
+from reqgauge.schemas import EXPORT_TABLES, LOGS, METHODS, ddl
+from reqgauge.sources.filesystem import Folder, literal_path
 from reqgauge.sources.tableset import Snapshot, Table, TableSet
 
 
@@ -29,6 +30,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return open_tables(spark, data_dir).read(name)
 
 
+def read_methods(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The gateway's table of HTTP methods, if it lies in the folder, beside an export or a store."""
+    folder, name = Folder(spark, data_dir), f"{METHODS}.parquet"
+    if not folder.exists(name):
+        return None
+    return spark.read.schema(ddl(EXPORT_TABLES[METHODS])).parquet(literal_path(folder / name))
+
+
 def read_logs(spark: SparkSession, data_dir: str, since: datetime | None = None) -> DataFrame:
     """The request log. With `since`, a store skips the files that hold only earlier requests."""
     return open_tables(spark, data_dir).read(LOGS, since)

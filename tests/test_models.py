@@ -13,11 +13,12 @@ from reqgauge.functions.clock import at
 from reqgauge.models.advisor import tuning_advisor
 from reqgauge.models.breach import sla_breach_prediction
 from reqgauge.models.clusters import endpoint_clusters
-from reqgauge.models.cost import latency_cost_model
+from reqgauge.models.cost import latency_cost_model, weighted_costs
 from reqgauge.models.forecast import traffic_forecast
 from reqgauge.models.shifts import latency_shifts
+from reqgauge.schemas import METHODS
 from reqgauge.sources.tables import read_logs
-from tests.support import NOW, ago, awkward_requests, logs_of, request, tuples, values
+from tests.support import NOW, ago, awkward_requests, frame, logs_of, request, tuples, values
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +65,10 @@ def test_costs_agree_with_a_numerical_solver(typical):
             assert r_squared == pytest.approx(1 - residual[0] / rows.execution_time.var(ddof=0) / len(rows), abs=1e-9)
 
 
+def about(ms):
+    return pytest.approx(ms, rel=0.1)
+
+
 def test_only_lasting_shifts_are_found_and_on_their_dates(spark):
     draw = random.Random(6)
     levels = {
@@ -73,6 +78,9 @@ def test_only_lasting_shifts_are_found_and_on_their_dates(spark):
         "/barely slower": lambda days_ago: 110 if days_ago <= 20 else 100,
         "/incident under way": lambda days_ago: 5000 if days_ago <= 1 else 100,
         "/incident long over": lambda days_ago: 900 if days_ago == 20 else 100,
+        "/incident of four days": lambda days_ago: 3000 if 3 <= days_ago <= 6 else 100,
+        "/slower, then an incident": lambda days_ago: 5000 if days_ago <= 1 else 200 if days_ago <= 20 else 100,
+        "/there and back": lambda days_ago: 300 if 10 <= days_ago <= 29 else 100,
     }
     rows = [
         request(ago(days=back), round(level(back) * draw.lognormvariate(0, 0.2)), endpoint=name)
@@ -82,8 +90,11 @@ def test_only_lasting_shifts_are_found_and_on_their_dates(spark):
     rows += [request(ms=0, endpoint="/once"), *(request(ago(days=back), 0, endpoint="/zero") for back in range(40))]
 
     assert sorted(tuples(latency_shifts(logs_of(spark, rows)))) == [
-        ("/faster", ago(days=30).date(), 72, 248, pytest.approx(400, rel=0.1), pytest.approx(50, rel=0.1)),
-        ("/slower", ago(days=12).date(), 216, 104, pytest.approx(100, rel=0.1), pytest.approx(200, rel=0.1)),
+        ("/faster", ago(days=30).date(), 72, 248, about(400), about(50)),
+        ("/slower", ago(days=12).date(), 216, 104, about(100), about(200)),
+        ("/slower, then an incident", ago(days=20).date(), 152, 168, about(100), about(200)),
+        ("/there and back", ago(days=29).date(), 80, 160, about(100), about(300)),
+        ("/there and back", ago(days=9).date(), 160, 80, about(300), about(100)),
     ]
 
 
@@ -212,3 +223,30 @@ def test_the_advisor_finds_each_planted_cause(spark):
         (2, "/joins", "simplify_joins", 30),
         (3, "/repeats", "cache", 20),
     ]
+
+
+def test_weighted_costs_use_every_request_by_its_weight(spark):
+    draw = np.random.default_rng(1)
+    points = draw.integers(1, 900, (40, 3))
+    roots = np.sqrt(1 / np.arange(1, 41))
+    solution, *_ = np.linalg.lstsq(np.column_stack([points[:, :2], np.ones(40)]) * roots[:, None], points[:, 2] * roots)
+
+    [found] = tuples(weighted_costs(logs_of(spark, work("/a", points.tolist())).withColumn("weight", 1 / F.col("id"))))
+
+    assert found[1:] == pytest.approx(solution[:2], rel=1e-6)
+
+
+def test_a_runaway_scan_does_not_hide_what_an_index_would_save(spark):
+    rows = work("/scans", [*((100 * n, 1, 10 * n) for n in range(1, 101)), (2**31 - 1, 1, 20)])
+    assert tuples(tuning_advisor(logs_of(spark, rows)), "change", "breaches_removed") == [("index", 50)]
+
+
+def test_a_cache_only_serves_reads_that_start_after_a_response_is_complete(spark):
+    loaded_twice = [request(ago(hours=back), 900, endpoint="/twice") for back in range(10)] * 2
+    overlapping = [request(ago(milliseconds=-ms), 800, endpoint="/read") for ms in (0, 0, 799, *[800] * 7)]
+    written = [{**row, "endpoint": "/written"} for row in overlapping]
+    methods = frame(spark, METHODS, [{"http_method": " get"}] * 30 + [{"http_method": "POST"}] * 10)
+
+    advice = tuning_advisor(logs_of(spark, loaded_twice + overlapping + written), methods)
+
+    assert tuples(advice, "endpoint", "change", "breaches_removed") == [("/read", "cache", 7)]
