@@ -18,6 +18,8 @@ _QUOTED_FIELD = rf'(?s)\A"({_QUOTED_TEXT})"?+(.*)\z'
 _SIMPLE_FIELD = r'(?:"[^",]*+"|[^",]*+)'
 _SIMPLY_QUOTED_LINE = rf"\A{_SIMPLE_FIELD}(?:,{_SIMPLE_FIELD})*+\z"
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 _NUMERIC_SEGMENT = r"(?<![^/])[0-9]+(?![^/])"
 
 
@@ -63,6 +65,17 @@ def json_object(names: Column, values: Column) -> Column:
     return F.to_json(F.map_from_entries(last_of_name))
 
 
+def is_json(text: Column) -> Column:
+    """Whether `text` is exactly one standard JSON value, with nothing but white space around it.
+
+    Spark's parsers stop at the end of the first value. So the text is read as the first element of an array, and
+    the parser has to reach a second one, which the text cannot contain because it is the text's own digest.
+    """
+    seal = F.md5(text)
+    sealed = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<string>", _STRICT_JSON)
+    return F.slice(sealed, 2, 2).eqNullSafe(F.array(seal))
+
+
 def json_strings(text: Column, names: Sequence[str]) -> Column:
     """The named members of a JSON object, as an array of one struct, or of none unless `text` is one object.
 
@@ -73,10 +86,9 @@ def json_strings(text: Column, names: Sequence[str]) -> Column:
         is_string = {name: F.schema_of_variant(members[name]) == "STRING" for name in names}
         return F.struct(*[F.when(is_string[name], members[name].cast("string")).alias(name) for name in names])
 
-    # Reading the text as the content of an array makes the parser refuse whatever follows the object.
+    # Within brackets, an array that holds an object cannot pass for that object.
     schema = "array<struct<{}>>".format(", ".join(f"`{name}`: variant" for name in names))
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, strict)
+    objects = F.from_json(F.concat(F.lit("["), F.when(is_json(text), text), F.lit("]")), schema)
     return F.transform(F.flatten(F.filter(F.array(objects), lambda found: F.size(found) == 1)), strings_of)
 
 

@@ -9,6 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reqgauge.functions.parsing import is_json
 from reqgauge.schemas import (
     ALERTS,
     ARCHIVE,
@@ -24,19 +25,51 @@ from reqgauge.schemas import (
 )
 
 CONSTRAINED_TABLES = (LOGS, ARCHIVE, RUNS)
-
-_NULLABLE = {"rows_scanned", "joins_count", "etl_run_id", "notes"}
+SIDE_TABLES = (REJECTS, ALERTS, THRESHOLDS)
+
+_NULLABLE = {
+    **dict.fromkeys((LOGS, ARCHIVE), ("rows_scanned", "joins_count", "etl_run_id")),
+    RUNS: ("notes",),
+    ALERTS: ("endpoint", "metric_name", "metric_value", "severity", "alert_time"),
+    THRESHOLDS: ("created_at",),
+}
 _NON_NEGATIVE = {"execution_time", "rows_scanned", "joins_count", "total_rows", "inserted_rows", "rejected_rows"}
 _ALLOWED = {"status": STATUS_CODES, "source_type": SOURCE_TYPES}
 
 
 def constraint_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per stored row, column and broken rule of the given log and run tables."""
+    """One row per stored row, column and broken rule of any of the store's tables."""
     return reduce(DataFrame.union, (_violations(name, rows) for name, rows in tables.items()))
 
 
+def constraint_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table, column and rule, broken or not: the rows that it checks and fails, and the first such key."""
+    return reduce(DataFrame.union, (_summary(name, rows) for name, rows in tables.items()))
+
+
+def _summary(table: str, rows: DataFrame) -> DataFrame:
+    checks = _checks(table)
+    findings = [
+        F.struct(
+            F.lit(table).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.lit(rule).alias("rule"),
+            F.count("*" if rule == "not_null" else column).alias("checked_rows"),
+            F.count_if(f"{column}_{rule}").alias("violating_rows"),
+            F.min(F.when(F.col(f"{column}_{rule}"), F.col(primary_key(table)))).alias("first_key"),
+        )
+        for column, rule, _ in checks
+    ]
+    flagged = rows.withColumns({f"{column}_{rule}": broken for column, rule, broken in checks})
+    return flagged.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+
+
+def _checks(table: str) -> list[tuple[str, str, Column]]:
+    return [(column, rule, broken) for column in STORE_TABLES[table] for rule, broken in _rules_of(table, column)]
+
+
 def _violations(table: str, rows: DataFrame) -> DataFrame:
-    checks = [(column, rule, broken) for column in STORE_TABLES[table] for rule, broken in _rules_of(column)]
+    checks = _checks(table)
     findings = [
         F.when(broken, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))
         for column, rule, broken in checks
@@ -48,16 +81,18 @@ def _violations(table: str, rows: DataFrame) -> DataFrame:
     )
 
 
-def _rules_of(column: str) -> Iterator[tuple[str, Column]]:
+def _rules_of(table: str, column: str) -> Iterator[tuple[str, Column]]:
     value = F.col(column)
-    if column not in _NULLABLE:
+    if column not in _NULLABLE.get(table, ()):
         yield "not_null", value.isNull()
     if column in MAX_LENGTH:
         yield "too_long", F.length(value) > MAX_LENGTH[column]
     if column in _NON_NEGATIVE:
         yield "negative", value < 0
-    if column in _ALLOWED:
+    if column in _ALLOWED and table in CONSTRAINED_TABLES:
         yield "not_allowed", ~value.isin(*_ALLOWED[column])
+    if column == "raw_payload":
+        yield "not_json", value.isNotNull() & ~is_json(value)
 
 
 def key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:

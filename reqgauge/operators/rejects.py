@@ -11,7 +11,7 @@ from reqgauge.functions.parsing import json_strings, parse_integer
 from reqgauge.functions.rules import impact_level, with_advice
 from reqgauge.operators.requests import all_requests
 from reqgauge.operators.totals import grand_total
-from reqgauge.operators.validation import check_fields
+from reqgauge.operators.validation import check_fields, valid_only
 from reqgauge.schemas import REQUEST, SERVER_ERROR, SUCCESS
 
 _SHARE = Measure("rejected_share_pct", "rejected_count", PERCENT, denominator="all_rejects")
@@ -97,6 +97,4 @@ def recoverable_rejects(rejects: DataFrame) -> DataFrame:
             "reason": F.lit(None).cast("string"),
         }
     )
-    # A plain filter would be pushed below the projections and repeat their parsing for every rule.
-    if_valid = F.when(F.col("reason").isNull(), F.array(F.struct("reject_id", *REQUEST)))
-    return check_fields(repaired).select(F.inline(if_valid))
+    return valid_only(check_fields(repaired)).select("reject_id", *REQUEST)

@@ -68,6 +68,14 @@ def validate_logs(lines: DataFrame, require_endpoint: bool = True) -> DataFrame:
     return check_fields(flag_bad_arity(split_fields(lines)), require_endpoint).drop("field_count")
 
 
+def valid_only(checked: DataFrame) -> DataFrame:
+    """The records without a `reason`, where they are not cached.
+
+    A plain filter would be pushed below the projections and repeat their parsing for every rule.
+    """
+    return checked.select(F.inline(F.when(F.col("reason").isNull(), F.array(F.struct(*checked.columns)))))
+
+
 def _failures(require_endpoint: bool) -> Iterator[Column]:
     """For each rule in order of precedence, its reason where a record breaks it."""
     if require_endpoint:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,18 @@ from reqgauge.queries.common import (
     rounded_sql,
     trial_store,
 )
-from reqgauge.schemas import ARCHIVE, LOGS, RAW_LINES, REJECTS, REQUEST, RUNS, STORE_TABLES, primary_key
+from reqgauge.schemas import (
+    ALERTS,
+    ARCHIVE,
+    LOGS,
+    RAW_LINES,
+    REJECTS,
+    REQUEST,
+    RUNS,
+    STORE_TABLES,
+    THRESHOLDS,
+    primary_key,
+)
 from reqgauge.sources.tables import open_tables, read_logs, read_table, read_tables
 
 
@@ -293,10 +305,55 @@ WHERE column_name = 'status' AND cell NOT IN ('200', '404', '500')
 """
 
 
-def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored logs and run records that break a null, length or value rule."""
+def constraint_violations(
+    spark: SparkSession, data_dir: str, tables: Iterable[str] = audits.CONSTRAINED_TABLES
+) -> DataFrame:
+    """Stored rows that break a null, length or value rule; by default those of the logs and run records."""
+    snapshot = open_tables(spark, data_dir)
+    return audits.constraint_violations({name: snapshot.read(name) for name in tables})
+
+
+def _side_rule_sql(table: str, column: str, rule: str, condition: str) -> str:
+    return f"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule,
+           count({"*" if rule == "not_null" else column}) AS checked_rows, {count_sql(condition)} AS violating_rows,
+           min({primary_key(table)}) FILTER (WHERE {condition}) AS first_key
+    FROM {table}
+    """
+
+
+_REQUIRED = {
+    REJECTS: tuple(STORE_TABLES[REJECTS]),
+    ALERTS: ("alert_id",),
+    THRESHOLDS: ("config_id", "metric_name", "threshold_value", "comparison_operator"),
+}
+_LONGEST = {
+    REJECTS: {"etl_run_id": 36, "source_type": 20, "reason": 100},
+    ALERTS: {"endpoint": 255, "metric_name": 100, "severity": 20},
+    THRESHOLDS: {"metric_name": 100, "comparison_operator": 10},
+}
+
+SIDE_TABLE_VIOLATIONS_SQL = " UNION ALL ".join(
+    [
+        *(
+            _side_rule_sql(table, name, "not_null", f"{name} IS NULL")
+            for table, names in _REQUIRED.items()
+            for name in names
+        ),
+        *(
+            _side_rule_sql(table, name, "too_long", f"length({name}) > {limit}")
+            for table, limits in _LONGEST.items()
+            for name, limit in limits.items()
+        ),
+        _side_rule_sql(REJECTS, "raw_payload", "not_json", "NOT json_valid(raw_payload)"),
+    ]
+)
+
+
+def side_table_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of the quarantine, the alerts and the alert rules break each null, length and JSON rule."""
     tables = open_tables(spark, data_dir)
-    return audits.constraint_violations({name: tables.read(name) for name in audits.CONSTRAINED_TABLES})
+    return audits.constraint_summary({name: tables.read(name) for name in audits.SIDE_TABLES})
 
 
 def _key_rule_sql(table: str, rule: str, key: str, condition: str) -> str:

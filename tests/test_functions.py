@@ -75,11 +75,19 @@ def test_json_strings_accept_only_string_members_of_one_object(spark):
         '{"a": "x", "a": "y"}': "y",
         **dict.fromkeys(['{"a": 1}', '{"a": null}', '{"A": "x"}', '[{"a": "x"}]', "{'a': 'x'}", '{"a": "x"', ""]),
         **dict.fromkeys(['{"a": "x"} tail', '{"a": "x"}, {"a": "y"}', '{"b": {"a": "x"}}', "null", '"a"']),
+        **dict.fromkeys(['{"a": "x"}] junk', '{"a": "x"}]', '{"a": "x", "b": NaN}']),
     }
     found = evaluate(spark, lambda text: F.get(parsing.json_strings(text, ["a"]), 0)["a"], cases)
     assert found == list(cases.values())
 
 
+def test_json_is_one_standard_value_and_nothing_else(spark):
+    valid = [" [] \r\n\t", "null", "-0.5e+10", '"\\ud83e"', '{"a": 1, "a": [true, {}]}', '""', "1" * 400]
+    invalid = ["", " ", "1 2", "1,2", "[1,]", "{'a': 1}", "{a: 1}", "NaN", "01", "+1", "1.", "tru", "[1]]", '"\n"']
+    invalid += ['["\\x"]', '{"a": "\t"}', "[1] // note", '1,"x"]', "\ufeff1", "[", '"', None]
+    assert evaluate(spark, parsing.is_json, valid + invalid) == [True] * len(valid) + [False] * len(invalid)
+
+
 def test_routes_fold_only_whole_numeric_segments(spark):
     cases = {"/a/v2/7/81?x=1?y": "/a/v2/{id}/{id}", "7/a7/7a/7/": "{id}/a7/7a/{id}/", "/7\n": "/7\n", "?7": ""}
     assert evaluate(spark, parsing.route_of, cases) == list(cases.values())
