@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from reqgauge.functions.clock import WEEK
-from reqgauge.operators import requests, retries, sketches, traffic
+from reqgauge.operators import concurrency, requests, retries, sessions, sketches, traffic
 from reqgauge.queries.common import (
     ALL_REQUESTS,
     AS_OF,
@@ -18,6 +18,7 @@ from reqgauge.queries.common import (
     BREACHES,
     DATE,
     ERROR_PCT,
+    ERRORS,
     HOUR_OF_DAY,
     MAX_SEC,
     MINUTE_BUCKET,
@@ -125,11 +126,10 @@ def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LATENCY_BUCKETS_SQL = """
-SELECT latency_bucket, count(*) AS request_count
-FROM system_logs
-ASOF JOIN (VALUES (0, 'Excellent'), (101, 'Good'), (301, 'Moderate'), (701, 'Slow')) classes(from_ms, latency_bucket)
-    ON execution_time >= from_ms
-GROUP BY 1 ORDER BY 2 DESC, 1
+SELECT CASE WHEN execution_time <= 100 THEN 'Excellent' WHEN execution_time <= 300 THEN 'Good'
+            WHEN execution_time <= 700 THEN 'Moderate' ELSE 'Slow' END AS latency_bucket,
+       count(*) AS request_count
+FROM system_logs GROUP BY 1 ORDER BY 2 DESC, 1
 """
 
 
@@ -139,11 +139,10 @@ def latency_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SEVERITY_DISTRIBUTION_SQL = f"""
-SELECT alert_severity, count(*) AS request_count, {AVG_SEC}, {MAX_SEC}
-FROM system_logs
-ASOF JOIN (VALUES (0, 'NORMAL'), (3000, 'MEDIUM'), (5001, 'HIGH')) classes(from_ms, alert_severity)
-    ON execution_time >= from_ms
-GROUP BY 1 ORDER BY 2 DESC, 1
+SELECT CASE WHEN execution_time > 5000 THEN 'HIGH' WHEN execution_time >= 3000 THEN 'MEDIUM'
+            ELSE 'NORMAL' END AS alert_severity,
+       count(*) AS request_count, {AVG_SEC}, {MAX_SEC}
+FROM system_logs GROUP BY 1 ORDER BY 2 DESC, 1
 """
 
 
@@ -184,6 +183,50 @@ def retry_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return retries.retry_chains(read_logs(spark, data_dir))
 
 
+CALLER_SESSIONS_SQL = f"""
+WITH marked AS (
+    SELECT *, request_time > lag(request_time) OVER calls + INTERVAL 30 MINUTE AS after_pause
+    FROM system_logs WINDOW calls AS (PARTITION BY ip ORDER BY request_time, id)
+), numbered AS (
+    SELECT *, sum((after_pause IS TRUE)::INT) OVER calls AS visit, row_number() OVER calls AS place
+    FROM marked WINDOW calls AS (PARTITION BY ip ORDER BY request_time, id)
+)
+SELECT arg_min(id, place) AS first_id, ip, min(request_time) AS started_at, max(request_time) AS ended_at,
+       arg_min(endpoint, place) AS entry_endpoint, arg_max(endpoint, place) AS exit_endpoint,
+       arg_max(status, place) AS exit_status, {TOTAL}, count(DISTINCT endpoint) AS distinct_endpoints,
+       {ERRORS} AS error_count, {BREACHES} AS sla_breach_count
+FROM numbered GROUP BY ip, visit
+"""
+
+
+def caller_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Callers' visits, with where they began and ended and the errors and SLA breaches that they met."""
+    return sessions.caller_sessions(read_logs(spark, data_dir))
+
+
+PEAK_CONCURRENCY_SQL = """
+WITH events AS (
+    SELECT unnest([request_time, request_time + to_milliseconds(execution_time)]) AS instant, unnest([1, -1]) AS step
+    FROM system_logs
+), levels AS (
+    SELECT instant, lead(instant) OVER (ORDER BY instant) AS until, sum(sum(step)) OVER (ORDER BY instant) AS level
+    FROM events GROUP BY 1 QUALIFY level > 0
+), pieces AS (
+    SELECT *, greatest(instant, hour_start) AS since,
+           date_sub('microsecond', since, least(until, hour_start + INTERVAL 1 HOUR)) AS length
+    FROM (SELECT *, unnest(range(date_trunc('hour', instant), until, INTERVAL 1 HOUR)) AS hour_start FROM levels)
+)
+SELECT hour_start, max(level)::BIGINT AS peak_in_flight, first(since ORDER BY level DESC, since) AS peak_at,
+       sum(level * length)::DOUBLE / 3600000000 AS avg_in_flight
+FROM pieces GROUP BY 1
+"""
+
+
+def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most and the mean number of requests in flight in every hour."""
+    return concurrency.peak_concurrency(read_logs(spark, data_dir))
+
+
 def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of active callers and of those who met errors, per day and rolling week."""
     return sketches.approx_distinct_clients(read_logs(spark, data_dir))
