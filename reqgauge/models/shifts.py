@@ -24,8 +24,8 @@ def latency_shifts(
     A day's level is its geometric mean, which a few timeouts hardly move. For each date, the medians of the levels
     just before it and from it on are compared, over so many days that fewer than `min_days` cannot sway them. Both
     sides must keep their level on `min_days` days and have `min_requests` requests, and the step must be well beyond
-    the endpoint's noise. Of nearby dates that pass, the one that divides the levels best is reported. The counts of
-    requests reach back to the endpoint's previous shift and on to its next.
+    the endpoint's noise. Of nearby dates that pass for the same step, the one that divides the levels best is
+    reported. The counts of requests reach back to the endpoint's previous shift and on to its next.
     """
     reach = 2 * min_days - 1
     daily = logs.groupBy("endpoint", request_date()).agg(
@@ -57,10 +57,15 @@ def latency_shifts(
     crosses = (F.element_at("before", -1) > 0.5) & (F.element_at("after", 1) > 0.5)
     misfit = F.aggregate(F.concat("before", "after"), F.lit(0.0), lambda total, closeness: total + 1 - closeness)
     lasting = clear.where(held[0] & held[1] & crosses).withColumn("misfit", misfit)
-    rivals = Window.partitionBy("endpoint", step > 0).orderBy("day").rangeBetween(1 - min_days, min_days - 1)
+    nearby = Window.partitionBy("endpoint", step > 0).orderBy("day").rangeBetween(1 - reach, reach - 1)
+    merit, midway = F.struct("misfit", "day").alias("merit"), F.col("old") + step / 2
+
+    def tells_it_better(rival: Column) -> Column:
+        return (rival.merit < merit) & ((midway - rival.old) * (rival.new - midway) > 0)
+
     return (
-        lasting.withColumn("best", F.min(F.struct("misfit", "day")).over(rivals))
-        .where(F.col("day") == F.col("best.day"))
+        lasting.withColumn("rivals", F.collect_list(F.struct(merit, "old", "new")).over(nearby))
+        .where(~F.exists("rivals", tells_it_better))
         .select(
             "endpoint",
             F.col("request_date").alias("shifted_on"),

@@ -80,6 +80,7 @@ def test_only_lasting_shifts_are_found_and_on_their_dates(spark):
         "/incident long over": lambda days_ago: 900 if days_ago == 20 else 100,
         "/incident of four days": lambda days_ago: 3000 if 3 <= days_ago <= 6 else 100,
         "/slower, then an incident": lambda days_ago: 5000 if days_ago <= 1 else 200 if days_ago <= 20 else 100,
+        "/warning, then slower": lambda days_ago: 200 if days_ago <= 15 or days_ago == 20 else 100,
         "/there and back": lambda days_ago: 300 if 10 <= days_ago <= 29 else 100,
     }
     rows = [
@@ -95,6 +96,7 @@ def test_only_lasting_shifts_are_found_and_on_their_dates(spark):
         ("/slower, then an incident", ago(days=20).date(), 152, 168, about(100), about(200)),
         ("/there and back", ago(days=29).date(), 80, 160, about(100), about(300)),
         ("/there and back", ago(days=9).date(), 160, 80, about(300), about(100)),
+        ("/warning, then slower", ago(days=15).date(), 192, 128, about(100), about(200)),
     ]
 
 
