@@ -1,25 +1,25 @@
 """Load CSV log files into a store.
 
-Files are parsed and validated once, split by split, whatever their number or size. The only shuffle of
-requests is the one that sorts them into their days.
+Spark lists the files and leaves out those that are loaded. A first pass only counts the lines of each split; the
+second numbers, parses and validates them. The only shuffle of requests is the one that sorts them into their days.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
-from dataclasses import replace
+from collections.abc import Iterator, Mapping
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqgauge.functions.clock import wall_clock
-from reqgauge.operators.validation import accepted_logs, quarantined_logs, record_counts, run_metrics, validate_logs
-from reqgauge.plans.lineage import append_origins, run_id
-from reqgauge.schemas import LOGS, REJECTS, RUNS, STORE_TABLES
+from reqgauge.operators.validation import accepted_logs, quarantined_logs, run_metrics, valid_only, validate_logs
+from reqgauge.plans.lineage import ORIGINS, append_origins, default_run_id, read_origins
+from reqgauge.schemas import LOGS, MAX_LENGTH, REJECTS, RUNS, STORE_TABLES
 from reqgauge.session import cached, concurrently
 from reqgauge.sources.log_files import LogFiles, find_log_files, index_splits, number_lines
 from reqgauge.sources.store import claim_ids, create_tables, row_counts
@@ -27,9 +27,9 @@ from reqgauge.sources.tableset import Change, Snapshot, TableSet
 
 log = logging.getLogger(__name__)
 
-BYTES_PER_STEP = 1 << 40
+BYTES_PER_STEP = 256 << 30
 # Small files count as this large, which bounds the number of files in a step too.
-_MIN_FILE_BYTES = 4 << 20
+_MIN_FILE_BYTES = 16 << 20
 
 
 class BulkLoad(NamedTuple):
@@ -37,93 +37,113 @@ class BulkLoad(NamedTuple):
     skipped_rows: int
 
 
+class ChangedFile(RuntimeError):
+    """A loaded file now has another size. Its new content was not loaded; all other files were."""
+
+
 def run_etl(
     spark: SparkSession,
     input_path: str,
     store_path: str,
     load_time: datetime | None = None,
     bytes_per_step: int = BYTES_PER_STEP,
+    run_ids: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Load each log file at `input_path` as a run of its own, and return the files' run records.
 
     Valid records join the request log and the others the quarantine. Readers see a run with all its rows or
-    not at all, a failure is raised, and files that are loaded already are skipped unread. A backlog is
-    committed in steps of about `bytes_per_step`, which bounds the cache and the work that a stop can cost.
+    not at all, a failure is raised, and a file whose run id is on record is skipped unread. `run_ids` gives ids
+    by file name, to hand in a re-uploaded file under its old id or to load one again under a new one; other
+    files get an id from their full path. A backlog is committed in steps of about `bytes_per_step`, which bounds
+    the cache and the work that a stop can cost.
     """
-    load_time = wall_clock(load_time)
     found = find_log_files(spark, input_path)
+    files = with_run_ids(found.listing(), found.root, run_ids or {})
     store = create_tables(spark, store_path)
-    for step in _steps(found, bytes_per_step):
-        load_files(store, step, load_time)
-    runs = found.listing().select("file_name", run_id().alias("run_id"))
-    return runs.join(store.read(RUNS), "run_id").select("file_name", *STORE_TABLES[RUNS])
-
-
-def _steps(found: LogFiles, limit: int) -> Iterator[LogFiles]:
-    files, size = [], 0
-    for file in found.files:
-        if files and size + file.size > limit:
-            yield replace(found, files=files)
-            files, size = [], 0
-        files.append(file)
-        size += max(file.size, _MIN_FILE_BYTES)
-    if files:
-        yield replace(found, files=files)
-
-
-def load_files(store: TableSet, found: LogFiles, load_time: datetime) -> None:
-    """Load those of the files that have no run record yet, all in one commit."""
-    snapshot = store.snapshot()
-    if snapshot.tables[RUNS].folders:
-        names = {row.file_name for row in _unrecorded(found.listing(), snapshot).collect()}
-        found = replace(found, files=[file for file in found.files if file.name in names])
-    if found.files:
-        load_lines(store, found.scan(), found.root, load_time, found.listing())
-
-
-def _unrecorded(files: DataFrame, snapshot: Snapshot) -> DataFrame:
-    return files.select("*", run_id()).join(snapshot.read(RUNS), F.col("etl_run_id") == F.col("run_id"), "left_anti")
-
-
-def load_lines(
-    store: TableSet, lines: DataFrame, root: str, load_time: datetime, listing: DataFrame | None = None
+    before = store.snapshot()
+    load_files(store, found, files, wall_clock(load_time), bytes_per_step)
+    if ORIGINS in before.tables:
+        _require_unchanged(files.where(F.col("etl_run_id") == default_run_id(found.root)), before)
+    return files.join(store.read(RUNS), F.col("etl_run_id") == F.col("run_id")).select("file_name", *STORE_TABLES[RUNS])
+
+
+def with_run_ids(listing: DataFrame, root: str, run_ids: Mapping[str, str]) -> DataFrame:
+    """Add each file's `etl_run_id`: the one given for its name, or else its default."""
+    if not run_ids:
+        return listing.select("*", default_run_id(root))
+    if not all(0 < len(run_id) <= MAX_LENGTH["run_id"] for run_id in run_ids.values()):
+        raise ValueError(f"A run id has 1 to {MAX_LENGTH['run_id']} characters")
+    given = pa.table({"file_name": list(run_ids), "given": list(run_ids.values())})
+    files = listing.join(listing.sparkSession.createDataFrame(given), "file_name", "full")
+    files = files.withColumn("etl_run_id", F.coalesce("given", default_run_id(root)))
+    missing = F.min(F.when(F.col("file_bytes").isNull(), F.col("file_name")))
+    absent, shared = files.agg(missing, F.count_distinct("etl_run_id") < F.count("*")).first()
+    if absent is not None:
+        raise FileNotFoundError(f"A run id is given for {absent}, but {root} has no such log file")
+    if shared:
+        raise ValueError("Two files cannot share a run id")
+    return files.drop("given")
+
+
+def _require_unchanged(files: DataFrame, snapshot: Snapshot) -> None:
+    loaded = read_origins(snapshot).select("etl_run_id", F.col("file_bytes").alias("loaded_bytes"))
+    changed = files.join(loaded, "etl_run_id").where("file_bytes != loaded_bytes").first()
+    if changed:
+        raise ChangedFile(f"{changed.file_name} has changed since it was loaded; give it a new name or run id")
+
+
+def load_files(
+    store: TableSet, found: LogFiles, files: DataFrame, load_time: datetime, bytes_per_step: int = BYTES_PER_STEP
 ) -> None:
-    """Commit the scanned `lines` of whole files below `root`, leaving out files that have a run record.
-
-    Files without any line get a run record too if they are in `listing`.
-    """
-    with (
-        store.change() as change,
-        cached(validate_logs(lines)) as validated,
-        cached(_unrecorded(index_splits(validated, root), change.base)) as splits,
-    ):
-        line_count = _line_count(splits)
-        checked = counted = number_lines(validated, splits)
-        if listing is not None:
-            counted = checked.unionByName(_unrecorded(listing, change.base), allowMissingColumns=True)
-        elif not line_count:
-            return
-        # The mark makes overlapping loads collide, so that they cannot both record the same file.
-        change.mark(RUNS, last_load=change.version)
-        writes = [partial(change.append, RUNS, run_metrics(counted, load_time))]
-        if line_count:
-            first_log_id, first_reject_id = (claim_ids(change, table, line_count) for table in (LOGS, REJECTS))
-            writes += [
+    """Load those of the listed `files` whose `etl_run_id` has no run record yet, with one commit per step."""
+    state = store.snapshot()
+    new = files.join(state.read(RUNS), F.col("etl_run_id") == F.col("run_id"), "left_anti")
+    for step in _steps(new, bytes_per_step):
+        with store.change(state) as state:
+            _load_step(state, found, step, load_time)
+
+
+def _steps(files: DataFrame, limit: int) -> Iterator[pa.Table]:
+    """The rows of a listing by name, in portions of about `limit` bytes of files. They are fetched as needed."""
+    step, size = [], 0
+    for file in files.orderBy("file_name").toLocalIterator():
+        if step and size + file.file_bytes > limit:
+            yield pa.Table.from_pylist(step)
+            step, size = [], 0
+        step.append(file.asDict())
+        size += max(file.file_bytes, _MIN_FILE_BYTES)
+    if step:
+        yield pa.Table.from_pylist(step)
+
+
+def _load_step(change: Change, found: LogFiles, step: pa.Table, load_time: datetime) -> None:
+    files, lines = change.spark.createDataFrame(step), found.scan(step["file_name"].to_pylist())
+    runs = files.select("file_name", "etl_run_id")
+    # Only the quarantine needs raw text: that of its records, and the headers.
+    needed_text = F.when(F.col("reason").isNotNull() | (F.col("line_number") == 1), F.col("line_text"))
+    with cached(index_splits(lines, found.root).join(runs, "file_name")) as splits:
+        line_count, _ = _line_counts(splits)
+        first_log_id, first_reject_id = (claim_ids(change, table, line_count) for table in (LOGS, REJECTS))
+        with cached(validate_logs(number_lines(lines, splits)).withColumn("line_text", needed_text)) as checked:
+            counted = checked.unionByName(runs, allowMissingColumns=True)
+            writes = [
+                partial(change.append, RUNS, run_metrics(counted, load_time)),
                 partial(append_logs, change, checked, first_log_id, load_time),
                 partial(append_rejects, change, checked, first_reject_id, load_time),
-                partial(append_origins, change, splits, first_log_id),
+                partial(append_origins, change, files, splits, first_log_id),
             ]
-        concurrently(store.spark, writes)
-    log.info("Loaded %d lines from %s into %s", line_count, root, store.root.location)
+            concurrently(change.spark, writes)
+    log.info("Wrote %d lines from %s to %s", line_count, found.root, change.root.location)
 
 
-def _line_count(splits: DataFrame) -> int:
-    return splits.agg(F.sum("split_lines")).first()[0] or 0
+def _line_counts(splits: DataFrame) -> tuple[int, int]:
+    """The number of all lines, and that of the headers among them."""
+    return splits.agg(F.zeroifnull(F.sum("split_lines")), F.expr("count_if(split_offset = file_offset)")).first()
 
 
-def append_logs(change: Change, checked: DataFrame, first_id: int, load_time: datetime) -> None:
-    """Add the valid records among validated and numbered lines to the request log."""
-    change.append(LOGS, accepted_logs(checked, first_id, load_time))
+def append_logs(change: Change, checked: DataFrame, first_id: int, load_time: datetime) -> list[str]:
+    """Add the valid records among validated and numbered lines to the request log, and return their folders."""
+    return change.append(LOGS, accepted_logs(checked, first_id, load_time))
 
 
 def append_rejects(change: Change, checked: DataFrame, first_id: int, load_time: datetime) -> None:
@@ -145,16 +165,19 @@ def bulk_load_logs(
 
 
 def _bulk_load(change: Change, found: LogFiles, load_time: datetime) -> BulkLoad:
-    with (
-        cached(validate_logs(found.scan(), require_endpoint=False).drop("line_text")) as validated,
-        cached(index_splits(validated, found.root)) as splits,
-    ):
-        first_id = claim_ids(change, LOGS, _line_count(splits))
-        checked = number_lines(validated, splits).withColumn("etl_run_id", F.lit(None))
-        write = partial(append_logs, change, checked, first_id, load_time)
-        counts, _ = concurrently(change.spark, [record_counts(checked).first, write])
-    log.info("Bulk load from %s: %d loaded, %d skipped", found.root, counts.inserted_rows, counts.rejected_rows)
-    return BulkLoad(counts.inserted_rows, counts.rejected_rows)
+    """Lines are parsed and written in one pass and never cached. Steps keep each shuffle and split index small."""
+    loaded = records = 0
+    for step in _steps(found.listing(), BYTES_PER_STEP):
+        lines = found.scan(step["file_name"].to_pylist())
+        with cached(index_splits(lines, found.root)) as splits:
+            line_count, headers = _line_counts(splits)
+            numbered = number_lines(lines, splits).withColumn("etl_run_id", F.lit(None))
+            checked = valid_only(validate_logs(numbered, require_endpoint=False).drop("line_text"))
+            folders = append_logs(change, checked, claim_ids(change, LOGS, line_count), load_time)
+        records += line_count - headers
+        loaded += change.read_folders(LOGS, folders).count()
+    log.info("Bulk load from %s: %d loaded, %d skipped", found.root, loaded, records - loaded)
+    return BulkLoad(loaded, records - loaded)
 
 
 def reset_and_reload(

@@ -13,30 +13,35 @@ from reqgauge.sources.store import open_store
 from reqgauge.sources.tableset import Change, Table, no_rows
 
 ORIGINS = "loaded_files"
-_ORIGIN = {"etl_run_id": "string", "file_name": "string", "header_id": "bigint"}
+_ORIGIN = {"etl_run_id": "string", "file_name": "string", "file_bytes": "bigint", "header_id": "bigint"}
 
 
-def run_id() -> Column:
-    """A file's run id, in the form of a UUID.
+def default_run_id(root: str) -> Column:
+    """The run id, in the form of a UUID, of the `file_name` below `root`.
 
-    It follows from name, size and modification time. So a rerun knows what is loaded without reading it, and
-    new content under an old name is a new run.
+    It follows from the file's full path alone. So a rerun knows what is loaded without reading it, through whichever
+    folder it reaches the file, and files of one name in different folders are told apart.
     """
-    digest = F.md5(F.concat_ws("\n", "file_name", "file_bytes", "file_modified_ms"))
+    digest = F.md5(F.concat(F.lit(f"{root}/"), "file_name"))
     return F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-").alias("etl_run_id")
 
 
-def append_origins(change: Change, splits: DataFrame, first_id: int) -> None:
+def append_origins(change: Change, files: DataFrame, splits: DataFrame, first_id: int) -> None:
     """Note each run's file. Ids follow lines, so one number per file leads from any request back to its line."""
     change.declare(ORIGINS, Table(_ORIGIN))
     first_splits = splits.where(F.col("split_offset") == F.col("file_offset"))
-    change.append(ORIGINS, first_splits.withColumn("header_id", F.col("file_offset") + first_id))
+    header_ids = first_splits.select("file_name", (F.col("file_offset") + first_id).alias("header_id"))
+    change.append(ORIGINS, files.coalesce(1).join(header_ids, "file_name", "left"))
+
+
+def read_origins(snapshot: Snapshot) -> DataFrame:
+    """For each run of a log file: its `etl_run_id`, `file_name`, `file_bytes` and the id that its line 1 stands at."""
+    return snapshot.read(ORIGINS) if ORIGINS in snapshot.tables else no_rows(snapshot.spark, _ORIGIN)
 
 
 def _with_origins(spark: SparkSession, store_path: str, table: str) -> DataFrame:
     snapshot = open_store(spark, store_path).snapshot()
-    origins = snapshot.read(ORIGINS) if ORIGINS in snapshot.tables else no_rows(spark, _ORIGIN)
-    return snapshot.read(table).join(origins, "etl_run_id")
+    return snapshot.read(table).join(read_origins(snapshot), "etl_run_id")
 
 
 def requests_by_line(spark: SparkSession, store_path: str) -> DataFrame:
@@ -54,8 +59,20 @@ def rejects_by_line(spark: SparkSession, store_path: str) -> DataFrame:
 
 
 def file_status(spark: SparkSession, input_path: str, store_path: str) -> DataFrame:
-    """What the store holds now of each log file at `input_path`. A file that is not loaded shows only zeros."""
+    """What the store holds now of each log file at `input_path` under its default run id; zeros if it holds nothing."""
+    found = find_log_files(spark, input_path)
+    files = found.listing().select("file_name", default_run_id(found.root))
+    return _with_stored_rows(files, open_store(spark, store_path).snapshot()).drop("etl_run_id", "total_rows")
+
+
+def run_status(spark: SparkSession, store_path: str) -> DataFrame:
+    """What the store holds now of each run that loaded a log file, under whichever id."""
     snapshot = open_store(spark, store_path).snapshot()
+    runs = _with_stored_rows(read_origins(snapshot).select("etl_run_id", "file_name"), snapshot)
+    return runs.withColumnRenamed("etl_run_id", "run_id")
+
+
+def _with_stored_rows(runs: DataFrame, snapshot: Snapshot) -> DataFrame:
     traces = [
         snapshot.read(RUNS).select(F.col("run_id").alias("etl_run_id"), "total_rows"),
         snapshot.read(LOGS).select("etl_run_id", "execution_time"),
@@ -63,6 +80,7 @@ def file_status(spark: SparkSession, input_path: str, store_path: str) -> DataFr
     ]
     amounts = {
         "run_records": F.count("total_rows"),
+        "total_rows": F.sum("total_rows"),
         "log_rows": F.count("execution_time"),
         "reject_rows": F.count("line_number"),
         "execution_ms": F.sum("execution_time"),
@@ -72,5 +90,4 @@ def file_status(spark: SparkSession, input_path: str, store_path: str) -> DataFr
         .groupBy("etl_run_id")
         .agg(*[each.alias(name) for name, each in amounts.items()], F.min("line_number").alias("first_rejected_line"))
     )
-    files = find_log_files(spark, input_path).listing().select("file_name", run_id())
-    return files.join(per_run, "etl_run_id", "left").fillna(0, list(amounts)).drop("etl_run_id")
+    return runs.join(per_run, "etl_run_id", "left").fillna(0, list(amounts))

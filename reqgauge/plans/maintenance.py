@@ -3,33 +3,95 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import partial
+from itertools import accumulate
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import Row, SparkSession
+from pyspark.sql import functions as F
 
-from reqgauge.sources.tableset import TableSet
+from reqgauge.session import concurrently
+from reqgauge.sources.filesystem import list_files, path_below, plain_path
+from reqgauge.sources.tableset import Change, ConcurrentChange, TableSet
 
+TARGET_FILE_BYTES = 128 << 20
 
-def compact(spark: SparkSession, location: str, max_folders: int = 8) -> dict[str, int]:
-    """Rewrite each partition that frequent loads have spread over more than `max_folders` folders.
 
-    Attached exports of a partitioned table are sorted into its partitions. No row changes. Returns the
-    number of folders replaced per table.
+def compact(
+    spark: SparkSession, location: str, target_bytes: int = TARGET_FILE_BYTES, restarts: int = 5
+) -> dict[str, int]:
+    """Merge small files until no partition has more than one below half of `target_bytes`. No row changes.
+
+    Folders without a small file stay as they are, and attached exports are sorted into partitions. Readers see
+    nothing of a pass until it is complete. A load may finish meanwhile; the pass then starts over, up to `restarts`
+    times. Returns the number of folders replaced per table; `unused_folders` lists them for removal.
     """
-    replaced = {}
-    with TableSet(spark, location).change() as change:
+    return compact_tables(TableSet(spark, location), target_bytes, restarts)
+
+
+def compact_tables(tables: TableSet, target_bytes: int = TARGET_FILE_BYTES, restarts: int = 5) -> dict[str, int]:
+    """`compact` for tables that are open already."""
+    replaced, previous = Counter(), None
+    while True:
+        try:
+            with tables.change() as change:
+                passes = [partial(_merge_small_files, change, name, target_bytes) for name in change.tables]
+                layouts = concurrently(tables.spark, passes)
+        except ConcurrentChange:
+            if not restarts:
+                raise
+            restarts -= 1
+            continue
         for name, table in change.base.tables.items():
-            spread = Counter(table.folders.values())
-            folders = [
-                folder
-                for folder, period in table.folders.items()
-                if spread[period] > max_folders or (period is None and table.time_column)
-            ]
-            if folders:
-                rows = change.read_folders(name, folders)
-                change.detach(name, folders)
-                change.append(name, rows if table.time_column else rows.hint("rebalance"))
-                replaced[name] = len(folders)
-    return replaced
+            replaced[name] += len(table.folders.keys() - change.tables[name].folders.keys())
+        # Merged rows may compress so much better that their files are small again, which takes another pass.
+        if not any(layouts) or layouts == previous:
+            return dict(+replaced)
+        previous = layouts
+
+
+def _merge_small_files(change: Change, name: str, target_bytes: int) -> dict[str | None, int]:
+    """Rewrite what needs it, and return the number of files that each such partition was to get."""
+    table = change.tables[name]
+    partitions = table.partitions()
+    if table.time_column and None in partitions:
+        change.detach(name, partitions[None])
+        change.append(name, change.read_folders(name, partitions[None]))
+        return {None: 0}
+
+    sizes, merged, layout = _folder_sizes(change, name, target_bytes), [], {}
+    for period, folders in partitions.items():
+        scattered = [folder for folder in folders if sizes[folder].small_files]
+        if sum(sizes[folder].small_files for folder in scattered) > 1:
+            merged += scattered
+            layout[period or "0"] = max(1, sum(sizes[folder].bytes for folder in scattered) // target_bytes)
+    if merged:
+        *firsts, n_files = accumulate(layout.values(), initial=0)
+        plan = pa.table({"planned": list(layout), "first_file": firsts, "n_files": list(layout.values())})
+        own_period = table.period().cast("string") == F.col("planned")
+        rows = change.read_folders(name, merged).join(F.broadcast(change.spark.createDataFrame(plan)), own_period)
+        file = F.col("first_file") + F.pmod(F.xxhash64(*table.columns), "n_files")
+        change.detach(name, merged)
+        change.append(name, rows.repartitionById(n_files, file.cast("int")), rebalance=False)
+    return layout
+
+
+def _folder_sizes(change: Change, name: str, target_bytes: int) -> dict[str, Row]:
+    """The `bytes` and number of `small_files` in each folder of a table. An attached file counts as a folder."""
+    paths = {folder: change.path_of(folder) for folder in change.tables[name].folders}
+    if not paths:
+        return {}
+    known = pa.table({"folder": list(paths), "path": [plain_path(path)[1:] for path in paths.values()]})
+    path, size = path_below("url", ""), F.col("size")
+    itself_or_parent = F.explode(F.array(path, F.regexp_replace(path, "/[^/]*$", "")))
+    sizes = (
+        list_files(change.spark, *paths.values())
+        .withColumn("path", itself_or_parent)
+        .join(change.spark.createDataFrame(known), "path", "right")
+        .groupBy("folder")
+        .agg(F.sum(size).alias("bytes"), F.count_if((size > 0) & (2 * size < target_bytes)).alias("small_files"))
+    )
+    return {row.folder: row for row in sizes.collect()}
 
 
 def unused_folders(spark: SparkSession, location: str) -> list[str]:
@@ -41,9 +103,9 @@ def unused_folders(spark: SparkSession, location: str) -> list[str]:
     snapshot = TableSet(spark, location).snapshot()
     root, unused = snapshot.root, []
     for name, table in snapshot.tables.items():
-        writes = [f"{name}/{entry.name}" for entry in root.entries(name)] if root.exists(name) else []
+        writes = [f"{name}/{entry}" for entry in root.names(name)] if root.exists(name) else []
         in_use = {folder.rpartition("/")[0] for folder, period in table.folders.items() if period}
         for write in writes:
-            parts = [f"{write}/{entry.name}" for entry in root.entries(write)] if write in in_use else [write]
+            parts = [f"{write}/{entry}" for entry in root.names(write)] if write in in_use else [write]
             unused += [root / part for part in parts if part not in table.folders]
     return unused

@@ -44,9 +44,6 @@ def copy_expired(change: Change, as_of: datetime, days: int = RETENTION_DAYS) ->
     """Add the expired requests that the archive lacks, and return their number."""
     old = change.read_folders(LOGS, _old_folders(change, as_of, days))
     written = change.append(ARCHIVE, archive_candidates(old, change.read(ARCHIVE), as_of, days))
-    if written:
-        # The mark makes overlapping runs collide, so that they cannot both add the same id.
-        change.mark(ARCHIVE, last_copy=change.version)
     return change.read_folders(ARCHIVE, written).count()
 
 
@@ -57,8 +54,11 @@ def purge_expired(change: Change, as_of: datetime, days: int = RETENTION_DAYS) -
     """
     folders = _old_folders(change, as_of, days)
     old = change.read_folders(LOGS, folders)
-    deleted = expired_requests(old, as_of, days).count()
-    if deleted:
-        change.detach(LOGS, folders)
-        change.append(LOGS, old.where(F.col("request_time") >= at(as_of - days * DAY)))
-    return deleted
+    if expired_requests(old, as_of, days).isEmpty():
+        return 0
+    cutoff = as_of - days * DAY
+    surviving = change.read(LOGS, cutoff, cutoff - MICROSECOND).where(F.col("request_time") >= at(cutoff))
+    change.detach(LOGS, folders)
+    kept = change.append(LOGS, surviving)
+    # Counts without a filter come from the files' footers.
+    return old.count() - change.read_folders(LOGS, kept).count()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +30,7 @@ def merge_into(change: Change, name: str, new: DataFrame, combine: Combine) -> N
         change.append(name, new)
         return
     with cached(new):
-        periods = {row[0] for row in new.select(table.period().cast("string")).distinct().collect()}
-        touched = [folder for folder, period in table.folders.items() if period in periods]
+        touched = table.folders_holding(new)
         stored = change.read_folders(name, touched)
         change.detach(name, touched)
         change.append(name, combine(stored, new))
@@ -39,11 +39,14 @@ def merge_into(change: Change, name: str, new: DataFrame, combine: Combine) -> N
 def _merge_batch(location: str, name: str, batch: int, summary: DataFrame, combine: Combine) -> bool:
     with TableSet(summary.sparkSession, location).change() as change:
         change.declare(name, Table(dict(summary.dtypes), time_column="request_date"))
-        mark = f"merged_batch_{batch}"
-        if mark in change.tables[name].marks:
+        # The marks map the first number of each run of merged batches to its last, so they stay few.
+        merged = {int(first): last for first, last in change.tables[name].marks.items()}
+        if any(first <= batch <= last for first, last in merged.items()):
             return False
         merge_into(change, name, summary, combine)
-        change.mark(name, **{mark: 1})
+        start = next((first for first, last in merged.items() if last == batch - 1), batch)
+        merged[start] = merged.pop(batch + 1, batch)
+        change.tables[name] = replace(change.tables[name], marks={str(first): last for first, last in merged.items()})
         return True
 
 

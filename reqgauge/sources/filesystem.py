@@ -3,16 +3,11 @@
 from __future__ import annotations
 
 import re
-from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-
-class Entry(NamedTuple):
-    name: str
-    is_folder: bool
-    size: int
-    modified_ms: int
+_SCHEME_AND_HOST = r"^[^/:]+:(?://[^/]*)?"
 
 
 def literal_path(path: str) -> str:
@@ -20,6 +15,27 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def path_below(url: Column | str, root: str) -> Column:
+    """A file's URL, as Spark's readers give it, turned into its plain path below the folder `root`."""
+    path = F.url_decode(F.replace(F.regexp_replace(url, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.lit(len(plain_path(root)) + 2))
+
+
+def plain_path(location: str) -> str:
+    return re.sub(_SCHEME_AND_HOST, "", location)
+
+
+def list_files(spark: SparkSession, *locations: str) -> DataFrame:
+    """Rows of `url` and `size` that add up to each visible file at or below some locations, as Spark lists them."""
+    found = spark.read.load([literal_path(path) for path in locations], "binaryFile", recursiveFileLookup=True)
+    # A scan has no row for an empty file, but its index has. The names are handed over without leaving the JVM.
+    jvm = spark._jvm
+    urls = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(found._jdf.inputFiles())
+    indexed = spark._jsparkSession.createDataset(urls, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    both = found.select("_metadata.file_path", "length").union(DataFrame(indexed, spark).select("value", F.lit(0)))
+    return both.toDF("url", "size")
+
+
 class Folder:
     """A location on a Hadoop file system. Methods take paths relative to it."""
 
@@ -39,13 +55,14 @@ class Folder:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path(""))
 
-    def entries(self, name: str = "") -> list[Entry]:
-        """What a folder holds, by name. As in Spark, names that start with `_` or `.` are hidden."""
-        entries = (
-            Entry(status.getPath().getName(), status.isDirectory(), status.getLen(), status.getModificationTime())
-            for status in self._fs.listStatus(self._path(name))
-        )
-        return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
+    def size(self) -> int:
+        """The bytes of all files below this location."""
+        return self._fs.getContentSummary(self._path("")).getLength()
+
+    def names(self, name: str = "") -> list[str]:
+        """What a folder holds, in order. As in Spark, names that start with `_` or `.` are hidden."""
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._path(name)))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest file name that a glob matches, found without fetching the others."""

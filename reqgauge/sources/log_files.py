@@ -7,56 +7,44 @@ first starts with the header.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reqgauge.operators.validation import records_of, split_fields
 from reqgauge.schemas import REQUEST
 from reqgauge.scratch import written
-from reqgauge.sources.filesystem import Folder, literal_path
+from reqgauge.sources.filesystem import Folder, list_files, literal_path, path_below
 from reqgauge.sources.tableset import no_rows
 
-_SCHEME_AND_HOST = r"^[^/:]+:(?://[^/]*)?"
 _PART_OF_FILE = r"(?s)(?<=\.csv)/.*"
-_SPLIT = {"part": "string", "part_bytes": "bigint", "part_modified_ms": "bigint", "split_start": "bigint"}
+_SPLIT = {"part": "string", "split_start": "bigint"}
 _SCANNED = {"line_text": "string", **_SPLIT, "position": "bigint"}
 
 
-class LogFile(NamedTuple):
-    name: str
-    size: int
-    modified_ms: int
-
-
-@dataclass(frozen=True)
-class LogFiles:
-    """Log files, named by their paths below the folder `root`."""
+class LogFiles(NamedTuple):
+    """The log files at `location`, named by their paths below the folder `root`."""
 
     spark: SparkSession
+    location: str
     root: str
-    files: Sequence[LogFile]
-
-    def listing(self) -> DataFrame:
-        """`file_name`, `file_bytes` and `file_modified_ms` of every file, empty ones included."""
-        schema = pa.schema({"file_name": pa.string(), "file_bytes": pa.int64(), "file_modified_ms": pa.int64()})
-        rows = [dict(zip(schema.names, file)) for file in self.files]
-        return self.spark.createDataFrame(pa.Table.from_pylist(rows, schema))
-
-    def scan(self) -> DataFrame:
-        """Every line with its place in the scan, which is the same each time that the lines are read."""
-        lines = no_rows(self.spark, _SCANNED)
-        if not self.files:
-            return lines
-        paths = [literal_path(f"{self.root}/{file.name}") for file in self.files]
+
+    def listing(self, names: Iterable[str] | None = None) -> DataFrame:
+        """`file_name` and `file_bytes` of all files or the named ones, empty files included."""
+        files = list_files(self.spark, *self._paths(names))
+        return files.groupBy(file_name("url", self.root)).agg(F.sum("size").alias("file_bytes"))
+
+    def scan(self, names: Iterable[str] | None = None) -> DataFrame:
+        """Their lines, each with its place in the scan, which is the same each time that the lines are read."""
+        paths = [literal_path(path) for path in self._paths(names)]
         text = _with_fixed_splits(self.spark).read.text(paths, recursiveFileLookup=True)
         # The union hands the lines back to the caller's session.
-        return lines.union(with_positions(with_splits(text)))
+        return no_rows(self.spark, _SCANNED).union(_with_places(text))
+
+    def _paths(self, names: Iterable[str] | None) -> list[str]:
+        return [self.location] if names is None else [f"{self.root}/{name}" for name in names]
 
 
 def _with_fixed_splits(spark: SparkSession) -> SparkSession:
@@ -69,63 +57,43 @@ def _with_fixed_splits(spark: SparkSession) -> SparkSession:
 
 
 def find_log_files(spark: SparkSession, path: str) -> LogFiles:
-    """The log files at `path`, by name."""
+    """The log files at `path`."""
     folder = Folder(spark, path)
     if not folder.exists():
         raise FileNotFoundError(f"No log file or folder at {path}")
-    root = folder.location.rpartition("/")[0] if folder.is_file() else folder.location
-    return LogFiles(spark, root, sorted(_files_below(folder, "")))
+    is_one_file = folder.is_file() or folder.location.endswith(".csv")
+    return LogFiles(spark, folder.location, folder.location.rpartition("/")[0] if is_one_file else folder.location)
 
 
-def _files_below(folder: Folder, prefix: str) -> Iterator[LogFile]:
-    for entry in folder.entries(prefix):
-        name = prefix + entry.name
-        if not entry.is_folder:
-            yield LogFile(name, entry.size, entry.modified_ms)
-        elif name.endswith(".csv"):
-            parts = [part for part in _files_below(folder, f"{name}/") if part.size]
-            yield LogFile(name, sum(part.size for part in parts), max((part.modified_ms for part in parts), default=0))
-        else:
-            yield from _files_below(folder, f"{name}/")
+def file_name(url: str, root: str) -> Column:
+    """The name of the log file that the column `url` points to, or to a part of."""
+    return F.regexp_replace(path_below(url, root), _PART_OF_FILE, "").alias("file_name")
 
 
-def with_splits(text: DataFrame) -> DataFrame:
-    """The lines of a batch or streaming text source, each with the file split that it was read from."""
+def _with_places(text: DataFrame) -> DataFrame:
+    """Lines with the file split that each was read from, and a counter that rises by one within a split."""
     return text.select(
         F.make_valid_utf8("value").alias("line_text"),
         F.col("_metadata.file_path").alias("part"),
-        F.col("_metadata.file_size").alias("part_bytes"),
-        F.unix_millis("_metadata.file_modification_time").alias("part_modified_ms"),
         F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("position"),
     )
 
 
-def with_positions(lines: DataFrame) -> DataFrame:
-    """Add a counter that rises by one from line to line within a split."""
-    return lines.withColumn("position", F.monotonically_increasing_id())
-
-
 def index_splits(lines: DataFrame, root: str) -> DataFrame:
     """One row per file split, saying how many lines come before it in its file and in the whole input.
 
     Only these counts are shuffled and ordered, one row for about a million lines in large files. The lines
     themselves stay where they are read, and `number_lines` adds each split's offset to their positions.
     """
-    path = F.url_decode(F.replace(F.regexp_replace("part", _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
-    below_root = F.substr(path, F.lit(len(re.sub(_SCHEME_AND_HOST, "", root)) + 2))
     in_input = Window.orderBy("file_name", "part", "split_start")
     in_file = Window.partitionBy("file_name")
     return (
         lines.groupBy(*_SPLIT)
         .agg(F.count("*").alias("split_lines"), F.min("position").alias("first_position"))
-        .withColumn("file_name", F.regexp_replace(below_root, _PART_OF_FILE, ""))
+        .withColumn("file_name", file_name("part", root))
         .withColumn("split_offset", F.sum("split_lines").over(in_input) - F.col("split_lines"))
-        .select(
-            "*",
-            F.min("split_offset").over(in_file).alias("file_offset"),
-            F.sum(F.when(F.col("split_start") == 0, F.col("part_bytes"))).over(in_file).alias("file_bytes"),
-            F.max("part_modified_ms").over(in_file).alias("file_modified_ms"),
-        )
+        .withColumn("file_offset", F.min("split_offset").over(in_file))
     )
 
 

@@ -7,17 +7,18 @@ from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqgauge.schemas import ARCHIVE, LOGS, REJECTS, STORE_TABLES, primary_key
+from reqgauge.scratch import written
 from reqgauge.session import cached
 from reqgauge.sources.tableset import Change, Snapshot, Table, TableSet
 
 _PARTITIONED_BY = {LOGS: "request_time", ARCHIVE: "request_time", REJECTS: "created_at"}
 
-_ROWS_PER_LANE = 50_000
-_MAX_LANES = 4096
+# `monotonically_increasing_id` keeps the partition's number above this many bits.
+_PLACE_BITS = 33
 
 
 class Appended(NamedTuple):
@@ -65,16 +66,17 @@ def claim_ids(change: Change, table: str, count: int) -> int:
     return last + 1
 
 
-def with_ids(rows: DataFrame, name: str, first_id: int, unique_key: Sequence[str], lanes: int = 1) -> DataFrame:
-    """Number `rows` from `first_id` without gaps, the same way however often a task is retried.
+def with_ids(rows: DataFrame, name: str, first_id: int, unique_key: Sequence[str]) -> DataFrame:
+    """Number `rows` from `first_id` without gaps, in the order of `unique_key`.
 
-    Rows are hashed into `lanes`, each numbered by a task of its own in the order of `unique_key`.
+    Each task numbers one range of the key, and the sizes of the ranges before it are added. The ranges come from a
+    sample, so they are written down first, and a retried task cannot see other ones.
     """
-    lane = F.pmod(F.xxhash64(*unique_key), F.lit(lanes)).cast("int")
-    sizes = dict(rows.groupBy(lane).count().collect()) if lanes > 1 else {}
-    before = list(accumulate((sizes.get(number, 0) for number in range(lanes - 1)), initial=first_id - 1))
-    place = F.row_number().over(Window.partitionBy(lane).orderBy(*unique_key))
-    return rows.withColumn(name, F.lit(before).cast("array<bigint>")[lane] + place)
+    ordered = written(rows.orderBy(*unique_key).withColumn(name, F.monotonically_increasing_id()))
+    part = F.shiftright(name, _PLACE_BITS).cast("int")
+    sizes = dict(ordered.groupBy(part).count().collect())
+    firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=first_id)
+    return ordered.withColumn(name, F.lit(list(firsts)).cast("array<bigint>")[part] + F.col(name) % (1 << _PLACE_BITS))
 
 
 def append_with_ids(change: Change, table: str, rows: DataFrame, unique_key: Sequence[str]) -> Appended:
@@ -84,6 +86,5 @@ def append_with_ids(change: Change, table: str, rows: DataFrame, unique_key: Seq
         count = rows.count()
         if count:
             first_id = claim_ids(change, table, count)
-            lanes = min(1 + count // _ROWS_PER_LANE, _MAX_LANES)
-            folders = change.append(table, with_ids(rows, primary_key(table), first_id, unique_key, lanes))
+            folders = change.append(table, with_ids(rows, primary_key(table), first_id, unique_key))
     return Appended(change.read_folders(table, folders), count)

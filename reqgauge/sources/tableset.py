@@ -8,30 +8,34 @@ then names the folders that make up each table:
     <location>/_manifests/<version>.json
 
 Nothing is overwritten or deleted. A job that stops leaves no trace in any table, and a reader keeps the
-state that it started with.
+state that it started with. One job writes at a time; a job that another has overtaken fails.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqgauge.functions.clock import HOUR, period_number, period_of
 from reqgauge.schemas import ddl
+from reqgauge.session import concurrently
 from reqgauge.sources.filesystem import Folder, literal_path
 
 _MANIFESTS = "_manifests"
 _PERIOD = "period"
 # Spark pushes no `timestamp_ntz` filter into Parquet, so files also hold each row's hour as a number.
 _HOUR = "hour_number"
-_COMMIT_ATTEMPTS = 5
+
+FOLDERS_PER_PARTITION = 4
 
 
 def no_rows(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
@@ -40,27 +44,30 @@ def no_rows(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
 
 
 class ConcurrentChange(RuntimeError):
-    """Another job has changed what this one built on. Nothing was stored; run the job again."""
+    """Another job has written to the tables since this one began. Nothing was stored; run the job again."""
 
 
 @dataclass(frozen=True)
 class Table:
     """A table's columns, layout and content.
 
-    With a `time_column`, rows are partitioned by its day, or by its month if `monthly`. `folders` maps each
-    folder to the first day of its period, or to None if it may hold any time. `marks` are counters that
-    must change together with the rows, such as the last id given out. Of two overlapping jobs that both set
-    marks on a table, only the first to commit succeeds.
+    With a `time_column`, rows are partitioned by its day, or by its month if `monthly`; with a `bucket_column`,
+    by its hash. `folders` maps each folder to its partition, or to None if it may hold any row. `marks` are
+    counters that must change together with the rows, such as the last id given out.
     """
 
     columns: dict[str, str]
     time_column: str | None = None
     monthly: bool = False
+    bucket_column: str | None = None
+    buckets: int = 1
     folders: dict[str, str | None] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
 
     def period(self) -> Column:
         """The partition that a row belongs to. Its year never passes 9999, so partitions compare as text."""
+        if self.time_column is None:
+            return F.pmod(F.xxhash64(self.bucket_column or F.lit(0)), F.lit(self.buckets)).alias(_PERIOD)
         day = F.least(F.col(self.time_column).cast("date"), F.lit(date.max.isoformat()).cast("date"))
         return (F.trunc(day, "month") if self.monthly else day).alias(_PERIOD)
 
@@ -71,21 +78,17 @@ class Table:
         last = (until or datetime.max).date().isoformat()
         return [folder for folder, period in self.folders.items() if period is None or first <= period <= last]
 
-    def rebased(self, base: Table | None, latest: Table | None) -> Table | None:
-        """The step from `base` to this table, applied to `latest` instead; None if the two steps collide.
+    def folders_holding(self, rows: DataFrame) -> list[str]:
+        """The folders of the partitions that `rows` belong to."""
+        periods = {row[0] for row in rows.select(self.period().cast("string")).distinct().collect()}
+        return [folder for folder, period in self.folders.items() if period in periods or (periods and period is None)]
 
-        Adding and removing different folders is no collision, so a long archive run can overlap many loads.
-        """
-        if latest in (base, self):
-            return self
-        if base is None or not base.columns == self.columns == latest.columns:
-            return None
-        removed = base.folders.keys() - self.folders.keys()
-        if not removed <= latest.folders.keys() or base.marks not in (self.marks, latest.marks):
-            return None
-        kept = {folder: period for folder, period in latest.folders.items() if folder not in removed}
-        added = {folder: period for folder, period in self.folders.items() if folder not in base.folders}
-        return replace(self, folders=kept | added, marks=latest.marks if self.marks == base.marks else self.marks)
+    def partitions(self) -> dict[str | None, list[str]]:
+        """The folders of each partition."""
+        folders = defaultdict(list)
+        for folder, period in self.folders.items():
+            folders[period].append(folder)
+        return folders
 
 
 class Snapshot:
@@ -97,12 +100,13 @@ class Snapshot:
         self.version = version
         self.tables = tables
 
-    def read(self, name: str, since: datetime | None = None) -> DataFrame:
-        """A table. With `since`, partitions and row groups that end before that hour are skipped."""
+    def read(self, name: str, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+        """A table, without the partitions that lie outside these times and the row groups that end before `since`."""
         table = self.tables[name]
+        folders = table.folders_between(since, until) if table.time_column else table.folders
         if since is None:
-            return self.read_folders(name, table.folders)
-        recent = self._scan({**table.columns, _HOUR: "bigint"}, table.folders_between(since=since))
+            return self.read_folders(name, folders)
+        recent = self._scan({**table.columns, _HOUR: "bigint"}, folders)
         return recent.where(F.col(_HOUR).isNull() | (F.col(_HOUR) >= period_number(since, HOUR))).drop(_HOUR)
 
     def read_folders(self, name: str, folders: Iterable[str]) -> DataFrame:
@@ -129,21 +133,25 @@ class Change(Snapshot):
         """Add a table unless it exists."""
         self.tables.setdefault(name, table)
 
-    def append(self, name: str, rows: DataFrame) -> list[str]:
-        """Add rows to a table, and return the folders that hold them."""
+    def append(self, name: str, rows: DataFrame, rebalance: bool = True) -> list[str]:
+        """Add rows to a table, and return the folders that hold them.
+
+        Rebalancing gives the quiet partitions of a table one task between them and a busy one as many as it needs.
+        """
         table = self.tables[name]
         target = f"{name}/{uuid.uuid4().hex}"
         rows = rows.selectExpr(*[f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in table.columns.items()])
-        if table.time_column is None:
+        if table.time_column or table.bucket_column:
+            rows = rows.select("*", table.period())
+            if rebalance:
+                rows = rows.hint("rebalance", _PERIOD)
+            if table.time_column:
+                rows = rows.withColumn(_HOUR, period_of(table.time_column, HOUR)).sortWithinPartitions(_PERIOD, _HOUR)
+            rows.write.partitionBy(_PERIOD).parquet(self.root / target)
+            written = {f"{target}/{entry}": entry.partition("=")[2] for entry in self.root.names(target)}
+        else:
             rows.write.parquet(self.root / target)
             written = {target: None}
-        else:
-            # Rebalancing gives quiet days one task between them and a busy day as many as it needs.
-            balanced = rows.select("*", table.period()).hint("rebalance", _PERIOD)
-            stamped = balanced.withColumn(_HOUR, period_of(table.time_column, HOUR))
-            ordered = stamped.sortWithinPartitions(_PERIOD, _HOUR)
-            ordered.write.partitionBy(_PERIOD).parquet(self.root / target)
-            written = {f"{target}/{entry.name}": entry.name.partition("=")[2] for entry in self.root.entries(target)}
         self.tables[name] = replace(table, folders={**table.folders, **written})
         return list(written)
 
@@ -172,6 +180,30 @@ class Change(Snapshot):
         table = self.tables[name]
         self.tables[name] = replace(table, marks={**table.marks, **marks})
 
+    def merge_crowded(self, name: str) -> None:
+        """Rewrite the smallest folders of each partition that has over `FOLDERS_PER_PARTITION` as one.
+
+        So the manifest, and the work of opening a table, follow the number of days and not that of loads.
+        """
+        table = self.tables[name]
+        crowded = [folders for folders in table.partitions().values() if len(folders) > FOLDERS_PER_PARTITION]
+        sizes = ({folder: Folder(self.spark, self.path_of(folder)).size() for folder in each} for each in crowded)
+        merged = [folder for each in sizes for folder in _smallest(each)]
+        if merged:
+            rows = self.read_folders(name, merged)
+            self.detach(name, merged)
+            self.append(name, rows if table.time_column else rows.hint("rebalance"))
+
+
+def _smallest(sizes: dict[str, int]) -> list[str]:
+    """The folders to merge so that those left rise in size by even factors, and large ones are seldom rewritten."""
+    rest = sorted(sizes, key=sizes.get, reverse=True)
+    factor = (sum(sizes.values()) / max(sizes[rest[-1]], 1)) ** (1 / FOLDERS_PER_PARTITION)
+    merged = []
+    while len(rest) >= FOLDERS_PER_PARTITION or (rest and sizes[rest[-1]] <= factor * sum(map(sizes.get, merged))):
+        merged.append(rest.pop())
+    return merged
+
 
 class TableSet:
     """The tables at one location."""
@@ -193,23 +225,22 @@ class TableSet:
         return self.snapshot().read(name)
 
     @contextmanager
-    def change(self) -> Iterator[Change]:
-        """Collect writes that become visible together when the block ends, or never if it raises."""
-        change = Change(self.snapshot())
+    def change(self, base: Snapshot | None = None) -> Iterator[Change]:
+        """Collect writes that become visible together when the block ends, or never if it raises.
+
+        They build on `base`, which has to be the latest version still when they are committed.
+        """
+        base = base or self.snapshot()
+        change = Change(Snapshot(self.spark, self.root, base.version, base.tables))
         yield change
-        changed = {name: table for name, table in change.tables.items() if table != change.base.tables.get(name)}
+        changed = [name for name, table in change.tables.items() if table != change.base.tables.get(name)]
         if changed:
-            self._commit(change.base, changed)
-
-    def _commit(self, base: Snapshot, changed: dict[str, Table]) -> None:
-        for _ in range(_COMMIT_ATTEMPTS):
-            latest = self.snapshot()
-            new = {name: each.rebased(base.tables.get(name), latest.tables.get(name)) for name, each in changed.items()}
-            if None in new.values():
-                break
-            manifest = {name: asdict(table) for name, table in (latest.tables | new).items()}
-            draft = f"{_MANIFESTS}/.draft-{uuid.uuid4().hex}"
-            self.root.write_text(draft, json.dumps(manifest))
-            if self.root.rename(draft, f"{_MANIFESTS}/{latest.version + 1:012d}.json"):
-                return
-        raise ConcurrentChange(f"Another job changed {', '.join(changed)} at {self.root.location}")
+            concurrently(self.spark, [partial(change.merge_crowded, name) for name in changed])
+            self._commit(change)
+
+    def _commit(self, change: Change) -> None:
+        draft = f"{_MANIFESTS}/.draft-{uuid.uuid4().hex}"
+        self.root.write_text(draft, json.dumps({name: asdict(table) for name, table in change.tables.items()}))
+        overtaken = self.snapshot().version >= change.version
+        if overtaken or not self.root.rename(draft, f"{_MANIFESTS}/{change.version:012d}.json"):
+            raise ConcurrentChange(f"Another job has written to {self.root.location}")

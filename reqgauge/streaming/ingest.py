@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reqgauge.functions.clock import wall_clock
-from reqgauge.plans.ingest import load_lines
-from reqgauge.sources.filesystem import Folder, literal_path
-from reqgauge.sources.log_files import with_positions, with_splits
+from reqgauge.plans.ingest import load_files
+from reqgauge.plans.lineage import default_run_id
+from reqgauge.sources.filesystem import literal_path
+from reqgauge.sources.log_files import file_name, find_log_files
 from reqgauge.sources.store import create_tables
 from reqgauge.sources.tableset import TableSet
-from reqgauge.streaming.runner import start_batches
+from reqgauge.streaming.runner import BYTES_PER_BATCH, arriving_files, start_batches
+
+_FILES_PER_LISTING = 10_000
+# The stream only announces files. Their content is never selected, and so never read whole.
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def start_ingest(
@@ -22,17 +28,24 @@ def start_ingest(
     store_path: str,
     load_time: datetime | None = None,
     every: timedelta | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> StreamingQuery:
     """Store or quarantine each record of the files that arrive in `input_path`, and record a run per file.
 
-    A file, or the folder of a file in parts, has to appear whole, for instance by being moved in. Runs get
-    the same ids as in `run_etl`, so neither a repeated micro-batch nor a file that the batch job has already
-    taken is stored again. Without `load_time`, each micro-batch is stamped with the time at which it starts.
+    A file, or the folder of a file in parts, has to appear whole, for instance by being moved in. It is loaded
+    whole by the micro-batch that brings its first part. Runs get the same ids as in `run_etl`, so nothing is stored
+    again by a repeated micro-batch, by one with further parts, or after the batch job has taken a file. Without
+    `load_time`, each micro-batch is stamped with the time at which it starts.
     """
-    inbox = Folder(spark, input_path).location
-    lines = with_splits(spark.readStream.text(literal_path(inbox), recursiveFileLookup=True))
+    inbox = find_log_files(spark, input_path)
+    reader = arriving_files(spark, None, bytes_per_batch).format("binaryFile").schema(_BINARY_FILE)
+    arrivals = reader.load(literal_path(inbox.location)).select(file_name("_metadata.file_path", inbox.root))
 
     def load(batch: DataFrame, _number: int) -> None:
-        load_lines(TableSet(batch.sparkSession, store_path), with_positions(batch), inbox, wall_clock(load_time))
+        store, found = TableSet(batch.sparkSession, store_path), inbox._replace(spark=batch.sparkSession)
+        started = wall_clock(load_time)
+        for rows in batched(batch.distinct().toLocalIterator(), _FILES_PER_LISTING):
+            files = found.listing(row.file_name for row in rows).select("*", default_run_id(found.root))
+            load_files(store, found, files, started)
 
-    return start_batches(lines, create_tables(spark, store_path), "ingest", load, every)
+    return start_batches(arrivals, create_tables(spark, store_path), "ingest", load, every)

@@ -12,13 +12,14 @@ from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from reqgauge.functions.clock import MILLISECOND
 from reqgauge.schemas import LOGS, STORE_TABLES, ddl
 from reqgauge.sources.filesystem import literal_path
 from reqgauge.sources.tableset import Change, Table, TableSet
 
+BYTES_PER_BATCH = 16 << 30
 # Each state partition costs a commit per batch, and one row per minute or hour does not need thousands of them.
 CALENDAR_PARTITIONS = 4
 
@@ -34,11 +35,20 @@ _STATE_ON_DISK = {
 _ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
 
 
-def read_request_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Requests from Parquet files that arrive anywhere below `folder`, oldest file first."""
-    reader = spark.readStream.schema(ddl(STORE_TABLES[LOGS])).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def arriving_files(spark: SparkSession, files_per_batch: int | None, bytes_per_batch: int) -> DataStreamReader:
+    """A reader of files at any depth, oldest first, that takes a backlog in batches of bounded size.
+
+    By default Spark passes over a file that is dated a week before the newest, as a backfilled one would be.
+    """
+    pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": bytes_per_batch}
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", **pace)
+
+
+def read_request_stream(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """Requests from Parquet files that arrive anywhere below `folder`. A limit on files replaces that on bytes."""
+    reader = arriving_files(spark, files_per_batch, bytes_per_batch).schema(ddl(STORE_TABLES[LOGS]))
     return reader.parquet(literal_path(str(folder)))
 
 

@@ -129,8 +129,8 @@ def fail_on_write(patch, table):
     """Make every write to `table` fail after its files are on disk."""
     append = Change.append
 
-    def failing(change, name, rows):
-        written = append(change, name, rows)
+    def failing(change, name, rows, **options):
+        written = append(change, name, rows, **options)
         if name == table:
             raise Outage(table)
         return written

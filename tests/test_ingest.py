@@ -1,4 +1,5 @@
 import json
+import os
 
 import pytest
 
@@ -104,19 +105,72 @@ def test_a_rerun_loads_only_what_is_new(spark, inbox, store_path):
     ingest.run_etl(spark, inbox, store_path, NOW)
     assert open_store(spark, store_path).snapshot().version == version > 2
 
-    write_log(inbox / "a.csv", line())
+    write_log(inbox / "b.csv", line())
+    (inbox / "a.csv").touch()
     status = sorted(tuples(lineage.file_status(spark, inbox, store_path)))
-    assert status[:2] == [("a-again.csv", 1, 3, 2, 12, 3), ("a.csv", 0, 0, 0, 0, None)]
+    assert status[1:3] == [("a.csv", 1, 3, 2, 12, 3), ("b.csv", 0, 0, 0, 0, None)]
     ingest.run_etl(spark, inbox, store_path, NOW)
 
     assert sizes(spark, store_path) == {LOGS: 7, REJECTS: 4, RUNS: 5}
     assert_consistent(spark, store_path)
 
 
-def test_new_content_of_the_same_name_and_size_is_a_new_run(spark, tmp_path, store_path):
-    for ms in (11, 22):
-        ingest.run_etl(spark, write_log(tmp_path / "today.csv", line(execution_time=ms)), store_path, NOW)
-    assert sorted(values(open_store(spark, store_path).read(LOGS), "execution_time")) == [11, 22]
+def latencies(spark, store_path):
+    return sorted(values(open_store(spark, store_path).read(LOGS), "execution_time"))
+
+
+def test_a_file_is_known_by_its_full_path(spark, tmp_path, store_path):
+    for host, ms in (("h1", 11), ("h2", 22)):
+        os.utime(write_log(tmp_path / f"hosts/{host}/access.csv", line(execution_time=ms)), (1e9, 1e9))
+    write_log(tmp_path / "hosts/parts.csv/0", line(execution_time=33))
+
+    for path in ("hosts/h1", "hosts/h2/access.csv", "hosts/parts.csv", "hosts/h1/.."):
+        ingest.run_etl(spark, tmp_path / path, store_path, NOW)
+
+    assert latencies(spark, store_path) == [11, 22, 33]
+
+
+def test_new_content_under_a_loaded_name_is_reported_and_loads_under_a_new_id(spark, tmp_path, store_path):
+    inbox = tmp_path / "inbox"
+    ingest.run_etl(spark, write_log(inbox / "today.csv", line(execution_time=1)), store_path, NOW)
+    write_log(inbox / "today.csv", line(execution_time=22))
+    write_log(inbox / "other.csv", line(execution_time=3))
+    with pytest.raises(ingest.ChangedFile, match="today.csv"):
+        ingest.run_etl(spark, inbox, store_path, NOW)
+    assert latencies(spark, store_path) == [1, 3]
+
+    ingest.run_etl(spark, inbox, store_path, NOW, run_ids={"today.csv": "second"})
+    uploaded_again = write_log(tmp_path / "elsewhere/copy.csv", line(execution_time=22))
+    runs = ingest.run_etl(spark, uploaded_again, store_path, NOW, run_ids={"copy.csv": "second"})
+
+    assert tuples(runs, "file_name", "run_id", "total_rows") == [("copy.csv", "second", 1)]
+    assert latencies(spark, store_path) == [1, 3, 22]
+
+
+@pytest.mark.parametrize(
+    ("run_ids", "error"),
+    [
+        ({"a.csv": "x" * 37}, ValueError),
+        ({"a.csv": "x", "empty.csv": "x"}, ValueError),
+        ({"typo.csv": "x"}, FileNotFoundError),
+    ],
+)
+def test_unusable_run_ids_are_refused_before_anything_is_written(spark, inbox, store_path, run_ids, error):
+    with pytest.raises(error):
+        ingest.run_etl(spark, inbox, store_path, NOW, run_ids=run_ids)
+    assert not os.path.exists(store_path)
+
+
+def test_a_bulk_load_goes_in_steps_and_caches_no_lines(spark, inbox, store_path, monkeypatch):
+    kind, cached_columns = type(spark.range(0)), []
+    persist = kind.persist
+    monkeypatch.setattr(kind, "persist", lambda rows: cached_columns.extend(rows.columns) or persist(rows))
+    monkeypatch.setattr(ingest, "BYTES_PER_STEP", 1)
+
+    assert ingest.bulk_load_logs(spark, inbox, store_path, NOW) == (6, 4)
+
+    assert not {"line_text", *REQUEST} & set(cached_columns)
+    assert len(set(values(open_store(spark, store_path).read(LOGS), "id"))) == 6
 
 
 def test_numbers_and_ids_hold_when_the_cache_is_lost_before_the_writes(spark, tmp_path, configure, monkeypatch):

@@ -1,6 +1,7 @@
 import gzip
 
 import pytest
+from py4j.protocol import CALL_COMMAND_NAME
 
 from reqgauge.sources.log_files import find_log_files, read_raw_logs
 from tests.support import HEADER, line, tuples, write_log
@@ -63,10 +64,21 @@ def test_line_endings_compression_and_unusual_names(spark, tmp_path):
 def test_listing_includes_empty_files_and_skips_hidden_ones(spark, tmp_path):
     for name in ("empty.csv", ".uploading.csv", "_notes"):
         (tmp_path / name).touch()
-    assert [(file.name, file.size) for file in find_log_files(spark, tmp_path).files] == [("empty.csv", 0)]
+    assert tuples(find_log_files(spark, tmp_path).listing()) == [("empty.csv", 0)]
     assert read_raw_logs(spark, tmp_path).isEmpty()
 
 
+def test_listing_makes_no_call_into_the_jvm_per_file(spark, tmp_path, monkeypatch):
+    for number in range(3000):
+        (tmp_path / f"{number}.csv").write_text("x" * (number % 2))
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda text, **options: calls.append(text) or send(text, **options))
+
+    assert find_log_files(spark, tmp_path).listing().count() == 3000
+    assert 0 < sum(text.startswith(CALL_COMMAND_NAME) for text in calls) < 1000
+
+
 def test_a_missing_input_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         find_log_files(spark, tmp_path / "nowhere")

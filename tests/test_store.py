@@ -12,7 +12,7 @@ from reqgauge.schemas import ALERTS, LOGS, RUNS, STORE_TABLES
 from reqgauge.scratch import new_folder, shared_folder
 from reqgauge.sources.store import claim_ids, create_tables, open_store, with_ids
 from reqgauge.sources.tables import read_logs
-from reqgauge.sources.tableset import ConcurrentChange
+from reqgauge.sources.tableset import FOLDERS_PER_PARTITION, ConcurrentChange, TableSet
 from tests.support import NOW, Outage, ago, bag, export, filled_store, frame, logs_of, request, run, tuples, values
 
 
@@ -79,29 +79,37 @@ def load_one(change):
     change.append(LOGS, logs_of(change.spark, [request(id=claim_ids(change, LOGS, 1))]))
 
 
-@pytest.mark.parametrize(("slow_job", "quick_job"), [(delete_all, load_one), (load_one, delete_all)])
-def test_deleting_and_loading_may_overlap(spark, store_path, slow_job, quick_job):
-    store = filled_store(spark, store_path, system_logs=[request()])
-    with store.change() as slow:
-        slow_job(slow)
-        with store.change() as quick:
-            quick_job(quick)
-    with store.change() as later:
-        load_one(later)
-    assert sorted(values(store.read(LOGS), "id")) == [2, 3]
+def rewrite_all(change):
+    change.replace_rows(LOGS, change.read(LOGS))
 
 
-@pytest.mark.parametrize("job", [load_one, lambda change: change.replace_rows(LOGS, change.read(LOGS))])
-def test_of_two_jobs_that_take_the_same_ids_or_rows_only_the_first_commits(spark, store_path, job):
+@pytest.mark.parametrize(
+    ("slow_job", "quick_job"), [(load_one, load_one), (rewrite_all, rewrite_all), (delete_all, load_one)]
+)
+def test_a_job_that_another_has_overtaken_stores_nothing(spark, store_path, slow_job, quick_job):
     store = filled_store(spark, store_path, system_logs=[request()])
     with pytest.raises(ConcurrentChange), store.change() as slow:
-        job(slow)
+        slow_job(slow)
         slow.append(RUNS, frame(spark, RUNS, [run()]))
         with store.change() as quick:
-            job(quick)
+            quick_job(quick)
     assert store.snapshot().tables == quick.tables
 
 
+def test_folders_follow_the_days_and_not_the_loads(spark, store_path):
+    large = [request(ms=number, ip=str(number**5)) for number in range(20_000)]
+    store = filled_store(spark, store_path, system_logs=large)
+    [large_folder] = store.snapshot().tables[LOGS].folders
+    loads = [[request(ago(days=days), load, id=-30 * load - days) for days in range(30)] for load in range(10)]
+
+    for rows in loads:
+        add_requests(store, *rows)
+        assert len(store.snapshot().tables[LOGS].folders) <= 30 * FOLDERS_PER_PARTITION
+
+    assert large_folder in store.snapshot().tables[LOGS].folders
+    assert bag(store.read(LOGS)) == bag(logs_of(spark, sum(loads, large)))
+
+
 def test_a_recent_read_opens_only_recent_days(spark, store_path):
     store = filled_store(spark, store_path, system_logs=[request(ago(hours=hours)) for hours in (1, 5, 30, 60)])
     recent = store.snapshot().read(LOGS, since=ago(hours=1))
@@ -131,11 +139,43 @@ def test_ids_continue_above_live_and_archived_ones(spark, store_path):
     assert claims == [(71, 1), (81, 2)]
 
 
-def test_numbering_in_lanes_is_dense_and_repeatable(spark):
-    rows = spark.range(500).toDF("key")
-    numbered = [dict(tuples(with_ids(rows.repartition(parts), "id", 100, ["key"], lanes=7))) for parts in (1, 5)]
-    assert sorted(numbered[0].values()) == list(range(100, 600))
-    assert numbered[0] == numbered[1]
+@pytest.mark.parametrize(("size", "partitions"), [(3, 1), (120_000, 5)])
+def test_ids_are_dense_and_rise_with_the_key_at_any_size(spark, configure, size, partitions):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    numbered = with_ids(spark.range(size).toDF("key").repartition(partitions), "id", 2**40, ["key"])
+    assert bag(numbered.selectExpr("id - key")) == {(2**40,): size}
+
+
+def test_compaction_reaches_the_target_size_and_keeps_a_load_that_overtakes_it(spark, store_path, monkeypatch):
+    store = create_tables(spark, store_path)
+    rows = [request(ms=number, ip=str(number**7), id=number) for number in range(8000)]
+    with store.change() as change:
+        change.append(LOGS, logs_of(spark, rows[1:]).repartition(16), rebalance=False)
+    commit, waiting = TableSet._commit, [rows[0]]
+
+    def commit_after_a_load(tables, change):
+        while waiting:
+            add_requests(store, waiting.pop())
+        commit(tables, change)
+
+    monkeypatch.setattr(TableSet, "_commit", commit_after_a_load)
+    compact(spark, store_path, target_bytes=80_000)
+
+    sizes = [Path(path.removeprefix("file://")).stat().st_size for path in store.read(LOGS).inputFiles()]
+    assert len(sizes) > 1 and all(40_000 <= size <= 160_000 for size in sizes)
+    assert bag(store.read(LOGS)) == bag(logs_of(spark, rows))
+
+
+def test_compaction_sorts_an_attached_export_into_days(spark, tmp_path):
+    store_path = str(tmp_path / "odd [name] %20+")
+    rows = [request(), request(ago(days=1))]
+    attach_tables(spark, export(tmp_path / "export", system_logs=rows, etl_metrics=[run()]), store_path, [LOGS, RUNS])
+    with open_store(spark, store_path).change() as change:
+        change.append(RUNS, frame(spark, RUNS, [run("other")]))
+
+    assert compact(spark, store_path) == {LOGS: 1, RUNS: 2}
+
+    assert [len(open_store(spark, store_path).read(name).inputFiles()) for name in (LOGS, RUNS)] == [2, 1]
 
 
 def test_compaction_rewrites_only_scattered_days(spark, store_path):
@@ -144,8 +184,8 @@ def test_compaction_rewrites_only_scattered_days(spark, store_path):
         add_requests(store, request(ms=ms))
     before = bag(store.read(LOGS))
 
-    assert compact(spark, store_path, max_folders=2) == {LOGS: 3}
-    assert compact(spark, store_path, max_folders=2) == {}
+    assert compact(spark, store_path) == {LOGS: 3}
+    assert compact(spark, store_path) == {}
 
     unused = {Path(folder.removeprefix("file:")) for folder in unused_folders(spark, store_path)}
     in_use = {Path(path.removeprefix("file://")).parent for path in store.read(LOGS).inputFiles()}
