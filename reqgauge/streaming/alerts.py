@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reqgauge.functions.clock import MINUTE, cut_to, elapsed, period_start
+from reqgauge.functions.clock import MICROSECOND, MINUTE, cut_to, elapsed, period_of, period_start
 from reqgauge.functions.rules import VERY_SLOW_MS
 from reqgauge.operators.alerts import CHECK_INTERVAL, WINDOW, check_totals, scheduled_alerts
 from reqgauge.operators.cooldown import COOLDOWN, apply_cooldown
-from reqgauge.operators.totals import totals
+from reqgauge.operators.totals import HEALTH_SUMS, totals
 from reqgauge.schemas import ALERTS, STORE_TABLES
 from reqgauge.session import cached, concurrently
 from reqgauge.sources.store import append_with_ids
@@ -21,6 +21,8 @@ from reqgauge.streaming.runner import CALENDAR_PARTITIONS, keep_current
 
 SLOW_ALERTS = "slow_alerts"
 SILENCES = "silences"
+LATE_SLOW_REQUESTS = "late_slow_requests"
+MISSED_TRAFFIC = "missed_traffic"
 
 _COOLDOWNS = "slow_alert_cooldowns"
 _UNCHECKED = "unchecked_traffic"
@@ -31,11 +33,20 @@ def start_slow_alerts(
 ) -> StreamingQuery:
     """Append to `slow_alerts` every request above `over_ms` whose endpoint is out of its cooldown.
 
-    Micro-batches have to follow each other in request-time order. The only state is the list of endpoints
-    that alerted within the last cooldown.
+    Micro-batches should follow each other in request-time order. A slow request that is older than one of an
+    earlier batch cannot be judged in its turn, and is listed in `late_slow_requests`. The only state is the list of
+    endpoints that alerted within the last cooldown.
     """
 
     def raise_alerts(change: Change, batch: DataFrame) -> None:
+        tick = period_of("request_time", MICROSECOND)
+        oldest, newest = batch.agg(F.min(tick), F.max(tick)).first()
+        if newest is None:
+            return
+        reached = change.tables[SLOW_ALERTS].marks.get("newest", oldest)
+        if oldest < reached:
+            change.append(LATE_SLOW_REQUESTS, batch.where(tick < reached))
+        change.mark(SLOW_ALERTS, newest=max(newest, reached))
         cooling = change.read(_COOLDOWNS)
         written = change.append(SLOW_ALERTS, apply_cooldown(_slow_events(batch), "endpoint", cooling))
         known = cooling.union(change.read_folders(SLOW_ALERTS, written).select(*cooling.columns))
@@ -46,6 +57,7 @@ def start_slow_alerts(
     tables = {
         SLOW_ALERTS: Table(dict(_slow_events(slow).dtypes), time_column="alert_time", monthly=True),
         _COOLDOWNS: Table({"endpoint": "string", "alert_time": "timestamp_ntz"}),
+        LATE_SLOW_REQUESTS: Table(dict(slow.dtypes), time_column="request_time", monthly=True),
     }
     return keep_current(slow, location, tables, raise_alerts, every)
 
@@ -62,17 +74,29 @@ def _slow_events(slow: DataFrame) -> DataFrame:
 def start_health_alerts(requests: DataFrame, location: str, every: timedelta | None = None) -> StreamingQuery:
     """Run the health check at every five-minute mark of request time, and append its alerts to `alerts`.
 
-    Micro-batches have to follow each other in request-time order. A check runs once a later request has
+    Micro-batches should follow each other in request-time order. A check runs once a later request has
     arrived, since only then is its hour complete; `finish_health_alerts` runs the last one of a feed that
-    has ended. The state is the last hour's totals per five minutes. `location` may be a log store.
+    has ended. Requests that come after their first check has run are counted under its time in `missed_traffic`.
+    The state is the last hour's totals per five minutes. `location` may be a log store that no other job writes.
     """
 
     def check(change: Change, batch: DataFrame) -> None:
-        with cached(totals(change.read(_UNCHECKED).union(check_totals(batch)), "first_check", "last_check")) as seen:
+        with (
+            cached(check_totals(batch)) as new,
+            cached(totals(change.read(_UNCHECKED).union(new), "first_check", "last_check")) as seen,
+        ):
+            missed = new.where(F.col("first_check") < change.tables[_UNCHECKED].marks.get("next_check", 0))
+            if not missed.isEmpty():
+                check_time = period_start(F.col("first_check"), CHECK_INTERVAL)
+                change.append(MISSED_TRAFFIC, missed.withColumn("check_time", check_time))
             _run_checks(change, seen, has_ended=False)
 
     measured = requests.select("request_time", "status", "execution_time")
-    tables = {_UNCHECKED: Table(dict(check_totals(measured).dtypes)), ALERTS: Table(STORE_TABLES[ALERTS])}
+    tables = {
+        _UNCHECKED: Table(dict(check_totals(measured).dtypes)),
+        ALERTS: Table(STORE_TABLES[ALERTS]),
+        MISSED_TRAFFIC: Table({"check_time": "timestamp_ntz", **dict.fromkeys(HEALTH_SUMS, "bigint")}),
+    }
     return keep_current(measured, location, tables, check, every)
 
 

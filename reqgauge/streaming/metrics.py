@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from reqgauge.functions.measures import AVG_SECONDS, BREACH_RATE, ERROR_RATE, RI
 from reqgauge.operators.alerts import CHECK_INTERVAL, LIMITS, WINDOW, health_figures
 from reqgauge.operators.totals import HEALTH_SUMS, request_sums, totals
 from reqgauge.plans.rollups import merge_into
-from reqgauge.sources.tableset import Change, Snapshot, Table, TableSet
+from reqgauge.sources.tableset import Change, Table, TableSet
 from reqgauge.streaming.runner import CALENDAR_PARTITIONS, keep_current
 
 MINUTE_METRICS = "minute_metrics"
@@ -27,12 +28,7 @@ def start_minute_metrics(requests: DataFrame, location: str, every: timedelta |
         F.col("window.start").alias("minute_start"), "total_requests", *rounded(AVG_SECONDS, ERROR_RATE, BREACH_RATE)
     )
 
-    def newest(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return stored.join(changed, "minute_start", "left_anti").unionByName(changed)
-
-    def upsert(change: Change, changed: DataFrame) -> None:
-        merge_into(change, MINUTE_METRICS, changed, newest)
-
+    upsert = _upsert(MINUTE_METRICS, "minute_start")
     table = Table(dict(minutes.dtypes), time_column="minute_start", monthly=True)
     return keep_current(minutes, location, {MINUTE_METRICS: table}, upsert, every, "update", CALENDAR_PARTITIONS)
 
@@ -72,13 +68,11 @@ def read_trailing_health(spark: SparkSession, location: str) -> DataFrame:
 
 
 def start_endpoint_risk(
-    requests: DataFrame, location: str, every: timedelta | None = None, batches_per_merge: int = 16
+    requests: DataFrame, location: str, every: timedelta | None = None, buckets: int = 16
 ) -> StreamingQuery:
-    """Keep every endpoint's risk score over all its requests; see `read_endpoint_risk`.
+    """Keep one row per endpoint, with its risk score over all its requests, in the table `endpoint_risk`.
 
-    Paths with ids make the table large while each batch changes little of it. An upsert therefore writes
-    just the changed endpoints, whose new rows supersede their old ones, and every `batches_per_merge`
-    batches the superseded rows are dropped.
+    The table is hashed into `buckets`, fixed at the first start, and a batch replaces those that it touches.
     """
     figures = rounded(AVG_SECONDS, ERROR_RATE, BREACH_RATE, RISK_SCORE)
     risks = (
@@ -87,20 +81,12 @@ def start_endpoint_risk(
         .select("endpoint", "total_requests", "last_request_at", *figures)
     )
 
-    def upsert(change: Change, changed: DataFrame) -> None:
-        change.append(ENDPOINT_RISK, changed)
-        if len(change.tables[ENDPOINT_RISK].folders) > batches_per_merge:
-            change.replace_rows(ENDPOINT_RISK, _current_risks(change))
+    table = Table(dict(risks.dtypes), bucket_column="endpoint", buckets=buckets)
+    return keep_current(risks, location, {ENDPOINT_RISK: table}, _upsert(ENDPOINT_RISK, "endpoint"), every, "update")
 
-    return keep_current(risks, location, {ENDPOINT_RISK: Table(dict(risks.dtypes))}, upsert, every, mode="update")
-
-
-def _current_risks(snapshot: Snapshot) -> DataFrame:
-    """An endpoint's request count only grows, so its newest row is the one with the highest."""
-    rows = snapshot.read(ENDPOINT_RISK)
-    return rows.groupBy("endpoint").agg(*[F.max_by(name, "total_requests").alias(name) for name in rows.columns[1:]])
 
+def _upsert(name: str, key: str) -> Callable[[Change, DataFrame], None]:
+    def newest(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        return stored.join(changed, key, "left_anti").unionByName(changed)
 
-def read_endpoint_risk(spark: SparkSession, location: str) -> DataFrame:
-    """One row per endpoint with its latest request, its figures and its risk score."""
-    return _current_risks(TableSet(spark, location).snapshot())
+    return lambda change, changed: merge_into(change, name, changed, newest)

@@ -1,5 +1,6 @@
 """Each stream against the same question put to all rows at once, with a crash on either side of a commit."""
 
+import os
 from collections import Counter
 from contextlib import contextmanager
 from datetime import timedelta
@@ -17,6 +18,7 @@ from reqgauge.operators.endpoints import endpoint_risk
 from reqgauge.operators.totals import totals
 from reqgauge.plans.ingest import run_etl
 from reqgauge.plans.lineage import rejects_by_line, requests_by_line
+from reqgauge.plans.reports import read_report
 from reqgauge.schemas import ALERTS, LOGS, REQUEST, RUNS
 from reqgauge.sources.tableset import TableSet
 from reqgauge.streaming import alerts, arrivals, metrics
@@ -46,9 +48,9 @@ def crash(after_commit):
     """Fail the stream just before or just after its next micro-batch reaches the tables."""
     commit = TableSet._commit
 
-    def failing(tables, base, changed):
+    def failing(tables, change):
         if after_commit:
-            commit(tables, base, changed)
+            commit(tables, change)
         raise Outage
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="Outage"):
@@ -56,13 +58,23 @@ def crash(after_commit):
         yield
 
 
+def backdate(path):
+    """Give a file the date that it would keep if it were moved in from a month-old backup."""
+    then = os.path.getmtime(path) - timedelta(days=30).total_seconds()
+    os.utime(path, (then, then))
+
+
 class Feed:
     def __init__(self, spark, folder):
         self.spark, self.inbox, self.location = spark, folder / "inbox", str(folder / "live")
         self.inbox.mkdir()
 
     def deliver(self, rows):
-        pq.write_table(arrow_table(LOGS, rows), self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet")
+        """Add a file. All but the first are dated long before it."""
+        number = len(list(self.inbox.iterdir()))
+        pq.write_table(arrow_table(LOGS, rows), self.inbox / f"{number}.parquet")
+        if number:
+            backdate(self.inbox / f"{number}.parquet")
 
     def catch_up(self, start):
         start(read_request_stream(self.spark, self.inbox), self.location).awaitTermination()
@@ -109,12 +121,14 @@ def test_trailing_health_equals_a_sliding_window(spark, feed):
 
 
 def test_endpoint_risk(spark, feed):
-    feed.play(partial(metrics.start_endpoint_risk, batches_per_merge=2), ROWS[50:])
-    feed.deliver(ROWS[:50])
+    feed.play(partial(metrics.start_endpoint_risk, buckets=4), ROWS[1:])
+    files = set(feed.read(metrics.ENDPOINT_RISK).inputFiles())
+    feed.deliver(ROWS[:1])
     feed.catch_up(metrics.start_endpoint_risk)
 
-    found = metrics.read_endpoint_risk(spark, feed.location)
+    found = read_report(spark, feed.location, metrics.ENDPOINT_RISK)
 
+    assert len(files - set(found.inputFiles())) == 1 < len(files)
     logs = logs_of(spark, ROWS)
     assert bag(found.drop("last_request_at")) == bag(endpoint_risk(logs))
     assert bag(found, "endpoint", "last_request_at") == bag(logs.groupBy("endpoint").agg(F.max("request_time")))
@@ -137,6 +151,17 @@ def test_slow_alerts(feed):
     assert bag(feed.read(alerts.SLOW_ALERTS)) == Counter(expected)
 
 
+def test_a_backlog_is_taken_in_several_batches_and_requests_out_of_turn_leave_a_trace(spark, feed):
+    feed.deliver([request(ago(hours=5), 6000, id=1)])
+    feed.deliver([request(ago(hours=6), id=2), request(NOW, 6000, id=3)])
+    for start in (alerts.start_slow_alerts, alerts.start_health_alerts):
+        start(read_request_stream(spark, feed.inbox, bytes_per_batch=1), feed.location).awaitTermination()
+
+    assert values(feed.read(alerts.SLOW_ALERTS), "request_id") == [3]
+    assert values(feed.read(alerts.LATE_SLOW_REQUESTS), "id") == [1]
+    assert tuples(feed.read(alerts.MISSED_TRAFFIC), "check_time", "total_requests") == [(ago(hours=5), 1)]
+
+
 def test_a_cooldown_outlasts_batches_and_restarts(feed):
     batches = [[(0, "/a")], [(5, "/a"), (10, "/b")], [], [(10, "/a"), (11, "/a"), (11, "/b")]]
     for batch in batches:
@@ -216,7 +241,7 @@ def test_arriving_files_are_loaded_exactly_once(spark, tmp_path, store_path):
     for after_commit in (False, True):
         with crash(after_commit):
             start_ingest(spark, inbox, store_path).awaitTermination()
-    write_log(inbox / "c.csv", "", line())
+    backdate(write_log(inbox / "c.csv", "", line()))
 
     stream = start_ingest(spark, inbox, store_path, every=timedelta(milliseconds=100))
     stream.processAllAvailable()
@@ -228,3 +253,17 @@ def test_arriving_files_are_loaded_exactly_once(spark, tmp_path, store_path):
     refused = tuples(rejects_by_line(spark, store_path), "file_name", "line_number")
     assert sorted(refused) == [("a.csv", 3), ("b.csv", 4), ("c.csv", 2)]
     assert TableSet(spark, store_path).read(RUNS).count() == 3
+
+
+def test_a_file_stays_whole_when_its_parts_fall_into_different_batches(spark, tmp_path, store_path):
+    inbox = tmp_path / "inbox"
+    write_log(inbox / "a.csv/part-0", line(execution_time=2))
+    backdate(write_log(inbox / "a.csv/part-1", line(execution_time=4), header=line(execution_time=3)))
+    write_log(inbox / "b.csv", line(execution_time=2))
+
+    stream = start_ingest(spark, inbox, store_path, bytes_per_batch=1)
+    stream.awaitTermination()
+
+    assert stream.lastProgress["batchId"] >= 2
+    stored = tuples(requests_by_line(spark, store_path), "file_name", "line_number", "execution_time")
+    assert sorted(stored) == [("a.csv", 2, 2), ("a.csv", 3, 3), ("a.csv", 4, 4), ("b.csv", 2, 2)]
