@@ -20,6 +20,7 @@ from reqgauge.functions.clock import wall_clock
 from reqgauge.operators.validation import accepted_logs, quarantined_logs, run_metrics, valid_only, validate_logs
 from reqgauge.plans.lineage import ORIGINS, append_origins, default_run_id, read_origins
 from reqgauge.schemas import LOGS, MAX_LENGTH, REJECTS, RUNS, STORE_TABLES
+from reqgauge.scratch import written
 from reqgauge.session import cached, concurrently
 from reqgauge.sources.log_files import LogFiles, find_log_files, index_splits, number_lines
 from reqgauge.sources.store import claim_ids, create_tables, row_counts
@@ -58,7 +59,7 @@ def run_etl(
     the cache and the work that a stop can cost.
     """
     found = find_log_files(spark, input_path)
-    files = with_run_ids(found.listing(), found.root, run_ids or {})
+    files = with_run_ids(written(found.listing()), found.root, run_ids or {})
     store = create_tables(spark, store_path)
     before = store.snapshot()
     load_files(store, found, files, wall_clock(load_time), bytes_per_step)

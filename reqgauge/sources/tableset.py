@@ -20,14 +20,12 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqgauge.functions.clock import HOUR, period_number, period_of
 from reqgauge.schemas import ddl
-from reqgauge.session import concurrently
 from reqgauge.sources.filesystem import Folder, literal_path
 
 _MANIFESTS = "_manifests"
@@ -234,8 +232,9 @@ class TableSet:
         change = Change(Snapshot(self.spark, self.root, base.version, base.tables))
         yield change
         changed = [name for name, table in change.tables.items() if table != change.base.tables.get(name)]
+        for name in changed:
+            change.merge_crowded(name)
         if changed:
-            concurrently(self.spark, [partial(change.merge_crowded, name) for name in changed])
             self._commit(change)
 
     def _commit(self, change: Change) -> None:
