@@ -7,9 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reqgauge.functions.clock import DAY, HOUR, at, request_date
+from reqgauge.functions.clock import DAY, HOUR, MICROSECOND, at, request_date
 from reqgauge.operators import requests
-from reqgauge.plans import reports, retention, rollups, setup
+from reqgauge.plans import reports, retention, rollback, rollups, setup
 from reqgauge.queries.common import (
     AS_OF,
     AVG_SEC,
@@ -26,12 +26,12 @@ from reqgauge.queries.common import (
 )
 from reqgauge.queries.diagnostics import SYSTEM_OVERVIEW_SQL
 from reqgauge.queries.headline import DASHBOARD_KPIS_SQL, HEALTH_SCORE_SQL
-from reqgauge.queries.quality import ETL_FRESHNESS_SQL
+from reqgauge.queries.quality import DUPLICATE_LOADS_SQL, ETL_FRESHNESS_SQL
 from reqgauge.queries.traffic import DAILY_LATENCY_SQL
 from reqgauge.schemas import ALERTS, ARCHIVE, LOGS, REJECTS, RUNS, STORE_TABLES
 from reqgauge.scratch import new_folder
 from reqgauge.sources import store
-from reqgauge.sources.tables import read_logs, read_tables
+from reqgauge.sources.tables import open_tables, read_logs
 from reqgauge.sources.tableset import TableSet
 
 CREATE_TABLES_SQL = " UNION ALL ".join(
@@ -73,7 +73,9 @@ ARCHIVE_CANDIDATES_SQL = f"SELECT *, {NOW} AS archived_at FROM {_UNARCHIVED} WHE
 
 def archive_candidates(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The expired requests that the next archive run would add to the archive."""
-    return requests.archive_candidates(*read_tables(spark, data_dir, LOGS, ARCHIVE), as_of)
+    tables = open_tables(spark, data_dir)
+    old = tables.read(LOGS, until=as_of - requests.RETENTION_DAYS * DAY - MICROSECOND)
+    return requests.archive_candidates(old, tables.read(ARCHIVE), as_of)
 
 
 ARCHIVE_OLD_LOGS_SQL = f"""
@@ -152,6 +154,32 @@ def archive_restart(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     )
 
 
+_RECORDED_LOGS = "(FROM system_logs WHERE etl_run_id IN (SELECT run_id FROM etl_metrics))"
+_RUN_OF_EACH_ROW = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, {'run_id' if name == RUNS else 'etl_run_id'} AS run FROM {name}"
+    for name in rollback.LOADED_TABLES
+)
+
+ROLLBACK_LOADS_SQL = f"""
+SELECT table_name, count(fate) AS rows_before, {count_sql("fate = 'unrecorded'")} AS unrecorded_rows,
+       {count_sql("fate = 'duplicate'")} AS duplicate_rows, {count_sql("fate = 'stays'")} AS rows_after,
+       count(DISTINCT run) FILTER (WHERE fate = 'stays') AS runs_after
+FROM (SELECT unnest({list(rollback.LOADED_TABLES)}) AS table_name) LEFT JOIN (
+    SELECT *, CASE
+        WHEN run IS NULL THEN 'stays'
+        WHEN run NOT IN (SELECT run_id FROM etl_metrics) THEN 'unrecorded'
+        WHEN run IN (SELECT etl_run_id FROM ({DUPLICATE_LOADS_SQL.replace(LOGS, _RECORDED_LOGS)})) THEN 'duplicate'
+        ELSE 'stays' END AS fate
+    FROM ({_RUN_OF_EACH_ROW})
+) USING (table_name) GROUP BY 1
+"""
+
+
+def rollback_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undo the unrecorded and the repeated loads, and return what that removes from each table."""
+    return rollback.rollback_loads(spark, trial_store(spark, data_dir, *rollback.LOADED_TABLES))
+
+
 _BATCH_AGES = (30 * DAY, 15 * DAY)
 
 DAILY_ROLLUP_UPSERT_SQL = f"""
