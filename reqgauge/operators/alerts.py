@@ -22,6 +22,7 @@ CHECK_INTERVAL = 5 * MINUTE
 VOLUME = "total_requests_60m"
 NO_TRAFFIC = "no_traffic_last_60m"
 
+_UNITS = {ERROR_RATE.name: "errors", AVG_SECONDS.name: "milliseconds", BREACH_RATE.name: "breaches"}
 _COMPARISONS = {">": operator.gt, ">=": operator.ge, "<": operator.lt, "<=": operator.le, "=": operator.eq}
 
 
@@ -113,7 +114,7 @@ def alert_causes(logs: DataFrame, as_of: datetime, baseline: timedelta = WEEK) -
 
     An endpoint's excess is its errors, milliseconds or breaches beyond what the same number of its requests
     came to in the `baseline` before that hour. So a busy or always slow endpoint is not blamed for being itself.
-    All that an endpoint without a baseline causes is excess.
+    All that an endpoint without a baseline causes is excess. `unit` says what the amounts count.
     """
     is_recent = F.col("request_time") >= at(as_of - WINDOW)
     periods = totals(_trailing(logs, as_of, WINDOW + baseline), "endpoint", is_recent.alias("is_recent"))
@@ -122,6 +123,7 @@ def alert_causes(logs: DataFrame, as_of: datetime, baseline: timedelta = WEEK) -
     def during(recent: bool, name: str) -> Column:
         return F.sum(F.when(F.col("is_recent") == recent, F.col(name)))
 
+    units = F.create_map(*[F.lit(text) for pair in _UNITS.items() for text in pair])
     expected = F.zeroifnull(ratio(f"usual::{WIDE} * recent_requests", "usual_requests", decimals=0)).cast("long")
     return (
         periods.unpivot(["endpoint", "is_recent", "total_requests"], amounts, "metric_name", "amount")
@@ -134,6 +136,7 @@ def alert_causes(logs: DataFrame, as_of: datetime, baseline: timedelta = WEEK) -
         )
         .select("metric_name", "endpoint", "recent_requests", "observed", expected.alias("expected"))
         .withColumn("excess", F.col("observed") - F.col("expected"))
+        .withColumn("unit", units[F.col("metric_name")])
         .where(F.col("excess") > 0)
         .orderBy("metric_name", F.desc("excess"), "endpoint")
     )

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +19,25 @@ from reqgauge.operators.skew import splittable
 from reqgauge.operators.totals import merged_sums, request_sums
 
 _TICKS_PER_MINUTE = MINUTE // MICROSECOND
+_MEASURES = ("execution_time", "rows_scanned", "joins_count")
+_ID_RANGE = Decimal(2**64)
+
+
+def peaks() -> list[Column]:
+    """The aggregates that `shortlist` needs."""
+    return [F.max(name).alias(f"peak_{name}") for name in _MEASURES]
+
+
+def shortlist(logs: DataFrame, groups: DataFrame, k: int = 200) -> DataFrame:
+    """The requests that can be among the `k` worst by any measure, given the `peaks` of some grouping of `logs`.
+
+    The `k` highest peaks belong to `k` different requests, so no request below them can be.
+    """
+    highest = [groups.select(F.lit(name), F.col(f"peak_{name}").alias("peak")).dropna() for name in _MEASURES]
+    found = reduce(DataFrame.union, (each.orderBy(F.desc("peak")).limit(k) for each in highest)).collect()
+    values = {name: [peak for measure, peak in found if measure == name] for name in _MEASURES}
+    limits = [F.col(name) >= min(own) if len(own) == k else F.col(name).isNotNull() for name, own in values.items()]
+    return logs.where(reduce(or_, limits))
 
 
 def _worst(suspects: DataFrame, by: list[str], k: int, problem: str, cause: str) -> DataFrame:
@@ -93,7 +115,7 @@ def alert_evidence(alerts: DataFrame, logs: DataFrame, window: timedelta = HOUR)
         "alert_id",
         F.zeroifnull("total_requests").alias("total_requests"),
         *rounded(ERROR_RATE, AVG_SECONDS, BREACH_RATE),
-        F.col("slowest.id").alias("slowest_id"),
+        (F.pmod(F.col("slowest") + _ID_RANGE / 2, F.lit(_ID_RANGE)) - _ID_RANGE / 2).cast("long").alias("slowest_id"),
     )
 
 
@@ -117,7 +139,8 @@ def _piece_totals(logs: DataFrame, spans: DataFrame) -> DataFrame:
     edges = spans.select("minute", F.explode(F.array(start, end)).alias("cut"))
     cuts = edges.groupBy("minute").agg(F.collect_set("cut").alias("cuts"))
     named = spans.select(F.col("endpoint").alias("named")).distinct()
-    slowest_first = F.struct((-F.col("execution_time").cast("long")).alias("negated_ms"), "id")
+    # One number orders by falling latency and then by id. The minimum of a struct would make Spark sort the requests.
+    slowest_first = F.col("id") - F.col("execution_time") * _ID_RANGE
     # There always is such a cut. Saying so keeps Spark from searching a second time in a null check.
     piece = F.zeroifnull(F.array_max(F.filter("cuts", lambda cut: cut <= F.col("tick"))))
     per_endpoint = (

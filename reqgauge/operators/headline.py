@@ -15,6 +15,7 @@ from reqgauge.functions.measures import (
     rounded,
 )
 from reqgauge.operators.totals import totals
+from reqgauge.schemas import SERVER_ERROR
 
 _SCORECARD = (SUCCESS_RATE, ERROR_RATE, NOT_FOUND_RATE, BREACH_RATE, HEALTH_SCORE)
 
@@ -51,7 +52,7 @@ def avg_latency(logs: DataFrame) -> DataFrame:
 
 def error_requests(logs: DataFrame) -> DataFrame:
     """The number of requests with status 500."""
-    return totals(logs).select(F.col("error_count").alias("error_requests"))
+    return totals(logs.where(F.col("status") == SERVER_ERROR)).select(F.col("error_count").alias("error_requests"))
 
 
 def headline_figures(logs: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ through the shuffle, like any other. Spark drops the sums that a report does not
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,13 +49,13 @@ def merged_sums(finer: DataFrame) -> list[Column]:
     return [F.expr(f"{merges[name].format(name)} AS {name}") for name in finer.columns if name in merges]
 
 
-def totals(logs: DataFrame, *keys: Column | str) -> DataFrame:
-    """One row of totals per key, or a single row without keys.
+def totals(logs: DataFrame, *keys: Column | str, also: Sequence[Column] = ()) -> DataFrame:
+    """One row of totals per key, or a single row without keys, with any further aggregates in `also`.
 
     `logs` holds either requests or totals at a finer grain, so several reports can share one scan.
     """
     sums = merged_sums(logs) if "total_requests" in logs.columns else request_sums() + _database_sums(logs)
-    return logs.groupBy(*keys).agg(*sums)
+    return logs.groupBy(*keys).agg(*sums, *also)
 
 
 def busy_endpoints(logs: DataFrame, min_requests: int = MIN_REQUESTS) -> DataFrame:

@@ -1,15 +1,18 @@
 """Publish sets of reports.
 
 All reports of a set come from one snapshot of the store and replace their predecessors in one commit. The
-log is scanned once for totals per endpoint and once for totals over time, and the reports share those.
+log is scanned once for totals per endpoint and once for totals over time, and the reports share those. The
+diagnosis adds one scan for its evidence, with limits that let Parquet skip most row groups.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqgauge.functions.clock import HOUR, MINUTE, WEEK, cut_to, wall_clock
@@ -19,8 +22,9 @@ from reqgauge.operators.totals import DATABASE_SUMS, totals
 from reqgauge.plans.health import health_check
 from reqgauge.plans.ingest import run_etl
 from reqgauge.schemas import LOGS, REJECTS, RUNS
-from reqgauge.scratch import checkpointed
+from reqgauge.scratch import checkpointed, written
 from reqgauge.session import concurrently
+from reqgauge.sources.filesystem import Folder
 from reqgauge.sources.store import open_store
 from reqgauge.sources.tableset import Snapshot, Table, TableSet
 
@@ -39,7 +43,9 @@ def read_report(spark: SparkSession, output_path: str, name: str) -> DataFrame:
     return TableSet(spark, output_path).read(name).orderBy("_metadata.file_name", "_metadata.row_index")
 
 
-def _shared_totals(logs: DataFrame, grain: timedelta = HOUR, database_work: bool = False) -> list[DataFrame]:
+def _shared_totals(
+    logs: DataFrame, grain: timedelta = HOUR, database_work: bool = False, over_time_too: Sequence[Column] = ()
+) -> list[DataFrame]:
     """Totals per endpoint, and totals per period, status and latency class.
 
     A row of the second stands in for its requests: it carries its period's start as `request_time` and one
@@ -47,7 +53,7 @@ def _shared_totals(logs: DataFrame, grain: timedelta = HOUR, database_work: bool
     """
     unused = () if database_work else DATABASE_SUMS
     keys = (cut_to("request_time", grain).alias("request_time"), "status", latency_bucket(), alert_severity())
-    over_time = totals(logs, *keys).withColumn("execution_time", F.col("max_ms"))
+    over_time = totals(logs, *keys, also=over_time_too).withColumn("execution_time", F.col("max_ms"))
     both = (totals(logs, "endpoint"), over_time)
     return concurrently(logs.sparkSession, [partial(checkpointed, each.drop(*unused)) for each in both])
 
@@ -91,20 +97,40 @@ def advanced_analytics_report(spark: SparkSession, store_path: str, output_path:
     return published.read("daily_latency").orderBy("request_date")
 
 
+def _dashboard(spark: SparkSession, store_path: str) -> dict[str, DataFrame]:
+    by_endpoint, by_time = _shared_totals(open_store(spark, store_path).read(LOGS), database_work=True)
+    return {
+        "dashboard_kpis": headline.dashboard_kpis(by_time),
+        "dashboard_daily_trend": traffic.dashboard_daily_trend(by_time),
+        "top_endpoints": endpoints.top_endpoints(by_endpoint),
+        "slow_endpoints": endpoints.slow_endpoints(by_endpoint),
+        "status_distribution": traffic.status_distribution(by_time),
+        "hourly_db_load": traffic.hourly_db_load(by_time),
+    }
+
+
 def dashboard_feeds(spark: SparkSession, store_path: str, output_path: str) -> DataFrame:
     """Publish the dashboard's six feeds, and return its KPI block."""
-    by_endpoint, by_time = _shared_totals(open_store(spark, store_path).read(LOGS), database_work=True)
-    published = publish(
-        spark,
-        output_path,
-        dashboard_kpis=headline.dashboard_kpis(by_time),
-        dashboard_daily_trend=traffic.dashboard_daily_trend(by_time),
-        top_endpoints=endpoints.top_endpoints(by_endpoint),
-        slow_endpoints=endpoints.slow_endpoints(by_endpoint),
-        status_distribution=traffic.status_distribution(by_time),
-        hourly_db_load=traffic.hourly_db_load(by_time),
-    )
-    return published.read("dashboard_kpis")
+    return publish(spark, output_path, **_dashboard(spark, store_path)).read("dashboard_kpis")
+
+
+def export_dashboard(spark: SparkSession, store_path: str, output_path: str) -> list[str]:
+    """Put the dashboard's feeds into plain Parquet folders, `<output_path>/<feed>`, and return their names.
+
+    A tool can be pointed at those folders once. All feeds are first written aside; then each is swapped in by two
+    renames, and the one that it replaces is kept below `_earlier`. After a stop, run it again.
+    """
+    output, edition = Folder(spark, output_path), uuid.uuid4().hex
+    if TableSet(spark, output_path).snapshot().tables:
+        raise ValueError(f"{output_path} holds a store or published reports; export to a folder of its own")
+    feeds = _dashboard(spark, store_path)
+    concurrently(spark, [partial(feeds[name].write.parquet, output / f"_new/{name}-{edition}") for name in feeds])
+    output.make("_earlier")
+    for name in feeds:
+        is_free = not output.exists(name) or output.rename(name, f"_earlier/{name}-{edition}")
+        if not (is_free and output.rename(f"_new/{name}-{edition}", name)):
+            raise OSError(f"Could not replace {output / name}")
+    return list(feeds)
 
 
 def diagnostics_report(
@@ -115,13 +141,14 @@ def diagnostics_report(
     health_check(spark, store_path, as_of)
     snapshot = open_store(spark, store_path).snapshot()
     logs = snapshot.read(LOGS)
-    by_endpoint, by_time = _shared_totals(logs, MINUTE, database_work=True)
+    by_endpoint, by_time = _shared_totals(logs, MINUTE, database_work=True, over_time_too=evidence.peaks())
+    suspects = written(evidence.shortlist(logs, by_time))
     published = publish(
         spark,
         output_path,
-        slow_requests=evidence.slow_requests(logs),
-        high_scan_requests=evidence.high_scan_requests(logs),
-        join_heavy_requests=evidence.join_heavy_requests(logs),
+        slow_requests=evidence.slow_requests(suspects),
+        high_scan_requests=evidence.high_scan_requests(suspects),
+        join_heavy_requests=evidence.join_heavy_requests(suspects),
         system_overview=diagnostics.system_overview(by_time),
         recent_daily_trend=traffic.recent_daily_trend(snapshot.read(LOGS, since=as_of - WEEK), as_of),
         severity_distribution=traffic.severity_distribution(by_time),

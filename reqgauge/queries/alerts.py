@@ -118,7 +118,9 @@ _WEEK_BEFORE = f"system_logs WHERE request_time >= {NOW} - INTERVAL 169 HOUR AND
 ALERT_CAUSES_SQL = f"""
 SELECT metric_name, endpoint, recent.n AS recent_requests, recent.amount AS observed,
        coalesce({rounded_sql("usual.amount * recent.n", "usual.n", 0)}, 0)::BIGINT AS expected,
-       observed - expected AS excess
+       observed - expected AS excess,
+       CASE metric_name WHEN 'error_rate_pct' THEN 'errors' WHEN 'sla_breach_rate_pct' THEN 'breaches'
+                        ELSE 'milliseconds' END AS unit
 FROM {_amounts_sql(_LAST_HOUR)} recent LEFT JOIN {_amounts_sql(_WEEK_BEFORE)} usual USING (metric_name, endpoint)
 WHERE excess > 0 ORDER BY 1, 6 DESC, 2
 """

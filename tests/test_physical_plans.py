@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from reqgauge.cli import QUERIES
 from reqgauge.functions.clock import at
+from reqgauge.operators import evidence
 from reqgauge.operators.retries import retry_chains
 from reqgauge.sources.tables import read_logs
-from tests.support import NOW, filled_store, request
+from tests.support import NOW, ago, filled_store, request, tuples
 
 
 @pytest.fixture
@@ -53,6 +54,28 @@ def test_evidence_is_filtered_in_the_scan_and_never_sorted_whole(plan_of, name,
     assert "TakeOrderedAndProject" in steps(plan) and "Exchange" not in steps(plan)
 
 
+def test_errors_are_picked_out_in_the_scan(plan_of):
+    assert "EqualTo(status,500)" in plan_of("error_requests")
+
+
+def test_alert_evidence_never_sorts_requests_to_aggregate_them(plan_of):
+    assert "SortAggregate" not in steps(plan_of("alert_evidence"))
+
+
+def test_archive_candidates_open_only_expired_days(spark, store_path):
+    filled_store(spark, store_path, system_logs=[request(ago(days=days)) for days in (1, 50, 90, 91)])
+    [path] = QUERIES["archive_candidates"](spark, store_path).inputFiles()
+    assert f"period={ago(days=91).date()}" in path
+
+
+def test_the_shortlist_is_one_filtered_scan_that_keeps_all_evidence(spark, data_root):
+    logs = read_logs(spark, data_root / "sf0.01")
+    suspects = evidence.shortlist(logs, logs.groupBy(F.col("id") % 5000).agg(*evidence.peaks()))
+    assert suspects.count() < logs.count() / 10
+    for worst in (evidence.slow_requests, evidence.high_scan_requests, evidence.join_heavy_requests):
+        assert tuples(worst(suspects)) == tuples(worst(logs))
+
+
 def test_a_store_skips_old_row_groups_for_the_last_hour(spark, plan_of, store_path):
     filled_store(spark, store_path, system_logs=[request()])
     assert "GreaterThanOrEqual(hour_number," in plan_of("trailing_health", store_path)

@@ -1,11 +1,13 @@
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from reqgauge.cli import QUERIES
 from reqgauge.plans import reports
 from reqgauge.plans.rollups import DAILY_ROLLUP, update_daily_rollup
 from reqgauge.schemas import ALERTS, LOGS
+from reqgauge.sources.filesystem import Folder
 from reqgauge.sources.tableset import TableSet
 from tests.support import (
     NOW,
@@ -73,6 +75,30 @@ def test_feeds_are_replaced_all_together_or_not_at_all(spark, store_path, tmp_pa
     assert volumes() == {2}
 
 
+def test_exported_feeds_stay_in_one_place_and_hold_only_the_latest_rows(spark, store_path, tmp_path, monkeypatch):
+    def volumes():
+        folders = [path for path in (tmp_path / "out").iterdir() if not path.name.startswith("_")]
+        return [sum(pq.read_table(folder)["total_requests"].to_pylist()) for folder in folders]
+
+    def stop(*_):
+        raise Outage
+
+    store = filled_store(spark, store_path, system_logs=[request()] * 10)
+    reports.export_dashboard(spark, store_path, tmp_path / "out")
+    with store.change() as change:
+        change.append(LOGS, logs_of(spark, [request(id=11)]))
+    with monkeypatch.context() as patch, pytest.raises(Outage):
+        patch.setattr(Folder, "rename", stop)
+        reports.export_dashboard(spark, store_path, tmp_path / "out")
+    assert volumes() == [10] * 6
+
+    reports.export_dashboard(spark, store_path, tmp_path / "out")
+
+    assert volumes() == [11] * 6
+    with pytest.raises(ValueError, match="folder of its own"):
+        reports.export_dashboard(spark, store_path, store_path)
+
+
 def test_the_whole_flow_can_be_run_again_after_a_stop(spark, store_path, tmp_path, monkeypatch):
     path = write_log(tmp_path / "a.csv", line(status=500), line(execution_time=21), line(status=999))
     with monkeypatch.context() as patch, pytest.raises(Outage):
@@ -103,3 +129,4 @@ def test_the_rollup_takes_each_batch_once_and_rewrites_only_its_dates(spark, tmp
         (ago(days=2).date(), "/b", 1, 0, 0, 100, 100, 1),
     ]
     assert len(files & set(rollup.read(DAILY_ROLLUP).inputFiles())) == 1
+    assert rollup.snapshot().tables[DAILY_ROLLUP].marks == {"1": 2}
