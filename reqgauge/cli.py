@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from pathlib import Path
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reqgauge.functions.clock import wall_clock
-from reqgauge.plans import health, ingest, lineage, maintenance, recovery, reports, retention, setup
+from reqgauge.plans import health, ingest, lineage, maintenance, recovery, reports, retention, rollback, setup
 from reqgauge.queries import alerts, diagnostics, endpoints, headline, jobs, latency, models, quality, traffic
 from reqgauge.session import build_session
 from reqgauge.sources.store import create_tables, row_counts
@@ -81,10 +83,14 @@ COMMANDS = {
     "attach-tables": setup.attach_tables,
     "load": ingest.run_etl,
     "file-status": lineage.file_status,
+    "run-status": lineage.run_status,
     "rejects": lineage.rejects_by_line,
     "bulk-load": ingest.bulk_load_logs,
     "reset-and-reload": ingest.reset_and_reload,
     "recover-rejects": recovery.reject_replay,
+    "undo-runs": rollback.undo_runs,
+    "rollback-loads": rollback.rollback_loads,
+    "audit": quality.constraint_violations,
     "archive": retention.archive_old_logs,
     "health-check": health.health_check,
     "endpoint-check": health.endpoint_check,
@@ -93,6 +99,7 @@ COMMANDS = {
     "advanced-report": reports.advanced_analytics_report,
     "diagnostics-report": reports.diagnostics_report,
     "dashboard-feeds": reports.dashboard_feeds,
+    "export-dashboard": reports.export_dashboard,
     "files-to-dashboard": reports.files_to_dashboard,
     "read-report": reports.read_report,
     "compact": maintenance.compact,
@@ -109,10 +116,15 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def json_file(path: str) -> dict[str, str]:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
 _CHOICES = {"query": QUERIES, "stream": STREAMS}
 _OPTIONS = {
     "int": {"type": int, "metavar": "N", "help": "default: %(default)s"},
-    "Iterable[str]": {"nargs": "+", "metavar": "NAME", "help": "default: all"},
+    "Iterable[str]": {"nargs": "+", "metavar": "NAME", "help": "names of the store's tables"},
+    "Mapping[str, str]": {"type": json_file, "metavar": "FILE", "help": "a local file with one JSON object"},
     "datetime": {"type": datetime.fromisoformat, "metavar": "TIME", "help": "ISO time, UTC unless given; default: now"},
     "timedelta": {"type": seconds, "metavar": "SECONDS", "help": "default: work off what has arrived, then end"},
 }
@@ -121,7 +133,9 @@ _OPTIONS = {
 def _add_arguments(parser: argparse.ArgumentParser, function: Callable) -> None:
     _, *parameters = inspect.signature(function).parameters.values()
     for parameter in parameters:
-        if parameter.default is parameter.empty:
+        if parameter.default is parameter.empty and parameter.annotation == "Iterable[str]":
+            parser.add_argument(parameter.name, nargs="+")
+        elif parameter.default is parameter.empty:
             choices = _CHOICES.get(parameter.name)
             parser.add_argument(parameter.name, choices=choices, metavar=parameter.name, help=choices and "%(choices)s")
         else:
