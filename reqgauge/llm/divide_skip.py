@@ -22,8 +22,9 @@ class InvertedLists:
 
     def __init__(self, sets: Sequence[np.ndarray]):
         self.n_sets = len(sets)
-        self.tokens, codes = np.unique(np.concatenate(sets), return_inverse=True)
-        self.postings = np.sort(codes * self.n_sets + np.repeat(np.arange(self.n_sets), [len(one) for one in sets]))
+        self.tokens, codes = np.unique(np.concatenate([_NONE, *sets]), return_inverse=True)
+        owners = np.repeat(np.arange(self.n_sets), np.fromiter(map(len, sets), np.int64))
+        self.postings = np.sort(codes * self.n_sets + owners)
         self.members = (self.postings % self.n_sets).astype(np.int32)
 
     def search(self, query: np.ndarray, threshold: int, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:

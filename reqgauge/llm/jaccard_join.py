@@ -6,7 +6,9 @@
    prefix filter (Xiao et al., 2008) no other block can hold a match.
 4. A task builds the inverted lists of a block, and DivideSkip finds the sets that reach the required overlap.
 
-A set only looks for smaller sets, so every link is found once.
+A set only looks for smaller sets, so every link is found once. In a family of near copies that fills several blocks,
+those close to the family's common core are linked with each other by the triangle inequality. They form a *clique*,
+and its members do not search it.
 """
 
 from __future__ import annotations
@@ -86,7 +88,8 @@ def similar_pairs(
         ends = queries["first_id"].take(query), block.sets["first_id"].take(row)
         return pa.table([*ends, overlap / union], names=["one", "other", "similarity"])
 
-    links = _blocks(sets, limit, block_shingles).applyInArrow(list_links, "one long, other long, similarity double")
+    blocks = _blocks(_shared_shingles(sets, limit).withColumn("clique", F.lit(None)), limit, block_shingles)
+    links = blocks.applyInArrow(list_links, "one long, other long, similarity double")
     copies = members.join(sets.select("fingerprint", "first_id"), "fingerprint").where("doc_id != first_id")
     pairs = links.select(F.least("one", "other"), F.greatest("one", "other"), "similarity")
     return pairs.union(copies.select("first_id", "doc_id", F.lit(1.0))).toDF("doc_id", "other_id", "similarity")
@@ -103,7 +106,7 @@ def _identity(key: Column) -> Column:
 
 
 def _grouped(docs: DataFrame, width: int, threshold: float, block_shingles: int) -> DataFrame:
-    """The columns of `near_duplicate_groups`, each text's `key`, and a `leader` that names the row's group, if any."""
+    """The columns of `near_duplicate_groups`, and for linked rows their text's `key` and their group's `leader`."""
     limit = _fraction(width, threshold)
     members = stored(screened_sets(docs, width, limit))
     sets = _distinct_sets(members)
@@ -111,7 +114,12 @@ def _grouped(docs: DataFrame, width: int, threshold: float, block_shingles: int)
     def merge_links(indexed: pa.Table, queries: pa.Table) -> pa.Table:
         return _Block(indexed, limit).forest(queries)
 
-    forest = stored(_blocks(sets, limit, block_shingles).applyInArrow(merge_links, "node long, root long, links long"))
+    shared = _shared_shingles(sets, limit)
+    cliques = stored(_cliques(shared, limit, block_shingles))
+    totals = splittable(cliques.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("in_all")))
+    implied = cliques.join(totals, "clique").select("node", "root", F.col("in_all") - F.col("copies"))
+    blocks = _blocks(shared.join(cliques.drop("copies"), "node", "left"), limit, block_shingles)
+    forest = stored(blocks.applyInArrow(merge_links, "node long, root long, links long").union(implied))
     leaders = component_leaders(forest.select("node", "root"))
     facts = sets.select("node", "fingerprint", "first_id", (F.col("copies") - 1).alias("links"))
     for more in (forest.drop("root"), leaders):
@@ -153,26 +161,54 @@ def _shared_shingles(sets: DataFrame, limit: Fraction) -> DataFrame:
     ordered = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
     shared = postings.join(lengths, "shingle").repartition("node").groupBy("node").agg(ordered.alias("shingles"))
     described = shared.join(sets.drop("shingles", "fingerprint"), "node").where(F.size(_rarest(limit)) > 0)
-    return described.withColumns({"family": F.array_min("shingles"), "load": F.size("shingles")})
+    return stored(described.withColumns({"family": F.array_min("shingles"), "load": F.size("shingles")}))
+
+
+def _cliques(sets: DataFrame, limit: Fraction, block_shingles: int) -> DataFrame:
+    """The `node`, `copies` and `clique` of the sets that are close to the core of a family of more than a block.
+
+    Two sets are linked just if they differ in at most (1 - t) / (1 + t) of the sum of their sizes. That is certain if
+    each differs from the same core in at most that share of its own size. A shingle only counts towards the core of
+    the largest family, so the copies that lost the family's least hash find back to it.
+    """
+    families = sets.groupBy("family").agg(F.count("*").alias("n_sets"), F.sum("load").alias("family_load"))
+    huge = stored(families.where(F.col("family_load") > block_shingles))
+    postings = sets.join(huge, "family").withColumn("shingle", F.explode("shingles"))
+    usual = postings.groupBy("shingle", "family", "n_sets").count().where("2 * count > n_sets")
+    cores = stored(usual.groupBy("shingle").agg(F.max_by("family", F.struct("n_sets", "family")).alias("clique")))
+    core_sizes = splittable(cores.groupBy("clique").agg(F.count("*").alias("core_size")))
+    held = postings.join(cores, "shingle").groupBy("node", "copies", "n_shingles", "clique").count()
+    slack = (1 - limit) / (1 + limit)
+    distance = F.col("n_shingles") + F.col("core_size") - 2 * F.col("count")
+    close = held.join(core_sizes, "clique").where(distance * slack.denominator <= F.col("n_shingles") * slack.numerator)
+    return close.groupBy("node", "copies").agg(F.min("clique").alias("clique"))
 
 
 def _blocks(sets: DataFrame, limit: Fraction, block_shingles: int) -> PandasCogroupedOps:
     """Each block's indexed sets beside its queries. A block with very many queries takes them in several waves."""
-    sets = stored(_shared_shingles(sets, limit))
     n_blocks = group_count(sets.sparkSession, sets.agg(F.sum("load")).first()[0], block_shingles)
+    in_clique = F.col("clique").isNotNull()
+    sets = sets.withColumn("family", F.shiftright(F.xxhash64(F.coalesce("clique", "family"), in_clique), 1))
     parts = F.ceil(F.sum("load") / block_shingles).alias("parts")
-    families = sets.groupBy("family").agg(parts, F.count("*").alias("n_sets"))
-    large = splittable(families.where((F.col("n_sets") >= _FAMILY_SETS) | (F.col("parts") > 1)))
-    own_block = F.xxhash64("family", F.pmod(F.xxhash64("node"), "parts"))
-    block = F.when(F.col("parts").isNull(), F.pmod(F.xxhash64("family"), F.lit(n_blocks))).otherwise(own_block)
-    placed = stored(sets.join(large, "family", "left").withColumn("block", block).drop("family", "parts", "n_sets"))
+    families = sets.groupBy("family").agg(parts, ((F.count("*") >= _FAMILY_SETS) | F.max(in_clique)).alias("apart"))
+    large = splittable(families.where("apart OR parts > 1").drop("apart"))
+    block = F.coalesce(F.col("family") + F.pmod(F.xxhash64("node"), "parts"), F.pmod("family", F.lit(n_blocks)))
+    # A clique's blocks are numbered in a row and offered as one range.
+    places = {
+        "block": block,
+        "first": F.when(in_clique, F.col("family")).otherwise(block),
+        "last": F.when(in_clique, F.col("family") + F.col("parts") - 1).otherwise(block),
+        "known": F.when(in_clique, F.col("family")),
+    }
+    placed = stored(sets.join(large, "family", "left").withColumns(places).drop("family", "parts", "clique"))
 
     # The smaller set of a pair shares a greater part of itself, so a shorter prefix of it is enough.
-    offered = placed.select("block", F.explode(_rarest(2 * limit / (1 + limit))).alias("shingle"), "n_shingles")
-    offered = offered.groupBy("shingle", "block").agg(F.min("n_shingles").alias("smallest"))
-    sought = placed.select("node", "load", "n_shingles", F.explode(_rarest(limit)).alias("shingle"))
-    visits = sought.join(offered, "shingle").where("smallest <= n_shingles").select("node", "load", "block")
-    visits = stored(visits.distinct())
+    offered = placed.withColumn("shingle", F.explode(_rarest(2 * limit / (1 + limit))))
+    offered = offered.groupBy("shingle", "first", "last").agg(F.min("n_shingles").alias("smallest"))
+    sought = placed.select("node", "load", "n_shingles", "known", F.explode(_rarest(limit)).alias("shingle"))
+    met = sought.join(offered, "shingle").where("smallest <= n_shingles AND NOT first <=> known")
+    met = met.select("node", "load", "first", "last").distinct()
+    visits = stored(met.select("node", "load", F.explode(F.sequence("first", "last")).alias("block")))
 
     waves = splittable(visits.groupBy("block").agg(parts))
     wave = F.pmod(F.xxhash64("node", "block"), "parts").alias("wave")
@@ -200,10 +236,11 @@ class _Block:
         self.sizes, self.nodes = self.sets["n_shingles"].to_numpy(), self.sets["node"].to_numpy()
         self.order = list(zip(self.sizes.tolist(), self.nodes.tolist()))
         shingles = _shingles_of(self.sets)
-        distinct, counts = np.unique(np.concatenate(shingles), return_counts=True)
+        distinct, counts = np.unique(np.concatenate([np.empty(0, np.int64), *shingles]), return_counts=True)
         self.core = distinct[2 * counts > max(len(shingles), _FAMILY_SETS)]
-        differences, in_core = zip(*map(self._against_core, shingles))
-        self.lists, self.in_core = InvertedLists(differences), np.array(in_core)
+        compared = [self._against_core(own) for own in shingles]
+        self.lists = InvertedLists([difference for difference, _ in compared])
+        self.in_core = np.array([in_core for _, in_core in compared])
 
     def matches(self, queries: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each query that has any: its row, the rows of the smaller sets linked with it, and their overlaps."""

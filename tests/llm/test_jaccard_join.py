@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from reqgauge.llm.divide_skip import InvertedLists
 from reqgauge.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
@@ -48,6 +49,23 @@ def test_groups_and_link_counts_equal_a_comparison_of_all_pairs(spark, width, pe
     assert in_id_order(found, "n_shingles", "component_id", "n_links") == expected
 
 
+def test_a_huge_family_of_near_copies_is_not_searched_block_by_block(spark):
+    size = 6000
+    own_word = F.expr("transform(sequence(0, 99), place -> if(place = id % 100, 'own' || id, 'w' || place))")
+    docs = spark.range(size).select(F.col("id").alias("doc_id"), F.array_join(own_word, " ").alias("text"))
+
+    # The family fills over a thousand of these blocks, and searching them all would take millions of queries.
+    found = near_duplicate_groups(docs, block_shingles=400)
+
+    assert bag(found, "component_id", "n_links") == {(0, size - 1): size}
+
+
+def test_texts_that_are_each_larger_than_a_block(spark):
+    texts = [edited(prose(1, 600), seed, n_edits) for seed, n_edits in enumerate([0, 1, 1, 2, 14, 16, 40])]
+    found = near_duplicate_groups(docs_of(spark, texts), block_shingles=100)
+    assert in_id_order(found, "n_shingles", "component_id", "n_links") == brute_force.jaccard_groups(texts)
+
+
 def test_pairs_are_listed_between_distinct_sets_and_the_threshold_itself_links(spark):
     texts = [numbered(0, 104), numbered(0, 79), numbered(26, 104), numbered(0, 104).upper(), numbered(0, 104)]
     assert sorted(tuples(similar_pairs(docs_of(spark, texts)))) == [(0, 1, 0.75), (0, 3, 1.0), (0, 4, 1.0)]
