@@ -58,12 +58,12 @@ def drop_near_duplicates(
 
     Wordless rows all stay, except that rows equal in id and text always count as one.
     """
-    least = _grouped(docs, width, threshold, block_shingles).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    identity = _identity(F.col("key"))
-    group = F.coalesce(F.col("leader").cast("string").cast("binary"), identity)
     name, place = free_name(docs, "identity"), free_name(docs, "place")
-    chosen = stored(least.groupBy(F.col("leader").isNull(), group).agg(F.min(identity).alias(name)).select(name))
-    staying = docs.withColumn(name, _identity(text_key())).join(chosen, name, "left_semi")
+    linked = _grouped(docs, width, threshold, block_shingles).where("n_links > 0")
+    linked = stored(linked.withColumn(name, _identity(F.col("key"))))
+    chosen = linked.where("doc_id <=> component_id").groupBy("leader").agg(F.min(name).alias(name))
+    doomed = linked.select(name).subtract(chosen.select(name))
+    staying = docs.withColumn(name, _identity(text_key())).join(doomed, name, "left_anti")
     numbered = staying.withColumn(place, F.row_number().over(Window.partitionBy(name).orderBy(name)))
     return numbered.where(F.col(place) == 1).drop(name, place)
 

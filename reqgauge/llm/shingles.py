@@ -19,6 +19,13 @@ from reqgauge.llm.texts import Texts, bounds_of, equal_runs, gram_hashes, owners
 
 # A bucket gets the shingles of about this much text: a million or two.
 _TEXT_BYTES_PER_BUCKET = 8 << 20
+# Up to so many ids are broadcast to pick their texts; more are joined by a shuffle.
+_BROADCAST_IDS = 1_000_000
+
+# What the two packed arrays of a row hold: hashes and owners; hashes alone; owners and set sizes; owners and counts.
+_OWNED, _RECURRING, _SIZES, _OWN_COUNTS = range(4)
+_PACKED = "bucket long, kind long, keys binary, values binary"
+_PACKED_NAMES = ["bucket", "kind", "keys", "values"]
 
 
 def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -43,66 +50,78 @@ def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def screened_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Each row's `doc_id`, `key` and `n_shingles`, and its `shingles` with their `fingerprint`.
+    """Each row's `doc_id` and `n_shingles`, and for suspects the text's `key`, its `shingles` and their `fingerprint`.
 
-    The last two are null for rows that cannot reach `threshold` with any other.
+    A row is a suspect unless its id is its own and it provably cannot reach `threshold` with any other. Only the
+    texts of suspects are shingled a second time. An empty set is null, and has no fingerprint.
     """
 
-    def describe(texts: Texts, n_own: pa.Array):
+    def describe(texts: Texts):
         hashes, bounds = shingle_sets(texts, width)
-        sizes = np.diff(bounds)
-        shared_at_most = sizes - n_own.fill_null(0).to_numpy()
-        possible = (sizes > 0) & (shared_at_most * threshold.denominator >= sizes * threshold.numerator)
-        sets = [own if keep else None for own, keep in zip(np.split(hashes, bounds[1:-1]), possible)]
+        sets = [own if len(own) else None for own in np.split(hashes, bounds[1:-1])]
         fingerprints = [None if own is None else xxhash.xxh3_128_digest(own) for own in sets]
-        return sizes, pa.array(sets, pa.list_(pa.int64())), pa.array(fingerprints, pa.binary())
+        return np.diff(bounds), pa.array(sets, pa.list_(pa.int64())), pa.array(fingerprints, pa.binary())
 
     # Twice the share of own shingles that a match allows is enough to rule out a text that is half original.
-    own = stored(_own_shingles(docs, width, min(1.0, max(0.1, float(2 * (1 - threshold))))))
-    rows = docs.select("doc_id", _owner(), "text").join(own, "owner", "left")
-    sets = annotate(rows, describe, "n_shingles long, shingles array<long>, fingerprint binary", F.col("n_own"))
-    return sets.select("doc_id", text_key().alias("key"), "n_shingles", "shingles", "fingerprint")
+    tally = stored(_tally(docs, width, min(1.0, max(0.1, float(2 * (1 - threshold))))))
+    size, shared_at_most = F.col("n_shingles"), F.col("n_shingles") - F.col("n_own")
+    may_match = (size > 0) & (shared_at_most * threshold.denominator >= size * threshold.numerator)
+    is_suspect = may_match | (F.col("n_rows") > 1)
+    suspects = tally.where(is_suspect).select("owner")
+    if suspects.count() <= _BROADCAST_IDS:
+        suspects = F.broadcast(suspects)
+
+    rows = docs.select("doc_id", _owner(), "text").join(suspects, "owner", "left_semi")
+    sets = annotate(rows, describe, "n_shingles long, shingles array<long>, fingerprint binary")
+    sets = sets.select("doc_id", "n_shingles", text_key().alias("key"), "shingles", "fingerprint")
+    cleared = tally.where(~is_suspect).select(F.col("owner").alias("doc_id"), "n_shingles")
+    return sets.unionByName(cleared, allowMissingColumns=True)
 
 
 def _owner() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("owner")
 
 
-def _own_shingles(docs: DataFrame, width: int, share: float) -> DataFrame:
-    """Per `owner`, `n_own`: its shingles in a `share` of the hash range that no other row has.
+def _tally(docs: DataFrame, width: int, share: float) -> DataFrame:
+    """Per `owner`: `n_rows`, `n_shingles`, and `n_own`, those in a `share` of the hash range that no other row has.
 
     Postings are shuffled as one array per chunk of texts and bucket of hashes. A shingle that recurs within a chunk
-    is sent once, without owners, so a common one cannot swamp its bucket. Ids of several rows are left out.
+    is sent once, without owners, so a common one cannot swamp its bucket. A row without an id counts as two rows.
     """
     total = docs.agg(F.sum(F.length(text_bytes()))).first()[0]
     n_buckets = group_count(docs.sparkSession, int(share * (total or 0)), _TEXT_BYTES_PER_BUCKET)
 
-    def post(texts: Texts, owners: pa.Array):
+    def post(texts: Texts, ids: pa.Array, n_rows: pa.Array):
         hashes, bounds = shingle_sets(texts, width)
         chosen = (hashes >> 48 & 0xFFFF) < share * 0x10000
-        hashes, owners = hashes[chosen], owners.to_numpy()[owners_of(bounds)[chosen]]
+        hashes, owners = hashes[chosen], ids.to_numpy()[owners_of(bounds)[chosen]]
         single = _occurs_once(hashes)
         recurring = np.unique(hashes[~single])
-        owned = _dealt(hashes[single] % n_buckets, hashes[single], owners[single])
-        buckets, unowned = _dealt(recurring % n_buckets, recurring)
-        return [pa.concat_arrays(pair) for pair in zip(owned, [buckets, unowned, pa.nulls(len(buckets), unowned.type)])]
+        parts = [
+            _packed(_OWNED, hashes[single], owners[single], n_buckets),
+            _packed(_RECURRING, recurring, np.zeros_like(recurring), n_buckets),
+            _packed(_SIZES, np.repeat(ids.to_numpy(), n_rows), np.repeat(np.diff(bounds), n_rows), n_buckets),
+        ]
+        return map(pa.concat_arrays, zip(*parts))
 
     def count_own(bucket: pa.Table) -> pa.Table:
-        owned = bucket["owners"].is_valid().to_numpy()
-        hashes = np.concatenate([_unpacked(bucket["hashes"].filter(part)) for part in (owned, ~owned)])
-        owners = _unpacked(bucket["owners"])
-        owners, counts = np.unique(owners[_occurs_once(hashes)[: len(owners)]], return_counts=True)
-        lanes = gram_hashes(owners, np.arange(len(owners)), 1).view(np.int64) % n_buckets
-        return pa.table(_dealt(lanes, owners, counts), names=["bucket", "owners", "counts"])
+        (hashes, owners), (recurring, _) = _unpacked(bucket, _OWNED), _unpacked(bucket, _RECURRING)
+        own = np.unique(owners[_occurs_once(np.append(hashes, recurring))[: len(owners)]], return_counts=True)
+        parts = _packed(_OWN_COUNTS, *own, n_buckets), _packed(_SIZES, *_unpacked(bucket, _SIZES), n_buckets)
+        return pa.table([pa.concat_arrays(pair) for pair in zip(*parts)], names=_PACKED_NAMES)
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        counts = pa.table({"owner": _unpacked(bucket["owners"]), "n": _unpacked(bucket["counts"])})
-        return counts.group_by("owner", use_threads=False).aggregate([("n", "sum")]).rename_columns({"n_sum": "n_own"})
+        sizes, own = _unpacked(bucket, _SIZES), _unpacked(bucket, _OWN_COUNTS)
+        owners, n_rows = np.unique(sizes[0], return_counts=True)
+        n_shingles, n_own = (
+            np.bincount(np.searchsorted(owners, keys), values, len(owners)).astype(np.int64)
+            for keys, values in (sizes, own)
+        )
+        return pa.table({"owner": owners, "n_rows": n_rows, "n_shingles": n_shingles, "n_own": n_own})
 
-    postings = map_chunks(docs.select(text_bytes(), _owner()), post, "bucket long, hashes binary, owners binary")
-    partial = postings.groupBy("bucket").applyInArrow(count_own, "bucket long, owners binary, counts binary")
-    totals = partial.groupBy("bucket").applyInArrow(add_up, "owner long, n_own long")
-    return totals.join(docs.groupBy(_owner()).count().where("count > 1"), "owner", "left_anti")
+    rows = docs.select(text_bytes(), _owner(), F.when(F.col("doc_id").isNull(), 2).otherwise(1).alias("n_rows"))
+    counted = map_chunks(rows, post, _PACKED).groupBy("bucket").applyInArrow(count_own, _PACKED)
+    return counted.groupBy("bucket").applyInArrow(add_up, "owner long, n_rows long, n_shingles long, n_own long")
 
 
 def _occurs_once(values: np.ndarray) -> np.ndarray:
@@ -113,13 +132,17 @@ def _occurs_once(values: np.ndarray) -> np.ndarray:
     return once
 
 
-def _dealt(buckets: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
-    """One row per bucket: its number, and its part of each column of 64-bit integers, as bytes."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+def _packed(kind: int, keys: np.ndarray, values: np.ndarray, n_buckets: int) -> list[pa.Array]:
+    """The columns of one row for each bucket that some of these 64-bit keys hash to."""
+    buckets = (gram_hashes(keys, np.arange(len(keys)), 1) % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
+    order = np.argsort(buckets, kind="stable")
     bounds = equal_runs(buckets[order])
-    packed = [Texts(column[order].tobytes(), 8 * bounds).to_arrow().cast(pa.binary()) for column in columns]
-    return [pa.array(buckets[order[bounds[:-1]]]), *packed]
+    numbers = buckets[order[bounds[:-1]]].astype(np.int64)
+    arrays = [Texts(column[order].tobytes(), 8 * bounds).to_arrow().cast(pa.binary()) for column in (keys, values)]
+    return [pa.array(numbers), pa.array(np.full_like(numbers, kind)), *arrays]
 
 
-def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(Texts.of(chunk).raw for chunk in column.chunks), np.int64)
+def _unpacked(bucket: pa.Table, kind: int) -> list[np.ndarray]:
+    """The keys and the values of all rows of one kind."""
+    columns = bucket.filter(bucket["kind"].to_numpy() == kind).select(["keys", "values"])
+    return [np.frombuffer(b"".join(Texts.of(chunk).raw for chunk in column.chunks), np.int64) for column in columns]
