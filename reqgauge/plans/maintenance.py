@@ -22,9 +22,9 @@ def compact(
 ) -> dict[str, int]:
     """Merge small files until no partition has more than one below half of `target_bytes`. No row changes.
 
-    Folders without a small file stay as they are, and attached exports are sorted into partitions. Readers see
-    nothing of a pass until it is complete. A load may finish meanwhile; the pass then starts over, up to `restarts`
-    times. Returns the number of folders replaced per table; `unused_folders` lists them for removal.
+    Published reports and folders without a small file stay as they are, and attached exports are sorted into
+    partitions. Readers see nothing of a pass until it is complete. A load may finish meanwhile; the pass then starts
+    over, up to `restarts` times. Returns the number of folders replaced per table; `unused_folders` lists them.
     """
     return compact_tables(TableSet(spark, location), target_bytes, restarts)
 
@@ -35,7 +35,8 @@ def compact_tables(tables: TableSet, target_bytes: int = TARGET_FILE_BYTES, rest
     while True:
         try:
             with tables.change() as change:
-                passes = [partial(_merge_small_files, change, name, target_bytes) for name in change.tables]
+                names = [name for name, table in change.tables.items() if not table.ordered]
+                passes = [partial(_merge_small_files, change, name, target_bytes) for name in names]
                 layouts = concurrently(tables.spark, passes)
         except ConcurrentChange:
             if not restarts:

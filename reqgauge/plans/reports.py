@@ -33,7 +33,7 @@ def publish(spark: SparkSession, output_path: str, **reports: DataFrame) -> Snap
     """Write `reports` side by side and make them the current ones at `output_path`, all at once."""
     with TableSet(spark, output_path).change() as change:
         for name, report in reports.items():
-            change.tables[name] = Table(dict(report.dtypes))
+            change.tables[name] = Table(dict(report.dtypes), ordered=True)
         concurrently(spark, [partial(change.append, name, report) for name, report in reports.items()])
     return change
 

@@ -51,7 +51,8 @@ class Table:
 
     With a `time_column`, rows are partitioned by its day, or by its month if `monthly`; with a `bucket_column`,
     by its hash. `folders` maps each folder to its partition, or to None if it may hold any row. `marks` are
-    counters that must change together with the rows, such as the last id given out.
+    counters that must change together with the rows, such as the last id given out. In an `ordered` table, the
+    order of files and rows has a meaning.
     """
 
     columns: dict[str, str]
@@ -59,6 +60,7 @@ class Table:
     monthly: bool = False
     bucket_column: str | None = None
     buckets: int = 1
+    ordered: bool = False
     folders: dict[str, str | None] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
 

@@ -5,6 +5,7 @@ import pytest
 
 from reqgauge.cli import QUERIES
 from reqgauge.plans import reports
+from reqgauge.plans.maintenance import compact
 from reqgauge.plans.rollups import DAILY_ROLLUP, update_daily_rollup
 from reqgauge.schemas import ALERTS, LOGS
 from reqgauge.sources.filesystem import Folder
@@ -53,6 +54,7 @@ def test_published_reports_equal_those_computed_alone(spark, store_path, tmp_pat
 def test_a_report_in_many_files_is_read_back_in_order(spark, tmp_path):
     ranking = spark.range(0, 400, numPartitions=12).selectExpr("id", "repeat(md5(string(id)), int(id)) AS growing")
     reports.publish(spark, tmp_path, ranking=ranking)
+    assert compact(spark, tmp_path) == {}
     assert values(reports.read_report(spark, tmp_path, "ranking"), "id") == list(range(400))
 
 
