@@ -59,8 +59,8 @@ def train_language_model(
     a little on partitioning; the counts do not. A null or empty text is one end token, and repeated rows count
     each time. A model of no rows gives every text the probability 1.
     """
-    if context < 1 or dimensions < 2 or averagings < 1:
-        raise ValueError("A model needs a context, two dimensions and one averaging at least")
+    if context < 1 or dimensions < 2 or dimensions % 2 or averagings < 1:
+        raise ValueError("A model needs a context, an even number of dimensions and at least one averaging")
     texts = docs.select(text_bytes().alias("text"))
     vocabulary = stored(term_counts(texts, _tokens))
     n_texts = texts.count()
@@ -146,7 +146,8 @@ def _train_and_average(texts: DataFrame, network: LogBilinear, words: pa.Array,
         columns = [rows, evidence[rows], local.effort[rows], *local.weights[rows].T]
         yield pa.record_batch(columns, names=["parameter", "evidence", *values])
 
-    trained = texts.mapInArrow(train, ", ".join(["parameter long", *(f"{name} float" for name in ["evidence", *values])]))
+    fields = ", ".join(f"{name} float" for name in values)
+    trained = texts.mapInArrow(train, f"parameter long, evidence float, {fields}")
     means = [F.sum(F.col(name).cast("double") * F.col("evidence")) / F.sum("evidence") for name in values]
     rows, effort, *weights = (column.to_numpy() for column in trained.groupBy("parameter").agg(*means).toArrow())
     averaged = copy.deepcopy(network)

@@ -14,8 +14,8 @@ import numpy as np
 
 from reqgauge.llm.texts import equal_runs, owners_of, sums
 
-_NOISE_SAMPLES = 2
-_LEARNING_RATE = 0.15
+_NOISE_TICKETS = 8192
+_LEARNING_RATE = 0.25
 _TRAINING_BATCH = 1024
 _SCORING_BATCH = 1024
 
@@ -42,7 +42,11 @@ class LogBilinear:
         firsts = np.append(self.class_bounds[self.classes], np.full(len(log_classes), self.first_class))
         sizes = np.append(np.diff(self.class_bounds)[self.classes], np.full(len(log_classes), len(log_classes)))
         self.first_rival, self.n_rivals = firsts, sizes
-        self.log_odds = (self.log_priors - np.log(_NOISE_SAMPLES / sizes)).astype(np.float32)
+        # How much likelier a row is under the unigram model than as noise.
+        self.log_odds = (self.log_priors + np.log(sizes)).astype(np.float32)
+        tickets = np.ceil(np.exp(log_classes) * _NOISE_TICKETS).astype(int)
+        self.noise_classes = np.repeat(self.first_class + np.arange(len(tickets)), tickets)
+        self.log_odds[self.first_class :] = log_classes - np.log(tickets / tickets.sum())
 
         inputs = np.random.default_rng(seed).normal(0, 0.1 / math.sqrt(dimensions), (len(counts), dimensions))
         parts = np.zeros((self.first_input, dimensions)), inputs, np.tile(np.eye(dimensions), (context, 1))
@@ -50,11 +54,21 @@ class LogBilinear:
         self.effort = np.ones(len(self.weights), np.float32)
 
     def train(self, histories: np.ndarray, symbols: np.ndarray, random: np.random.Generator) -> None:
-        """One pass over these examples, in random order."""
+        """One pass over these examples, in random order.
+
+        The network learns to tell each true symbol from one drawn evenly from its class, and the true class from one
+        drawn by frequency.
+        """
         order = random.permutation(len(symbols))
+        inputs, symbols = histories.take(order, axis=0).astype(np.intp) + self.first_input, symbols.take(order)
+        classes = self.first_class + self.classes.take(symbols)
+        drawn = (random.random(len(symbols)) * self.n_rivals.take(symbols)).astype(np.intp)
+        noise_classes = self.noise_classes.take(random.integers(len(self.noise_classes), size=len(symbols)))
+        outputs = np.stack([symbols, classes, self.first_rival.take(symbols) + drawn, noise_classes])
+        pairs = np.arange(self.weights.size // 2).reshape(len(self.weights), -1)
         for first in range(0, len(order), _TRAINING_BATCH):
-            batch = order[first : first + _TRAINING_BATCH]
-            self._step(histories.take(batch, axis=0), symbols.take(batch), random)
+            batch = slice(first, first + _TRAINING_BATCH)
+            self._step(inputs[batch], np.ascontiguousarray(outputs[:, batch]), pairs)
 
     def log_probabilities(self, histories: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's exactly normalised probability after its history."""
@@ -65,14 +79,14 @@ class LogBilinear:
             class_row = self.first_class + classes[members[0]]
             for first in range(0, len(members), _SCORING_BATCH):
                 batch = members[first : first + _SCORING_BATCH]
-                _, predicted = self._predict(histories.take(batch, axis=0))
+                _, predicted = self._predict(histories.take(batch, axis=0) + self.first_input)
                 of_class = self._log_softmax(predicted, np.full(len(batch), class_row))
                 result[batch] = of_class + self._log_softmax(predicted, symbols[batch])
         return result
 
-    def _predict(self, histories: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _predict(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The joined input vectors, and the prediction, whose first value is fixed at 1 to give outputs a bias."""
-        inputs = self.weights.take(histories + self.first_input, axis=0).reshape(len(histories), -1)
+        inputs = self.weights.take(rows, axis=0).reshape(len(rows), -1)
         predicted = inputs @ self.weights[self.first_position :]
         predicted[:, 0] = 1
         return inputs, predicted
@@ -87,27 +101,29 @@ class LogBilinear:
         chosen = scores[rows - first, np.arange(len(rows))]
         return chosen - np.log(np.exp(scores, out=scores).sum(axis=0))
 
-    def _step(self, histories: np.ndarray, symbols: np.ndarray, random: np.random.Generator) -> None:
-        """Learn to tell each true symbol and its class from rivals that are drawn evenly at random."""
-        true = np.column_stack([symbols, self.first_class + self.classes[symbols]])
-        drawn = random.random((_NOISE_SAMPLES, *true.shape)) * self.n_rivals[true]
-        rows = np.hstack([true, *(self.first_rival[true] + drawn.astype(np.int64))])
-        inputs, predicted = self._predict(histories)
-        outputs = self.weights.take(rows, axis=0)
-        logits = np.einsum("bkd,bd->bk", outputs, predicted) + self.log_odds[rows]
+    def _step(self, input_rows: np.ndarray, output_rows: np.ndarray, pairs: np.ndarray) -> None:
+        """One step of logistic regression. An example's first two output rows are true, and the others noise."""
+        inputs, predicted = self._predict(input_rows)
+        outputs = self.weights.take(output_rows, axis=0)
+        logits = np.einsum("kbd,bd->kb", outputs, predicted) + self.log_odds.take(output_rows)
         errors = -0.5 - 0.5 * np.tanh(logits / 2)
-        errors[:, : true.shape[1]] += 1
+        errors[:2] += 1
 
-        pull = np.einsum("bk,bkd->bd", errors, outputs)
+        pull = np.einsum("kb,kbd->bd", errors, outputs)
         pull[:, 0] = 0
-        positions = np.arange(self.first_position, len(self.weights))
-        self._ascend(rows.ravel(), np.einsum("bk,bd->bkd", errors, predicted))
-        self._ascend(histories.ravel() + self.first_input, pull @ self.weights[positions].T)
-        self._ascend(positions, inputs.T @ pull)
-
-    def _ascend(self, rows: np.ndarray, gradients: np.ndarray) -> None:
-        gradients = gradients.reshape(len(rows), -1)
-        np.add.at(self.effort, rows, np.einsum("rd,rd->r", gradients, gradients))
-        gradients *= (_LEARNING_RATE / np.sqrt(self.effort[rows]))[:, None]
-        cells = (rows * gradients.shape[1])[:, None] + np.arange(gradients.shape[1])
-        np.add.at(self.weights.ravel(), cells.ravel(), gradients.ravel())
+        input_pull = (pull @ self.weights[self.first_position :].T).reshape(input_rows.size, -1)
+        self._ascend(output_rows, errors, predicted, pairs)
+        self._ascend(input_rows.reshape(1, -1), 1, input_pull, pairs)
+        self._ascend(np.arange(self.first_position, len(self.weights))[None], 1, inputs.T @ pull, pairs)
+
+    def _ascend(self, rows: np.ndarray, scales: np.ndarray | int, directions: np.ndarray, pairs: np.ndarray) -> None:
+        """An AdaGrad step in which `rows[k, b]` has the gradient `scales[k, b] * directions[b]`.
+
+        `add.at` is the main cost, so it adds `pairs` of values as complex numbers. It is also many times slower on an
+        unpickled array than on a view of it.
+        """
+        squares = np.einsum("bd,bd->b", directions, directions) * (scales * scales)
+        np.add.at(self.effort.view(np.float32), rows.ravel(), squares.ravel().view(np.float32))
+        steps = np.einsum("kb,bd->kbd", _LEARNING_RATE * scales / np.sqrt(self.effort.take(rows)), directions)
+        cells = pairs.take(rows, axis=0).ravel()
+        np.add.at(self.weights.view(np.complex64).ravel(), cells, steps.ravel().view(np.complex64))
