@@ -112,6 +112,8 @@ def _by_chunk(
     for rows, texts in Texts.of(columns[0]).chunks(chunk_bytes):
         arrays = function(texts, *(column[rows] for column in columns[1:]))
         yield pa.record_batch(list(arrays), names=schema.names).cast(schema)
+    # A worker outlives its task, and would otherwise keep all that it has ever allocated.
+    pa.default_memory_pool().release_unused()
 
 
 def _limit_batches(spark: SparkSession) -> None:

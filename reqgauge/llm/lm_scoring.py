@@ -141,6 +141,7 @@ def _train_and_average(texts: DataFrame, network: LogBilinear, words: pa.Array,
             for _, chunk in Texts.of(batch.column(0)).chunks():
                 histories, symbols, _ = _examples(chunk, words, local.context)
                 local.train(histories, symbols, random)
+        pa.default_memory_pool().release_unused()
         evidence = local.effort - network.effort
         rows = np.flatnonzero(evidence)
         columns = [rows, evidence[rows], local.effort[rows], *local.weights[rows].T]

@@ -18,6 +18,8 @@ _NOISE_TICKETS = 8192
 _LEARNING_RATE = 0.25
 _TRAINING_BATCH = 1024
 _SCORING_BATCH = 1024
+# Scores are clipped before they are normalised, so that their exponentials fit single precision.
+_MAX_SCORE = 60
 
 
 class LogBilinear:
@@ -95,9 +97,10 @@ class LogBilinear:
         """Log-probabilities of output rows that all have the same rivals."""
         first = self.first_rival[rows[0]]
         rivals = slice(first, first + self.n_rivals[rows[0]])
-        scores = self.weights[rivals] @ predicted.T
-        scores += self.log_priors[rivals, None]
-        scores -= scores.max(axis=0)
+        outputs = self.weights[rivals].copy()
+        outputs[:, 0] += self.log_priors[rivals]
+        scores = outputs @ predicted.T
+        np.clip(scores, -_MAX_SCORE, _MAX_SCORE, out=scores)
         chosen = scores[rows - first, np.arange(len(rows))]
         return chosen - np.log(np.exp(scores, out=scores).sum(axis=0))
 

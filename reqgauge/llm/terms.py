@@ -7,7 +7,6 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,11 +54,11 @@ def term_sums(
     which would be its hot keys, are looked up where the text is read; only the others are shuffled. A term that
     the vocabulary lacks adds nothing.
     """
-    lookup = common.select(["term", *values])
+    known, lookup = common["term"].cast(pa.large_binary()).combine_chunks(), common.select(values)
 
     def sum_common(texts: Texts):
         terms = split(texts)
-        found = pc.index_in(terms.distinct, value_set=lookup["term"].cast(pa.large_binary()))
+        found = terms.places_in(known)
         totals = [sums(lookup[name].take(found).fill_null(0).to_numpy()[terms.codes], terms.bounds) for name in values]
         rare = np.flatnonzero(found.is_null().to_numpy(zero_copy_only=False)[terms.codes])
         owners = np.searchsorted(terms.bounds, rare, "right") - 1

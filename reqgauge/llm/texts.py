@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The arrays derived from a chunk take some tens of bytes for each byte of text.
 CHUNK_BYTES = 2 << 20
@@ -105,6 +106,13 @@ class Terms:
     codes: np.ndarray
     bounds: np.ndarray
 
+    def places_in(self, known: pa.Array) -> pa.Array:
+        """Where each distinct term stands in a long list, or null. The hash table is built on the shorter side."""
+        codes = pc.index_in(known, value_set=self.distinct).fill_null(-1).to_numpy()
+        places = np.full(len(self.distinct), -1)
+        places[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
+        return pa.array(places, mask=places < 0)
+
     def window_starts(self, length: int) -> np.ndarray:
         """The positions from which `length` terms of the same text follow."""
         return ranges(self.bounds[:-1], np.maximum(np.diff(self.bounds) - length + 1, 0))
