@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 from decimal import Decimal
 from functools import reduce
+from heapq import nlargest
 from operator import or_
 
 from pyspark.sql import DataFrame, Window
@@ -20,6 +21,7 @@ from reqgauge.operators.totals import merged_sums, request_sums
 
 _TICKS_PER_MINUTE = MINUTE // MICROSECOND
 _MEASURES = ("execution_time", "rows_scanned", "joins_count")
+_LANES_PER_RANK = 10
 _ID_RANGE = Decimal(2**64)
 
 
@@ -31,11 +33,12 @@ def peaks() -> list[Column]:
 def shortlist(logs: DataFrame, groups: DataFrame, k: int = 200) -> DataFrame:
     """The requests that can be among the `k` worst by any measure, given the `peaks` of some grouping of `logs`.
 
-    The `k` highest peaks belong to `k` different requests, so no request below them can be.
+    The `k` highest peaks belong to `k` different requests, so no request below them can be. The groups are first
+    dealt into a fixed number of lanes, whose peaks serve nearly as well.
     """
-    highest = [groups.select(F.lit(name), F.col(f"peak_{name}").alias("peak")).dropna() for name in _MEASURES]
-    found = reduce(DataFrame.union, (each.orderBy(F.desc("peak")).limit(k) for each in highest)).collect()
-    values = {name: [peak for measure, peak in found if measure == name] for name in _MEASURES}
+    lanes = groups.groupBy(F.monotonically_increasing_id() % (_LANES_PER_RANK * k))
+    found = lanes.agg(*[F.max(f"peak_{name}").alias(name) for name in _MEASURES]).collect()
+    values = {name: nlargest(k, (row[name] for row in found if row[name] is not None)) for name in _MEASURES}
     limits = [F.col(name) >= min(own) if len(own) == k else F.col(name).isNotNull() for name, own in values.items()]
     return logs.where(reduce(or_, limits))
 
