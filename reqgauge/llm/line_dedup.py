@@ -19,7 +19,9 @@ _WHITE_SPACE = " \t\x0b\x0c\r"
 _STANDARD_ERRORS = 6
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 10, site: str = "source", precision: int = 10) -> DataFrame:
+def remove_boilerplate(
+    docs: DataFrame, min_sites: int = 10, site: str = "source", precision: int = 10, copies_count_once: bool = False
+) -> DataFrame:
     """`docs` with every line taken out of `text` that is found on `min_sites` sites or more.
 
     Adds `n_lines` and `n_removed_lines`. Lines end at a line feed and compare by a 64-bit hash, without the white
@@ -27,9 +29,11 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, site: str = "source
 
     Blank lines always stay. A null text stays null, and like an empty one has no lines. Rows without a site count
     as one site together. Repeated rows add no site and are all returned. A text that is copied whole to
-    `min_sites` sites loses all its words.
+    `min_sites` sites loses all its words, unless `copies_count_once`: then equal texts stand for just one of their
+    sites, so a reprinted article loses only the lines that different texts share.
     """
-    lines = stored(site_lines(docs, site))
+    lines = site_lines(docs, site)
+    lines = stored(_one_site_per_text(lines) if copies_count_once else lines)
     doomed = lines.join(stored(widespread_lines(lines, min_sites, precision)), "line_hash", "left_semi")
     removed, parts = free_name(docs, "removed"), free_name(docs, "parts")
     marked = attach(docs, doomed.groupBy("key").agg(F.collect_set("position")), removed).withColumn(parts, _lines())
@@ -69,5 +73,11 @@ def widespread_lines(lines: DataFrame, min_sites: int, precision: int = 10) -> D
     return certain.union(counted.withColumn("exact", F.lit(True)))
 
 
+def _one_site_per_text(lines: DataFrame) -> DataFrame:
+    """Each text draws its own site. With the least site, all widely copied texts would agree and hide their menus."""
+    drawn = F.min_by("site", F.xxhash64("key", "site"))
+    return lines.groupBy("key", "position", "line_hash").agg(drawn.alias("site"))
+
+
 def _lines() -> Column:
     return F.split("text", "\n")

@@ -22,6 +22,14 @@ def test_lines_go_by_their_sites_and_not_by_their_occurrences(spark):
     ]
 
 
+def test_reprinted_articles_lose_only_their_menu_if_copies_count_once(spark):
+    articles = [f"story {number}" for number in range(40) for _ in range(6)]
+    docs = docs_of(spark, [f"menu\n{article}" for article in articles], source=[*"abcde", None] * 40)
+
+    assert set(in_id_order(remove_boilerplate(docs, 3), "text")) == {("",)}
+    assert in_id_order(remove_boilerplate(docs, 3, copies_count_once=True), "text") == list(zip(articles))
+
+
 def test_estimates_near_the_threshold_are_replaced_by_exact_counts(spark):
     spreads = spark.createDataFrame([(n,) for n in (5, 100, *range(290, 311), 5000)], "line_hash long")
     sites = spreads.withColumn("site", F.explode(F.sequence(F.lit(1), "line_hash")))
