@@ -36,9 +36,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and drop the documents that have nothing else.
 
+    Equal texts count as one source, so a widely reprinted article reaches the next stage, which keeps one of it.
     `n_chars` follows a changed text. Rows that lose no line, null texts among them, pass unchanged.
     """
-    cleaned = remove_boilerplate(docs.select(*COLUMNS))
+    cleaned = remove_boilerplate(docs.select(*COLUMNS), copies_count_once=True)
     untouched = F.col("n_removed_lines") == 0
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
     return cleaned.where(untouched | F.col("text").rlike(r"\S")).withColumn("n_chars", n_chars).select(*COLUMNS)
