@@ -47,6 +47,16 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, folder
     assert sum(row.size for row in mix) == pytest.approx(1.5 * 2400, abs=12 * 50)
 
 
+def test_one_copy_is_left_of_an_article_that_every_source_reprints(spark, folder):
+    article = f"{prose(1, 60)}\n{prose(2, 60)}"
+    docs = docs_of(spark, [article] * 15, source=[f"site {number}" for number in range(15)])
+
+    stripped = corpus_pipeline.strip_boilerplate(spark, docs, str(folder))
+    kept = corpus_pipeline.keep_one_of_each_group(spark, stripped, str(folder))
+
+    assert [(row.doc_id, row.text) for row in kept.collect()] == [(0, article)]
+
+
 @pytest.mark.parametrize(
     ("stage", "n_dropped"), [("language_id", 3), ("line_dedup", 0), ("near_duplicates", 3), ("decontamination", 1)]
 )
