@@ -1,12 +1,14 @@
 """Exact token counts, with the tokenizer run only once for each distinct pre-token.
 
-A pre-token is a line break, or a run of spaces with the other characters that follow it. No piece reaches across
-two pre-tokens, so a text has as many tokens as its pre-tokens have together, and no document's ids are ever built.
+No piece reaches across two pre-tokens, so a text has as many tokens as its pre-tokens have together, and no
+document's ids are ever built. A `.json` tokenizer defines its own pre-tokens. For SentencePiece, a pre-token is a
+line break, or a run of spaces with the other characters that follow it.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow.compute as pc
@@ -15,40 +17,38 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from reqgauge.llm.frames import map_chunks, stored, text_bytes
+from reqgauge.llm.json_tokenizer import JsonTokenizer
 from reqgauge.llm.pieces import SPACE_MARK, open_tokenizer, text_pieces
-from reqgauge.llm.terms import COMMON_TERMS, common_terms, term_counts, term_sums
+from reqgauge.llm.terms import COMMON_TERMS, Splitter, common_terms, term_counts, term_sums
 from reqgauge.llm.texts import Terms, Texts
 
 _ENCODED_BYTES = 256 << 10
 
 
 def count_tokens(docs: DataFrame, model_path: str | None = None, broadcast_terms: int = COMMON_TERMS) -> DataFrame:
-    """Each row's `doc_id`, `n_bytes` and `n_tokens`, as SentencePiece counts them without begin and end marks.
+    """Each row's `doc_id`, `n_bytes` and `n_tokens`, without begin and end marks, truncation or padding.
 
-    The model must keep text as it is, fall back on bytes and have no piece that spans pre-tokens; others are
-    refused. `broadcast_terms` bounds the part of the vocabulary that tasks hold and does not change the result.
+    `model_path` names a `.json` file of the `tokenizers` library or a SentencePiece model, which must keep text as it
+    is and fall back on bytes. A model whose tokens depend on more than their pre-token is refused. `broadcast_terms`
+    bounds the part of the vocabulary that tasks hold and does not change the result.
 
     Null and empty texts have no tokens. Repeated rows and rows without an id are each counted on their own,
     and no other column is read or returned.
     """
-    tokenizer = open_tokenizer(model_path)
-    _require_separable(tokenizer)
-    # A line break in front keeps the space that the tokenizer adds to every input away from the pre-token.
-    lead = len(tokenizer.encode("\n"))
+    split, piece_counts = _open(model_path)
 
     def count_pieces(terms: Texts, occurrences):
-        encoded = tokenizer.encode([b"\n" + term for term in terms.to_arrow().to_pylist()], num_threads=1)
-        return terms.to_arrow(), occurrences, np.fromiter(map(len, encoded), np.int64) - lead
+        return terms.to_arrow(), occurrences, np.array(piece_counts(terms.to_arrow().to_pylist()), np.int64)
 
     fields = "term binary, occurrences long, n_tokens long"
-    vocabulary = stored(map_chunks(term_counts(docs, pre_tokens), count_pieces, fields, _ENCODED_BYTES))
+    vocabulary = stored(map_chunks(term_counts(docs, split), count_pieces, fields, _ENCODED_BYTES))
     sized = docs.select("doc_id", F.length(text_bytes()).cast("long").alias("n_bytes"), "text")
     common = common_terms(vocabulary, broadcast_terms)
-    return term_sums(sized, pre_tokens, vocabulary, common, ["n_tokens"]).drop("n_terms")
+    return term_sums(sized, split, vocabulary, common, ["n_tokens"]).drop("n_terms")
 
 
 def pre_tokens(texts: Texts) -> Terms:
-    """Split texts as the tokenizer sees them: with a space in front, and its space mark taken for a space."""
+    """Split texts as SentencePiece sees them: with a space in front, and its space mark taken for a space."""
     if SPACE_MARK.encode() in texts.raw:
         texts = Texts.of(pc.replace_substring(texts.to_arrow(), SPACE_MARK, " "))
     texts = texts.indented()
@@ -60,6 +60,22 @@ def pre_tokens(texts: Texts) -> Terms:
     return Texts(texts.raw, edges).as_terms(np.searchsorted(edges, texts.bounds))
 
 
+def _open(model_path: str | None) -> tuple[Splitter, Callable[[list[bytes]], list[int]]]:
+    """How a model splits texts into pre-tokens, and how many pieces it makes of each pre-token."""
+    if str(model_path).endswith(".json"):
+        model = JsonTokenizer(str(model_path))
+        return model.pre_tokens, model.piece_counts
+    tokenizer = open_tokenizer(model_path)
+    _require_separable(tokenizer)
+    # A line break in front keeps the space that the tokenizer adds to every input away from the pre-token.
+    lead = len(tokenizer.encode("\n"))
+
+    def piece_counts(terms: list[bytes]) -> list[int]:
+        return [len(ids) - lead for ids in tokenizer.encode([b"\n" + term for term in terms], num_threads=1)]
+
+    return pre_tokens, piece_counts
+
+
 def _require_separable(tokenizer: SentencePieceProcessor) -> None:
     probe = "A  ﬁＡ\t\n\U000f0000 "
     keeps_text = tokenizer.decode(tokenizer.encode(probe)) == probe

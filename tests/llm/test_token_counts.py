@@ -1,7 +1,9 @@
+import os
 import random
 from collections import Counter
 
 import pytest
+from tokenizers import AddedToken, Tokenizer
 
 from reqgauge.llm import token_counts
 from reqgauge.llm.pieces import open_tokenizer
@@ -15,6 +17,14 @@ def sizes(texts):
     return [(len((text or "").encode()), len(tokenizer.encode(text or ""))) for text in texts]
 
 
+def public_model(name):
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def json_counts(tokenizer, texts):
+    return [len(tokenizer.encode(text or "", add_special_tokens=False)) for text in texts]
+
+
 @pytest.mark.parametrize("broadcast_terms", [0, 30, 100_000])
 def test_counts_equal_those_of_the_tokenizer_on_whole_texts(spark, broadcast_terms):
     draw = random.Random(1)
@@ -33,6 +43,40 @@ def test_a_model_whose_pieces_span_words_is_refused(spark, monkeypatch):
         count_tokens(docs_of(spark, ["of the"]))
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_json_models_give_the_counts_of_their_library_also_on_odd_rows(spark, name):
+    draw = random.Random(2)
+    parts = [" ", "   ", "\n", "\u00a0", "The", "'ll", "'", "e\u0301", "İΣ", "日本", "42", "<|", "<|endoftext|>"]
+    texts = Odd.texts + ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(3000)]
+    ids = Odd.ids + list(range(100, 3100))
+
+    counted = count_tokens(docs_of(spark, texts, doc_id=ids), public_model(name), broadcast_terms=30)
+
+    expected = json_counts(Tokenizer.from_file(public_model(name)), texts)
+    assert bag(counted, "doc_id", "n_tokens") == Counter(zip(ids, expected))
+
+
+def test_added_tokens_count_once_and_truncation_is_ignored(spark, tmp_path):
+    tokenizer = Tokenizer.from_file(public_model("word_bpe_49k.json"))
+    tokenizer.add_tokens([AddedToken("Qx Zy", normalized=True), AddedToken("qx zy w", normalized=True)])
+    texts = ["aQX\t\tZYb", "qx zy w<|endoftext|>qx zy", "<|ENDOFTEXT|>", "qx"]
+    expected = json_counts(tokenizer, texts)
+    tokenizer.enable_truncation(1)
+    tokenizer.save(str(tmp_path / "extended.json"))
+
+    counted = count_tokens(docs_of(spark, texts), tmp_path / "extended.json")
+
+    assert in_id_order(counted, "n_tokens") == list(zip(expected)) and expected[:2] == [3, 3]
+
+
+def test_a_json_model_whose_added_tokens_swallow_spaces_is_refused(spark, tmp_path):
+    tokenizer = Tokenizer.from_file(public_model("byte_bpe_50k.json"))
+    tokenizer.add_tokens([AddedToken("<mask>", lstrip=True)])
+    tokenizer.save(str(tmp_path / "masking.json"))
+    with pytest.raises(ValueError, match="one pre-token at a time"):
+        count_tokens(docs_of(spark, ["a <mask>"]), tmp_path / "masking.json")
+
+
 def test_odd_rows(spark):
     expected = Counter((doc_id, *size) for doc_id, size in zip(Odd.ids, sizes(Odd.texts)))
     assert bag(count_tokens(Odd.docs(spark))) == expected
