@@ -1,11 +1,13 @@
 """Each corpus operator with production settings, as a report on the tables of a data folder.
 
 The folder holds `documents.parquet` (`doc_id`, `text`, `lang`, `source`, `n_chars`), `benchmark.parquet`
-(`item_id`, `text`) and `pages.parquet` (`page_id`, `url`, `html`).
+(`item_id`, `text`) and `pages.parquet` (`page_id`, `url`, `html`). Where SQL can state a report's exact columns,
+a DuckDB statement beside it does so in the plainest way, and the tests compare the two.
 """
 
 from __future__ import annotations
 
+import string
 from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +38,18 @@ URL_RULES = (
     UrlRule(BLOCK, "com", "/de/"),
 )
 
+_NON_SPACE = r"[^\x20\x09-\x0D]+"
+_ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_LOWERED_TEXT = f"translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+
+def _words_sql(pattern: str, text: str = _LOWERED_TEXT) -> str:
+    return f"regexp_extract_all(coalesce({text}, ''), '{pattern}')"
+
+
+def _grams_sql(width: str) -> str:
+    return f"[array_to_string(words[i + 1 : i + {width}], ' ') FOR i IN range(len(words) - {width} + 1)]"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(literal_path(f"{str(data_dir).rstrip('/')}/{name}.parquet"))
@@ -52,6 +66,20 @@ def boilerplate_free_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
 
 
+BOILERPLATE_FREE_TEXTS_SQL = r"""
+WITH split AS (SELECT row_number() OVER () AS serial, *, string_split(text, chr(10)) AS parts FROM documents),
+lines AS (
+    SELECT * EXCLUDE (parts, text), text = '' AS empty, unnest(coalesce(parts, [NULL])) AS line,
+        generate_subscripts(parts, 1) AS position, regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS content
+    FROM split
+),
+judged AS (SELECT *, content != '' AND count(DISTINCT [source]) OVER (PARTITION BY content) >= 10 AS goes FROM lines)
+SELECT doc_id, count(*) FILTER (NOT empty) AS n_lines, count(*) FILTER (goes) AS n_removed_lines,
+    if(count(line) = 0, NULL, coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (NOT goes), '')) AS text
+FROM judged GROUP BY serial, doc_id
+"""
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes from each document."""
     sized = with_word_counts(read_corpus_table(spark, data_dir)).select("doc_id", "source", "size")
@@ -77,6 +105,27 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated")
 
 
+BENCHMARK_OVERLAP_SQL = f"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS serial, doc_id, {_words_sql(_ALPHANUMERIC)} AS words FROM documents
+),
+items AS (SELECT coalesce(item_id::VARCHAR, '') AS item_id, {_words_sql(_ALPHANUMERIC)} AS words FROM benchmark),
+windows AS (
+    SELECT DISTINCT item_id, least(len(words), 10) AS width, unnest({_grams_sql("width")}) AS gram
+    FROM items WHERE len(words) > 0
+),
+grams AS (
+    SELECT serial, unnest(range(len(words) - width + 1)) AS first, unnest({_grams_sql("width")}) AS gram
+    FROM docs JOIN (SELECT DISTINCT width FROM windows) ON width <= len(words)
+),
+hits AS (SELECT serial, item_id, unnest(range(first, first + width)) AS position FROM grams JOIN windows USING (gram))
+SELECT doc_id, n_words, count(DISTINCT position) AS n_hit, count(DISTINCT item_id) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM (SELECT serial, doc_id, len(words) AS n_words FROM docs) LEFT JOIN hits USING (serial)
+GROUP BY serial, doc_id, n_words
+"""
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by five-word shingles and a similarity of 0.75."""
     return near_duplicate_groups(read_corpus_table(spark, data_dir))
@@ -104,6 +153,23 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *(signal.__name__ for signal in signals), base_failed, "kept")
 
 
+QUALITY_SIGNALS_SQL = f"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS serial, doc_id, {_words_sql(_NON_SPACE, "text")} AS words,
+        len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols,
+        [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '{_NON_SPACE}')] AS lines
+    FROM documents
+),
+grams AS (SELECT serial, unnest(range(len(words) - 7)) AS first, unnest({_grams_sql("8")}) AS gram FROM docs),
+recurring AS (FROM grams QUALIFY count(*) OVER (PARTITION BY serial, gram) > 1),
+covered AS (SELECT DISTINCT serial, unnest(range(first, first + 8)) FROM recurring)
+SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars, n_symbols,
+    len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(repeated, 0) AS n_repeat_words,
+    n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
+FROM docs LEFT JOIN (SELECT serial, count(*) AS repeated FROM covered GROUP BY serial) USING (serial)
+"""
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is longer than a model's context."""
     counted = count_tokens(read_corpus_table(spark, data_dir))
