@@ -4,6 +4,9 @@ Among all sampling rates that give each source its target number of tokens, thos
 in relative entropy are `min(max_copies, exp(tilt * size))`, with one tilt per source. The tilts minimise a convex
 dual, whose gradient and Hessian are sums over documents; Spark computes them for each Newton step. Because the tilt
 multiplies the size, long documents move furthest from one copy, in either direction, and few documents are touched.
+
+Rates are rounded into copies by Pareto order sampling (Rosén, 1997): a source's rows queue by a random priority, and
+are rounded up until its target is met. Tilts and cut-offs come from three numbers per row, so texts stay in place.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ _TOLERANCE = 1e-6
 _MAX_STEPS = 100
 # A band of the rounding order holds at most a quarter of 1/_BANDS_PER_UNIT of a source's documents.
 _BANDS_PER_UNIT = 4096
+# Tied rows are numbered in lanes of at most 2^_LANE_BITS.
+_LANE_BITS = 14
 _OUTPUTS = ("source_size", "target", "rate", "copies")
 
 
@@ -66,13 +71,14 @@ def balance_sources(
         docs.select(F.struct("*").alias("original"), "doc_id", "source", size)
         .join(F.broadcast(spark.createDataFrame(names)), F.col("source").eqNullSafe(F.col("name")), "left")
         .fillna({"number": len(weights)})
+        .withColumn("draw", uniform(F.lit(seed), "doc_id", "size"))
     )
-    cells = stored(rows.where("size > 0").groupBy("number", "size").agg(F.sum("size").alias("tokens")))
-    plan = _solve(cells, [*weights.values(), 0], budget, max_copies)
-    rated = rows.join(F.broadcast(spark.createDataFrame(plan)), "number")
-    rated = rated.withColumn("rate", F.when(F.col("size") > 0, _rate(max_copies)).otherwise(0.0))
+    narrow = stored(rows.where("size > 0").select("number", "size", "draw"))
+    cells = stored(narrow.groupBy("number", "size").agg(F.sum("size").alias("tokens")))
+    plan = spark.createDataFrame(_solve(cells, [*weights.values(), 0], budget, max_copies))
+    cutoffs = _cutoffs(_queued(narrow, plan, max_copies))
     passed = [F.col("original")[name].alias(name) for name in docs.columns if name.lower() not in _OUTPUTS]
-    return _round(rated, seed).select(*passed, *_OUTPUTS)
+    return _round(_queued(rows, plan, max_copies), cutoffs).select(*passed, *_OUTPUTS)
 
 
 def repeat_copies(balanced: DataFrame) -> DataFrame:
@@ -152,29 +158,58 @@ def _newton_step(
     return np.where((low < step) & (step < high), step, np.sign(tilt) * np.sqrt(low * high)), low, high
 
 
-def _round(rated: DataFrame, seed: int) -> DataFrame:
-    """Add `copies` by Pareto order sampling (Rosén, 1997).
-
-    Rows queue by a random priority in which a large fractional rate moves them ahead, and are rounded up until
-    their source's target is met. The running total is taken within narrow bands of priority and then across the
-    bands, so that no task sees a whole source.
-    """
+def _queued(rows: DataFrame, plan: DataFrame, max_copies: int) -> DataFrame:
+    """Add each row's `rate` and `place` in the queue. A large fraction moves it ahead; a whole rate has no place."""
 
     def logit(share: Column) -> Column:
         return F.log(share) - F.log1p(-share)
 
-    whole, size = F.floor("rate"), F.col("size")
-    fraction = F.col("rate") - whole
-    priority = logit(uniform(F.lit(seed), "doc_id", "size")) - logit(F.greatest(fraction, F.lit(1e-12)))
-    queued = rated.withColumns({"priority": priority, "extra": F.when(fraction > 0, size).otherwise(0)})
-    queued = queued.withColumn("band", F.floor(F.col("priority") * _BANDS_PER_UNIT))
-
-    bands = queued.groupBy("number", "band").agg(F.sum(whole * size).alias("settled"), F.sum("extra").alias("extra"))
-    source = Window.partitionBy("number")
-    before = F.sum("settled").over(source) + F.sum("extra").over(source.orderBy("band")) - F.col("extra")
-    queued = queued.join(bands.select("number", "band", before.alias("before")), ["number", "band"])
-
-    band = Window.partitionBy("number", "band").orderBy("priority", "doc_id", "size")
-    reached = F.col("before") + F.sum("extra").over(band.rowsBetween(Window.unboundedPreceding, 0))
-    rounded_up = (F.col("extra") > 0) & (reached - size / 2 <= F.col("target"))
-    return queued.withColumn("copies", (whole + rounded_up.cast("int")).cast("int"))
+    rate = F.when(F.col("size") > 0, _rate(max_copies)).otherwise(0.0)
+    fraction = F.col("rate") - F.floor("rate")
+    priority = logit(F.col("draw")) - logit(F.greatest(fraction, F.lit(1e-12)))
+    place = F.when(fraction > 0, F.struct(priority.alias("priority"), "size"))
+    return rows.join(F.broadcast(plan), "number").withColumn("rate", rate).withColumn("place", place)
+
+
+def _cutoffs(queued: DataFrame) -> DataFrame:
+    """Per source: the place at which its target is met as `cutoff`, the `n_rows` there, and the `quota` to round up.
+
+    The band of priorities is found first and then the place within it, so that no task sees a whole source. A source
+    that needs all its rows rounded up has no cut-off.
+    """
+    gap = F.greatest(F.first("target") - F.sum(F.floor("rate") * F.col("size")), F.lit(0.0))
+    gaps = stored(queued.groupBy("number").agg(gap.alias("gap")))
+    waiting = queued.where("place IS NOT NULL").withColumn("band", F.floor(F.col("place.priority") * _BANDS_PER_UNIT))
+    bands = _closing_step(waiting.join(F.broadcast(gaps), "number"), "band")
+    places = _closing_step(waiting.join(F.broadcast(bands), ["number", "band"]), "place")
+    return places.selectExpr("number", "place AS cutoff", "n_rows", "floor(gap / place.size + 0.5) AS quota")
+
+
+def _closing_step(waiting: DataFrame, step: str) -> DataFrame:
+    """At most one row per source: the `step` of its queue in which its `gap` closes, and the gap left before it."""
+    steps = waiting.groupBy("number", "gap", step).agg(F.sum("size").alias("tokens"), F.count("*").alias("n_rows"))
+    ahead = F.sum("tokens").over(Window.partitionBy("number").orderBy(step)) - F.col("tokens")
+    return stored(steps.withColumn("gap", F.col("gap") - ahead).where("gap >= 0 AND gap < tokens"))
+
+
+def _round(queued: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """Add `copies`. Only rows that tie at a cut-off, and cannot all go the same way, have to be told apart."""
+    is_divided = F.expr("quota BETWEEN 1 AND n_rows - 1")
+    placed = queued.join(F.broadcast(cutoffs), "number", "left").withColumn("turn", F.lit(1))
+    if not cutoffs.where(is_divided).isEmpty():
+        tied = (is_divided & F.expr("place = cutoff")).eqNullSafe(True)
+        placed = placed.where(~tied).unionByName(_with_turns(placed.where(tied)))
+    in_front = F.expr("cutoff IS NULL OR place < cutoff OR (place = cutoff AND turn <= quota)")
+    rounded_up = F.col("place").isNotNull() & in_front
+    return placed.withColumn("copies", (F.floor("rate") + rounded_up.cast("int")).cast("int"))
+
+
+def _with_turns(tied: DataFrame) -> DataFrame:
+    """Number each source's rows from 1 in `turn`, however many they are."""
+    # The serials are fixed by being written, so a retried task cannot change them.
+    laned = stored(tied.withColumn("serial", F.monotonically_increasing_id()))
+    laned = laned.withColumn("lane", F.shiftright("serial", _LANE_BITS))
+    ahead = F.sum("count").over(Window.partitionBy("number").orderBy("lane")) - F.col("count")
+    lanes = laned.groupBy("number", "lane").count().select("number", "lane", ahead.alias("ahead"))
+    turn = F.col("ahead") + F.row_number().over(Window.partitionBy("number", "lane").orderBy("serial"))
+    return laned.join(lanes, ["number", "lane"]).withColumn("turn", turn).select(tied.columns)

@@ -2,6 +2,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from reqgauge.llm.mixing import balance_sources, capped_targets, repeat_copies, source_names, with_word_counts
 from tests.llm import brute_force
@@ -55,6 +56,30 @@ def test_repeated_rows_are_rounded_one_by_one(spark):
     assert bag(repeat_copies(balance_sources(docs, {"a": 1}, budget=1.3)), "copy") == {(1,): 10, (2,): 3}
 
 
+def test_huge_groups_of_equal_rows_meet_their_targets_exactly(spark):
+    docs = spark.range(120_000).selectExpr("NULL::long AS doc_id", "if(id % 3 = 0, 'a', 'b') AS source", "5 AS size")
+
+    mixed = balance_sources(docs, {"a": 1, "b": 1}, budget=1.1)
+
+    counts = tuples(mixed.groupBy("source", "copies").count())
+    assert sorted(counts) == [("a", 1, 14_000), ("a", 2, 26_000), ("b", 0, 14_000), ("b", 1, 66_000)]
+
+
+@pytest.mark.parametrize(("budget", "copies"), [(0, 0), (0.49, 0), (0.5, 1), (1, 1), (1.49, 1), (1.5, 2), (9, 2)])
+def test_a_lone_document_is_rounded_to_the_nearest_number_of_copies(spark, budget, copies):
+    docs = spark.sql("SELECT 1 AS doc_id, 'a' AS source, 100 AS size")
+    assert tuples(balance_sources(docs, {"a": 1}, budget), "copies") == [(copies,)]
+
+
+def test_texts_are_not_shuffled(sized, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+    balance_sources(sized.withColumn("text", F.repeat("source", "size")), WEIGHTS, budget=0.6).explain()
+
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") > 0
+
+
 def test_odd_rows(spark):
     sized = with_word_counts(Odd.docs(spark))
     assert source_names(sized) == ["", "news", "web", None]
