@@ -5,12 +5,13 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from reqgauge.llm import queries
 from reqgauge.llm.pieces import open_tokenizer
 from tests.llm import brute_force
-from tests.llm.support import in_id_order
+from tests.llm.support import in_id_order, prose, table_of
 
 
 @pytest.fixture(scope="module")
@@ -81,6 +82,18 @@ def test_repeated_substrings(spark, folder, docs):
     assert found == [(*counts, sha256(kept).hexdigest()) for *counts, kept in expected]
 
 
+def test_documents_are_flagged_by_their_repeats_whatever_their_length(spark, tmp_path):
+    # Texts made up for the test. Differing brackets end each match at the edge of its passage.
+    passage, too_short = prose(1, 100)[:400], prose(2, 100)[:399]
+    repeating = [f"({passage})", f"{prose(3, 2000)}[{passage}]", prose(4, 100) * 2]
+    clean = [prose(5, 4000), prose(6, 10), f"({too_short})", f"[{too_short}]", "", "", None]
+    pq.write_table(table_of(repeating + clean), tmp_path / "documents.parquet")
+
+    found = in_id_order(queries.repeated_substrings(spark, tmp_path), "has_repeats", "n_removed")
+
+    assert found == [(True, 400), (True, 400), (True, len(repeating[2]))] + [(False, 0)] * len(clean)
+
+
 def test_quality_verdicts(spark, folder, docs):
     found = by_id(queries.quality_verdicts(spark, folder))
     labelled = found.join(pd.read_parquet(folder / "labels.parquet").set_index("doc_id"), how="inner")
