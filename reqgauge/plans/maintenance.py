@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 from functools import partial
 from itertools import accumulate
 
@@ -23,35 +24,55 @@ def compact(
     """Merge small files until no partition has more than one below half of `target_bytes`. No row changes.
 
     Published reports and folders without a small file stay as they are, and attached exports are sorted into
-    partitions. Readers see nothing of a pass until it is complete. A load may finish meanwhile; the pass then starts
-    over, up to `restarts` times. Returns the number of folders replaced per table; `unused_folders` lists them.
+    partitions. Readers see nothing of a pass until it is complete. A load may finish meanwhile; the partitions that it
+    changed are then done again, up to `restarts` times. Returns the number of folders replaced per table;
+    `unused_folders` lists them.
     """
     return compact_tables(TableSet(spark, location), target_bytes, restarts)
 
 
 def compact_tables(tables: TableSet, target_bytes: int = TARGET_FILE_BYTES, restarts: int = 5) -> dict[str, int]:
     """`compact` for tables that are open already."""
-    replaced, previous = Counter(), None
+    replaced, previous, overtaken = Counter(), None, None
+    # A written folder never changes, so its size holds for every later pass.
+    sizes = {}
     while True:
         try:
             with tables.change() as change:
+                if overtaken:
+                    _keep_merged(change, overtaken)
                 names = [name for name, table in change.tables.items() if not table.ordered]
-                passes = [partial(_merge_small_files, change, name, target_bytes) for name in names]
+                unmeasured = [folder for name in names for folder in change.tables[name].folders if folder not in sizes]
+                sizes |= _folder_sizes(change, unmeasured, target_bytes)
+                passes = [partial(_merge_small_files, change, name, sizes, target_bytes) for name in names]
                 layouts = concurrently(tables.spark, passes)
         except ConcurrentChange:
             if not restarts:
                 raise
-            restarts -= 1
+            restarts, overtaken = restarts - 1, change
             continue
         for name, table in change.base.tables.items():
             replaced[name] += len(table.folders.keys() - change.tables[name].folders.keys())
         # Merged rows may compress so much better that their files are small again, which takes another pass.
         if not any(layouts) or layouts == previous:
             return dict(+replaced)
-        previous = layouts
+        previous, overtaken = layouts, None
 
 
-def _merge_small_files(change: Change, name: str, target_bytes: int) -> dict[str | None, int]:
+def _keep_merged(change: Change, overtaken: Change) -> None:
+    """Take over what a pass wrote but could not commit, in the partitions that no other job has changed since."""
+    for name, before in overtaken.base.tables.items():
+        merged, table = overtaken.tables[name], change.tables[name]
+        changed = {period for _, period in before.folders.items() ^ table.folders.items()}
+        # The rows of a folder without a partition may have gone to any, so such a table is kept whole or not at all.
+        if changed and None in before.partitions():
+            continue
+        kept = {folder: period for folder, period in merged.folders.items() if period not in changed}
+        current = {folder: period for folder, period in table.folders.items() if period in changed}
+        change.tables[name] = replace(table, folders=kept | current)
+
+
+def _merge_small_files(change: Change, name: str, sizes: dict[str, Row], target_bytes: int) -> dict[str | None, int]:
     """Rewrite what needs it, and return the number of files that each such partition was to get."""
     table = change.tables[name]
     partitions = table.partitions()
@@ -60,7 +81,7 @@ def _merge_small_files(change: Change, name: str, target_bytes: int) -> dict[str
         change.append(name, change.read_folders(name, partitions[None]))
         return {None: 0}
 
-    sizes, merged, layout = _folder_sizes(change, name, target_bytes), [], {}
+    merged, layout = [], {}
     for period, folders in partitions.items():
         scattered = [folder for folder in folders if sizes[folder].small_files]
         if sum(sizes[folder].small_files for folder in scattered) > 1:
@@ -77,9 +98,9 @@ def _merge_small_files(change: Change, name: str, target_bytes: int) -> dict[str
     return layout
 
 
-def _folder_sizes(change: Change, name: str, target_bytes: int) -> dict[str, Row]:
-    """The `bytes` and number of `small_files` in each folder of a table. An attached file counts as a folder."""
-    paths = {folder: change.path_of(folder) for folder in change.tables[name].folders}
+def _folder_sizes(change: Change, folders: list[str], target_bytes: int) -> dict[str, Row]:
+    """The `bytes` and number of `small_files` in each of `folders`. An attached file counts as a folder."""
+    paths = {folder: change.path_of(folder) for folder in folders}
     if not paths:
         return {}
     known = pa.table({"folder": list(paths), "path": [plain_path(path)[1:] for path in paths.values()]})

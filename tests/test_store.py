@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from reqgauge.operators.requests import CLEAN_VIEW
+from reqgauge.plans import maintenance
 from reqgauge.plans.maintenance import compact, unused_folders
 from reqgauge.plans.setup import attach_tables, import_tables, register_views
 from reqgauge.schemas import ALERTS, LOGS, RUNS, STORE_TABLES
@@ -166,6 +167,65 @@ def test_compaction_reaches_the_target_size_and_keeps_a_load_that_overtakes_it(s
     assert bag(store.read(LOGS)) == bag(logs_of(spark, rows))
 
 
+def overtake_with(patch, store, *jobs):
+    """Let each of `jobs` commit just before one of the next commits."""
+    commit, waiting = TableSet._commit, list(jobs)
+
+    def commit_after_a_job(tables, change):
+        if waiting and tables is not store:
+            with store.change() as other:
+                waiting.pop(0)(other)
+        commit(tables, change)
+
+    patch.setattr(TableSet, "_commit", commit_after_a_job)
+
+
+def load_of(*rows):
+    return lambda change: change.append(LOGS, logs_of(change.spark, rows))
+
+
+def test_an_overtaken_compaction_merges_an_untouched_day_and_measures_a_folder_once(spark, store_path, monkeypatch):
+    store, listed, list_files = create_tables(spark, store_path), [], maintenance.list_files
+    for ms in range(2):
+        add_requests(store, request(ago(days=1), ms), request(NOW, ms))
+    overtake_with(monkeypatch, store, load_of(request()), load_of(request()))
+    monkeypatch.setattr(maintenance, "list_files", lambda *args: listed.extend(args[1:]) or list_files(*args))
+
+    assert compact(spark, store_path) == {LOGS: 6}
+
+    assert len(list(Path(store_path).glob(f"{LOGS}/*/period={ago(days=1).date()}"))) == 3
+    assert len(listed) == len(set(listed))
+    assert (store.read(LOGS).count(), len(store.read(LOGS).inputFiles())) == (6, 2)
+
+
+def test_an_overtaken_compaction_keeps_odd_rows_and_brings_back_no_deleted_day(spark, store_path, monkeypatch):
+    store = create_tables(spark, store_path)
+    odd = [request(None, None, endpoint=None, id=None), request(ago(days=1), ip="", id=7), request(id=7)]
+    for _ in range(2):
+        add_requests(store, request(ago(days=100)), *odd)
+
+    def expire(change):
+        change.detach(LOGS, change.tables[LOGS].folders_between(until=ago(days=90)))
+
+    overtake_with(monkeypatch, store, expire, load_of(odd[-1]))
+    compact(spark, store_path)
+
+    assert bag(store.read(LOGS)) == bag(logs_of(spark, [*odd, *odd, odd[-1]]))
+    assert len(store.read(LOGS).inputFiles()) == 3
+
+
+def test_an_overtaken_compaction_stores_each_row_of_an_attached_export_once(spark, store_path, tmp_path, monkeypatch):
+    rows = [request(id=1), request(ago(days=1), id=2), request(id=3)]
+    attach_tables(spark, export(tmp_path / "export", system_logs=rows[:2]), store_path, [LOGS])
+    store = open_store(spark, store_path)
+    overtake_with(monkeypatch, store, lambda change: change.append(RUNS, frame(spark, RUNS, [run()])), load_of(rows[2]))
+
+    compact(spark, store_path)
+
+    assert bag(store.read(LOGS)) == bag(logs_of(spark, rows))
+    assert (len(store.read(LOGS).inputFiles()), store.read(RUNS).count()) == (2, 1)
+
+
 def test_compaction_sorts_an_attached_export_into_days(spark, tmp_path):
     store_path = str(tmp_path / "odd [name] %20+")
     rows = [request(), request(ago(days=1))]
