stream_distinct_requests: write each micro-batch in one pass

Symptom: Every micro-batch of new requests was cached whole and scanned twice, once only to learn the batch's time.
Evidence: On 3 million requests each of the three batches cached about 34 MB and ran six stages, half of them only for the cache and that one value.
Fix: The batch's time is observed while its rows are written, so nothing is cached. If the clock did not advance, the written rows are compared with the stored ones before the commit, as before.
Effect: at 1 GB of input CPU 1365 -> 1222 s, shuffle 2.73 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 1.52 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 6979 -> 6408 s, shuffle 15.53 -> 15.46 GB, spill 5.60 -> 5.77 GB, read 23.40 -> 10.00 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1247 -> 1337 s, shuffle 2.74 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 1.49 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +13,7 @@ from reqgauge.operators.skew import lookup
 from reqgauge.plans.rollups import merge_into
 from reqgauge.schemas import LOGS, REQUEST, SERVER_ERROR, STORE_TABLES
 from reqgauge.scratch import checkpointed
-from reqgauge.session import cached, concurrently
+from reqgauge.session import concurrently
 from reqgauge.sources.tableset import Change, Table
 from reqgauge.streaming.runner import keep_current
 
@@ -33,16 +33,17 @@ def start_distinct_requests(requests: DataFrame, location: str, every: timedelta
     """
 
     def append(change: Change, first_seen: DataFrame) -> None:
-        with cached(first_seen):
-            [batch_time] = first_seen.agg(F.max("batch_time")).first()
-            if batch_time is None:
-                return
-            new, latest = first_seen.select(*REQUEST), change.tables[DISTINCT_REQUESTS].marks.get("batch_time", 0)
-            if batch_time <= latest:
-                # The clock stood still or was set back, so a request of an earlier batch can pass for new.
-                new = new.subtract(change.read(DISTINCT_REQUESTS))
+        clock = Observation()
+        folders = change.append(DISTINCT_REQUESTS, first_seen.observe(clock, F.max("batch_time").alias("batch_time")))
+        if not folders:
+            return
+        batch_time, latest = clock.get["batch_time"], change.tables[DISTINCT_REQUESTS].marks.get("batch_time", 0)
+        if batch_time <= latest:
+            # The clock stood still or was set back, so a request of an earlier batch can pass for new.
+            new = change.read_folders(DISTINCT_REQUESTS, folders).subtract(change.base.read(DISTINCT_REQUESTS))
+            change.detach(DISTINCT_REQUESTS, folders)
             change.append(DISTINCT_REQUESTS, new)
-            change.mark(DISTINCT_REQUESTS, batch_time=max(batch_time, latest))
+        change.mark(DISTINCT_REQUESTS, batch_time=max(batch_time, latest))
 
     # In a stream this is the micro-batch's own time, which stays the same when the batch is repeated.
     stamped = requests.select(*REQUEST, F.unix_micros(F.current_timestamp()).alias("batch_time"))

@@ -140,6 +140,34 @@ def test_distinct_requests(spark, feed):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_distinct_requests_are_written_in_one_pass_without_a_cache(spark, feed, monkeypatch):
+    kind, cached_columns = type(spark.range(0)), []
+    persist = kind.persist
+    monkeypatch.setattr(kind, "persist", lambda rows: cached_columns.extend(rows.columns) or persist(rows))
+    feed.deliver(ROWS[:200])
+    feed.deliver(ROWS[100:])
+
+    stream = arrivals.start_distinct_requests(read_request_stream(spark, feed.inbox, files_per_batch=1), feed.location)
+    stream.awaitTermination()
+
+    assert sorted(progress.numInputRows for progress in stream.recentProgress) == [200, 300]
+    assert not cached_columns
+
+
+@pytest.mark.parametrize("seconds", [(1, 2, 3, 4, 5), (3, 3, 3, 3, 3), (3, 4, 4, 2, 3)])
+def test_odd_requests_are_stored_once_whatever_the_clock_does(feed, configure, monkeypatch, seconds):
+    configure("spark.sql.shuffle.partitions", 2)
+    early = [dict.fromkeys(REQUEST), request(rows_scanned=None, id=1), request(rows_scanned=0, id=1)]
+    late = [request(endpoint=None), request(endpoint=""), request(time=None)]
+    for second, rows in zip(seconds, [early * 2, [], early, early + late[:1], early + late]):
+        monkeypatch.setattr(F, "current_timestamp", partial(F.timestamp_seconds, F.lit(second)))
+        feed.deliver(rows)
+        feed.catch_up(arrivals.start_distinct_requests)
+
+    expected = Counter(tuple(row[name] for name in REQUEST) for row in early + late)
+    assert bag(feed.read(arrivals.DISTINCT_REQUESTS)) == expected
+
+
 def test_slow_alerts(feed):
     feed.play(alerts.start_slow_alerts, ROWS, order="request_time")
     last, expected = {}, []
