@@ -1,7 +1,8 @@
 """Load CSV log files into a store.
 
-Spark lists the files and leaves out those that are loaded. A first pass only counts the lines of each split; the
-second numbers, parses and validates them. The only shuffle of requests is the one that sorts them into their days.
+Spark lists the files and leaves out those that are loaded. One pass parses, validates and caches their lines, which
+are then counted per split and numbered. A bulk load caches no lines, and counts them in a pass of its own. The only
+shuffle of requests is the one that sorts them into their days.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reqgauge.functions.clock import wall_clock
@@ -120,26 +121,38 @@ def _steps(files: DataFrame, limit: int) -> Iterator[pa.Table]:
 def _load_step(change: Change, found: LogFiles, step: pa.Table, load_time: datetime) -> None:
     files, lines = change.spark.createDataFrame(step), found.scan(step["file_name"].to_pylist())
     runs = files.select("file_name", "etl_run_id")
-    # Only the quarantine needs raw text: that of its records, and the headers.
-    needed_text = F.when(F.col("reason").isNotNull() | (F.col("line_number") == 1), F.col("line_text"))
-    with cached(index_splits(lines, found.root).join(runs, "file_name")) as splits:
-        line_count, _ = _line_counts(splits)
+    # Only the quarantine needs raw text: that of its records, and the headers, which as a rule are invalid too.
+    is_invalid = F.col("reason").isNotNull()
+    starts_valid = F.min_by(~is_invalid, "position").alias("starts_valid")
+    has_valid_header = F.col("starts_valid") & (F.col("split_offset") == F.col("file_offset"))
+    with (
+        cached(validate_logs(lines).withColumn("line_text", F.when(is_invalid, F.col("line_text")))) as validated,
+        cached(index_splits(validated, found.root, starts_valid).join(runs, "file_name")) as splits,
+    ):
+        line_count, _, valid_headers = _line_counts(splits, F.count_if(has_valid_header))
         first_log_id, first_reject_id = (claim_ids(change, table, line_count) for table in (LOGS, REJECTS))
-        with cached(validate_logs(number_lines(lines, splits)).withColumn("line_text", needed_text)) as checked:
-            counted = checked.unionByName(runs, allowMissingColumns=True)
-            writes = [
-                partial(change.append, RUNS, run_metrics(counted, load_time)),
-                partial(append_logs, change, checked, first_log_id, load_time),
-                partial(append_rejects, change, checked, first_reject_id, load_time),
-                partial(append_origins, change, files, splits, first_log_id),
-            ]
-            concurrently(change.spark, writes)
+        # The index has one row per split of this step, however long the backlog is.
+        index = F.broadcast(splits)
+        checked = number_lines(validated, index)
+        counted, with_text = checked.unionByName(runs, allowMissingColumns=True), checked.where(is_invalid)
+        if valid_headers:
+            # A header that passes for a record has lost its text, which takes a second read of the files.
+            headers = number_lines(lines, index).where(has_valid_header & (F.col("line_number") == 1))
+            with_text = with_text.unionByName(headers, allowMissingColumns=True)
+        writes = [
+            partial(change.append, RUNS, run_metrics(counted, load_time)),
+            partial(append_logs, change, checked, first_log_id, load_time),
+            partial(append_rejects, change, with_text, first_reject_id, load_time),
+            partial(append_origins, change, files, splits, first_log_id),
+        ]
+        concurrently(change.spark, writes)
     log.info("Wrote %d lines from %s to %s", line_count, found.root, change.root.location)
 
 
-def _line_counts(splits: DataFrame) -> tuple[int, int]:
-    """The number of all lines, and that of the headers among them."""
-    return splits.agg(F.zeroifnull(F.sum("split_lines")), F.expr("count_if(split_offset = file_offset)")).first()
+def _line_counts(splits: DataFrame, *aggregates: Column) -> Row:
+    """The number of all lines, that of the headers among them, and any `aggregates` of the splits."""
+    headers = F.expr("count_if(split_offset = file_offset)")
+    return splits.agg(F.zeroifnull(F.sum("split_lines")), headers, *aggregates).first()
 
 
 def append_logs(change: Change, checked: DataFrame, first_id: int, load_time: datetime) -> list[str]:

@@ -80,17 +80,18 @@ def _with_places(text: DataFrame) -> DataFrame:
     )
 
 
-def index_splits(lines: DataFrame, root: str) -> DataFrame:
+def index_splits(lines: DataFrame, root: str, *aggregates: Column) -> DataFrame:
     """One row per file split, saying how many lines come before it in its file and in the whole input.
 
     Only these counts are shuffled and ordered, one row for about a million lines in large files. The lines
     themselves stay where they are read, and `number_lines` adds each split's offset to their positions.
+    Any `aggregates` of a split's lines are computed in the same pass.
     """
     in_input = Window.orderBy("file_name", "part", "split_start")
     in_file = Window.partitionBy("file_name")
     return (
         lines.groupBy(*_SPLIT)
-        .agg(F.count("*").alias("split_lines"), F.min("position").alias("first_position"))
+        .agg(F.count("*").alias("split_lines"), F.min("position").alias("first_position"), *aggregates)
         .withColumn("file_name", file_name("part", root))
         .withColumn("split_offset", F.sum("split_lines").over(in_input) - F.col("split_lines"))
         .withColumn("file_offset", F.min("split_offset").over(in_file))

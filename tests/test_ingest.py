@@ -8,8 +8,9 @@ from reqgauge.plans.recovery import reject_replay
 from reqgauge.queries.quality import key_violations, run_reconciliation
 from reqgauge.schemas import LOGS, REJECTS, REQUEST, RUNS, STORE_TABLES
 from reqgauge.session import concurrently
-from reqgauge.sources.store import open_store, row_counts
+from reqgauge.sources.store import create_tables, open_store, row_counts
 from tests.support import (
+    HEADER,
     NOW,
     Outage,
     alert,
@@ -87,6 +88,38 @@ def test_payloads_use_each_files_own_header(spark, tmp_path, store_path):
     }
 
 
+def test_a_load_reads_its_files_once(spark, tmp_path, store_path):
+    def bytes_read():
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+        return statistics.get("file").getLong("bytesRead")
+
+    path = write_log(tmp_path / "a.csv", line(status=999), *[line(endpoint="/a" * 100)] * 10_000)
+    create_tables(spark, store_path)
+    before = bytes_read()
+
+    ingest.run_etl(spark, path, store_path, NOW)
+
+    assert 1 <= (bytes_read() - before) / os.path.getsize(path) < 1.5
+
+
+def test_line_one_is_the_header_even_if_it_is_blank_or_a_valid_record(spark, tmp_path, store_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 100)
+    # The headers and broken lines are made up for the test.
+    headers = {"usual.csv": HEADER, "blank.csv": "", "valid.csv": line(status=" +200", joins_count="")}
+    for name, header in headers.items():
+        write_log(tmp_path / "in" / name, line(), line(), line(status=1), "", line(), line(status=1), header=header)
+
+    runs = ingest.run_etl(spark, tmp_path / "in", store_path, NOW)
+
+    assert set(tuples(runs, *COUNTS)) == {(name, 6, 3, 3) for name in headers}
+    assert bag(lineage.requests_by_line(spark, store_path), "line_number") == {(2,): 3, (3,): 3, (6,): 3}
+    rejects = sorted(tuples(lineage.rejects_by_line(spark, store_path), "file_name", "line_number", "raw_payload"))
+    for name, header in headers.items():
+        keyed = dict(zip(header.split(",") if header else [], record(status=1).values()))
+        payloads = [(at, json.loads(payload)) for file, at, payload in rejects if file == name]
+        assert payloads == [(4, keyed), (5, []), (7, keyed)]
+
+
 @pytest.mark.parametrize("table", [LOGS, REJECTS, RUNS])
 def test_a_failed_load_shows_nothing_and_can_be_run_again(spark, inbox, store_path, monkeypatch, table):
     with monkeypatch.context() as patch, pytest.raises(Outage):
